@@ -1,0 +1,178 @@
+"""Newton-boosted trees on the log-loss, with all the fits of a search advancing together.
+
+The trees are added in stages. In each, one shard takes its turn to propose the splits, as in
+stochastic gradient boosting (Friedman 2002). One aggregation over all shards then sets every leaf
+from every row, and the rows' margins move on. The more shards there are, the shorter the stages, down
+to one tree each. That is two passes per stage instead of one per level of every tree of every fit.
+A cohort of one shard gets plain histogram boosting.
+
+The fits are divided among a few teams. Each has its own copy of the binned rows (a byte per cell)
+beside its fits' margins, and starts its turns on a different shard, so the teams propose in parallel.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from time import perf_counter
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from cohortscope.models import trees
+from cohortscope.models.fitted import TreeEnsemble, sigmoid
+from cohortscope.models.training_set import NO_FOLD, Bins, Folds, TrainingSet, tasks_for
+from cohortscope.operators.arrays import Block, Blocks
+from cohortscope.storage import materialize
+
+RULE = trees.SplitRule(ridge=1.0, min_child_weight=1.0)
+TEAMS = 8
+STAGES_PER_CHECKPOINT = 10
+
+_STATE = "shard int, y binary, fold binary, copies binary, codes binary, team int, margins binary"
+
+
+class _Fit(NamedTuple):
+    depth: int
+    rate: float
+    held_out: int
+
+
+@dataclass(frozen=True)
+class _Steps:
+    """What a task does with one team's block of one shard. ``grown`` holds each team's trees of the stage."""
+
+    teams: Sequence[Sequence[_Fit]]
+    folds: Folds
+    bins: Bins
+
+    def intercept(self, fit: _Fit) -> float:
+        controls, cases = np.maximum(self.folds.fitted_sizes(fit.held_out), 0.5)
+        return math.log(cases / controls)
+
+    def start(self, block: Block) -> dict:
+        margins = np.array([np.full(len(block.y), self.intercept(fit)) for fit in self.teams[block.team]], np.float32)
+        return {**vars(block), "margins": margins}
+
+    def _weights(self, block: Block) -> np.ndarray:
+        fits = self.teams[block.team]
+        return np.array([self.folds.row_weights(block, fit.held_out, balanced=False) for fit in fits], np.float32)
+
+    @staticmethod
+    def _slopes(y: np.ndarray, margins: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weighted residuals and curvatures of the log-loss."""
+        probability = sigmoid(margins)
+        return weights * (y - probability), weights * probability * (1 - probability)
+
+    def _turns(self, grown: Mapping[int, np.ndarray], block: Block) -> Iterator[tuple[int, float, np.ndarray]]:
+        fits = self.teams[block.team]
+        for number, tree in enumerate(trees.separate(grown[block.team])):
+            yield number % len(fits), fits[number % len(fits)].rate, tree
+
+    def propose(self, n_trees: int, block: Block):
+        weights, depths = self._weights(block), np.array([fit.depth for fit in self.teams[block.team]])
+        proposed = []
+        for _ in range(n_trees):
+            proposed.append(trees.grow(block.codes, *self._slopes(block.y, block.margins, weights), depths, RULE))
+            self.advance({block.team: proposed[-1]}, block)
+        yield block.team, np.concatenate(proposed)
+
+    def tally(self, grown: Mapping[int, np.ndarray], block: Block):
+        """Residual and curvature per leaf. Within a stage, a shard follows its own Newton steps."""
+        weights, sums = self._weights(block), []
+        for own, rate, tree in self._turns(grown, block):
+            leaf = trees.leaves(tree, block.codes)
+            slopes = self._slopes(block.y, block.margins[own], weights[own])
+            residual, curvature = (np.bincount(leaf, values, len(tree)) for values in slopes)
+            block.margins[own] += (rate * residual / (curvature + RULE.ridge)).astype(np.float32).take(leaf)
+            sums.append([residual, curvature])
+        yield block.team, np.hstack(sums)
+
+    def advance(self, grown: Mapping[int, np.ndarray], block: Block) -> dict:
+        for own, rate, tree in self._turns(grown, block):
+            block.margins[own] += (rate * tree["value"]).astype(np.float32).take(trees.leaves(tree, block.codes))
+        return vars(block)
+
+    def losses(self, block: Block):
+        yield block.team, np.array([
+            self.folds.loss_shares(block, fit.held_out, sigmoid(margins.astype(float)))
+            for fit, margins in zip(self.teams[block.team], block.margins)
+        ])
+
+
+def _initial_state(train: TrainingSet, steps: _Steps) -> Blocks:
+    def binned(shard: Block) -> dict:
+        return {**vars(shard), "x": steps.bins.codes(shard.x)}
+
+    frame = train.shards.map(binned, train.shards.frame.schema).frame.withColumnRenamed("x", "codes")
+    n_teams, tasks = len(steps.teams), train.shards.tasks
+    frame = frame.withColumn("team", F.explode(F.expr(f"sequence(0, {n_teams - 1})")))
+    if n_teams > 1:
+        lanes = math.ceil(tasks_for(frame.sparkSession, train.n_shards * n_teams) / n_teams)
+        tasks = lanes * n_teams
+        frame = frame.repartitionById(tasks, F.expr(f"team + {n_teams} * (shard % {lanes})"))
+    return Blocks(frame, tasks).map(steps.start, _STATE)
+
+
+def _stages(
+    train: TrainingSet, steps: _Steps, tree_counts: Sequence[int]
+) -> Iterator[tuple[int, dict[int, np.ndarray], Blocks]]:
+    """Yield, after each stage, the trees per fit so far, the stage's trees by team, and the rows' state."""
+    most = max(tree_counts)
+    turns = min(train.n_shards, most)
+    ends = sorted({*tree_counts, *(math.ceil(most * turn / turns) for turn in range(1, turns + 1))})
+    state, cached = _initial_state(train, steps), []
+    try:
+        cached.append(state.frame.persist())
+        for stage, (start, end) in enumerate(zip([0, *ends], ends)):
+            on_turn = state.where(f"shard = ({stage} + team) % {train.n_shards}")
+            grown = on_turn.gather(partial(steps.propose, end - start))
+            while len(cached) > 1:
+                cached.pop(0).unpersist()
+            if train.n_shards > 1:
+                for team, sums in state.sum(partial(steps.tally, grown)).items():
+                    residual, curvature = trees.roll_up(grown[team], sums)
+                    grown[team]["value"] = residual / (curvature + RULE.ridge)
+                    grown[team]["cover"] = np.maximum(curvature, 1e-12)
+            state = state.map(partial(steps.advance, grown), _STATE)
+            if (stage + 1) % STAGES_PER_CHECKPOINT == 0 and end < most:
+                state = replace(state, frame=materialize(state.frame))
+            cached.append(state.frame.persist())
+            yield end, grown, state
+    finally:
+        for frame in cached:
+            frame.unpersist()
+
+
+def fit(train: TrainingSet, params: Mapping) -> TreeEnsemble:
+    only = _Fit(params["max_depth"], params["learning_rate"], NO_FOLD)
+    steps = _Steps([[only]], train.folds, Bins.of(train.pilot))
+    nodes = np.concatenate([grown[0] for _, grown, _ in _stages(train, steps, [params["n_estimators"]])])
+    nodes["value"] *= only.rate
+    return TreeEnsemble(True, steps.intercept(only), steps.bins.with_real_thresholds(nodes))
+
+
+def cross_validate(train: TrainingSet, configs: Sequence[Mapping]) -> np.ndarray:
+    """``FOLD_MEASURES`` by configuration and fold.
+
+    A shorter ensemble is the start of a longer one, so each depth, rate and fold is boosted once and
+    measured on the way. The fits share their passes, and the time up to each measurement equally.
+    """
+    def fits_of(config: Mapping) -> list[_Fit]:
+        return [_Fit(config["max_depth"], config["learning_rate"], fold) for fold in range(len(train.folds))]
+
+    fits = sorted({fit for config in configs for fit in fits_of(config)})
+    steps = _Steps([fits[team::TEAMS] for team in range(min(TEAMS, len(fits)))], train.folds, Bins.of(train.pilot))
+    tree_counts = [config["n_estimators"] for config in configs]
+    measures, started = {}, perf_counter()
+    for n_trees, _, state in _stages(train, steps, tree_counts):
+        if n_trees in tree_counts:
+            fitted = perf_counter()
+            losses = state.sum(steps.losses)
+            seconds = np.array([fitted - started, perf_counter() - fitted]) / len(fits)
+            for team, members in enumerate(steps.teams):
+                measures.update({(n_trees, fit): [*own, *seconds] for fit, own in zip(members, losses[team])})
+    return np.array([[measures[config["n_estimators"], fit] for fit in fits_of(config)] for config in configs])

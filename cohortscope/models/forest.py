@@ -1,0 +1,105 @@
+"""Class-balanced random forests in two Spark jobs.
+
+First the trees are dealt over the shards, and each finds its splits on a bootstrap of its shard
+(Basilico et al. 2011). Then every row of every shard goes down every tree, and the class shares of
+the nodes are summed over the whole table. Unlimited depth thus gives trees of bounded size, where
+splitting on all rows would make the forest larger than the data. A cohort of one shard gets the
+textbook forest and needs no second job.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from functools import partial
+from time import perf_counter
+
+import numpy as np
+
+from cohortscope.models import trees
+from cohortscope.models.fitted import TreeEnsemble
+from cohortscope.models.training_set import NO_FOLD, Bins, TrainingSet
+from cohortscope.operators.arrays import Block
+from cohortscope.session import run_together
+
+RULE = trees.SplitRule()
+
+_UNLIMITED = np.iinfo(trees.NODE["depth"]).max
+_TREES_AT_ONCE = 10
+
+
+def _depth(params: Mapping) -> int:
+    return _UNLIMITED if params["max_depth"] is None else params["max_depth"]
+
+
+def _grow(train: TrainingSet, bins: Bins, n_trees: int, max_depth: int, held_out: int) -> np.ndarray:
+    folds, n_shards, seed = train.folds, train.n_shards, train.seed
+    rule = RULE._replace(features_per_node=math.isqrt(len(train.fills)))
+
+    def find_splits(shard: Block):
+        codes, copies = bins.codes(shard.x), folds.row_weights(shard, held_out, balanced=False)
+        random = np.random.default_rng([seed, shard.shard])
+        own = range(shard.shard, n_trees, n_shards)
+        for start in range(0, len(own), _TREES_AT_ONCE):
+            numbers = own[start : start + _TREES_AT_ONCE]
+            draws = random.multinomial(int(copies.sum()), copies / copies.sum(), len(numbers))
+            weights = draws * folds.class_weights(held_out)[shard.y]
+            grown = trees.grow(codes, weights * shard.y, weights, np.full(len(numbers), max_depth), rule, random)
+            yield from zip(numbers, trees.separate(grown))
+
+    found = train.shards.where(f"shard < {n_trees}").gather(find_splits)
+    nodes = np.concatenate([found[number] for number in range(n_trees)])
+    if n_shards == 1:
+        return nodes
+
+    def weigh_leaves(shard: Block):
+        codes, weights = bins.codes(shard.x), folds.row_weights(shard, held_out, balanced=True)
+        fitted = np.flatnonzero(weights)
+        codes, weights, labels = codes.take(fitted, axis=1), weights[fitted], shard.y[fitted]
+        yield 0, np.concatenate([
+            np.bincount(2 * trees.leaves(tree, codes) + labels, weights, 2 * len(tree)) for tree in trees.separate(nodes)
+        ])
+
+    controls, cases = trees.roll_up(nodes, train.shards.sum(weigh_leaves)[0].reshape(-1, 2).T)
+    nodes["cover"], nodes["value"] = controls + cases, cases / (controls + cases)
+    return nodes
+
+
+def fit(train: TrainingSet, params: Mapping) -> TreeEnsemble:
+    bins = Bins.of(train.pilot)
+    nodes = _grow(train, bins, params["n_estimators"], _depth(params), NO_FOLD)
+    return TreeEnsemble(False, 0.0, bins.with_real_thresholds(nodes))
+
+
+def _validate_fold(train: TrainingSet, bins: Bins, configs: Sequence[Mapping], held_out: int) -> np.ndarray:
+    folds, depths = train.folds, sorted({_depth(config) for config in configs})
+    started = perf_counter()
+    nodes = _grow(train, bins, max(config["n_estimators"] for config in configs), depths[-1], held_out)
+    fitted = perf_counter()
+
+    def losses(shard: Block):
+        codes, votes = bins.codes(shard.x), {depth: np.zeros(len(shard.y)) for depth in depths}
+        for n_trees, tree in enumerate(trees.separate(nodes), start=1):
+            path = list(trees.descend(tree, codes))
+            for depth in depths:
+                votes[depth] += tree["value"][path[min(depth, len(path) - 1)]]
+            for number, config in enumerate(configs):
+                if config["n_estimators"] == n_trees:
+                    yield number, folds.loss_shares(shard, held_out, votes[_depth(config)] / n_trees)
+
+    measured = train.shards.sum(losses)
+    seconds = np.array([fitted - started, perf_counter() - fitted])
+    tree_count = np.cumsum(nodes["depth"] == 0)
+    shares = (np.mean((tree_count <= config["n_estimators"]) & (nodes["depth"] <= _depth(config))) for config in configs)
+    return np.array([[*measured[number], *(share * seconds)] for number, share in enumerate(shares)])
+
+
+def cross_validate(train: TrainingSet, configs: Sequence[Mapping]) -> np.ndarray:
+    """``FOLD_MEASURES`` by configuration and fold.
+
+    A smaller forest is the first trees of a larger one, and a shallower one is a deeper one cut
+    short, so each fold grows one forest. A configuration is charged time by its share of the nodes.
+    """
+    bins = Bins.of(train.pilot)
+    by_fold = run_together(partial(_validate_fold, train, bins, configs, fold) for fold in range(len(train.folds)))
+    return np.stack(by_fold, axis=1)
