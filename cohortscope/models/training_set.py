@@ -130,10 +130,7 @@ def _packed(rows: DataFrame, id_column: str, target: str, fills: dict[str, float
         })])
 
     key = random_key(id_column, "shard", seed)
-    defaults = {name: F.lit(value) for name, value in (("fold", 0), ("n_copies", 1)) if name not in rows.columns}
-    keyed = rows.withColumns(
-        {"_key": key, "_shard": F.pmod(key, F.lit(n_shards)).cast("int"), "_y": column(target), **defaults}
-    )
+    keyed = rows.withColumns({"_key": key, "_shard": F.pmod(key, F.lit(n_shards)).cast("int"), "_y": column(target)})
     tasks = tasks_for(rows.sparkSession, n_shards)
     dealt = feature_columns(keyed, list(fills), ["_shard", "_key", "_y", "fold", "n_copies"])
     shards = dealt.repartitionById(tasks, F.col("_shard")).groupBy("_shard")
@@ -155,11 +152,11 @@ def training_set(
     Gaps take the medians of these rows before any oversampling. A row's copies are a weight on that
     row, so they always share its fold.
     """
-    rows = labelled(df, target)
+    rows = labelled(df if folds > 1 else df.withColumn("fold", F.lit(0)), target)
     fills, sizes, weighted = run_together([
         lambda: median_fills(rows, features),
         lambda: class_sizes(rows, target),
-        lambda: random_oversample(rows, id_column, target, seed) if oversample else rows,
+        lambda: random_oversample(rows, id_column, target, seed) if oversample else rows.withColumn("n_copies", F.lit(1)),
     ])
     if min(sizes) == 0:
         raise SingleClassError(f"Training needs both classes of '{target}', but they have {sizes} rows")

@@ -97,25 +97,27 @@ def _halves(packed: np.ndarray, dtype=np.float64) -> tuple[np.ndarray, np.ndarra
 
 
 class _Members(NamedTuple):
-    """The rows in the nodes of the current depth."""
+    """The rows in the ``n_nodes`` nodes of the current depth."""
 
     node: np.ndarray
     row: np.ndarray
     packed: np.ndarray
+    n_nodes: int
 
-    def of(self, chosen: np.ndarray, n_nodes: int) -> _Members:
+    def of(self, chosen: np.ndarray) -> _Members:
         """Those in the ``chosen`` nodes, which are renumbered from 0."""
-        if len(chosen) == n_nodes:
+        if len(chosen) == self.n_nodes:
             return self
-        renumbered = np.full(n_nodes, -1)
+        renumbered = np.full(self.n_nodes, -1)
         renumbered[chosen] = np.arange(len(chosen))
         node = renumbered.take(self.node)
         kept = np.flatnonzero(node >= 0)
-        return _Members(node.take(kept), self.row.take(kept), self.packed.take(kept))
+        return _Members(node.take(kept), self.row.take(kept), self.packed.take(kept), len(chosen))
 
 
-def _left_sums(codes: np.ndarray, members: _Members, n_nodes: int, candidates: np.ndarray | None) -> np.ndarray:
+def _left_sums(codes: np.ndarray, members: _Members, candidates: np.ndarray | None = None) -> np.ndarray:
     """Per node, candidate feature and bin: the packed sums over the rows at or below the bin."""
+    n_nodes = members.n_nodes
     width = len(codes) if candidates is None else candidates.shape[1]
     sums = np.zeros(n_nodes * width * BINS, np.int64)
     start = members.node * (width * BINS)
@@ -129,21 +131,54 @@ def _left_sums(codes: np.ndarray, members: _Members, n_nodes: int, candidates: n
     return np.cumsum(sums, axis=2, out=sums).reshape(n_nodes, width * BINS)
 
 
-def _best_cells(left: np.ndarray, totals: np.ndarray, ridge: float, min_weight: float) -> np.ndarray:
-    """Each node's best (feature, bin) cell, or -1 if no allowed split adds worth."""
-    best = np.empty(len(left), np.intp)
+class _Splits(NamedTuple):
+    """The nodes that split, the (feature, bin) cell at which each does, and the sums that go left."""
+
+    node: np.ndarray
+    cell: np.ndarray
+    left: np.ndarray
+
+
+def _best_splits(nodes: np.ndarray, sums: np.ndarray, rule: SplitRule) -> _Splits:
+    """Of ``nodes`` with their ``_left_sums``, those for which an allowed split adds worth."""
+    best = np.empty(len(sums), np.intp)
     # A few nodes at a time keep the temporaries in the processor's cache.
-    step = max(1, 2**15 // left.shape[1])
-    for start in range(0, len(left), step):
-        target, weight = _halves(left[start : start + step], np.float32)
-        whole_target, whole_weight = _halves(totals[start : start + step, None], np.float32)
-        other_target, other_weight = whole_target - target, whole_weight - weight
-        worth = target * target / (weight + ridge) + other_target * other_target / (other_weight + ridge)
-        worth *= np.minimum(weight, other_weight) >= min_weight
+    step = max(1, 2**15 // sums.shape[1])
+    for start in range(0, len(sums), step):
+        target, weight = _halves(sums[start : start + step], np.float32)
+        other_target, other_weight = target[:, -1:] - target, weight[:, -1:] - weight
+        worth = target * target / (weight + rule.ridge) + other_target * other_target / (other_weight + rule.ridge)
+        unsplit = worth[:, -1] * 1.000001
+        worth *= np.minimum(weight, other_weight) >= rule.min_child_weight
         cells = worth.argmax(axis=1)
-        unsplit = (whole_target * whole_target / (whole_weight + ridge))[:, 0]
-        best[start : start + step] = np.where(worth[np.arange(len(cells)), cells] > unsplit * 1.000001, cells, -1)
-    return best
+        best[start : start + step] = np.where(worth[np.arange(len(cells)), cells] > unsplit, cells, -1)
+    found = np.flatnonzero(best >= 0)
+    return _Splits(nodes[found], best[found], sums[found, best[found]])
+
+
+def _random_feature_splits(
+    codes: np.ndarray, members: _Members, nodes: np.ndarray, rule: SplitRule, random: np.random.Generator
+) -> _Splits:
+    """Each node tries a few random features, and further ones only if none of those can split it."""
+    order, found = random.random((members.n_nodes, len(codes))).argsort(axis=1), []
+    for start in range(0, len(codes), rule.features_per_node):
+        candidates = order[:, start : start + rule.features_per_node]
+        node, cell, left = _best_splits(nodes, _left_sums(codes, members.of(nodes), candidates[nodes]), rule)
+        found.append([node, candidates[node, cell // BINS] * BINS + cell % BINS, left])
+        if not len(nodes := np.delete(nodes, np.searchsorted(nodes, node))):
+            break
+    splits = np.hstack(found)
+    return _Splits(*splits[:, splits[0].argsort()])
+
+
+def _sibling_sums(codes: np.ndarray, members: _Members, nodes: np.ndarray, parent_sums: np.ndarray) -> np.ndarray:
+    """``_left_sums`` that counts only the smaller of two siblings; the other is their parent minus that one."""
+    sizes = np.bincount(members.node, minlength=members.n_nodes)
+    is_larger = sizes[nodes] > sizes[nodes ^ 1]
+    counted, source = np.unique(nodes ^ is_larger, return_inverse=True)
+    sums = _left_sums(codes, members.of(counted))[source]
+    sums[is_larger] = parent_sums[nodes[is_larger] // 2] - sums[is_larger]
+    return sums
 
 
 def grow(
@@ -159,46 +194,34 @@ def grow(
     ``codes`` holds bin numbers, features by rows, and so do the thresholds of the result.
     """
     scale = 2.0**30 / max(float(np.abs(target).sum(axis=1).max()), float(weight.sum(axis=1).max()), 1.0)
-    ridge, min_weight = max(rule.ridge * scale, 1e-9), max(rule.min_child_weight * scale, 1.0)
+    scaled = rule._replace(ridge=max(rule.ridge * scale, 1e-9), min_child_weight=max(rule.min_child_weight * scale, 1))
     packed = (np.rint(target * scale).astype(np.int64) << 32) + np.rint(weight * scale).astype(np.int64)
-    members = _Members(*np.nonzero(packed), packed[packed != 0])
-    tree_no, totals = np.arange(len(packed)), packed.sum(axis=1)
-    levels, parent_sums = [], None
+    used = np.flatnonzero(packed)
+    members = _Members(*np.divmod(used, packed.shape[1]), packed.take(used), len(packed))
+    tree_no, totals, levels, sums = np.arange(len(packed)), packed.sum(axis=1), [], None
 
     for depth in count():
         node_target, node_weight = _halves(totals)
         level = np.zeros(len(totals), NODE)
         level["depth"], level["feature"], level["threshold"] = depth, LEAF, np.inf
-        level["value"], level["cover"] = node_target / (node_weight + ridge), node_weight / scale
+        level["value"], level["cover"] = node_target / (node_weight + scaled.ridge), node_weight / scale
         levels.append((tree_no, level))
         is_pure = (rule.ridge == 0) & ((node_target == 0) | (node_target == node_weight))
-        nodes = np.flatnonzero((depth < max_depth[tree_no]) & (node_weight >= 2 * min_weight) & ~is_pure)
+        nodes = np.flatnonzero((depth < max_depth[tree_no]) & (node_weight >= 2 * scaled.min_child_weight) & ~is_pure)
         if not len(nodes):
             return from_levels(levels)
 
-        candidates = None
         if rule.features_per_node:
-            candidates = random.random((len(nodes), len(codes))).argsort(axis=1)[:, : rule.features_per_node]
-        if candidates is not None or parent_sums is None:
-            sums = _left_sums(codes, members.of(nodes, len(level)), len(nodes), candidates)
+            splits = _random_feature_splits(codes, members, nodes, scaled, random)
         else:
-            # Only the smaller of two siblings is counted; the other is their parent minus that one.
-            sizes = np.bincount(members.node, minlength=len(level))
-            is_larger = sizes[nodes] > sizes[nodes ^ 1]
-            counted, source = np.unique(nodes ^ is_larger, return_inverse=True)
-            sums = _left_sums(codes, members.of(counted, len(level)), len(counted), None)[source]
-            sums[is_larger] = parent_sums[nodes[is_larger] // 2] - sums[is_larger]
-
-        cells = _best_cells(sums, totals[nodes], ridge, min_weight)
-        chosen = np.flatnonzero(cells >= 0)
-        splits, cells, parent_sums = nodes[chosen], cells[chosen], sums[chosen]
-        feature = cells // BINS if candidates is None else candidates[chosen, cells // BINS]
-        last_left_bin = (cells % BINS).astype(np.uint8)
-        level["feature"][splits], level["threshold"][splits] = feature, last_left_bin
-
-        node, row, kept = members.of(splits, len(level))
+            sums = _sibling_sums(codes, members, nodes, sums) if depth else _left_sums(codes, members.of(nodes))
+            splits = _best_splits(nodes, sums, scaled)
+            sums = sums[np.searchsorted(nodes, splits.node)]
+        feature, last_left_bin = splits.cell // BINS, (splits.cell % BINS).astype(np.uint8)
+        level["feature"][splits.node], level["threshold"][splits.node] = feature, last_left_bin
+
+        node, row, kept, n_splits = members.of(splits.node)
         goes_right = codes.take((feature * codes.shape[1]).take(node) + row) > last_left_bin.take(node)
-        members = _Members(2 * node + goes_right, row, kept)
-        left_totals = sums[chosen, cells]
-        totals = np.column_stack([left_totals, totals[splits] - left_totals]).ravel()
-        tree_no = np.repeat(tree_no[splits], 2)
+        members = _Members(2 * node + goes_right, row, kept, 2 * n_splits)
+        totals = np.column_stack([splits.left, totals[splits.node] - splits.left]).ravel()
+        tree_no = np.repeat(tree_no[splits.node], 2)
