@@ -21,14 +21,21 @@ MAX_PASSES = 200
 # A fit is finished once a full step would lower its objective by less than this share.
 FULL_PRECISION = 1e-15
 
+_ROWS_AT_ONCE = 1024
+
 
 class Problem(NamedTuple):
-    """Some rows of one fit. ``target`` lies in [0, 1], and ``offset`` is added to every log-odds."""
+    """Some rows of one fit. ``target`` lies in [0, 1], and ``offset`` is added to every log-odds.
+
+    Rows whose probability is within ``flat`` of 0 or 1 are left out of the Hessian. That saves work
+    and bends the steps a little, but leaves the optimum where it is.
+    """
 
     design: np.ndarray
     target: np.ndarray
     weight: np.ndarray
     offset: np.ndarray | float = 0.0
+    flat: float = 0.0
 
     def derivatives(self, coefficients: np.ndarray) -> np.ndarray:
         """The weighted cross-entropy, its gradient and the upper triangle of its Hessian, end to end."""
@@ -37,8 +44,13 @@ class Problem(NamedTuple):
         unlikely, miss = odds / (1 + odds), (log_odds > 0) - self.target
         loss = self.weight @ (miss * log_odds + np.log1p(odds))
         gradient = (self.weight * (miss + np.where(log_odds > 0, -unlikely, unlikely))) @ self.design
-        scaled = self.design * np.sqrt(self.weight * unlikely * (1 - unlikely))[:, None]
-        return np.concatenate([[loss], gradient, (scaled.T @ scaled)[np.triu_indices(len(gradient))]])
+        curvature = self.weight * unlikely * (1 - unlikely)
+        hessian, curved = np.zeros((len(gradient), len(gradient))), np.flatnonzero(curvature * (unlikely > self.flat))
+        for start in range(0, len(curved), _ROWS_AT_ONCE):
+            rows = curved[start : start + _ROWS_AT_ONCE]
+            scaled = self.design[rows] * np.sqrt(curvature[rows])[:, None]
+            hessian += scaled.T @ scaled
+        return np.concatenate([[loss], gradient, hessian[np.triu_indices(len(gradient))]])
 
 
 Problems = Callable[[Block, Collection[int]], Iterator[tuple[int, Problem]]]
@@ -46,7 +58,7 @@ Problems = Callable[[Block, Collection[int]], Iterator[tuple[int, Problem]]]
 
 def with_intercept(x: np.ndarray) -> np.ndarray:
     """A design matrix whose last coefficient is the intercept."""
-    return np.column_stack([x, np.ones(len(x))])
+    return np.ascontiguousarray(np.column_stack([x, np.ones(len(x))]))
 
 
 def ridge_penalty(n_features: int, strength: float = 1.0) -> np.ndarray:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
-from functools import cache, partial
+from functools import lru_cache, partial
 from time import perf_counter
 
 import numpy as np
@@ -23,28 +23,34 @@ from cohortscope.operators.arrays import Block
 from cohortscope.operators.sampling import BACKGROUND_ROWS
 from cohortscope.session import run_together
 
-LANDMARKS = 160
+LANDMARKS = 128
 
 # The rounded hinge exceeds the true one by at most ln(2) / HINGE_SHARPNESS, at the corner.
 HINGE_SHARPNESS = 8.0
 
 _TOLERANCE = 1e-4
+_FLAT = 1e-5
+_ROWS_AT_ONCE = 512
 # Keeps the sigmoid's slope finite when a model gives every row nearly the same margin.
 _SLOPE_PENALTY = 0.01
 _MIN_SLOPE = 1e-6
 
 
-def _kernel(x: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    origin = np.median(landmarks, axis=0)
-    x, landmarks = x - origin, landmarks - origin
-    distances = (x * x).sum(axis=1)[:, None] - 2 * x @ landmarks.T + (landmarks * landmarks).sum(axis=1)
-    # The floor keeps subnormal numbers, which are very slow, out of the matrix products.
-    return np.exp(np.clip(-gamma * distances, -100, 0))
+def _kernel_times(x: np.ndarray, landmarks: np.ndarray, gamma: float, matrix: np.ndarray) -> np.ndarray:
+    """The kernel between rows and landmarks, times ``matrix``; a slice of rows at a time."""
+    origin, product = np.median(landmarks, axis=0), np.empty((len(x), matrix.shape[1]))
+    landmarks = landmarks - origin
+    for start in range(0, len(x), _ROWS_AT_ONCE):
+        rows = x[start : start + _ROWS_AT_ONCE] - origin
+        distances = (rows * rows).sum(axis=1)[:, None] - 2 * rows @ landmarks.T + (landmarks * landmarks).sum(axis=1)
+        # The floor keeps subnormal numbers, which are very slow, out of the matrix products.
+        product[start : start + _ROWS_AT_ONCE] = np.exp(np.clip(-gamma * distances, -100, 0)) @ matrix
+    return product
 
 
 def _whitening(landmarks: np.ndarray, gamma: float) -> np.ndarray:
     """The map from kernel values to features whose dot products reproduce the kernel."""
-    strengths, axes = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
+    strengths, axes = np.linalg.eigh(_kernel_times(landmarks, landmarks, gamma, np.eye(len(landmarks))))
     kept = strengths > 1e-10 * strengths[-1]
     return axes[:, kept] / np.sqrt(strengths[kept]) @ axes[:, kept].T
 
@@ -73,15 +79,25 @@ def _fit_margins(
     """For each cost C, the uncalibrated model of each held-out fold."""
     folds, landmarks, gammas = train.folds, train.pilot[:LANDMARKS], _gammas(train, gamma, held_outs)
     whitenings = {value: _whitening(landmarks, value) for value in set(gammas.values())}
-    fits = [(position, held_out) for position in range(len(costs)) for held_out in held_outs]
+    # In this order each fit is a good start for the next, and one fold's features are needed at a time.
+    fits = [
+        (position, held_out)
+        for turn, held_out in enumerate(held_outs)
+        for position in range(len(costs))[:: -1 if turn % 2 else 1]
+    ]
 
     def problems(shard: Block, wanted: Collection[int]):
-        design = cache(lambda value: with_intercept(_kernel(shard.x, landmarks, value) @ whitenings[value]))
+        @lru_cache(maxsize=1)
+        def design(value: float) -> np.ndarray:
+            features = _kernel_times(shard.x, landmarks, value, with_intercept(whitenings[value]))
+            features[:, -1] = 1
+            return features
+
         shortfall = HINGE_SHARPNESS * (1.0 - 2 * shard.y)
-        for number in wanted:
+        for number in sorted(wanted):
             position, held_out = fits[number]
             weights = HINGE_SHARPNESS * costs[position] * folds.row_weights(shard, held_out, balanced=True)
-            yield number, Problem(design(gammas[held_out]), shard.y, weights, shortfall)
+            yield number, Problem(design(gammas[held_out]), shard.y, weights, shortfall, _FLAT)
 
     solutions = fit_together(train.shards, problems, len(fits), ridge_penalty(len(landmarks)), _TOLERANCE)
     models: list[dict[int, KernelModel]] = [{} for _ in costs]
@@ -95,8 +111,8 @@ def _fit_margins(
 
 def _margins(x: np.ndarray, models: Sequence[KernelModel]) -> np.ndarray:
     """The margins of models that share their kernel, models by rows."""
-    kernel = _kernel(x, models[0].points, models[0].gamma)
-    return np.array([kernel @ model.weights + model.intercept for model in models])
+    sums = _kernel_times(x, models[0].points, models[0].gamma, np.column_stack([model.weights for model in models]))
+    return (sums + [model.intercept for model in models]).T
 
 
 def _fit_sigmoids(train: TrainingSet, models: Sequence[Mapping[int, KernelModel]], held_outs: Sequence[int]):

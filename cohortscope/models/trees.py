@@ -39,16 +39,24 @@ def from_levels(levels: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
 
 
 def descend(tree: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
-    """The node of every row at depth 0, 1, ... of one tree. ``columns`` is features by rows."""
-    n_rows = columns.shape[1]
-    cells, rows, left = columns.ravel(), np.arange(n_rows), left_children(tree)
-    column_start = np.maximum(tree["feature"], 0).astype(np.intp) * n_rows
-    binned = columns.dtype == np.uint8
-    threshold = np.minimum(tree["threshold"], BINS).astype(np.uint8) if binned else tree["threshold"].copy()
-    node = np.zeros(n_rows, np.intp)
-    yield node
-    for _ in range(tree["depth"][-1]):
-        node = left.take(node) + (cells.take(column_start.take(node) + rows) > threshold.take(node))
+    """The node of every row at depth 0, 1, ... of one tree. ``columns`` is features by rows, real or binned."""
+    n_rows, left, threshold = columns.shape[1], left_children(tree), tree["threshold"].copy()
+    rows, column_start = np.arange(n_rows), np.maximum(tree["feature"], 0).astype(np.intp) * n_rows
+    # Added to this, a bin number above the threshold carries over into the number of the right child.
+    carrier = (left << 8) + 255 - np.minimum(threshold, 255).astype(np.intp) if columns.dtype == np.uint8 else None
+    yield np.zeros(n_rows, np.intp)
+    node, cells = 0, columns[tree["feature"][0]]
+    for depth in range(tree["depth"][-1]):
+        if depth:
+            places = column_start.take(node, mode="wrap")
+            places += rows
+            cells = columns.take(places, mode="wrap")
+        if carrier is None:
+            node = left.take(node, mode="wrap") + (cells > threshold.take(node, mode="wrap"))
+        else:
+            node = carrier.take(node, mode="wrap")
+            node += cells
+            node >>= 8
         yield node
 
 

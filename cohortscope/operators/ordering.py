@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortscope.functions.columns import column
-from cohortscope.operators.reshape import join_on, small_table
+from cohortscope.operators.reshape import join_on, small_table, stack
 from cohortscope.session import task_count
 from cohortscope.storage import materialize
 
@@ -34,14 +34,21 @@ def _large_groups(rows: DataFrame, group: Column) -> tuple[dict[int, int], int]:
     return {key: size for key, size in largest.items() if size > block_rows}, block_rows
 
 
-def _cut_points(rows: DataFrame, group: Column, key: Column, groups: Sequence[int], block_rows: int) -> DataFrame:
-    """Sort keys about ``block_rows`` apart for each of ``groups``. They affect balance, never results."""
-    wanted = small_table(rows.sparkSession, ({"_group": value} for value in groups), "_group bigint")
-    keys = rows.select(group, key.alias("key")).sample(min(1.0, _KEYS_PER_BLOCK / block_rows), seed=0)
-    stride = min(_KEYS_PER_BLOCK, block_rows)
-    cuts = F.expr(f"filter(sort_array(collect_list(key)), (key, i) -> (i + 1) % {stride} = 0) AS _cuts")
-    # Every branch of a plan, and every retry of a task, has to see the same cuts.
-    return materialize(keys.join(F.broadcast(wanted), "_group", "left_semi").groupBy("_group").agg(cuts))
+def _in_blocks(rows: DataFrame, sample: DataFrame, key: Column, stride: int, most_cuts: int) -> DataFrame:
+    """Add each row's ``_block``, cutting at every ``stride``-th key of the sample.
+
+    The sample affects how even the blocks are, never a result.
+    """
+    cuts = sample.select("_group", key.alias("key")).groupBy("_group").agg(
+        F.expr(f"filter(sort_array(collect_list(key)), (key, i) -> (i + 1) % {stride} = 0) AS _cuts")
+    )
+    blocks = rows.join(F.broadcast(cuts), "_group", "left").withColumn("_block", F.lit(0))
+    # A binary search over the cuts, unrolled so that it stays inside generated code.
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col("_block") + 2**bit
+        reached = F.get("_cuts", further - 1) <= key
+        blocks = blocks.withColumn("_block", F.when(reached, further).otherwise(F.col("_block")))
+    return blocks.drop("_group", "_cuts")
 
 
 @dataclass(frozen=True)
@@ -67,16 +74,17 @@ class OrderedGroups:
         if not sizes:
             return cls(rows, by, order, is_cut=False)
 
+        large = F.broadcast(small_table(rows.sparkSession, ({"_group": value} for value in sizes), "_group bigint"))
+
+        def only(df: DataFrame, how: str) -> DataFrame:
+            return df.withColumn("_group", group).join(large, "_group", how)
+
         key = F.struct(*(part.alias(f"key_{position}") for position, part in enumerate(order)))
-        cuts = _cut_points(sized_by, group, key, list(sizes), block_rows)
-        blocks = rows.withColumn("_group", group).join(F.broadcast(cuts), "_group", "left")
-        blocks = blocks.withColumn("_block", F.expr("IF(isnull(_cuts), NULL, 0)"))
-        # A binary search over the cuts, unrolled so that it stays inside generated code.
-        for bit in reversed(range((2 * max(sizes.values()) // block_rows).bit_length())):
-            further = F.col("_block") + 2**bit
-            reached = F.get("_cuts", further - 1) <= key
-            blocks = blocks.withColumn("_block", F.when(reached, further).otherwise(F.col("_block")))
-        return cls(blocks.drop("_group", "_cuts"), by, order, is_cut=True)
+        stride = min(_KEYS_PER_BLOCK, block_rows)
+        sample = only(sized_by, "left_semi").sample(stride / block_rows, seed=0)
+        blocks = _in_blocks(only(rows, "left_semi"), sample, key, stride, 2 * max(sizes.values()) // block_rows)
+        # The checkpoint fixes the blocks for every branch of the plan and for every retry of a task.
+        return cls(stack([only(rows, "left_anti").drop("_group"), materialize(blocks)]), by, order, is_cut=True)
 
     @classmethod
     def by_hash(cls, rows: DataFrame, key: Column) -> OrderedGroups:

@@ -22,13 +22,13 @@ from cohortscope.operators.reshape import (
     join_on,
     melt_numbers,
 )
-from cohortscope.session import spread
 from cohortscope.storage import materialize
 
 # Veltkamp's splitting rounds a double to its leading bits and keeps order; the clamp avoids overflow.
+# Doubles that end in zeros collide in Spark's hash maps, so a band goes by a one-to-one hash instead.
 _CLAMPED = "least(greatest(value, -1E290D), 1E290D)"
 _SCALED = f"{_CLAMPED} * {double_sql(2**40 + 1)}"
-_BAND = f"{_SCALED} - ({_SCALED} - {_CLAMPED})"
+_BAND = f"xxhash64({_SCALED} - ({_SCALED} - {_CLAMPED}))"
 
 
 def _position(quantile: float) -> str:
@@ -38,7 +38,7 @@ def _position(quantile: float) -> str:
 def _bands_at_ranks(banded: DataFrame, by: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
     """For each wanted ``rank``: its band, its ``offset`` in it, and its ``value`` if that is evident."""
     bands = banded.groupBy(*by, "band").agg(*named(n="count(*)", low="min(value)", high="max(value)"))
-    in_order = Window.partitionBy(*by).orderBy("band")
+    in_order = Window.partitionBy(*by).orderBy("low")
     ranks = ", ".join(f"floor({_position(q)}), ceil({_position(q)})" for q in quantiles)
     return (
         bands.withColumns({
@@ -91,10 +91,13 @@ def column_medians(df: DataFrame, features: Sequence[str]) -> list[float | None]
     return [found.get(position) for position in range(len(features))]
 
 
-def _subset_values(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Each present value in subset 0 (all rows) and, if labelled, in subset 1 or 2 (its class)."""
-    cells = melt_numbers(df, features, target=target).where("value IS NOT NULL")
-    return cells.selectExpr("feature_no", "value", "explode(array(0, label + 1)) AS subset_no").dropna()
+def _present_cells(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    return melt_numbers(df, features, target=target).where("value IS NOT NULL")
+
+
+def _in_subsets(rows: DataFrame) -> DataFrame:
+    """Each row in subset 0 (all rows) and, if it has a ``label``, in subset 1 or 2 (its class)."""
+    return rows.selectExpr("*", "explode(array(0, label + 1)) AS subset_no").where("subset_no IS NOT NULL")
 
 
 def _for_every_subset(statistics: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -107,17 +110,24 @@ def _for_every_subset(statistics: DataFrame, features: Sequence[str]) -> DataFra
 
 def feature_medians(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """The exact median of each feature in the subsets ``all``, ``class0`` and ``class1``."""
-    values = _subset_values(df, features, target)
+    values = _in_subsets(_present_cells(df, features, target))
     return _for_every_subset(exact_quantiles(values, ["feature_no", "subset_no"], {"median_value": 0.5}), features)
 
 
-def approx_feature_quartiles(df: DataFrame, features: Sequence[str], target: str, accuracy: int = 4000) -> DataFrame:
-    """Exact extremes and sketched quartiles per feature and subset, off by ``n / accuracy`` ranks at most."""
-    sketches = _subset_values(spread(df), features, target).groupBy("feature_no", "subset_no").agg(*named(
-        n_values="count(*)",
-        min_value="min(value)",
-        quartiles=f"percentile_approx(value, array(0.25D, 0.5D, 0.75D), {int(accuracy)})",
-        max_value="max(value)",
+def approx_feature_quartiles(df: DataFrame, features: Sequence[str], target: str, k: int = 8192) -> DataFrame:
+    """Exact extremes and sketched quartiles per feature and subset, in one scan whatever the values.
+
+    Each class gets a KLL sketch (Karnin et al. 2016), and these merge into the overall one. At the
+    default size ``k`` an estimate is off by under 0.04% of the ranks, with 99% confidence.
+    """
+    classes = _present_cells(df, features, target).groupBy("feature_no", "label").agg(
+        *named(n="count(*)", low="min(value)", high="max(value)", sketch=f"kll_sketch_agg_double(value, {int(k)})")
+    )
+    sketches = _in_subsets(classes).groupBy("feature_no", "subset_no").agg(*named(
+        n_values="sum(n)",
+        min_value="min(low)",
+        quartiles=f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch, {int(k)}), array(0.25D, 0.5D, 0.75D))",
+        max_value="max(high)",
     ))
     return _for_every_subset(sketches, features).selectExpr(
         "feature", "subset", "n_values", "min_value",

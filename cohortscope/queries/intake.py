@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from cohortscope.catalog import SCREENING_FEATURES, SCREENING_NUMERIC, TARGET, read_table
 from cohortscope.plans import intake
 from cohortscope.sources import folders, uploads
-from cohortscope.storage import new_folder, qualified
+from cohortscope.storage import new_folder
 from cohortscope.streaming.inbox import in_arrival_order
 
 
 def discover_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the uploads to an intake tree, then find its CSV files and measure each one."""
-    stored, root = read_table(spark, data_dir, "uploads"), qualified(spark, new_folder(spark, "intake"))
+    stored, root = read_table(spark, data_dir, "uploads"), new_folder(spark, "intake")
     folders.restore_uploads(stored, root)
     shapes = uploads.file_shapes(folders.with_bodies(folders.find_csv_files(spark, [root])), TARGET)
-    top_folder = F.substring_index(F.substr("location", F.lit(len(root) + 2)), "/", 1)
-    return shapes.withColumn("upload_id", top_folder.cast("bigint")).join(stored, "upload_id").select(
+    return shapes.withColumn("upload_id", folders.restored_upload_id()).join(stored, "upload_id").select(
         "upload_id", "file_path", "n_bytes", "n_columns", "n_records", "has_target"
     )
 

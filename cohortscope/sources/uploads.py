@@ -21,7 +21,8 @@ from cohortscope.sources.csv import inferred_type_sql, present_sql
 # Every quantifier is possessive, so a field of any length matches without backtracking or recursion.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_PLAIN_RECORD = r'[^"\r\n]++(?=\r?\n|\z)'
+_RECORD = rf"{_PLAIN_RECORD}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
 _TEXT = "IF(startswith(body, '\\uFEFF'), substr(body, 2), nvl(body, ''))"

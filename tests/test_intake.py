@@ -163,7 +163,7 @@ def test_absent_roots_are_skipped_but_finding_nothing_fails(spark, tmp_path):
 def test_restored_uploads_cannot_leave_their_folder(spark, tmp_path):
     uploads = spark.createDataFrame([(1, "../../escape.csv", "x")], "upload_id long, file_path string, body string")
     folders.restore_uploads(uploads, str(tmp_path / "tree"))
-    assert [path.relative_to(tmp_path) for path in tmp_path.rglob("*.csv")] == [Path("tree/1/_/_/escape.csv")]
+    assert [path.relative_to(tmp_path) for path in tmp_path.rglob("*.csv")] == [Path("tree/0/_/_/1-escape.csv")]
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
