@@ -30,7 +30,9 @@ def _source(args: argparse.Namespace) -> CohortSource:
 
 
 def _options(args: argparse.Namespace) -> TrainingOptions:
-    return TrainingOptions(args.imbalance_below, args.entropy_below, seed=args.seed, grids=args.grids)
+    return TrainingOptions(
+        args.imbalance_below, args.entropy_below, seed=args.seed, grids=args.grids, mllib_refit=args.mllib_refit
+    )
 
 
 def discover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -60,7 +62,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Profile, benchmark and report in one run."""
-    return run_study(spark, _source(args), args.output, _options(args))
+    return run_study(spark, _source(args), args.output, _options(args), args.tsne)
 
 
 def workflow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -92,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
         "--entropy-below", type=float, default=defaults.entropy_below,
         help="oversample if the labels carry fewer bits than this (default: %(default)s)",
     )
+    tuning.add_argument("--mllib-refit", action="store_true", help="refit winning tree models with MLlib")
     tuning.add_argument("--seed", type=int, default=defaults.seed)
     tuning.add_argument("--grids", type=json.loads, default={}, help='JSON, such as {"rf": {"max_depth": [5, null]}}')
 
@@ -113,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     own = command(report, output)
     own.add_argument("--comparison", required=True, help="the comparison sheet, as Parquet or headed CSV")
     own.add_argument("--profile", help="output folder of a profile to include")
-    command(study, *modelling)
+    command(study, *modelling).add_argument("--tsne", action="store_true", help="add a t-SNE map to the profile")
     own = command(workflow, *modelling)
     own.add_argument("--family", choices=FAMILIES, default="rf")
     own.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])

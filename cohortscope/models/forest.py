@@ -1,10 +1,10 @@
-"""Class-balanced random forests in two Spark jobs.
+"""Class-balanced random forests whose trees are dealt over the shards (Basilico et al. 2011).
 
-First the trees are dealt over the shards, and each finds its splits on a bootstrap of its shard
-(Basilico et al. 2011). Then every row of every shard goes down every tree, and the class shares of
-the nodes are summed over the whole table. Unlimited depth thus gives trees of bounded size, where
-splitting on all rows would make the forest larger than the data. A cohort of one shard gets the
-textbook forest and needs no second job.
+Each tree grows on a bootstrap of one shard, where the rows already are, so a forest costs one pass and
+no shuffle. If there are more shards than trees, a second pass sends each further shard down one tree
+and adds its rows to that tree's class shares. Every row therefore counts, and unlimited depth still
+gives trees of bounded size, where growing each on all rows would make the forest larger than the data.
+A cohort of one shard gets the textbook forest.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def _grow(train: TrainingSet, bins: Bins, n_trees: int, max_depth: int, held_out
     folds, n_shards, seed = train.folds, train.n_shards, train.seed
     rule = RULE._replace(features_per_node=math.isqrt(len(train.fills)))
 
-    def find_splits(shard: Block):
+    def grow_own_trees(shard: Block):
         codes, copies = bins.codes(shard.x), folds.row_weights(shard, held_out, balanced=False)
         random = np.random.default_rng([seed, shard.shard])
         own = range(shard.shard, n_trees, n_shards)
@@ -47,22 +47,18 @@ def _grow(train: TrainingSet, bins: Bins, n_trees: int, max_depth: int, held_out
             grown = trees.grow(codes, weights * shard.y, weights, np.full(len(numbers), max_depth), rule, random)
             yield from zip(numbers, trees.separate(grown))
 
-    found = train.shards.where(f"shard < {n_trees}").gather(find_splits)
-    nodes = np.concatenate([found[number] for number in range(n_trees)])
-    if n_shards == 1:
-        return nodes
-
     def weigh_leaves(shard: Block):
-        codes, weights = bins.codes(shard.x), folds.row_weights(shard, held_out, balanced=True)
-        fitted = np.flatnonzero(weights)
-        codes, weights, labels = codes.take(fitted, axis=1), weights[fitted], shard.y[fitted]
-        yield 0, np.concatenate([
-            np.bincount(2 * trees.leaves(tree, codes) + labels, weights, 2 * len(tree)) for tree in trees.separate(nodes)
-        ])
+        number, weights = shard.shard % n_trees, folds.row_weights(shard, held_out, balanced=True)
+        leaf = trees.leaves(found[number], bins.codes(shard.x))
+        yield number, np.array([np.bincount(leaf, own, len(found[number])) for own in (weights * shard.y, weights)])
 
-    controls, cases = trees.roll_up(nodes, train.shards.sum(weigh_leaves)[0].reshape(-1, 2).T)
-    nodes["cover"], nodes["value"] = controls + cases, cases / (controls + cases)
-    return nodes
+    found = train.shards.where(f"shard < {n_trees}").gather(grow_own_trees)
+    further = train.shards.where(f"shard >= {n_trees}").sum(weigh_leaves) if n_shards > n_trees else {}
+    for number, sums in further.items():
+        tree = found[number]
+        cases, cover = trees.roll_up(tree, sums) + [tree["value"] * tree["cover"], tree["cover"]]
+        tree["value"], tree["cover"] = cases / cover, cover
+    return np.concatenate([found[number] for number in range(n_trees)])
 
 
 def fit(train: TrainingSet, params: Mapping) -> TreeEnsemble:
@@ -89,9 +85,9 @@ def _validate_fold(train: TrainingSet, bins: Bins, configs: Sequence[Mapping], h
 
     measured = train.shards.sum(losses)
     seconds = np.array([fitted - started, perf_counter() - fitted])
-    tree_count = np.cumsum(nodes["depth"] == 0)
-    shares = (np.mean((tree_count <= config["n_estimators"]) & (nodes["depth"] <= _depth(config))) for config in configs)
-    return np.array([[*measured[number], *(share * seconds)] for number, share in enumerate(shares)])
+    tree_no = np.cumsum(nodes["depth"] == 0)
+    used = ((tree_no <= config["n_estimators"]) & (nodes["depth"] <= _depth(config)) for config in configs)
+    return np.array([[*measured[number], *(own.mean() * seconds)] for number, own in enumerate(used)])
 
 
 def cross_validate(train: TrainingSet, configs: Sequence[Mapping]) -> np.ndarray:

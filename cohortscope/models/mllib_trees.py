@@ -1,12 +1,13 @@
-"""Tree ensembles from MLlib, whose learners weigh every split on every row.
+"""Forests and boosted trees with given settings, fitted by MLlib, which weighs every split on every row.
 
-They need a Spark job for each level of each boosted tree and stop at depth 30, so they suit one fit
-of moderate size rather than a search. The result is an ordinary ``Classifier`` that can be scored,
-saved and explained like any other.
+MLlib needs a Spark job for each level of each boosted tree and stops at depth 30. That suits one fit of
+moderate size; a search over hundreds of large ones uses ``forest`` and ``boosting``. Either way the
+result is a ``Classifier`` that is scored, saved and explained like any other.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -18,30 +19,29 @@ from pyspark.sql import functions as F
 from cohortscope.functions.columns import column, named
 from cohortscope.models.fitted import TreeEnsemble, nodes_from_table
 from cohortscope.models.store import Classifier
-from cohortscope.models.training_set import SingleClassError
-from cohortscope.operators.balance import balanced_class_weights, class_sizes
-from cohortscope.operators.prepare import fill_missing, median_fills
-from cohortscope.operators.sampling import SEED
-from cohortscope.session import spread
+from cohortscope.models.training_set import SHARDS_PER_TASK, TYPICAL_SHARDS, require_both_classes, shard_count
+from cohortscope.operators.balance import balanced_weight, class_sizes
+from cohortscope.operators.prepare import fill_missing, labelled, median_fills
+from cohortscope.operators.sampling import SEED, random_key
+from cohortscope.session import run_together
 from cohortscope.storage import new_folder
 
+TREE_FAMILIES = ("rf", "xgb")
 MAX_DEPTH = 30
 
 
 def _estimator(family: str, params: Mapping, seed: int) -> RandomForestClassifier | GBTClassifier:
-    depth = MAX_DEPTH if params["max_depth"] is None else params["max_depth"]
+    shared = {"maxDepth": MAX_DEPTH if params["max_depth"] is None else params["max_depth"], "seed": seed}
     if family == "rf":
         return RandomForestClassifier(
-            numTrees=params["n_estimators"], maxDepth=depth, featureSubsetStrategy="sqrt", weightCol="weight", seed=seed
+            numTrees=params["n_estimators"], featureSubsetStrategy="sqrt", weightCol="weight", **shared
         )
-    if family == "xgb":
-        return GBTClassifier(maxIter=params["n_estimators"], maxDepth=depth, stepSize=params["learning_rate"], seed=seed)
-    raise ValueError(f"MLlib fits the families rf and xgb here, not {family!r}")
+    return GBTClassifier(maxIter=params["n_estimators"], stepSize=params["learning_rate"], **shared)
 
 
 def _as_ensemble(stored: DataFrame, tree_weights: Sequence[float], boosted: bool) -> TreeEnsemble:
     """Convert the node table of a saved MLlib ensemble."""
-    nodes = nodes_from_table(stored.select("treeID", "nodeData.*").select(*named(
+    linked = stored.select("treeID", "nodeData.*").select(*named(
         tree_no="treeID",
         node_no="id",
         feature_no="IF(leftChild < 0, NULL, split.featureIndex)",
@@ -50,7 +50,8 @@ def _as_ensemble(stored: DataFrame, tree_weights: Sequence[float], boosted: bool
         right_no="rightChild",
         cover="impurityStats[0]" if boosted else "impurityStats[0] + impurityStats[1]",
         leaf_value="prediction" if boosted else "impurityStats[1] / (impurityStats[0] + impurityStats[1])",
-    )).toArrow())
+    ))
+    nodes = nodes_from_table(linked.toArrow())
     if boosted:
         # MLlib's margin is half the log-odds.
         nodes["value"] *= 2 * np.array(tree_weights)[np.cumsum(nodes["depth"] == 0) - 1]
@@ -58,23 +59,30 @@ def _as_ensemble(stored: DataFrame, tree_weights: Sequence[float], boosted: bool
 
 
 def fit_with_mllib(
-    df: DataFrame, features: Sequence[str], target: str, family: str, params: Mapping, seed: int = SEED
+    df: DataFrame, id_column: str, features: Sequence[str], target: str, family: str, params: Mapping, seed: int = SEED
 ) -> Classifier:
     """Fit a class-balanced forest (``rf``) or unweighted boosted trees (``xgb``) on the labelled rows."""
-    spark, estimator = df.sparkSession, _estimator(family, params, seed)
-    if min(class_sizes(df, target)) == 0:
-        raise SingleClassError(f"Training needs both classes of '{target}'")
-    folder = new_folder(spark, "mllib-model")
-    rows = balanced_class_weights(df, target)
-    fills = median_fills(rows, features)
-    examples = spread(fill_missing(rows, fills)).select(
-        column(target).alias("label"), "weight", array_to_vector(F.array(*map(column, features))).alias("features")
+    if family not in TREE_FAMILIES:
+        raise ValueError(f"MLlib fits the families {' and '.join(TREE_FAMILIES)} here, not {family!r}")
+    spark, rows = df.sparkSession, labelled(df, target)
+    fills, sizes = run_together([lambda: median_fills(rows, features), lambda: class_sizes(rows, target)])
+    require_both_classes(sizes, target)
+
+    # MLlib seeds its sampling by partition, so the rows are laid out by their ids to keep a fit repeatable.
+    shards = shard_count(sum(sizes))
+    key = random_key(id_column, "mllib", seed)
+    partitions = max(min(shards, TYPICAL_SHARDS), math.ceil(shards / SHARDS_PER_TASK))
+    examples = fill_missing(rows, fills).repartition(partitions, key).sortWithinPartitions(key).select(
+        column(target).alias("label"),
+        balanced_weight(target, sizes).alias("weight"),
+        array_to_vector(F.array(*map(column, features))).alias("features"),
     )
     examples.persist()
     try:
-        fitted = estimator.fit(examples)
+        fitted = _estimator(family, params, seed).fit(examples)
     finally:
         examples.unpersist()
+    folder = new_folder(spark, "mllib-model")
     fitted.write().save(folder)
     model = _as_ensemble(spark.read.parquet(f"{folder}/data"), fitted.treeWeights, boosted=family == "xgb")
     return Classifier(family, params, fills, model)

@@ -21,6 +21,7 @@ MAX_PASSES = 200
 # A fit is finished once a full step would lower its objective by less than this share.
 FULL_PRECISION = 1e-15
 
+_MAX_INTERCEPT_STEP = 16
 _ROWS_AT_ONCE = 1024
 
 
@@ -69,6 +70,8 @@ def ridge_penalty(n_features: int, strength: float = 1.0) -> np.ndarray:
 def _newton_step(gradient: np.ndarray, upper_triangle: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     hessian = np.zeros((len(gradient), len(gradient)))
     hessian[np.triu_indices(len(gradient))] = upper_triangle
+    # Where the loss is flat, nothing else restrains the intercept. This brake fades with the gradient.
+    hessian[-1, -1] += abs(gradient[-1]) / _MAX_INTERCEPT_STEP
     hessian += np.triu(hessian, 1).T + np.diag(penalty)
     # A unit diagonal evens out the features' units; the trace of damping copes with collinear ones.
     scale = 1 / np.sqrt(np.maximum(hessian.diagonal(), 1e-30))

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from cohortscope.functions.columns import column, finite, named
 from cohortscope.models.newton import Problem, fit_in_memory, fit_together, ridge_penalty, with_intercept
 from cohortscope.models.training_set import MAX_SHARD_ROWS, tasks_for
-from cohortscope.operators.arrays import Block, Blocks, block_row, feature_columns, to_matrix
+from cohortscope.operators.arrays import Block, Blocks, block_row, feature_columns, present_medians, to_matrix
 from cohortscope.operators.ordering import with_row_number
 from cohortscope.operators.prepare import labelled
 from cohortscope.operators.quantiles import exact_quantiles
@@ -60,7 +60,7 @@ def _uncentred(solution: np.ndarray, medians: np.ndarray) -> list[float]:
 def _fit_small_groups(rows: DataFrame, by: Sequence[str], cells: Sequence[str], objective: _Objective) -> DataFrame:
     def solve(group: pa.Table) -> pa.Table:
         y, x = group["_y"].to_numpy(), to_matrix(group.select(cells).columns)
-        medians = np.array([np.median(values[~gaps]) if not gaps.all() else 0.0 for values, gaps in zip(x.T, np.isnan(x).T)])
+        medians = present_medians(x)
         problem = objective.problem(y, x, medians, np.bincount(y))
         solution = fit_in_memory(problem, ridge_penalty(len(cells), objective.ridge))
         return group.select(by).slice(0, 1).append_column("coefficients", pa.array([_uncentred(solution, medians)]))
@@ -103,7 +103,8 @@ def _fit_large_groups(
     )))
     # Dealing by position evens out copies of one row too. Writing the deal down keeps it stable.
     shard = f"int(pmod(xxhash64(monotonically_increasing_id()), ceil((n_neg + n_pos) / {MAX_SHARD_ROWS})))"
-    dealt = join_on(rows, broadcast_if_small(numbered, n_groups), by).select("fit", *named(shard=shard), "_y", *cells, "wave")
+    own_rows = join_on(rows, broadcast_if_small(numbered, n_groups), by)
+    dealt = own_rows.select("fit", *named(shard=shard), "_y", *cells, "wave")
     dealt = save_table(dealt, new_folder(rows.sparkSession, "large-groups"), ["wave"])
     return stack(
         _fit_wave(dealt.where(f"wave = {wave}"), numbered.where(f"wave = {wave}"), cells, objective)

@@ -53,7 +53,8 @@ def score(df: DataFrame, features: Sequence[str], models: Mapping[int, Model], k
         for model_id, model in models.items():
             yield model_id, *(np.where(incomplete, np.nan, values) for values in model.predict(filled))
 
-    return map_features(spread(df), features, keep, predict, "model_id bigint, margin double, y_prob double, y_pred int")
+    schema = "model_id bigint, margin double, y_prob double, y_pred int"
+    return map_features(spread(df), features, keep, predict, schema)
 
 
 def compare_models(

@@ -26,7 +26,8 @@ from cohortscope.operators.prepare import labelled, median_fills
 from cohortscope.operators.sampling import SEED, random_key, random_oversample
 from cohortscope.session import run_together
 
-# Shards grow with the table between these sizes, and beyond that their number grows.
+# A table is dealt into this many shards, or as many more or fewer as keep them within these sizes.
+TYPICAL_SHARDS = 8
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 8192, 32768
 SHARDS_PER_TASK = 16
 
@@ -110,6 +111,15 @@ class TrainingSet:
     seed: int
 
 
+def require_both_classes(sizes: Sequence[int], target: str) -> None:
+    if min(sizes) == 0:
+        raise SingleClassError(f"Training needs both classes of '{target}', but they have {sizes} rows")
+
+
+def shard_count(n_rows: int) -> int:
+    return math.ceil(n_rows / min(max(n_rows / TYPICAL_SHARDS, MIN_SHARD_ROWS), MAX_SHARD_ROWS))
+
+
 def tasks_for(spark: SparkSession, n_shards: int) -> int:
     """A task per shard until the cores are busy, then several shards per task."""
     return min(n_shards, max(spark.sparkContext.defaultParallelism, math.ceil(n_shards / SHARDS_PER_TASK)))
@@ -152,17 +162,16 @@ def training_set(
     Gaps take the medians of these rows before any oversampling. A row's copies are a weight on that
     row, so they always share its fold.
     """
-    rows = labelled(df if folds > 1 else df.withColumn("fold", F.lit(0)), target)
+    rows = labelled(df, target).withColumns({"fold": F.col("fold") if folds > 1 else F.lit(0), "n_copies": F.lit(1)})
     fills, sizes, weighted = run_together([
         lambda: median_fills(rows, features),
         lambda: class_sizes(rows, target),
-        lambda: random_oversample(rows, id_column, target, seed) if oversample else rows.withColumn("n_copies", F.lit(1)),
+        lambda: random_oversample(rows, id_column, target, seed) if oversample else rows,
     ])
-    if min(sizes) == 0:
-        raise SingleClassError(f"Training needs both classes of '{target}', but they have {sizes} rows")
+    require_both_classes(sizes, target)
     if sum(sizes) < folds:
         raise ValueError(f"{sum(sizes)} training rows cannot fill {folds} folds")
-    n_shards = math.ceil(sum(sizes) / min(max(sum(sizes) / 8, MIN_SHARD_ROWS), MAX_SHARD_ROWS))
+    n_shards = shard_count(sum(sizes))
 
     def census(shard: Block):
         yield 0, np.bincount(2 * shard.fold + shard.y, shard.copies, 2 * folds).reshape(folds, 2)

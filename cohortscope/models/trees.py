@@ -90,8 +90,9 @@ class SplitRule(NamedTuple):
 
 
 def importances(nodes: np.ndarray, n_features: int, rule: SplitRule) -> np.ndarray:
-    """Each feature's share of the worth that all splits add."""
-    worth = nodes["value"] ** 2 * (nodes["cover"] + rule.ridge)
+    """Each feature's share of the worth that all splits add. Of the values, only the leaves' are needed."""
+    weight = nodes["cover"] + rule.ridge
+    worth = roll_up(nodes, nodes["value"] * weight) ** 2 / weight
     splits = np.flatnonzero(nodes["feature"] != LEAF)
     left = left_children(nodes)[splits]
     gains = np.maximum(worth[left] + worth[left + 1] - worth[splits], 0)

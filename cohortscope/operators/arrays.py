@@ -42,6 +42,12 @@ def to_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.array([values.to_numpy(zero_copy_only=False) for values in columns], dtype=float).T
 
 
+def present_medians(x: np.ndarray) -> np.ndarray:
+    """The median of each column's values other than NaN, or 0 if it has none."""
+    present = (values[~np.isnan(values)] for values in x.T)
+    return np.array([np.median(values) if len(values) else 0.0 for values in present])
+
+
 def map_features(
     df: DataFrame,
     features: Sequence[str],

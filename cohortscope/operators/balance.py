@@ -70,9 +70,13 @@ def class_sizes(df: DataFrame, target: str) -> tuple[int, int]:
     return sizes.get(0, 0), sizes.get(1, 0)
 
 
-def balanced_class_weights(df: DataFrame, target: str) -> DataFrame:
-    """The labelled rows with the ``weight`` under which the classes count equally and sum to the row count."""
-    sizes = class_sizes(df, target)
+def balanced_weight(target: str, sizes: Sequence[int]) -> Column:
+    """The row weight under which classes of these sizes count equally and add up to the row count."""
     classes = sum(size > 0 for size in sizes)
     control, case = (sum(sizes) / (classes * size) if size else 0.0 for size in sizes)
-    return labelled(df, target).withColumn("weight", F.when(column(target) == 1, case).otherwise(control))
+    return F.when(column(target) == 1, case).otherwise(control)
+
+
+def balanced_class_weights(df: DataFrame, target: str) -> DataFrame:
+    """The labelled rows with their ``balanced_weight`` as ``weight``."""
+    return labelled(df, target).withColumn("weight", balanced_weight(target, class_sizes(df, target)))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.columns import named
-from cohortscope.operators.arrays import feature_columns, to_matrix
+from cohortscope.operators.arrays import feature_columns, present_medians, to_matrix
 from cohortscope.operators.reshape import feature_name, feature_numbers
 
 # A sum of squares that cancels to less than this share of its terms is computed again, directly.
@@ -34,8 +34,7 @@ class _Moments(NamedTuple):
 
 
 def _batch_moments(x: np.ndarray) -> _Moments:
-    present = ~np.isnan(x)
-    origin = np.array([np.median(values[has]) if has.any() else 0.0 for values, has in zip(x.T, present.T)])
+    present, origin = ~np.isnan(x), present_medians(x)
     shifted, mask = np.where(present, x - origin, 0.0), present.astype(float)
     n, sums, raw_squares = mask.T @ mask, shifted.T @ mask, (shifted * shifted).T @ mask
     offset = sums / np.maximum(n, 1)

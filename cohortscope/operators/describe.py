@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType
 from cohortscope.functions.columns import finite_sql, named, quoted, text_array, to_number_sql
 from cohortscope.functions.statistics import percent, sample_variance
 from cohortscope.operators.prepare import require_columns, split_by_type
-from cohortscope.operators.reshape import feature_name, feature_numbers, melt_numbers, melt_text, stack
+from cohortscope.operators.reshape import feature_name, feature_numbers, melt_numbers, melt_text, small_table, stack
 
 NUMERIC_STATISTICS = ("mean_all", "sd_all", "mean_0", "sd_0", "mean_1", "sd_1")
 BINARY_STATISTICS = ("ones_pct_all", "ones_pct_0", "ones_pct_1")
@@ -94,7 +94,13 @@ def describe_table(df: DataFrame, features: Sequence[str], target: str, by: Sequ
         **{name: f"IF(is_binary, NULL, {name})" for name in CATEGORICAL_STATISTICS},
     ))
     # A constant false filter lets Spark drop the scan for a kind of feature that the table lacks.
-    return stack([numbers.where(F.lit(bool(numeric))), levels.where(F.lit(bool(others)))]).select(
+    table = stack([numbers.where(F.lit(bool(numeric))), levels.where(F.lit(bool(others)))])
+    if not by:
+        # Even a cohort without rows has its features, and a column without values counts as binary.
+        blanks = ({"feature": name, "blank": "numeric" if name in numeric else "binary"} for name in features)
+        table = small_table(df.sparkSession, blanks, "feature string, blank string").join(table, "feature", "left")
+        table = table.withColumn("kind", F.coalesce("kind", "blank"))
+    return table.select(
         *by, "feature", "kind", "missing_pct", *NUMERIC_STATISTICS, *BINARY_STATISTICS, *CATEGORICAL_STATISTICS
     )
 

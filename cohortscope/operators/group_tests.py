@@ -66,7 +66,7 @@ def chi_square_test(df: DataFrame, features: Sequence[str], target: str, by: Seq
         level="min(struct(n_rows, n_class0, n_class1))",
     ))
     # Either class gives the same sum; the smaller one loses fewer digits.
-    scatter = "IF(cases < controls, case_squares - cases * cases / total, control_squares - controls * controls / total)"
+    scatter = "IF(cases < controls, case_squares - pow(cases, 2) / total, control_squares - pow(controls, 2) / total)"
     deviation = "abs(level.n_class1 * controls - level.n_class0 * cases) / total"
     corrected = f"pow(greatest({deviation} - 0.5D, 0D), 2) * total / level.n_rows / (total - level.n_rows)"
     tests = tables.where("dof >= 1 AND controls > 0 AND cases > 0").select(*by, feature_name(features), *named(

@@ -24,7 +24,7 @@ from cohortscope.operators.reshape import (
 )
 from cohortscope.storage import materialize
 
-# Veltkamp's splitting rounds a double to its leading bits and keeps order; the clamp avoids overflow.
+# Veltkamp's splitting shortens a double to its leading bits and keeps order; the clamp avoids overflow.
 # Doubles that end in zeros collide in Spark's hash maps, so a band goes by a one-to-one hash instead.
 _CLAMPED = "least(greatest(value, -1E290D), 1E290D)"
 _SCALED = f"{_CLAMPED} * {double_sql(2**40 + 1)}"

@@ -150,8 +150,15 @@ def seeded_shuffle(df: DataFrame, id_column: str, seed: int = SEED, name: str =
 
 
 def bounded_sample(df: DataFrame, id_column: str, n: int = BACKGROUND_ROWS, seed: int = SEED) -> DataFrame:
-    """A uniform sample of ``n`` rows without replacement, or all rows if there are fewer."""
-    return df.orderBy(random_key(id_column, "sample", seed)).limit(n)
+    """A uniform sample of ``n`` rows without replacement, or all rows if there are fewer.
+
+    These are the rows with the lowest random keys. A plain top-n would gather ``n`` rows from every
+    task, so keys that cannot be among the lowest are filtered out first. The margin is so wide that the
+    chance of keeping too few is below 1e-40.
+    """
+    key, kept_share = random_key(id_column, "sample", seed), Fraction(2 * n + 200, df.count() + 1)
+    contenders = df.where(key < math.floor((kept_share - Fraction(1, 2)) * 2**64)) if kept_share < 1 else df
+    return contenders.orderBy(key).limit(n)
 
 
 def random_oversample(train: DataFrame, id_column: str, target: str, seed: int = SEED) -> DataFrame:

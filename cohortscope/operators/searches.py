@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortscope.functions.columns import named, to_number
 from cohortscope.functions.statistics import ci95, sample_variance
 from cohortscope.operators.ordering import ascending, with_rank, with_row_number
-from cohortscope.operators.reshape import feature_name, join_on, melt_text
+from cohortscope.operators.reshape import feature_name, melt_text
 
 SEARCH = ("run_id", "model")
 CONFIGURATION = (*SEARCH, "config_no")

@@ -85,7 +85,8 @@ def read_merged_uploads(spark: SparkSession, table_dir: str) -> DataFrame:
     versions = current_versions(spark, table_dir)
     if not versions:
         raise FileNotFoundError(f"Nothing has been published in {table_dir}")
-    files, records = (spark.read.parquet(*(f"{version}/{name}" for version in versions)) for name in ("files", "records"))
+    files = spark.read.parquet(*(f"{version}/files" for version in versions))
+    records = spark.read.parquet(*(f"{version}/records" for version in versions))
     return records.join(_standing_files(files), "upload_id", "left_semi").select(records["*"])
 
 

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from cohortscope.embedding import pca
 from cohortscope.explain.classifier import attributions, feature_importance
 from cohortscope.explain.summary import shap_summary
 from cohortscope.functions.columns import column
+from cohortscope.models.mllib_trees import TREE_FAMILIES, fit_with_mllib
 from cohortscope.models.store import Classifier
 from cohortscope.models.training_set import TrainingSet, training_set
 from cohortscope.models.tuning import Grid, family_named, grid_search, refit_best
 from cohortscope.operators import balance, curves, metrics, sampling, searches
 from cohortscope.operators.leaderboard import SHEET_COLUMNS, comparison_table
-from cohortscope.operators.prepare import split_by_type
 from cohortscope.session import run_together
 from cohortscope.sources.cohort import Cohort, CohortSource
 from cohortscope.sources.csv import write_csv
@@ -29,12 +30,19 @@ COMPARISON = "comparison"
 BY_MODEL = ["model"]
 
 # Training adds columns of these names beside the cohort's own.
-_RESERVED = ("split", "fold", "n_copies", "model", "model_id", "margin", "y_prob", "y_pred", "unit", "base_value")
+_RESERVED = (
+    "split", "fold", "n_copies", "model", "model_id", "intercept", "weights", "margin", "y_prob", "y_pred",
+    "unit", "base_value", "model_output",
+)
 
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    """How a cohort is split, when it is oversampled, and any ``grids`` by family that replace the defaults."""
+    """How a cohort is split, when it is oversampled, and any ``grids`` by family that replace the defaults.
+
+    ``mllib_refit`` has MLlib refit the winning forest or boosted model. That is much slower, but chooses
+    every split from all rows rather than from one shard.
+    """
 
     imbalance_below: float = balance.IMBALANCE_BELOW
     entropy_below: float = balance.ENTROPY_BELOW
@@ -42,6 +50,7 @@ class TrainingOptions:
     folds: int = sampling.FOLDS
     seed: int = sampling.SEED
     grids: Mapping[str, Grid] = field(default_factory=dict)
+    mllib_refit: bool = False
 
 
 @dataclass(frozen=True)
@@ -62,21 +71,25 @@ class Experiment:
         return classifier.score(self.rows if rows is None else rows, keep)
 
 
+def _check_columns(cohort: Cohort) -> None:
+    types = {entry.name: entry.dataType for entry in cohort.rows.schema}
+    if text := [name for name in cohort.features if not isinstance(types[name], (NumericType, BooleanType))]:
+        raise ValueError(f"Models take numeric or boolean features only; encode or leave out {', '.join(text)}")
+    if taken := [name for name in types if name.lower() in _RESERVED]:
+        raise ValueError(f"Rename the column {', '.join(taken)}: training writes one of that name")
+
+
 @contextmanager
-def experiment(cohort: Cohort, options: TrainingOptions, rebalance: bool = True) -> Iterator[Experiment]:
-    """Split a cohort and, if ``rebalance`` is on and its classes are uneven, oversample the training rows.
+def experiment(cohort: Cohort, options: TrainingOptions) -> Iterator[Experiment]:
+    """Split a cohort and, if its classes are uneven, oversample the training rows.
 
     Balance is judged before the split. Test rows take no part in filling, oversampling or fitting.
     """
-    if categorical := split_by_type(cohort.rows, cohort.features)[1]:
-        if text := [name for name in categorical if cohort.rows.schema[name].dataType.typeName() != "boolean"]:
-            raise ValueError(f"Models take numeric or boolean features only; encode or leave out {', '.join(text)}")
-    if taken := [name for name in cohort.rows.columns if name.lower() in _RESERVED]:
-        raise ValueError(f"Rename the column {', '.join(taken)}: training writes one of that name")
+    _check_columns(cohort)
 
     def is_uneven() -> bool:
         gate = balance.resample_gate(cohort.rows, cohort.target, (), options.imbalance_below, options.entropy_below)
-        return rebalance and bool(gate.first()["resample"])
+        return bool(gate.first()["resample"])
 
     rows, resampled = run_together([
         lambda: sampling.stratified_split(
@@ -105,9 +118,21 @@ class TunedModel:
         return cls(classifier, spark.read.parquet(f"{version}/search_records/{family}"))
 
 
+def _refit_with_mllib(trial: Experiment, family: str, params: Mapping) -> Classifier:
+    cohort, rows, seed = trial.cohort, trial.part("train"), trial.options.seed
+    if trial.resampled:
+        rows = sampling.repeat_copies(sampling.random_oversample(rows, cohort.id_column, cohort.target, seed))
+    return fit_with_mllib(rows, cohort.id_column, cohort.features, cohort.target, family, params, seed)
+
+
 def tune(trial: Experiment, family: str) -> TunedModel:
+    """Search a family's grid on the training folds and refit the winner on all training rows."""
     search = grid_search(trial.train, family, trial.options.grids.get(family))
-    return TunedModel(refit_best(trial.train, search), search.records(trial.rows.sparkSession))
+    if trial.options.mllib_refit and family in TREE_FAMILIES:
+        classifier = _refit_with_mllib(trial, family, search.configs[search.best])
+    else:
+        classifier = refit_best(trial.train, search)
+    return TunedModel(classifier, search.records(trial.rows.sparkSession))
 
 
 def _write_explanations(trial: Experiment, classifier: Classifier, version: str) -> None:
@@ -190,7 +215,7 @@ def run_training(
     cohort = source.load(spark)
     projection: dict[str, Callable[[], DataFrame]] = {}
     if explain and len(cohort.features) >= pca.MIN_FEATURES:
-        keep: Sequence[str] = [cohort.id_column, cohort.target]
+        keep = [cohort.id_column, cohort.target]
         projection["components"] = lambda: pca.pca_project(cohort.labelled().rows, cohort.features, keep)
     with publish(spark, output_dir) as version, experiment(cohort, options) as trial:
         tuned = tune(trial, family)

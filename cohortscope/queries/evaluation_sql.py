@@ -19,7 +19,8 @@ WITH classes AS (
         coalesce(count(*) FILTER (y_true = c AND y_pred = c) / nullif(n_support, 0), 0) AS r,
         coalesce(2 * p * r / nullif(p + r, 0), 0) AS f
     FROM (SELECT *, unnest([0, 1]) AS c FROM {_DECIDED}) GROUP BY run_id, model, c)
-SELECT run_id, model, c::VARCHAR AS entry, p AS precision_score, r AS recall_score, f AS f1_score, n_support FROM classes
+SELECT run_id, model, c::VARCHAR AS entry, p AS precision_score, r AS recall_score, f AS f1_score, n_support
+FROM classes
 UNION ALL
 SELECT run_id, model, 'macro', avg(p), avg(r), avg(f), sum(n_support)::BIGINT
 FROM classes WHERE n_support + n_decided > 0 GROUP BY run_id, model
@@ -51,7 +52,8 @@ _THRESHOLDS = f"""(
 ROC_CURVE = f"""
 WITH corners AS (
     SELECT * FROM {_THRESHOLDS} {_DOWNWARDS}
-    QUALIFY (2 * tp = lag(tp) OVER down + lead(tp) OVER down AND 2 * fp = lag(fp) OVER down + lead(fp) OVER down) IS NOT TRUE)
+    QUALIFY (2 * tp = lag(tp) OVER down + lead(tp) OVER down
+        AND 2 * fp = lag(fp) OVER down + lead(fp) OVER down) IS NOT TRUE)
 SELECT run_id, model, row_number() OVER down AS point_no, threshold, tp, fp, tp / n_pos AS tpr, fp / n_neg AS fpr
 FROM corners {_DOWNWARDS}
 UNION ALL
@@ -68,7 +70,8 @@ SELECT DISTINCT run_id, model, 0, NULL, 1, 0 FROM {SCORED}
 
 PR_AUC = f"""
 WITH strips AS (
-    SELECT run_id, model, (recall_pos - lag(recall_pos) OVER along) * (precision_pos + lag(precision_pos) OVER along) / 2 AS area
+    SELECT run_id, model,
+        (recall_pos - lag(recall_pos) OVER along) * (precision_pos + lag(precision_pos) OVER along) / 2 AS area
     FROM ({PR_CURVE}) WINDOW along AS (PARTITION BY run_id, model ORDER BY point_no))
 SELECT *
 FROM (SELECT run_id, model, count(*) AS n_rows, sum(y_true)::BIGINT AS n_pos FROM {SCORED} GROUP BY run_id, model)
@@ -115,14 +118,17 @@ weighted AS (
     FROM nearest)
 SELECT run_id, model, bin_no, mean_prob, observed_rate,
     CASE WHEN count(*) FILTER (w > 0) < 3 THEN observed_rate
-        ELSE (sum(w * x * x) * sum(w * y) - sum(w * x) * sum(w * x * y)) / (sum(w) * sum(w * x * x) - pow(sum(w * x), 2))
+        ELSE (sum(w * x * x) * sum(w * y) - sum(w * x) * sum(w * x * y))
+            / (sum(w) * sum(w * x * x) - pow(sum(w * x), 2))
     END AS smoothed_rate
 FROM weighted GROUP BY run_id, model, bin_no, mean_prob, observed_rate
 """
 
 MOVING_AVERAGE_CURVE = f"""
 WITH points AS MATERIALIZED ({_CURVE_POINTS}),
-steps AS (SELECT *, unnest(range(-half, half + 1)) AS step FROM (SELECT *, greatest(3, m // 4) // 2 AS half FROM points))
+steps AS (
+    SELECT *, unnest(range(-half, half + 1)) AS step
+    FROM (SELECT *, greatest(3, m // 4) // 2 AS half FROM points))
 SELECT a.run_id, a.model, a.bin_no, a.mean_prob, a.observed_rate, avg(b.observed_rate) AS smoothed_rate
 FROM steps a JOIN points b ON a.run_id = b.run_id AND a.model = b.model AND b.i = least(greatest(a.i + a.step, 1), a.m)
 GROUP BY 1, 2, 3, 4, 5

@@ -91,8 +91,8 @@ def stratified_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bounded_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two hundred random panels, as a background for explanations."""
-    panels = read_table(spark, data_dir, "blood_panels")
-    return sampling.bounded_sample(panels.select("panel_id", "site_id", "haemoglobin", "mcv", "serum_b12", TARGET), "panel_id")
+    sample = sampling.bounded_sample(read_table(spark, data_dir, "blood_panels"), "panel_id")
+    return sample.select("panel_id", "site_id", "haemoglobin", "mcv", "serum_b12", TARGET)
 
 
 def seeded_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:

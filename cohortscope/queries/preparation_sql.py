@@ -3,7 +3,8 @@
 from cohortscope.catalog import ANALYTES
 from cohortscope.queries.shared_sql import finite
 
-_FINITE_PANELS = f"(SELECT panel_id, diagnosed, {', '.join(f'{finite(name)} AS {name}' for name in ANALYTES)} FROM blood_panels)"
+_FINITE_ANALYTES = ", ".join(f"{finite(name)} AS {name}" for name in ANALYTES)
+_FINITE_PANELS = f"(SELECT panel_id, diagnosed, {_FINITE_ANALYTES} FROM blood_panels)"
 _N_MISSING = " + ".join(f"({name} IS NULL)::INT" for name in ANALYTES)
 
 TARGET_STATUS = f"""
@@ -26,7 +27,9 @@ FROM (
     FROM {_FINITE_PANELS})
 """
 
-_SCALED = "CASE WHEN min({0}) OVER () < max({0}) OVER () THEN ({0} - avg({0}) OVER ()) / stddev_pop({0}) OVER () ELSE 0 END AS {0}"
+_SCALED = """
+    CASE WHEN min({0}) OVER () < max({0}) OVER () THEN ({0} - avg({0}) OVER ()) / stddev_pop({0}) OVER ()
+    ELSE 0 END AS {0}"""
 
 STANDARDIZED = f"SELECT panel_id, {', '.join(map(_SCALED.format, ANALYTES))} FROM ({MEDIAN_IMPUTED})"
 
@@ -69,8 +72,10 @@ FROM screenings WHERE diagnosed IN (0, 1)
 STRATIFIED_FOLDS = """
 WITH dealt AS (
     SELECT screening_id, diagnosed, (row_number() OVER (ORDER BY first_id, screening_id) - 1) % 5 AS fold
-    FROM (SELECT *, min(screening_id) OVER (PARTITION BY diagnosed) AS first_id FROM screenings WHERE diagnosed IN (0, 1)))
+    FROM (SELECT *, min(screening_id) OVER (PARTITION BY diagnosed) AS first_id
+        FROM screenings WHERE diagnosed IN (0, 1)))
 SELECT screening_id, diagnosed, fold::INT AS fold
 FROM (SELECT screening_id, diagnosed, row_number() OVER (PARTITION BY diagnosed ORDER BY screening_id) AS i FROM dealt)
-JOIN (SELECT fold, diagnosed, row_number() OVER (PARTITION BY diagnosed ORDER BY fold) AS i FROM dealt) USING (diagnosed, i)
+JOIN (SELECT fold, diagnosed, row_number() OVER (PARTITION BY diagnosed ORDER BY fold) AS i FROM dealt)
+USING (diagnosed, i)
 """

@@ -33,20 +33,23 @@ GROUP BY feature HAVING NOT ({_IS_BINARY})
 
 # Ratios of counts are rounded in whole numbers, where an exact half is recognisable.
 SUMMARY_ENTRIES = f"""
-WITH classes AS (SELECT diagnosed::VARCHAR AS entry, count(*) AS n FROM screenings WHERE diagnosed IS NOT NULL GROUP BY 1),
+WITH classes AS (
+    SELECT diagnosed::VARCHAR AS entry, count(*) AS n FROM screenings WHERE diagnosed IS NOT NULL GROUP BY 1),
 ratios(field, entry, part, whole, unit) AS (
     SELECT 'imbalance_ratio', '', min(n), max(n), 10000 FROM classes
     UNION ALL SELECT 'class_pct', entry, n, (SELECT count(*) FROM screenings), 100 FROM classes
     UNION ALL SELECT 'missing_pct', feature, count(*) - count(v), count(*), 100 FROM {SCREENING_NUMBERS} GROUP BY 2
     UNION ALL SELECT 'missing_pct', feature, count(*) - count(v), count(*), 100 FROM {SCREENING_LEVELS} GROUP BY 2
     UNION ALL SELECT 'missing_pct', 'diagnosed', count(*) - count(diagnosed), count(*), 100 FROM screenings
-    UNION ALL SELECT 'sparsity_pct_numeric', feature, count(*) FILTER (v = 0), count(*), 100 FROM {SCREENING_NUMBERS} GROUP BY 2
+    UNION ALL SELECT 'sparsity_pct_numeric', feature, count(*) FILTER (v = 0), count(*), 100
+        FROM {SCREENING_NUMBERS} GROUP BY 2
 )
 SELECT field, entry, (quotient + (2 * rest + quotient % 2 > whole)::INT) / unit AS amount
 FROM (SELECT *, 10000 * part // whole AS quotient, 10000 * part % whole AS rest FROM ratios)
 UNION ALL SELECT 'n_samples', '', count(*) FROM screenings
 UNION ALL SELECT 'n_features', '', {len(SCREENING_FEATURES)}
-UNION ALL SELECT 'target_entropy_bits', '', CASE WHEN count(diagnosed) > 0 THEN round(entropy(diagnosed), 4) END FROM screenings
+UNION ALL SELECT 'target_entropy_bits', '', CASE WHEN count(diagnosed) > 0 THEN round(entropy(diagnosed), 4) END
+    FROM screenings
 UNION ALL SELECT 'class_counts', entry, n FROM classes
 UNION ALL SELECT 'numeric_features', * FROM unnest({list(SCREENING_NUMERIC)}) WITH ORDINALITY
 UNION ALL SELECT 'categorical_features', * FROM unnest({list(SCREENING_CATEGORICAL)}) WITH ORDINALITY
@@ -125,7 +128,8 @@ AUTO_HISTOGRAM = _histograms("true", "feature")
 CLASS_HISTOGRAM = _histograms(f"diagnosed IN (0, 1) AND feature IN {ANALYTES[:6]}", "feature, diagnosed")
 
 FEATURE_MEDIANS = " UNION ALL ".join(
-    f"""SELECT feature, '{subset}' AS subset, count(v) FILTER ({rows}) AS n_values, median(v) FILTER ({rows}) AS median_value
+    f"""SELECT feature, '{subset}' AS subset, count(v) FILTER ({rows}) AS n_values,
+        median(v) FILTER ({rows}) AS median_value
     FROM {PANEL_CELLS} GROUP BY feature"""
     for subset, rows in (("all", "true"), ("class0", "diagnosed = 0"), ("class1", "diagnosed = 1"))
 )

@@ -75,7 +75,8 @@ _FIGURES = ("auc_roc", "accuracy", "precision_pos", "recall_pos", "log_loss", "b
 
 LEADERBOARD = f"""
 SELECT study_id, line_no,
-    row_number() OVER (PARTITION BY study_id ORDER BY log_loss NULLS LAST, auc_roc DESC NULLS LAST, line_no)::INT AS place,
+    row_number() OVER (
+        PARTITION BY study_id ORDER BY log_loss NULLS LAST, auc_roc DESC NULLS LAST, line_no)::INT AS place,
     * EXCLUDE (study_id, line_no)
 FROM (
     SELECT DISTINCT study_id, line_no,

@@ -18,7 +18,8 @@ def _under_each(models: str) -> str:
 _LINEAR_MARGIN = " + ".join(["intercept", *(f"weights[{place}] * x[{place}]" for place in _PLACES)])
 
 LINEAR_SCORES = f"""
-SELECT model_id, screening_id, {_LINEAR_MARGIN} AS margin, 1 / (1 + exp(-margin)) AS y_prob, (y_prob > 0.5)::INT AS y_pred
+SELECT model_id, screening_id, {_LINEAR_MARGIN} AS margin,
+    1 / (1 + exp(-margin)) AS y_prob, (y_prob > 0.5)::INT AS y_pred
 FROM {_under_each('linear_models')} JOIN linear_models USING (model_id)
 """
 
@@ -43,7 +44,8 @@ LEFT JOIN reached USING (model_id, screening_id)
 _SQUARED_DISTANCE = " + ".join(f"pow(x[{place}] - vector.coords[{place}], 2)" for place in _PLACES)
 
 KERNEL_SCORES = f"""
-SELECT model_id, screening_id, intercept + sum(vector.weight * exp(-gamma * ({_SQUARED_DISTANCE})) ORDER BY vector.weight) AS margin,
+SELECT model_id, screening_id,
+    intercept + sum(vector.weight * exp(-gamma * ({_SQUARED_DISTANCE})) ORDER BY vector.weight) AS margin,
     1 / (1 + exp(-(sigmoid_slope * margin + sigmoid_offset))) AS y_prob, (margin > 0)::INT AS y_pred
 FROM {_under_each('kernel_models')}
 JOIN (SELECT * EXCLUDE (vectors, background), unnest(vectors) AS vector FROM kernel_models) USING (model_id)

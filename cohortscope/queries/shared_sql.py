@@ -31,7 +31,8 @@ SCREENING_NUMBERS = _cells("screenings", [(name, finite(name)) for name in SCREE
 
 # ``flag`` is the 0 or 1 that a level reads as.
 SCREENING_LEVELS = f"""(
-    SELECT *, CASE WHEN feature = 'vegan_diet' THEN vegan_diet::INT WHEN {number('v')} IN (0, 1) THEN {number('v')} END AS flag
+    SELECT *, CASE WHEN feature = 'vegan_diet' THEN vegan_diet::INT
+        WHEN {number('v')} IN (0, 1) THEN {number('v')} END AS flag
     FROM {_cells("screenings", [(name, f"{name}::VARCHAR") for name in SCREENING_CATEGORICAL])})"""
 
 SCORED = "(SELECT * FROM predictions WHERE y_true IN (0, 1) AND y_prob BETWEEN 0 AND 1)"

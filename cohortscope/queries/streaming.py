@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +53,7 @@ def stream_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every run and model's metrics current as its scores arrive."""
     scores = read_table(spark, data_dir, "predictions").drop("subject_id", "margin")
-    return _keep_current(scores, "scored_at", lambda stream: monitors.running_metrics(stream, RUN_AND_MODEL), RUN_AND_MODEL)
+    return _keep_current(scores, "scored_at", partial(monitors.running_metrics, by=RUN_AND_MODEL), RUN_AND_MODEL)
 
 
 def stream_best_configuration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,14 @@ SELECT run_id, model,
     count(*) FILTER (y_true = 1 AND y_pred = 0) AS fn, count(*) FILTER (y_true = 0 AND y_pred = 0) AS tn,
     avg({clipped_loss('y_true', 'y_prob')}) AS log_loss, avg(pow(y_true - y_prob, 2)) AS brier,
     avg(CASE WHEN y_prob > 0 THEN abs(bin_gap) ELSE 0 END) AS ece
-FROM (SELECT *, avg(y_true - y_prob) OVER (PARTITION BY run_id, model, {EDGES_BELOW}) AS bin_gap FROM {SCORED_AND_DECIDED})
+FROM (SELECT *, avg(y_true - y_prob) OVER (PARTITION BY run_id, model, {EDGES_BELOW}) AS bin_gap
+    FROM {SCORED_AND_DECIDED})
 GROUP BY run_id, model
 """
 
 SEARCH_PROGRESS = f"""
 SELECT run_id, model, n_configs, n_failed, config_no AS best_config_no, params AS best_params, loss AS best_loss
-FROM (SELECT run_id, model, count(*) AS n_configs, count(*) - count(loss) AS n_failed FROM {CONFIGURATIONS} GROUP BY 1, 2)
+FROM (SELECT run_id, model, count(*) AS n_configs, count(*) - count(loss) AS n_failed
+    FROM {CONFIGURATIONS} GROUP BY 1, 2)
 LEFT JOIN {WINNING_CONFIGURATIONS} USING (run_id, model)
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cohortscope.functions.columns import quoted, text_sql, to_number_sql
+from cohortscope.functions.columns import column, quoted, text_sql, to_number_sql
 from cohortscope.operators.ordering import with_row_number
 from cohortscope.storage import materialize
 
@@ -28,15 +28,6 @@ def present_sql(cell: str) -> str:
     return f"IF({cell} IN ({', '.join(map(text_sql, MISSING_WORDS))}), NULL, {cell})"
 
 
-def inferred_type_sql(name: str) -> str:
-    """Aggregate SQL for the type of a column of present cells: 'number' (also if empty), 'boolean' or 'text'."""
-    cell = quoted(name)
-    return f"""CASE
-        WHEN count({to_number_sql(name)}) = count({cell}) THEN 'number'
-        WHEN count_if(lower({cell}) IN ('true', 'false')) = count({cell}) THEN 'boolean'
-        ELSE 'text' END"""
-
-
 def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write a new folder of part files, each with the header. A sorted table stays in file-name order."""
     df.write.options(**_DIALECT, lineSep="\n").partitionBy(*partition_by).csv(path)
@@ -55,17 +46,23 @@ def _present_cells(cells: DataFrame) -> DataFrame:
     return cells.selectExpr(*(f"{present_sql(quoted(name))} AS {quoted(name)}" for name in cells.columns))
 
 
+def _narrowest_type_sql(name: str) -> str:
+    """Aggregate SQL for the narrowest type that holds all present cells of a column; DOUBLE if there are none."""
+    cell = quoted(name)
+    is_number = f"{to_number_sql(name)} IS NOT NULL OR {cell} RLIKE '(?i)^[+-]?inf(inity)?$'"
+    return f"""CASE count({cell})
+        WHEN 0 THEN 'DOUBLE'
+        WHEN count_if({cell} RLIKE '^ *[+-]?[0-9]{{1,18}} *$') THEN 'BIGINT'
+        WHEN count_if({is_number}) THEN 'DOUBLE'
+        WHEN count_if(lower({cell}) IN ('true', 'false')) THEN 'BOOLEAN'
+        ELSE 'STRING' END"""
+
+
 def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """A CSV file or folder, each column typed from all its cells as bigint, double, boolean or string."""
     cells = _present_cells(read_text_cells(spark, path, multiline))
-
-    def sql_type(name: str) -> str:
-        whole = f"count({quoted(name)}) > 0 AND count(try_cast({quoted(name)} AS BIGINT)) = count({quoted(name)})"
-        return f"""CASE ({inferred_type_sql(name)})
-            WHEN 'number' THEN IF({whole}, 'BIGINT', 'DOUBLE') WHEN 'boolean' THEN 'BOOLEAN' ELSE 'STRING' END"""
-
-    types = cells.selectExpr(*map(sql_type, cells.columns)).first()
-    return cells.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in zip(cells.columns, types)))
+    types = cells.selectExpr(*map(_narrowest_type_sql, cells.columns)).first()
+    return cells.select(*(column(name).cast(kind) for name, kind in zip(cells.columns, types)))
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -73,9 +70,7 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     as_text = StructType([StructField(field.name, StringType()) for field in schema])
     # Naming the line separator stops the parser from rewriting carriage returns inside fields.
     cells = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n").schema(as_text).csv(path)
-    return _present_cells(cells).selectExpr(
-        *(f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
-    )
+    return _present_cells(cells).select(*(column(field.name).cast(field.dataType) for field in schema))
 
 
 def with_line_numbers(cells: DataFrame, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortscope.functions.columns import column, named, quoted, text_sql, to_number_sql
 from cohortscope.functions.statistics import binary_entropy
 from cohortscope.session import task_count
-from cohortscope.sources.csv import inferred_type_sql, present_sql
+from cohortscope.sources.csv import present_sql
 
 # Every quantifier is possessive, so a field of any length matches without backtracking or recursion.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -123,8 +123,12 @@ def infer_column_roles(files: DataFrame, target: str) -> DataFrame:
         "upload_id", "record_no", "column_no", "get(fields, column_no - 1) AS field"
     )
     cells = fields.withColumn("cell", F.expr(f"IF(record_no > 0, {present_sql('field')}, NULL)"))
+    inferred_type = f"""CASE count(cell)
+        WHEN count({to_number_sql("cell")}) THEN 'number'
+        WHEN count_if(lower(cell) IN ('true', 'false')) THEN 'boolean'
+        ELSE 'text' END"""
     types = cells.groupBy("upload_id", "column_no").agg(
-        *named(n_missing="count(*) - 1 - count(cell)", inferred_type=inferred_type_sql("cell"))
+        *named(n_missing="count(*) - 1 - count(cell)", inferred_type=inferred_type)
     )
     headings = with_header(files).selectExpr("upload_id", "posexplode(header) AS (position, column_name)")
     role = f"""CASE
@@ -146,7 +150,8 @@ def profile_files(files: DataFrame, target: str) -> DataFrame:
     records = _records(located.where("target_at >= 0"), ["upload_id", "file_path", "n_columns", "target_at"])
     present = f"size(filter(slice(fields, 1, n_columns), field -> {present_sql('field')} IS NOT NULL))"
     cells = records.select("*", *named(
-        gaps=f"IF(record_no > 0, n_columns - {present}, 0)", label_cell="IF(record_no > 0, get(fields, target_at), NULL)"
+        gaps=f"IF(record_no > 0, n_columns - {present}, 0)",
+        label_cell="IF(record_no > 0, get(fields, target_at), NULL)",
     )).withColumn("label", F.expr(to_number_sql("label_cell")))
     counts = cells.groupBy("upload_id", "file_path").agg(*named(
         n_samples="count(*) - 1",

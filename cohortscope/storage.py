@@ -65,6 +65,19 @@ def _create_empty(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot write {path}") from error
 
 
+def require_input(spark: SparkSession, path: str) -> None:
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No input data at {path}")
+
+
+def require_writable(spark: SparkSession, folder: str) -> None:
+    """Raise ``OSError`` unless a file can be made in ``folder``. Only that trial file is removed again."""
+    trial = f"{folder}/_trial-{uuid.uuid4().hex}"
+    _create_empty(spark, trial)
+    files, location = _locate(spark, trial)
+    files.delete(location, False)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach. Only local sessions may leave it unset."""
     context = spark.sparkContext

@@ -12,17 +12,19 @@ RECORD = "61,1,101.5,11.2,150,6.5,1,1,0,0,1"
 
 TEXTS = [
     "", "NA", "NA ", " padded ", "a,b", '"', '""', 'say "hi", twice', "back\\slash\\", '\\"', "line\nbreak", "\n",
-    "carriage\rreturn", "both\r\nends\r", "#comment", "﻿mark", "tab\t", "é", "é", "\U0001f9ea", "￿",
-    "long " * 6000,
+    "carriage\rreturn", "both\r\nends\r", "#comment", "\ufeffmark", "tab\t", "e\u0301", "\u00e9",
+    "\U0001f9ea", "\uffff", "long " * 6000,
 ]
 
+PATHS = ["../up.csv", "/root.csv", "_x/.csv", "a:b/[1]*%41.csv", "x.csv/", "y.csv\n"]
+
 BODIES = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     "\n\r\n",
     HEADER,
-    f"﻿\r\n{HEADER}\r\n\r\n{RECORD}\r\n{RECORD}",
+    f"\ufeff\r\n{HEADER}\r\n\r\n{RECORD}\r\n{RECORD}",
     f"{HEADER}\n{RECORD},extra\n61,1\n \n,,,,,,,,,,\n{RECORD[:-1]}2\n{RECORD[:-1]} 1.0e0 \n",
     'diagnosed,age,age,"no,te"\n1,30,99,"two\nlines, ""quoted"""\n"0","4e1",x,\n""\n0,1d,,\n1,Infinity,,\n1,1e999,,\n',
     "flag,height,diagnosed,diagnosed\nTRUE,5'10\",0,1\nfalse,6'1\",1,x\n,NULL,None,\n",
@@ -69,7 +71,7 @@ ODD_ROWS = {
         "upload_id",
         [
             *({"file_path": f"odd/file {number}.cSv", "body": body} for number, body in enumerate(BODIES)),
-            *({"file_path": path} for path in ("../up.csv", "/root.csv", "_x/.csv", "a:b/[1]*%41.csv", "x.csv/", "y.csv\n")),
+            *({"file_path": path} for path in PATHS),
             {"file_path": "again.csv", "uploaded_at": LATER, "body": f"{HEADER}\n{RECORD}\n{RECORD}"},
             {"file_path": "again.csv", "uploaded_at": LATER},
             {"file_path": "again.csv", "body": f"{HEADER}\n1\n2\n3"},

@@ -12,7 +12,8 @@ from tests.helpers import frame, run_sql
 @pytest.fixture(scope="module")
 def scored(spark):
     rows = zip([1, 0, 0, 1, 0, 1, 0, 1], [0.0, 0.05, 0.3, 0.5, 0.5, 0.8, 0.9, 1.0])
-    return spark.createDataFrame([(y, p, int(p > 0.5)) for y, p in rows], "y_true int, y_prob double, y_pred int").cache()
+    decided = [(y, p, int(p > 0.5)) for y, p in rows]
+    return spark.createDataFrame(decided, "y_true int, y_prob double, y_pred int").cache()
 
 
 def test_hand_worked_metrics_with_a_tie_and_both_end_points(scored):
@@ -35,7 +36,9 @@ def test_dropping_intermediate_points_keeps_the_area(spark):
 
 
 def test_local_regression_reproduces_a_straight_line(spark):
-    bins = spark.range(1, 21).selectExpr("int(id) AS bin_no", "pow(id / 20, 2) AS mean_prob", "0.1 + mean_prob / 2 AS observed_rate")
+    bins = spark.range(1, 21).selectExpr(
+        "int(id) AS bin_no", "pow(id / 20, 2) AS mean_prob", "0.1 + mean_prob / 2 AS observed_rate"
+    )
     smoothed = frame(calibration.lowess_smooth(bins, [], span=0.5))
     np.testing.assert_allclose(smoothed.smoothed_rate, smoothed.observed_rate)
 
@@ -55,7 +58,8 @@ def test_approximate_area_bounds_enclose_the_exact_one(spark, request, tables):
 @pytest.fixture(scope="module")
 def sheet(spark):
     lines = [(1, 1, "knn", 0.99, 1, 1, 1, 0.3), (1, 2, "rf", 0.8, 1, 1, 1, 0.1), (1, 3, "xgb", 0.9, 1, 1, 1, 0.1)]
-    return spark.createDataFrame(lines, ["study_id", "line_no", "Model", "AUC_ROC", "Accuracy", "Precision", "recall", "Log_Loss"])
+    headings = ["study_id", "line_no", "Model", "AUC_ROC", "Accuracy", "Precision", "recall", "Log_Loss"]
+    return spark.createDataFrame(lines, headings)
 
 
 def test_the_winner_reports_its_own_area_not_the_highest(sheet):

@@ -50,13 +50,15 @@ def test_saved_tree_models_get_exact_values(spark, odd_dir, complete):
 def test_deep_trees_with_recurring_features_and_bare_leaves_get_exact_values(spark):
     random = np.random.default_rng(0)
     codes = random.integers(0, 20, (5, 400), dtype=np.uint8) * np.array([[1], [1], [1], [1], [0]], np.uint8)
-    nodes = trees.grow(codes, random.normal(size=(3, 400)), np.ones((3, 400)), np.array([0, 1, 40]), trees.SplitRule(0.1))
+    depths = np.array([0, 1, 40])
+    nodes = trees.grow(codes, random.normal(size=(3, 400)), np.ones((3, 400)), depths, trees.SplitRule(0.1))
     assert nodes["depth"].max() > 12
     model, x, names = TreeEnsemble(True, 0.5, nodes), codes.T[:30].astype(float), list("abcde")
     rows = spark.createDataFrame([(number, *row) for number, row in enumerate(x.tolist())], ["id", *names])
     found = frame(tree_shap(rows, names, {1: model}, ["id"])).sort_values("id")
     (linked,) = model.to_record()["nodes"].to_pylist()
-    np.testing.assert_allclose(found.filter(like="shap_"), shapley_values(lambda known: tree_worth(linked, x, known), 5).T, atol=1e-12)
+    expected = shapley_values(lambda known: tree_worth(linked, x, known), 5)
+    np.testing.assert_allclose(found.filter(like="shap_"), expected.T, atol=1e-12)
     assert (found.shap_e == 0).all()
 
 
@@ -69,11 +71,12 @@ def test_kernel_estimates_are_close_to_the_exact_values(spark, odd_dir, complete
     for model in models.itertuples():
         points = np.array([vector["coords"] for vector in model.vectors])
         weights = np.array([vector["weight"] for vector in model.vectors])
-        own_gaps, background_gaps = ((side[:, None] - points) ** 2 for side in (rows.to_numpy(), np.stack(model.background)))
+        own_gaps = model.gamma * (rows.to_numpy()[:, None] - points) ** 2
+        background_gaps = model.gamma * (np.stack(model.background)[:, None] - points) ** 2
 
         def worth(known):
             mask = np.isin(range(10), list(known))
-            margins = np.exp(-model.gamma * own_gaps @ mask) * weights @ np.exp(-model.gamma * background_gaps @ ~mask).T
+            margins = np.exp(-own_gaps @ mask) * weights @ np.exp(-background_gaps @ ~mask).T
             return sigmoid(model.sigmoid_slope * (margins + model.intercept) + model.sigmoid_offset).mean(axis=1)
 
         own = found.loc[model.model_id].loc[rows.index]

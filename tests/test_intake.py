@@ -25,9 +25,8 @@ NAMES = [*SCREENING_NUMERIC, TARGET]
 
 
 def number(cell):
-    if cell is not None and re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", cell) and math.isfinite(float(cell)):
-        return float(cell)
-    return None
+    readable = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", cell or "")
+    return float(cell) if readable and math.isfinite(float(cell)) else None
 
 
 def cell_at(record, position):
@@ -46,13 +45,14 @@ def data_dir(request):
 def parsed(data_dir):
     for upload in table_of(data_dir, "uploads").itertuples():
         if upload.file_path.lower().endswith(".csv"):
-            text = io.StringIO((upload.body or "").removeprefix("﻿"), newline="")
+            text = io.StringIO((upload.body or "").removeprefix("\ufeff"), newline="")
             header, *records = [record for record in csv.reader(text) if record] or [[]]
             yield upload, header, records
 
 
 def merged_records(data_dir):
-    newest = {file[0].file_path: file for file in sorted(parsed(data_dir), key=lambda file: (file[0].uploaded_at, file[0].upload_id))}
+    oldest_first = sorted(parsed(data_dir), key=lambda file: (file[0].uploaded_at, file[0].upload_id))
+    newest = {file[0].file_path: file for file in oldest_first}
     return Counter(
         (path, record_no, upload.upload_id, *map(number, named_cells(header, record)))
         for path, (upload, header, records) in newest.items()
@@ -66,8 +66,8 @@ def rows_of(df):
 
 def test_discovery_measures_every_csv_file(spark, data_dir):
     expected = Counter(
-        (upload.upload_id, upload.file_path, len((upload.body or "").encode()), len(header), len(records), TARGET in header)
-        for upload, header, records in parsed(data_dir)
+        (file.upload_id, file.file_path, len((file.body or "").encode()), len(header), len(records), TARGET in header)
+        for file, header, records in parsed(data_dir)
     )
     assert rows_of(intake.discover_csv_files(spark, data_dir)) == expected
 
@@ -167,9 +167,9 @@ def test_restored_uploads_cannot_leave_their_folder(spark, tmp_path):
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
-@given(st.lists(st.text('",\\\r\n\t #aN\x00﻿\U0001f9ea', max_size=6), min_size=100, max_size=100))
+@given(st.lists(st.text('",\\\r\n\t #aN\x00\ufeff\U0001f9ea', max_size=6), min_size=100, max_size=100))
 def test_any_text_survives_an_export(spark, texts):
-    table = spark.createDataFrame([(text, position, text) for position, text in enumerate(texts)], "a string, i int, b string")
+    table = spark.createDataFrame([(text, i, text) for i, text in enumerate(texts)], "a string, i int, b string")
     kept = [None if text in MISSING_WORDS else text for text in texts]
     found = jobs.export_csv(table, new_folder(spark, "export")).orderBy("i").collect()
     assert found == [(text, position, text) for position, text in enumerate(kept)]
@@ -177,8 +177,12 @@ def test_any_text_survives_an_export(spark, texts):
 
 def test_a_csv_cohort_is_typed_from_all_cells_and_numbered_in_file_order(spark, tmp_path):
     path = tmp_path / "cohort.CSV"
-    path.write_bytes('﻿Age,B12.level,Vegan,Code,Empty,Case\r\n61, 1.5e2 ,True,1,,1\r\nNA,200,false,"x,\ny",n/a,0\r\n'.encode())
+    lines = ["\ufeffAge,B12.level,Vegan,Code,Empty,Case", "61, 1.5e2 ,True,1,,1", 'NA,inf,false,"x,\ny",n/a,0']
+    path.write_bytes("\r\n".join(lines).encode())
     cohort = CohortSource(str(path), "Case").load(spark)
     assert cohort.features == ["Age", "B12.level", "Vegan", "Code", "Empty"]
-    assert [kind for _, kind in cohort.rows.dtypes] == ["bigint", "bigint", "double", "boolean", "string", "double", "bigint"]
-    assert sorted(cohort.rows.collect()) == [(1, 61, 150.0, True, "1", None, 1), (2, None, 200.0, False, "x,\ny", None, 0)]
+    assert " ".join(kind for _, kind in cohort.rows.dtypes) == "bigint bigint double boolean string double bigint"
+    assert sorted(cohort.rows.collect()) == [
+        (1, 61, 150.0, True, "1", None, 1),
+        (2, None, math.inf, False, "x,\ny", None, 0),
+    ]

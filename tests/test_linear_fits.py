@@ -43,6 +43,12 @@ def test_newton_copes_with_separation_collinearity_and_a_huge_outlier():
     assert distance_from_optimum(x, y, weights, 1, solution) < 1e-8
 
 
+@pytest.mark.filterwarnings("error")
+def test_newton_converges_from_where_the_loss_has_no_curvature():
+    problem = Problem(with_intercept(np.zeros(3)), np.array([0, 1, 1]), np.ones(3), offset=-100.0, flat=1e-5)
+    assert fit_in_memory(problem, ridge_penalty(1)) == pytest.approx([0, 100 + np.log(2)])
+
+
 def test_grid_search_losses_match_separate_fits(spark, odd_dir):
     panels = table_of(odd_dir, "blood_panels").query("diagnosed in (0, 1)").sort_values("panel_id")
     x, y, folds = median_filled(panels, ANALYTES), panels.diagnosed.to_numpy(int), np.empty(len(panels), int)
@@ -56,7 +62,8 @@ def test_grid_search_losses_match_separate_fits(spark, odd_dir):
         solution = fit_in_memory(Problem(with_intercept(x[fitted]), y[fitted], weights), ridge_penalty(x.shape[1]))
         assert distance_from_optimum(x[fitted], y[fitted], weights, 1, solution) < 1e-8
         p = sigmoid(with_intercept(x) @ solution)
-        assert row[2:] == pytest.approx(((~fitted).sum(), log_loss(y[fitted], p[fitted]), log_loss(y[~fitted], p[~fitted])))
+        losses = (log_loss(y[part], p[part]) for part in (fitted, ~fitted))
+        assert row[2:] == pytest.approx(((~fitted).sum(), *losses))
 
 
 @pytest.mark.usefixtures("either_way")
@@ -66,7 +73,8 @@ def test_every_site_with_both_classes_gets_its_own_optimum(spark, odd_dir):
     sites = {site: rows for site, rows in screenings.groupby("site_id") if rows.diagnosed.nunique() == 2}
     assert len(found) == len(sites) * (len(SCREENING_NUMERIC) + 1)
     for site, rows in sites.items():
-        own, x, y = found.loc[site].loc[[*SCREENING_NUMERIC, "intercept"]], median_filled(rows, SCREENING_NUMERIC), rows.diagnosed.to_numpy()
+        own = found.loc[site].loc[[*SCREENING_NUMERIC, "intercept"]]
+        x, y = median_filled(rows, SCREENING_NUMERIC), rows.diagnosed.to_numpy()
         assert (own.n_rows == len(rows)).all() and (own.coefficient[:-1][np.ptp(x, axis=0) == 0] == 0).all()
         assert distance_from_optimum(x, y, balanced_weights(y), 1, own.coefficient) < 1e-8
 
@@ -82,4 +90,4 @@ def test_every_run_with_usable_margins_gets_its_sigmoid(spark, odd_dir):
         own, sizes = found.loc[key], pd.Series(rows.y_true).value_counts()
         targets = np.where(rows.y_true == 1, (sizes[1] + 1) / (sizes[1] + 2), 1 / (sizes[0] + 2))
         assert (own.n_pos, own.n_neg) == (sizes[1], sizes[0])
-        assert distance_from_optimum(rows[["margin"]].to_numpy(), targets, 1, 0, np.array([own.slope, own.intercept])) < 1e-7
+        assert distance_from_optimum(rows[["margin"]].to_numpy(), targets, 1, 0, [own.slope, own.intercept]) < 1e-7

@@ -8,6 +8,7 @@ import pytest
 from pytest import approx
 
 from cohortscope.catalog import ANALYTES
+from cohortscope.explain.classifier import feature_importance
 from cohortscope.models import boosting, trees
 from cohortscope.models import training_set as sharding
 from cohortscope.models.store import Classifier, load_models
@@ -26,7 +27,8 @@ def rings():
     random = np.random.default_rng(0)
     y = (random.random(1500) < 0.3).astype(int)
     point = (1 + y + random.normal(0, 0.25, len(y))) * np.exp(2j * np.pi * random.random(len(y)))
-    return pd.DataFrame({"id": range(len(y)), "a": point.real, "b": point.imag, "flat": 1.0, "y": y, "fold": np.arange(len(y)) % 3})
+    ids = np.arange(len(y))
+    return pd.DataFrame({"id": ids, "a": point.real, "b": point.imag, "flat": 1.0, "y": y, "fold": ids % 3})
 
 
 @pytest.fixture(scope="module")
@@ -58,20 +60,23 @@ def brute_tree(codes, target, weight, rule, depth):
 def test_trees_grown_together_match_exhaustive_splitting():
     random = np.random.default_rng(3)
     codes = random.integers(0, 9, (4, 300), dtype=np.uint8)
-    targets, weights, depths = random.normal(size=(3, 300)) + (codes[0] > 4), random.random((3, 300)), np.array([1, 3, 6])
+    targets = random.normal(size=(3, 300)) + (codes[0] > 4)
+    weights, depths = random.random((3, 300)), np.array([1, 3, 6])
     grown = trees.separate(trees.grow(codes, targets, weights, depths, boosting.RULE))
     for tree, target, weight, depth in zip(grown, targets, weights, depths, strict=True):
         expected = brute_tree(codes, target, weight, boosting.RULE, depth)
         np.testing.assert_allclose(tree["value"][trees.leaves(tree, codes)], expected, atol=1e-5)
 
 
-def test_forest_leaves_hold_the_class_shares_of_all_shards(sharded, rings):
-    forest = fit_classifier(sharded, "rf", {"n_estimators": 3, "max_depth": None}).model
-    weights = balanced_weights(rings.y)
-    for tree in trees.separate(forest.nodes):
-        leaf = trees.leaves(tree, rings[FEATURES].to_numpy().T.copy())
-        np.testing.assert_allclose(tree["cover"][leaf], np.bincount(leaf, weights)[leaf])
-        np.testing.assert_allclose(tree["value"][leaf] * tree["cover"][leaf], np.bincount(leaf, weights * rings.y)[leaf])
+def test_shards_beyond_the_last_tree_add_their_rows_to_a_forest(sharded):
+    alone = trees.separate(fit_classifier(sharded, "rf", {"n_estimators": 4, "max_depth": None}).model.nodes)[0]
+    pooled = fit_classifier(sharded, "rf", {"n_estimators": 1, "max_depth": None}).model.nodes
+    further = sharded.shards.where("shard > 0").gather(lambda own: [(own.shard, np.column_stack([own.y, own.x]))])
+    y, *columns = np.vstack(list(further.values())).T
+    leaf, weights = trees.leaves(alone, np.array(columns)), sharded.folds.class_weights(sharding.NO_FOLD)[y.astype(int)]
+    added_cases = pooled["value"] * pooled["cover"] - alone["value"] * alone["cover"]
+    np.testing.assert_allclose((pooled["cover"] - alone["cover"])[leaf], np.bincount(leaf, weights)[leaf])
+    np.testing.assert_allclose(added_cases[leaf], np.bincount(leaf, weights * y)[leaf], atol=1e-9)
 
 
 def test_with_a_shard_per_tree_boosted_leaves_are_newton_steps_over_all_rows(sharded, rings, monkeypatch):
@@ -102,16 +107,16 @@ def test_a_search_finds_settings_that_learn_the_rings(sharded, family, grid):
 
 
 @pytest.mark.parametrize(
-    ("family", "small", "large"),
+    ("family", "grid"),
     [
-        ("rf", {"n_estimators": 10, "max_depth": 2}, {"n_estimators": 20, "max_depth": None}),
-        ("xgb", {"n_estimators": 3, "max_depth": 2, "learning_rate": 0.3}, {"n_estimators": 6, "max_depth": 2, "learning_rate": 0.1}),
+        ("rf", {"n_estimators": [10, 20], "max_depth": [2, None]}),
+        ("xgb", {"n_estimators": [3, 6], "max_depth": [2, 4], "learning_rate": [0.3, 0.1]}),
     ],
 )
-def test_sharing_trees_between_configurations_changes_no_loss(spark, rings, family, small, large):
+def test_sharing_trees_between_configurations_changes_no_loss(spark, rings, family, grid):
     with training_set(spark.createDataFrame(rings), "id", FEATURES, "y", folds=3) as train:
-        alone = grid_search(train, family, {name: [value] for name, value in small.items()})
-        shared = grid_search(train, family, {name: [value, large[name]] for name, value in small.items()})
+        alone = grid_search(train, family, {name: values[:1] for name, values in grid.items()})
+        shared = grid_search(train, family, grid)
     np.testing.assert_allclose(shared.measures[0, :, :2], alone.measures[0, :, :2], rtol=1e-5)
 
 
@@ -151,15 +156,28 @@ def best_single_analyte(panels: pd.DataFrame) -> float:
     return 0.5 + max(abs(auc(panels.diagnosed, values) - 0.5) for values in median_filled(panels, ANALYTES).T)
 
 
-@pytest.mark.parametrize("query", [fitting.fit_random_forest, fitting.fit_boosted_trees, fitting.fit_rbf_svm, fitting.fit_mllib_trees])
+@pytest.mark.parametrize(
+    "query",
+    [
+        fitting.fit_random_forest,
+        fitting.fit_boosted_trees,
+        fitting.fit_rbf_svm,
+        fitting.fit_mllib_trees,
+        fitting.fit_sharded_trees,
+    ],
+)
 def test_single_fits_beat_every_analyte_on_held_out_panels(spark, medium_dir, query):
     panels = table_of(medium_dir, "blood_panels").query("diagnosed in (0, 1)")
     found = frame(query(spark, medium_dir)).merge(panels.drop(columns="diagnosed"), on="panel_id")
-    for _, scores in found.groupby("model") if "model" in found else [(None, found)]:
+    for model, scores in found.groupby("model") if "model" in found else [(None, found)]:
         test, prior = scores.query("split == 'test'"), scores.query("split == 'train'").diagnosed.mean()
         assert len(scores) == len(panels) and len(test) == math.ceil(len(panels) / 5)
         assert (scores.y_pred == (scores.margin > 0 if "margin" in scores else scores.y_prob > 0.5)).all()
         assert scores.groupby(list(ANALYTES), dropna=False).y_prob.nunique().max() == 1
+        if model == "RF" or query is fitting.fit_random_forest:
+            assert np.average(scores.y_prob, weights=balanced_weights(scores.diagnosed)) == approx(0.5, abs=0.05)
+        else:
+            assert scores.y_prob.mean() == approx(prior, abs=0.05)
         assert auc(test.diagnosed, test.y_prob) > best_single_analyte(test)
         assert log_loss(test.diagnosed, test.y_prob) < log_loss(test.diagnosed, np.full(len(test), prior))
 
@@ -187,14 +205,18 @@ def test_importances_favour_the_informative_analytes(spark, medium_dir):
 def test_a_saved_classifier_is_also_a_row_of_a_model_table(spark, sharded, rings, out):
     fitted = fit_classifier(sharded, "rf", {"n_estimators": 4, "max_depth": None})
     fitted.save(spark, out)
-    assert Classifier.load(spark, out).params == fitted.params
-    registered = load_models(spark.read.parquet(out).selectExpr("7L AS model_id", "boosted", "intercept", "shuffle(nodes) AS nodes"))
+    reloaded = Classifier.load(spark, out)
+    assert reloaded.params == fitted.params
+    assert feature_importance(spark, reloaded).collect() == feature_importance(spark, fitted).collect()
+    table = spark.read.parquet(out).selectExpr("7L AS model_id", "boosted", "intercept", "shuffle(nodes) AS nodes")
+    registered = load_models(table)
     x = rings[FEATURES].to_numpy()
     assert (registered[7].predict(x).y_prob == fitted.model.predict(x).y_prob).all()
 
 
 def test_default_grids_and_the_first_of_tied_configurations():
-    assert {name: len(configurations(family.grid)) for name, family in FAMILIES.items()} == {"logistic": 4, "rf": 16, "xgb": 64, "svm": 16}
+    sizes = {name: len(configurations(family.grid)) for name, family in FAMILIES.items()}
+    assert sizes == {"logistic": 4, "rf": 16, "xgb": 64, "svm": 16}
     measures = np.array([0.3, 0.2 + 1e-13, 0.2])[:, None, None] * np.ones((3, 5, 4))
     assert Search("logistic", [{}] * 3, measures, [1] * 5).best == 1
 
@@ -204,5 +226,6 @@ def test_unusable_requests_fail_clearly(spark, sharded, rings):
         grid_search(sharded, "knn")
     with pytest.raises(ValueError, match="no parameter depth"):
         grid_search(sharded, "rf", {"depth": [1]})
-    with pytest.raises(SingleClassError), training_set(spark.createDataFrame(rings.query("y == 0")), "id", FEATURES, "y"):
+    controls = spark.createDataFrame(rings.query("y == 0"))
+    with pytest.raises(SingleClassError), training_set(controls, "id", FEATURES, "y"):
         pass

@@ -52,7 +52,8 @@ def study(spark, small_dir, tmp_path_factory):
 def test_the_study_headline_follows_from_the_published_scores(study, small_dir):
     headline, versions = study
     labels = table_of(small_dir, "blood_panels").query("diagnosed in (0, 1)").diagnosed
-    assert headline[:5] == approx((len(labels), 21, (labels == 0).sum(), labels.sum(), labels.sum() / (labels == 0).sum()))
+    controls, cases = (labels == 0).sum(), labels.sum()
+    assert headline[:5] == approx((len(labels), 21, controls, cases, cases / controls))
     assert (headline.n_models, headline.n_test) == (4, math.ceil(len(labels) / 5))
     scores = dict(list(pd.read_parquet(f"{versions['benchmark']}/test_scores").groupby("model")))
     assert len({frozenset(own.panel_id) for own in scores.values()}) == 1
@@ -71,10 +72,12 @@ def test_the_benchmark_publishes_each_family_consistently(spark, study, family):
     winner = searched.sort_values(["loss_rank", "config_no"]).iloc[0]
     assert len(searched) == math.prod(map(len, QUICK.grids[family].values()))
     assert line.best_cv_logloss == approx(-winner.filter(like="_test_score").mean())
-    assert json.loads(line.best_params) == json.loads(winner.params) == Classifier.load(spark, f"{version}/models/{family}").params
+    saved = Classifier.load(spark, f"{version}/models/{family}")
+    assert json.loads(line.best_params) == json.loads(winner.params) == saved.params
     explained = pd.read_parquet(f"{version}/attributions/{family}")
     assert len(explained) == line.n_test
-    np.testing.assert_allclose(explained.base_value + explained.filter(like="shap_").sum(axis=1), explained.model_output, atol=1e-6)
+    total = explained.base_value + explained.filter(like="shap_").sum(axis=1)
+    np.testing.assert_allclose(total, explained.model_output, atol=1e-6)
     assert (family in outputs(f"{version}/importances")) == (family != "svm")
 
 
@@ -125,14 +128,14 @@ def test_test_rows_shape_neither_fills_nor_fit(spark, small_dir, out):
     screenings = training.screening_source(small_dir).load(spark).rows
     first = run_training(spark, CohortSource(screenings, "diagnosed", "screening_id"), "logistic", out, QUICK)
     held_out = ", ".join(str(row[0]) for row in first.scores.where("split = 'test'").collect())
-    spoilt = screenings.selectExpr(
-        "screening_id", *(f"IF(screening_id IN ({held_out}), 1E6, {name}) AS {name}" for name in SCREENING_NUMERIC), "diagnosed"
-    )
-    second = run_training(spark, CohortSource(spoilt, "diagnosed", "screening_id"), "logistic", out, QUICK, explain=True)
+    features = (f"IF(screening_id IN ({held_out}), 1E6, {name}) AS {name}" for name in SCREENING_NUMERIC)
+    spoilt = CohortSource(screenings.selectExpr("screening_id", *features, "diagnosed"), "diagnosed", "screening_id")
+    second = run_training(spark, spoilt, "logistic", out, QUICK, explain=True)
     assert first.resampled and second.classifier.fills == first.classifier.fills
     assert list(second.classifier.model.weights) == list(first.classifier.model.weights)
     assert latest(spark, out) == second.version
-    assert outputs(second.version) - outputs(first.version) == {"attributions", "shap_summary", "importances", "components"}
+    added = outputs(second.version) - outputs(first.version)
+    assert added == {"attributions", "shap_summary", "importances", "components"}
 
 
 def test_training_refuses_what_it_cannot_fit(spark, out):
@@ -185,8 +188,9 @@ def test_the_command_line_trains_on_a_csv_and_scores_with_the_saved_model(spark,
     path = str(tmp_path / "cohort.csv")
     cohort = table_of(small_dir, "screenings")[[*SCREENING_NUMERIC, "diagnosed"]].rename(columns={"diagnosed": "Case"})
     cohort.to_csv(path, index=False)
-    cli.main(["train", "--data", path, "--target", "Case", "--family", "xgb", "--grids", json.dumps(QUICK.grids), "--output", f"{tmp_path}/model"])
+    shared, grids = ["--data", path, "--family", "xgb"], json.dumps(QUICK.grids)
+    cli.main(["train", *shared, "--target", "Case", "--grids", grids, "--mllib-refit", "--output", f"{tmp_path}/model"])
     assert "XGB" in capsys.readouterr().out
-    cli.main(["score", "--data", path, "--trained", f"{tmp_path}/model", "--family", "xgb", "--output", f"{tmp_path}/new"])
+    cli.main(["score", *shared, "--trained", f"{tmp_path}/model", "--output", f"{tmp_path}/new"])
     scores = pd.read_parquet(f"{latest(spark, f'{tmp_path}/new')}/scores")
     assert len(scores) == len(cohort) and scores.y_prob.between(0, 1).all()

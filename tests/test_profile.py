@@ -51,7 +51,8 @@ def brute_welch(values: pd.Series, labels: pd.Series):
         return math.nan, math.nan
     errors = [group.var() / len(group) for group in groups]
     t = (groups[0].mean() - groups[1].mean()) / math.sqrt(sum(errors))
-    return t, brute_t_tail(t, sum(errors) ** 2 / sum(error**2 / (len(group) - 1) for error, group in zip(errors, groups)))
+    dof = sum(errors) ** 2 / sum(error**2 / (len(group) - 1) for error, group in zip(errors, groups))
+    return t, brute_t_tail(t, dof)
 
 
 def brute_chi_square(values: pd.Series, labels: pd.Series):
@@ -122,9 +123,10 @@ def test_ranked_site_tests_match_brute_force(spark, odd_dir):
     found = frame(profiling.site_ranked_group_tests(spark, odd_dir)).fillna({"site_id": -1})
     screenings = table_of(odd_dir, "screenings").query("diagnosed in (0, 1)").fillna({"site_id": -1})
     for site, rows in screenings.groupby("site_id"):
-        own = found[found.site_id == site]
-        expected = {name: brute_welch(values, rows.diagnosed) for name, values in finite_part(rows, SCREENING_NUMERIC).items()}
-        assert_same_tests(own, expected | {name: brute_chi_square(rows[name], rows.diagnosed) for name in SCREENING_CATEGORICAL})
+        own, numbers = found[found.site_id == site], finite_part(rows, SCREENING_NUMERIC)
+        expected = {name: brute_welch(values, rows.diagnosed) for name, values in numbers.items()}
+        expected |= {name: brute_chi_square(rows[name], rows.diagnosed) for name in SCREENING_CATEGORICAL}
+        assert_same_tests(own, expected)
         ranked = own.assign(key=[float(f"{p:.8e}") for p in own.p_value]).sort_values(["key", "feature"])
         assert list(ranked.place) == list(range(1, len(own) + 1))
 
@@ -186,7 +188,7 @@ def test_category_sketch_names_a_value_even_when_all_are_distinct(spark):
 
 def test_an_empty_cohort_still_lists_its_features(mixed):
     empty = mixed.limit(0)
-    assert [(row.n_distinct, row.binary_like) for row in describe.column_roles(empty, [X, COLOUR]).collect()] == [(0, True)] * 2
+    assert [row[3:] for row in describe.column_roles(empty, [X, COLOUR]).collect()] == [(0, True)] * 2
     assert [row[2:] for row in feature_medians(empty, [X], LABEL).collect()] == [(0, None)] * 3
     assert correlation_matrix(empty, [X, LABEL]).where("n_rows = 0 AND pearson_r IS NULL").count() == 4
     record = summary.profile_summary(empty, [X, COLOUR], LABEL).first()
@@ -194,8 +196,10 @@ def test_an_empty_cohort_still_lists_its_features(mixed):
 
 
 def test_constant_and_empty_features_standardise_to_zero(spark):
-    rows = spark.createDataFrame([(0.1, None, 1.0), (0.1, None, 3.0), (None, None, None)], "a double, b double, c double")
-    assert sorted(prepare.standardize(rows, rows.columns).collect()) == [approx((0, 0, z * 1.5**0.5)) for z in (-1, 0, 1)]
+    cells = [(0.1, None, 1.0), (0.1, None, 3.0), (None, None, None)]
+    rows = spark.createDataFrame(cells, "a double, b double, c double")
+    scaled = sorted(prepare.standardize(rows, rows.columns).collect())
+    assert scaled == [approx((0, 0, z * 1.5**0.5)) for z in (-1, 0, 1)]
     assert max(prepare.median_impute(rows, rows.columns).collect(), key=lambda row: row.n_filled) == (0.1, None, 2.0, 2)
 
 

@@ -46,9 +46,12 @@ def test_upserts_keep_the_last_row_of_each_key_through_folding(spark, out, monke
 
 @pytest.mark.parametrize(
     ("table", "monitor"),
-    [("grid_results", monitors.search_progress), ("predictions", lambda rows: monitors.running_metrics(rows, ["run_id", "model"]))],
+    [
+        ("grid_results", monitors.search_progress),
+        ("predictions", lambda rows: monitors.running_metrics(rows, ["run_id", "model"])),
+    ],
 )
-def test_a_crash_between_storing_and_committing_a_batch_doubles_nothing(spark, small_dir, out, monkeypatch, table, monitor):
+def test_a_crash_just_after_storing_a_batch_doubles_nothing(spark, small_dir, out, monkeypatch, table, monitor):
     rows, keys = read_table(spark, small_dir, table), ["run_id", "model"]
 
     def run():
