@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ from cohortscope.sources import folders, uploads
 from cohortscope.sources.cohort import CohortSource, read_any
 from cohortscope.storage import latest, publish, save_table
 
-SHOWN_ROWS = 50
+SHOWN_ROWS, SHOWN_CHARACTERS = 50, 200
 
 
 def _source(args: argparse.Namespace) -> CohortSource:
@@ -30,9 +31,7 @@ def _source(args: argparse.Namespace) -> CohortSource:
 
 
 def _options(args: argparse.Namespace) -> TrainingOptions:
-    return TrainingOptions(
-        args.imbalance_below, args.entropy_below, seed=args.seed, grids=args.grids, mllib_refit=args.mllib_refit
-    )
+    return TrainingOptions(**{option.name: getattr(args, option.name) for option in fields(TrainingOptions)})
 
 
 def discover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,10 +94,14 @@ def _parser() -> argparse.ArgumentParser:
         help="oversample if the labels carry fewer bits than this (default: %(default)s)",
     )
     tuning.add_argument("--mllib-refit", action="store_true", help="refit winning tree models with MLlib")
+    tuning.add_argument("--explained-rows", type=int, help="explain a sample of the test rows (default: all)")
+    tuning.add_argument("--test-size", type=float, default=defaults.test_size)
+    tuning.add_argument("--folds", type=int, default=defaults.folds)
     tuning.add_argument("--seed", type=int, default=defaults.seed)
     tuning.add_argument("--grids", type=json.loads, default={}, help='JSON, such as {"rf": {"max_depth": [5, null]}}')
 
     parser = argparse.ArgumentParser(prog="cohortscope", description=__doc__)
+    parser.add_argument("--log-level", default="ERROR", help="Spark's log level (default: %(default)s)")
     commands = parser.add_subparsers(required=True, metavar="job")
 
     def command(job, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -129,4 +132,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    args.job(session_builder().getOrCreate(), args).show(SHOWN_ROWS, truncate=60)
+    spark = session_builder().getOrCreate()
+    spark.sparkContext.setLogLevel(args.log_level)
+    try:
+        result = args.job(spark, args)
+    except (ValueError, OSError) as error:
+        raise SystemExit(f"cohortscope: {error}") from error
+    result.show(SHOWN_ROWS, truncate=SHOWN_CHARACTERS)

@@ -114,7 +114,8 @@ def _initial_state(train: TrainingSet, steps: _Steps) -> Blocks:
         lanes = math.ceil(tasks_for(frame.sparkSession, train.n_shards * n_teams) / n_teams)
         tasks = lanes * n_teams
         frame = frame.repartitionById(tasks, F.expr(f"team + {n_teams} * (shard % {lanes})"))
-    return Blocks(frame, tasks).map(steps.start, _STATE)
+    # Starting from a checkpoint keeps the plans of all later stages short.
+    return Blocks(materialize(frame), tasks).map(steps.start, _STATE)
 
 
 def _stages(

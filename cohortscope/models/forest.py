@@ -76,9 +76,11 @@ def _validate_fold(train: TrainingSet, bins: Bins, configs: Sequence[Mapping], h
     def losses(shard: Block):
         codes, votes = bins.codes(shard.x), {depth: np.zeros(len(shard.y)) for depth in depths}
         for n_trees, tree in enumerate(trees.separate(nodes), start=1):
-            path = list(trees.descend(tree, codes))
-            for depth in depths:
-                votes[depth] += tree["value"][path[min(depth, len(path) - 1)]]
+            height = tree["depth"][-1]
+            for reached, node in enumerate(trees.descend(tree, codes)):
+                for depth in depths:
+                    if reached == min(depth, height):
+                        votes[depth] += tree["value"].take(node)
             for number, config in enumerate(configs):
                 if config["n_estimators"] == n_trees:
                     yield number, folds.loss_shares(shard, held_out, votes[_depth(config)] / n_trees)

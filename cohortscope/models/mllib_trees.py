@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -29,33 +30,44 @@ from cohortscope.storage import new_folder
 TREE_FAMILIES = ("rf", "xgb")
 MAX_DEPTH = 30
 
+# Much of a deep forest's time goes into single-threaded bookkeeping, so it grows as independent groves.
+GROVES = 4
+MIN_GROVE_TREES = 25
 
-def _estimator(family: str, params: Mapping, seed: int) -> RandomForestClassifier | GBTClassifier:
-    shared = {"maxDepth": MAX_DEPTH if params["max_depth"] is None else params["max_depth"], "seed": seed}
-    if family == "rf":
-        return RandomForestClassifier(
-            numTrees=params["n_estimators"], featureSubsetStrategy="sqrt", weightCol="weight", **shared
-        )
-    return GBTClassifier(maxIter=params["n_estimators"], stepSize=params["learning_rate"], **shared)
 
+def _estimators(family: str, params: Mapping, seed: int) -> list[RandomForestClassifier | GBTClassifier]:
+    n_trees, depth = params["n_estimators"], MAX_DEPTH if params["max_depth"] is None else params["max_depth"]
+    if family == "xgb":
+        return [GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=params["learning_rate"], seed=seed)]
+    groves = np.array_split(range(n_trees), min(max(n_trees // MIN_GROVE_TREES, 1), GROVES))
+    seeds = np.random.default_rng(seed).integers(2**31, size=len(groves)).tolist()
+    shared = {"maxDepth": depth, "featureSubsetStrategy": "sqrt", "weightCol": "weight"}
+    return [RandomForestClassifier(numTrees=len(grove), seed=own, **shared) for grove, own in zip(groves, seeds)]
 
-def _as_ensemble(stored: DataFrame, tree_weights: Sequence[float], boosted: bool) -> TreeEnsemble:
-    """Convert the node table of a saved MLlib ensemble."""
-    linked = stored.select("treeID", "nodeData.*").select(*named(
+
+def _fit_nodes(estimator: RandomForestClassifier | GBTClassifier, examples: DataFrame) -> np.ndarray:
+    """Fit an ensemble and read its trees from the node table that MLlib saves."""
+    spark, boosted = examples.sparkSession, isinstance(estimator, GBTClassifier)
+    folder = new_folder(spark, "mllib-model")
+    fitted = estimator.fit(examples)
+    fitted.write().save(folder)
+    # On a handful of rows, a bootstrap can come out empty.
+    cover = "impurityStats[0]" if boosted else "greatest(impurityStats[0] + impurityStats[1], 1E-12D)"
+    linked = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").select(*named(
         tree_no="treeID",
         node_no="id",
         feature_no="IF(leftChild < 0, NULL, split.featureIndex)",
         threshold="IF(leftChild < 0, NULL, split.leftCategoriesOrThreshold[0])",
         left_no="leftChild",
         right_no="rightChild",
-        cover="impurityStats[0]" if boosted else "impurityStats[0] + impurityStats[1]",
-        leaf_value="prediction" if boosted else "impurityStats[1] / (impurityStats[0] + impurityStats[1])",
+        cover=cover,
+        leaf_value="prediction" if boosted else f"impurityStats[1] / {cover}",
     ))
     nodes = nodes_from_table(linked.toArrow())
     if boosted:
         # MLlib's margin is half the log-odds.
-        nodes["value"] *= 2 * np.array(tree_weights)[np.cumsum(nodes["depth"] == 0) - 1]
-    return TreeEnsemble(boosted, 0.0, nodes)
+        nodes["value"] *= 2 * np.array(fitted.treeWeights)[np.cumsum(nodes["depth"] == 0) - 1]
+    return nodes
 
 
 def fit_with_mllib(
@@ -79,10 +91,7 @@ def fit_with_mllib(
     )
     examples.persist()
     try:
-        fitted = _estimator(family, params, seed).fit(examples)
+        groves = run_together(partial(_fit_nodes, own, examples) for own in _estimators(family, params, seed))
     finally:
         examples.unpersist()
-    folder = new_folder(spark, "mllib-model")
-    fitted.write().save(folder)
-    model = _as_ensemble(spark.read.parquet(f"{folder}/data"), fitted.treeWeights, boosted=family == "xgb")
-    return Classifier(family, params, fills, model)
+    return Classifier(family, params, fills, TreeEnsemble(family == "xgb", 0.0, np.concatenate(groves)))

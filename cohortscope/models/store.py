@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortscope.models.fitted import KernelModel, LinearModel, Model, Record, TreeEnsemble
 from cohortscope.models.scoring import score
 from cohortscope.operators.prepare import fill_missing
+from cohortscope.storage import exists
 
 # Models are sent to every task, so a table of them is loaded only within these bounds.
 MAX_MODELS = 1000
@@ -66,6 +67,8 @@ class Classifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
+        if not exists(spark, path):
+            raise FileNotFoundError(f"No saved model at {path}")
         (record,) = _records(spark.read.parquet(path))
         fills = dict(zip(record["features"].as_py(), record["fills"].as_py()))
         return cls(record["family"].as_py(), json.loads(record["params"].as_py()), fills, _model(record))

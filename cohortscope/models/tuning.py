@@ -50,6 +50,19 @@ def family_named(name: str) -> Family:
     return FAMILIES[name]
 
 
+def full_grid(family: str, grid: Grid | None) -> Grid:
+    """The family's default grid, with the settings of the parameters that ``grid`` names replaced."""
+    defaults = family_named(family).grid
+    for name, settings in (grid or {}).items():
+        if name not in defaults:
+            raise ValueError(f"The family {family!r} has no parameter {name}; it has {', '.join(defaults)}")
+        if not isinstance(settings, (list, tuple)) or not settings:
+            raise ValueError(f"The parameter {name} needs a list of settings, not {settings!r}")
+        if name == "kernel" and list(settings) != defaults[name]:
+            raise ValueError("The only kernel is 'rbf'")
+    return {**defaults, **(grid or {})}
+
+
 def configurations(grid: Grid) -> list[dict]:
     """Every combination, with the parameters in name order and the last one varying fastest."""
     names = sorted(grid)
@@ -115,15 +128,12 @@ class Search:
 
 
 def grid_search(train: TrainingSet, family: str, grid: Grid | None = None) -> Search:
-    """Cross-validate every configuration. ``grid`` replaces the default settings of the parameters it names."""
-    known = family_named(family)
-    if unknown := set(grid or {}) - set(known.grid):
-        raise ValueError(f"The family {family!r} has no parameter {', '.join(sorted(unknown))}")
+    """Cross-validate every configuration of the family's ``full_grid``."""
+    configs = configurations(full_grid(family, grid))
     if len(train.folds) < 2:
         raise ValueError("A search needs a training set with at least two folds")
-    configs = configurations({**known.grid, **(grid or {})})
     fold_rows = [int(rows) for rows in train.folds.sizes.sum(axis=1)]
-    return Search(family, configs, known.cross_validate(train, configs), fold_rows)
+    return Search(family, configs, family_named(family).cross_validate(train, configs), fold_rows)
 
 
 def refit_best(train: TrainingSet, search: Search) -> Classifier:

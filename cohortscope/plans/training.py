@@ -18,7 +18,7 @@ from cohortscope.functions.columns import column
 from cohortscope.models.mllib_trees import TREE_FAMILIES, fit_with_mllib
 from cohortscope.models.store import Classifier
 from cohortscope.models.training_set import TrainingSet, training_set
-from cohortscope.models.tuning import Grid, family_named, grid_search, refit_best
+from cohortscope.models.tuning import Grid, family_named, full_grid, grid_search, refit_best
 from cohortscope.operators import balance, curves, metrics, sampling, searches
 from cohortscope.operators.leaderboard import SHEET_COLUMNS, comparison_table
 from cohortscope.session import run_together
@@ -41,7 +41,8 @@ class TrainingOptions:
     """How a cohort is split, when it is oversampled, and any ``grids`` by family that replace the defaults.
 
     ``mllib_refit`` has MLlib refit the winning forest or boosted model. That is much slower, but chooses
-    every split from all rows rather than from one shard.
+    every split from all rows rather than from one shard. Attributions cover every test row, unless
+    ``explained_rows`` asks for a random sample of them, which is enough for a summary plot.
     """
 
     imbalance_below: float = balance.IMBALANCE_BELOW
@@ -51,6 +52,13 @@ class TrainingOptions:
     seed: int = sampling.SEED
     grids: Mapping[str, Grid] = field(default_factory=dict)
     mllib_refit: bool = False
+    explained_rows: int | None = None
+
+    def __post_init__(self) -> None:
+        for family, grid in self.grids.items():
+            full_grid(family, grid)
+        if not 0 < self.test_size < 1 or self.folds < 2:
+            raise ValueError("Training needs a test_size between 0 and 1 and at least two folds")
 
 
 @dataclass(frozen=True)
@@ -137,8 +145,10 @@ def tune(trial: Experiment, family: str) -> TunedModel:
 
 def _write_explanations(trial: Experiment, classifier: Classifier, version: str) -> None:
     spark, cohort, family = trial.rows.sparkSession, trial.cohort, classifier.family
-    keep = [cohort.id_column, *cohort.features]
-    explained = attributions(classifier, trial.part("test"), trial.part("train"), keep)
+    rows = trial.part("test")
+    if trial.options.explained_rows:
+        rows = sampling.bounded_sample(rows, cohort.id_column, trial.options.explained_rows, trial.options.seed)
+    explained = attributions(classifier, rows, trial.part("train"), [cohort.id_column, *cohort.features])
     explained = save_table(explained, f"{version}/attributions/{family}")
     write_csv(shap_summary(explained, cohort.features).orderBy("place"), f"{version}/shap_summary/{family}")
     importance = feature_importance(spark, classifier)

@@ -152,6 +152,21 @@ def test_fits_do_not_depend_on_how_rows_are_stored(spark, rings):
     assert (fitted(spark.createDataFrame(rings)) == fitted(spark.createDataFrame(rings[::-1]).repartition(3))).all()
 
 
+def test_boosting_survives_losing_every_cached_block_between_passes(spark, sharded, monkeypatch):
+    settings = {"n_estimators": 8, "max_depth": 2, "learning_rate": 0.3}
+    undisturbed = fit_classifier(sharded, "xgb", settings).model.nodes
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().master()
+
+    def to_arrow_after_loss(df):
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            blocks.removeRdd(rdd_id, True)
+        return to_arrow(df)
+
+    to_arrow = type(sharded.shards.frame).toArrow
+    monkeypatch.setattr(type(sharded.shards.frame), "toArrow", to_arrow_after_loss)
+    assert (fit_classifier(sharded, "xgb", settings).model.nodes == undisturbed).all()
+
+
 def best_single_analyte(panels: pd.DataFrame) -> float:
     return 0.5 + max(abs(auc(panels.diagnosed, values) - 0.5) for values in median_filled(panels, ANALYTES).T)
 

@@ -138,6 +138,12 @@ def test_test_rows_shape_neither_fills_nor_fit(spark, small_dir, out):
     assert added == {"attributions", "shap_summary", "importances", "components"}
 
 
+@pytest.mark.parametrize("grids", [{"logstic": {}}, {"rf": {"max_depth": 3}}, {"svm": {"kernel": ["linear"]}}])
+def test_a_mistyped_grid_is_refused_rather_than_ignored(grids):
+    with pytest.raises(ValueError):
+        TrainingOptions(grids=grids)
+
+
 def test_training_refuses_what_it_cannot_fit(spark, out):
     rows = spark.range(20).selectExpr("id", "id AS x", "'text' AS note", "id % 2 AS y")
     for source, family, message in (
