@@ -55,6 +55,11 @@ def finite(name: str) -> Column:
     return F.expr(finite_sql(name))
 
 
+def filled(name: str, fill: float | None) -> Column:
+    """``finite`` with ``fill`` in place of null; a fill of None leaves the nulls."""
+    return finite(name) if fill is None else F.expr(f"nvl({finite_sql(name)}, {double_sql(fill)})")
+
+
 def to_number_sql(name: str) -> str:
     text = f"CAST({quoted(name)} AS STRING)"
     return f"IF({text} RLIKE r'{_DECIMAL}', {_if_finite(f'try_cast({text} AS DOUBLE)')}, NULL)"

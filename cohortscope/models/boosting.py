@@ -110,7 +110,8 @@ def _initial_state(train: TrainingSet, steps: _Steps) -> Blocks:
     frame = train.shards.map(binned, train.shards.frame.schema).frame.withColumnRenamed("x", "codes")
     n_teams, tasks = len(steps.teams), train.shards.tasks
     frame = frame.withColumn("team", F.explode(F.expr(f"sequence(0, {n_teams - 1})")))
-    if n_teams > 1:
+    # With few shards, the teams need tasks of their own to keep the cores busy.
+    if n_teams > 1 and train.n_shards == train.n_dealt:
         lanes = math.ceil(tasks_for(frame.sparkSession, train.n_shards * n_teams) / n_teams)
         tasks = lanes * n_teams
         frame = frame.repartitionById(tasks, F.expr(f"team + {n_teams} * (shard % {lanes})"))
@@ -129,7 +130,7 @@ def _stages(
     try:
         cached.append(state.frame.persist())
         for stage, (start, end) in enumerate(zip([0, *ends], ends)):
-            on_turn = state.where(f"shard = ({stage} + team) % {train.n_shards}")
+            on_turn = state.where(f"shard = ({stage} + team) % {train.n_dealt}")
             grown = on_turn.gather(partial(steps.propose, end - start))
             while len(cached) > 1:
                 cached.pop(0).unpersist()

@@ -33,13 +33,13 @@ def _depth(params: Mapping) -> int:
 
 
 def _grow(train: TrainingSet, bins: Bins, n_trees: int, max_depth: int, held_out: int) -> np.ndarray:
-    folds, n_shards, seed = train.folds, train.n_shards, train.seed
+    folds, n_growers, seed = train.folds, min(train.n_dealt, n_trees), train.seed
     rule = RULE._replace(features_per_node=math.isqrt(len(train.fills)))
 
     def grow_own_trees(shard: Block):
         codes, copies = bins.codes(shard.x), folds.row_weights(shard, held_out, balanced=False)
         random = np.random.default_rng([seed, shard.shard])
-        own = range(shard.shard, n_trees, n_shards)
+        own = range(shard.shard, n_trees, n_growers)
         for start in range(0, len(own), _TREES_AT_ONCE):
             numbers = own[start : start + _TREES_AT_ONCE]
             draws = random.multinomial(int(copies.sum()), copies / copies.sum(), len(numbers))
@@ -52,8 +52,8 @@ def _grow(train: TrainingSet, bins: Bins, n_trees: int, max_depth: int, held_out
         leaf = trees.leaves(found[number], bins.codes(shard.x))
         yield number, np.array([np.bincount(leaf, own, len(found[number])) for own in (weights * shard.y, weights)])
 
-    found = train.shards.where(f"shard < {n_trees}").gather(grow_own_trees)
-    further = train.shards.where(f"shard >= {n_trees}").sum(weigh_leaves) if n_shards > n_trees else {}
+    found = train.shards.where(f"shard < {n_growers}").gather(grow_own_trees)
+    further = train.shards.where(f"shard >= {n_growers}").sum(weigh_leaves) if train.n_shards > n_growers else {}
     for number, sums in further.items():
         tree = found[number]
         cases, cover = trees.roll_up(tree, sums) + [tree["value"] * tree["cover"], tree["cover"]]

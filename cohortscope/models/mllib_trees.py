@@ -7,7 +7,6 @@ result is a ``Classifier`` that is scored, saved and explained like any other.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortscope.functions.columns import column, named
 from cohortscope.models.fitted import TreeEnsemble, nodes_from_table
 from cohortscope.models.store import Classifier
-from cohortscope.models.training_set import SHARDS_PER_TASK, TYPICAL_SHARDS, require_both_classes, shard_count
+from cohortscope.models.training_set import MAX_DEALT_SHARDS, require_both_classes, shard_count, tasks_for
 from cohortscope.operators.balance import balanced_weight, class_sizes
 from cohortscope.operators.prepare import fill_missing, labelled, median_fills
 from cohortscope.operators.sampling import SEED, random_key
@@ -80,11 +79,12 @@ def fit_with_mllib(
     fills, sizes = run_together([lambda: median_fills(rows, features), lambda: class_sizes(rows, target)])
     require_both_classes(sizes, target)
 
-    # MLlib seeds its sampling by partition, so the rows are laid out by their ids to keep a fit repeatable.
-    shards = shard_count(sum(sizes))
-    key = random_key(id_column, "mllib", seed)
-    partitions = max(min(shards, TYPICAL_SHARDS), math.ceil(shards / SHARDS_PER_TASK))
-    examples = fill_missing(rows, fills).repartition(partitions, key).sortWithinPartitions(key).select(
+    # MLlib seeds its sampling by partition. Up to a size at which the shuffle is cheap, laying the rows
+    # out by their ids makes a fit independent of how they are stored, and uses all cores.
+    if (shards := shard_count(sum(sizes))) <= MAX_DEALT_SHARDS:
+        key = random_key(id_column, "mllib", seed)
+        rows = rows.repartition(tasks_for(spark, shards), key).sortWithinPartitions(key)
+    examples = fill_missing(rows, fills).select(
         column(target).alias("label"),
         balanced_weight(target, sizes).alias("weight"),
         array_to_vector(F.array(*map(column, features))).alias("features"),

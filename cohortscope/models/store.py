@@ -9,9 +9,9 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortscope.functions.columns import filled
 from cohortscope.models.fitted import KernelModel, LinearModel, Model, Record, TreeEnsemble
 from cohortscope.models.scoring import score
-from cohortscope.operators.prepare import fill_missing
 from cohortscope.storage import exists
 
 # Models are sent to every task, so a table of them is loaded only within these bounds.
@@ -51,8 +51,9 @@ class Classifier:
         return list(self.fills)
 
     def score(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep`` with ``margin``, ``y_prob`` and ``y_pred``; gaps take their training medians."""
-        return score(fill_missing(df, self.fills), self.features, {0: self.model}, keep).drop("model_id")
+        """``keep``, as stored, with ``margin``, ``y_prob`` and ``y_pred``; gaps count as their training medians."""
+        inputs = {f"_input{position}": filled(*entry) for position, entry in enumerate(self.fills.items())}
+        return score(df.withColumns(inputs), list(inputs), {0: self.model}, keep).drop("model_id")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write one row in the layout of the model tables, plus the family, settings, features and fills."""

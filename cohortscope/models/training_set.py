@@ -1,8 +1,10 @@
-"""Training rows, dealt at random into shards of bounded size and packed once for many passes.
+"""Training rows, packed once into shards of bounded size for many passes.
 
 A shard has the labels ``y``, each row's validation ``fold``, its number of ``copies`` after
-oversampling, and the filled feature matrix ``x``. Membership and order depend only on the row ids,
-so fits are repeatable however the input is stored, and a lost shard is rebuilt exactly.
+oversampling, and the filled feature matrix ``x``. The first few hundred shards are dealt by a hash of
+the row ids, which makes each a uniform sample that a tree or a first guess can be fitted on, however
+the input is stored. The rows of any further shards are only ever summed over, so they are packed where
+they lie: the shuffle stays the same size however large the table is.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from cohortscope.session import run_together
 # A table is dealt into this many shards, or as many more or fewer as keep them within these sizes.
 TYPICAL_SHARDS = 8
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 8192, 32768
+MAX_DEALT_SHARDS = 512
 SHARDS_PER_TASK = 16
 
 # Bin edges and kernel landmarks are read off a uniform sample of this many rows.
@@ -40,6 +43,9 @@ NO_FOLD = -1
 # What cross-validation records for each configuration and fold, in this order.
 FOLD_MEASURES = ("train_loss", "valid_loss", "fit_time", "score_time")
 
+_ROLES = ("_shard", "_key", "_y", "fold", "n_copies")
+_SHARD = "shard int, y binary, fold binary, copies binary, x binary"
+
 
 class SingleClassError(ValueError):
     """A classifier was asked to learn from rows that do not hold both classes."""
@@ -103,8 +109,11 @@ class Bins:
 
 @dataclass(frozen=True)
 class TrainingSet:
+    """``n_shards`` shards' worth of rows, of which the shards numbered below ``n_dealt`` are uniform samples."""
+
     shards: Blocks
     n_shards: int
+    n_dealt: int
     folds: Folds
     fills: dict[str, float]
     pilot: np.ndarray
@@ -125,26 +134,26 @@ def tasks_for(spark: SparkSession, n_shards: int) -> int:
     return min(n_shards, max(spark.sparkContext.defaultParallelism, math.ceil(n_shards / SHARDS_PER_TASK)))
 
 
-def _packed(rows: DataFrame, id_column: str, target: str, fills: dict[str, float], n_shards: int, seed: int) -> Blocks:
-    fill_values = np.array(list(fills.values()))
-
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("_key")
-        x = to_matrix(shard.columns[5:])
-        return pa.Table.from_batches([block_row({
+def _packed(rows: DataFrame, fills: np.ndarray, n_dealt: int, undealt_tasks: int) -> Blocks:
+    """Pack rows that have the ``_ROLES`` columns followed by the features."""
+    def pack_shard(shard: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+        x = to_matrix(shard.columns[len(_ROLES) :])
+        return block_row({
             "shard": shard["_shard"][0].as_py(),
             "y": shard["_y"].to_numpy().astype(np.int8),
             "fold": shard["fold"].to_numpy().astype(np.int16),
             "copies": shard["n_copies"].to_numpy().astype(float),
-            "x": np.where(np.isnan(x), fill_values, x),
-        })])
+            "x": np.where(np.isnan(x), fills, x),
+        })
 
-    key = random_key(id_column, "shard", seed)
-    keyed = rows.withColumns({"_key": key, "_shard": F.pmod(key, F.lit(n_shards)).cast("int"), "_y": column(target)})
-    tasks = tasks_for(rows.sparkSession, n_shards)
-    dealt = feature_columns(keyed, list(fills), ["_shard", "_key", "_y", "fold", "n_copies"])
-    shards = dealt.repartitionById(tasks, F.col("_shard")).groupBy("_shard")
-    return Blocks(shards.applyInArrow(pack_shard, "shard int, y binary, fold binary, copies binary, x binary"), tasks)
+    tasks, is_dealt = tasks_for(rows.sparkSession, n_dealt), F.col("_shard") < n_dealt
+    shards = rows.where(is_dealt) if undealt_tasks else rows
+    shards = shards.repartitionById(tasks, F.col("_shard")).groupBy("_shard").applyInArrow(
+        lambda shard: pa.Table.from_batches([pack_shard(shard.sort_by("_key"))]), _SHARD
+    )
+    if undealt_tasks:
+        shards = shards.union(rows.where(~is_dealt).mapInArrow(lambda batches: map(pack_shard, batches), _SHARD))
+    return Blocks(shards, tasks + undealt_tasks)
 
 
 @contextmanager
@@ -171,13 +180,21 @@ def training_set(
     require_both_classes(sizes, target)
     if sum(sizes) < folds:
         raise ValueError(f"{sum(sizes)} training rows cannot fill {folds} folds")
-    n_shards = shard_count(sum(sizes))
+    n_shards, key = shard_count(sum(sizes)), random_key(id_column, "shard", seed)
+    n_dealt = min(n_shards, MAX_DEALT_SHARDS)
+    roles = {"_shard": F.pmod(key, F.lit(n_shards)).cast("int"), "_key": key, "_y": column(target)}
+    packed = _packed(
+        feature_columns(weighted.withColumns(roles), features, _ROLES),
+        np.array(list(fills.values())),
+        n_dealt,
+        undealt_tasks=rows.rdd.getNumPartitions() if n_shards > n_dealt else 0,
+    )
 
     def census(shard: Block):
         yield 0, np.bincount(2 * shard.fold + shard.y, shard.copies, 2 * folds).reshape(folds, 2)
         if shard.shard == 0:
             yield 1, shard.x[:PILOT_ROWS]
 
-    with _packed(weighted, id_column, target, fills, n_shards, seed).cached() as shards:
+    with packed.cached() as shards:
         found = shards.sum(census)
-        yield TrainingSet(shards, n_shards, Folds(found[0]), fills, found[1], seed)
+        yield TrainingSet(shards, n_shards, n_dealt, Folds(found[0]), fills, found[1], seed)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from cohortscope.functions.columns import binary_label, column, double_sql, finite, finite_sql, named, quoted
+from cohortscope.functions.columns import binary_label, column, double_sql, filled, finite, finite_sql, named, quoted
 from cohortscope.operators.quantiles import column_medians
 from cohortscope.operators.reshape import melt_numbers, stack
 
@@ -63,10 +63,7 @@ def class_values(df: DataFrame, features: Sequence[str], target: str, label: int
 
 def fill_missing(df: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     """Replace the null and non-finite values of each named feature; a fill of None leaves nulls."""
-    return df.withColumns({
-        name: finite(name) if fill is None else F.expr(f"nvl({finite_sql(name)}, {double_sql(fill)})")
-        for name, fill in fills.items()
-    })
+    return df.withColumns({name: filled(name, fill) for name, fill in fills.items()})
 
 
 def median_fills(df: DataFrame, features: Sequence[str]) -> dict[str, float]:
@@ -96,8 +93,8 @@ def standardize(df: DataFrame, features: Sequence[str], fitted_on: DataFrame | N
     for position, mean, sd in moments.collect():
         name = features[position]
         if sd > 0:
-            filled = f"nvl({finite_sql(name)}, {double_sql(fills[name])})"
-            scaled[name] = f"({filled} - {double_sql(mean)}) / {double_sql(sd)}"
+            value = f"nvl({finite_sql(name)}, {double_sql(fills[name])})"
+            scaled[name] = f"({value} - {double_sql(mean)}) / {double_sql(sd)}"
     return df.withColumns({name: F.expr(sql) for name, sql in scaled.items()})
 
 

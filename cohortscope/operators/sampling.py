@@ -19,7 +19,6 @@ from cohortscope.functions.columns import column, quoted
 from cohortscope.operators.balance import class_sizes
 from cohortscope.operators.ordering import OrderedGroups, with_row_number
 from cohortscope.operators.prepare import labelled
-from cohortscope.session import task_count
 
 SEED = 42
 TEST_SIZE = 0.2
@@ -27,6 +26,7 @@ FOLDS = 5
 BACKGROUND_ROWS = 200
 
 _RADIX_BITS = 12
+_DRAWS_PER_TASK = 4_000_000
 
 
 def random_key(id_column: str, purpose: str, seed: int = SEED) -> Column:
@@ -174,8 +174,7 @@ def random_oversample(train: DataFrame, id_column: str, target: str, seed: int =
     if few in (0, many):
         return rows.withColumn("n_copies", once)
 
-    spark = rows.sparkSession
-    draws = spark.range(many - few, numPartitions=task_count(spark))
+    draws = rows.sparkSession.range(many - few, numPartitions=math.ceil((many - few) / _DRAWS_PER_TASK))
     drawn = draws.groupBy(F.pmod(random_key("id", "draw", seed), F.lit(few)).alias("_slot")).agg(
         F.count("*").alias("_drawn")
     )
@@ -194,6 +193,6 @@ def repeat_copies(df: DataFrame, run_length: int = 1024) -> DataFrame:
         df.where(F.col("n_copies") > run_length)
         .withColumn("n_copies", F.explode(F.expr(f"sequence(n_copies, 1, -{run_length})")))
         .withColumn("n_copies", F.least("n_copies", F.lit(run_length)))
-        .repartition(task_count(df.sparkSession))
+        .repartition(df.sparkSession.sparkContext.defaultParallelism)
     )
     return repeated(df.where(F.col("n_copies") <= run_length).unionByName(runs))

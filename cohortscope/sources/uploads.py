@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.columns import column, named, quoted, text_sql, to_number_sql
 from cohortscope.functions.statistics import binary_entropy
-from cohortscope.session import task_count
 from cohortscope.sources.csv import present_sql
 
 # Every quantifier is possessive, so a field of any length matches without backtracking or recursion.
@@ -73,7 +72,7 @@ def _records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     large file is parsed by many tasks.
     """
     lines = files.selectExpr(*keep, f"posexplode(regexp_extract_all({_TEXT}, r'{_RECORD}', 0)) AS (record_no, record)")
-    dealt = lines.repartition(task_count(files.sparkSession), "upload_id", F.expr(f"record_no div {_RECORDS_PER_RUN}"))
+    dealt = lines.repartition("upload_id", F.expr(f"record_no div {_RECORDS_PER_RUN}"))
     return dealt.selectExpr(*keep, "bigint(record_no) AS record_no", f"{_fields_sql('record')} AS fields")
 
 

@@ -22,6 +22,7 @@ def either_way(request, monkeypatch):
 @pytest.mark.parametrize("shard_rows", [8192, 100])
 def test_logistic_coefficients_are_at_the_optimum(spark, odd_dir, monkeypatch, shard_rows):
     monkeypatch.setattr(training_set, "MIN_SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(training_set, "MAX_DEALT_SHARDS", 3)
     panels = table_of(odd_dir, "blood_panels").query("diagnosed in (0, 1)")
     found = frame(fitting.fit_logistic(spark, odd_dir)).set_index("term").loc[[*ANALYTES, "intercept"]]
     y = panels.diagnosed.to_numpy()

@@ -31,14 +31,14 @@ def rings():
     return pd.DataFrame({"id": ids, "a": point.real, "b": point.imag, "flat": 1.0, "y": y, "fold": ids % 3})
 
 
-@pytest.fixture(scope="module")
-def sharded(spark, rings):
+@pytest.fixture(scope="module", params=[4, 3], ids=["all dealt", "some packed in place"])
+def sharded(request, spark, rings):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(sharding, "MIN_SHARD_ROWS", 400)
-        context = training_set(spark.createDataFrame(rings), "id", FEATURES, "y", folds=3)
-        with context as train:
+        patch.setattr(sharding, "MAX_DEALT_SHARDS", request.param)
+        with training_set(spark.createDataFrame(rings).coalesce(2), "id", FEATURES, "y", folds=3) as train:
             patch.undo()
-            assert train.n_shards == 4
+            assert (train.n_shards, train.n_dealt, train.folds.sizes.sum()) == (4, request.param, len(rings))
             yield train
 
 
@@ -71,8 +71,8 @@ def test_trees_grown_together_match_exhaustive_splitting():
 def test_shards_beyond_the_last_tree_add_their_rows_to_a_forest(sharded):
     alone = trees.separate(fit_classifier(sharded, "rf", {"n_estimators": 4, "max_depth": None}).model.nodes)[0]
     pooled = fit_classifier(sharded, "rf", {"n_estimators": 1, "max_depth": None}).model.nodes
-    further = sharded.shards.where("shard > 0").gather(lambda own: [(own.shard, np.column_stack([own.y, own.x]))])
-    y, *columns = np.vstack(list(further.values())).T
+    further = arrays.read_blocks(sharded.shards.frame.where("shard > 0").toArrow().to_batches())
+    y, *columns = np.vstack([np.column_stack([own.y, own.x]) for own in further]).T
     leaf, weights = trees.leaves(alone, np.array(columns)), sharded.folds.class_weights(sharding.NO_FOLD)[y.astype(int)]
     added_cases = pooled["value"] * pooled["cover"] - alone["value"] * alone["cover"]
     np.testing.assert_allclose((pooled["cover"] - alone["cover"])[leaf], np.bincount(leaf, weights)[leaf])

@@ -200,3 +200,4 @@ def test_the_command_line_trains_on_a_csv_and_scores_with_the_saved_model(spark,
     cli.main(["score", *shared, "--trained", f"{tmp_path}/model", "--output", f"{tmp_path}/new"])
     scores = pd.read_parquet(f"{latest(spark, f'{tmp_path}/new')}/scores")
     assert len(scores) == len(cohort) and scores.y_prob.between(0, 1).all()
+    assert scores.mcv.isna().sum() == cohort.mcv.isna().sum() > 0
