@@ -6,6 +6,7 @@ them with ``selectExpr``, which costs one call into the JVM per column instead o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -27,8 +28,8 @@ def column(name: str) -> Column:
 
 
 def double_sql(value: float) -> str:
-    """A finite number as an exact SQL double literal."""
-    return f"({float(value)!r}D)"
+    """A number as an exact SQL double."""
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def text_sql(value: str) -> str:

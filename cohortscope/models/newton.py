@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cohortscope.operators.arrays import Block, Blocks
+from cohortscope.operators.arrays import Block, Blocks, require_no_overflow
 
 MAX_PASSES = 200
 
@@ -39,7 +39,7 @@ class Problem(NamedTuple):
     flat: float = 0.0
 
     def derivatives(self, coefficients: np.ndarray) -> np.ndarray:
-        """The weighted cross-entropy, its gradient and the upper triangle of its Hessian, end to end."""
+        """End to end: the weighted loss, a bound on the loss at zero, the gradient and the Hessian's upper triangle."""
         log_odds = self.design @ coefficients + self.offset
         odds = np.exp(-np.abs(log_odds))
         unlikely, miss = odds / (1 + odds), (log_odds > 0) - self.target
@@ -51,7 +51,8 @@ class Problem(NamedTuple):
             rows = curved[start : start + _ROWS_AT_ONCE]
             scaled = self.design[rows] * np.sqrt(curvature[rows])[:, None]
             hessian += scaled.T @ scaled
-        return np.concatenate([[loss], gradient, hessian[np.triu_indices(len(gradient))]])
+        at_zero = np.sum(self.weight * (np.log(2) + np.abs(self.offset)))
+        return np.concatenate([[loss, at_zero], gradient, hessian[np.triu_indices(len(gradient))]])
 
 
 Problems = Callable[[Block, Collection[int]], Iterator[tuple[int, Problem]]]
@@ -68,6 +69,7 @@ def ridge_penalty(n_features: int, strength: float = 1.0) -> np.ndarray:
 
 
 def _newton_step(gradient: np.ndarray, upper_triangle: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    require_no_overflow(upper_triangle)
     hessian = np.zeros((len(gradient), len(gradient)))
     hessian[np.triu_indices(len(gradient))] = upper_triangle
     # Where the loss is flat, nothing else restrains the intercept. This brake fades with the gradient.
@@ -78,6 +80,19 @@ def _newton_step(gradient: np.ndarray, upper_triangle: np.ndarray, penalty: np.n
     return -scale * np.linalg.solve(hessian * np.outer(scale, scale) + 1e-14 * np.eye(len(scale)), scale * gradient)
 
 
+class _Point(NamedTuple):
+    coefficients: np.ndarray
+    objective: float
+    gradient: np.ndarray
+
+    def short_of(self, overshoot: _Point) -> np.ndarray:
+        """Where the tangents at the two ends of a step meet. An extreme value bends the loss sharply there."""
+        step = overshoot.coefficients - self.coefficients
+        descent, ascent = self.gradient @ step, overshoot.gradient @ step
+        share = (self.objective - overshoot.objective + ascent) / (ascent - descent) if ascent > descent else 0
+        return self.coefficients + step * (share if 0 < share < 1 else 0.25)
+
+
 def minimise(
     evaluate: Callable[[Mapping[int, np.ndarray]], Mapping[int, np.ndarray]],
     starts: Mapping[int, np.ndarray],
@@ -88,24 +103,28 @@ def minimise(
 
     ``evaluate`` returns the summed ``Problem.derivatives`` of the fits that it is given.
     """
-    trials, best, lowest = dict(starts), dict(starts), dict.fromkeys(starts, np.inf)
+    trials, solutions, accepted = dict(starts), dict(starts), {}
     for _ in range(MAX_PASSES):
         for fit, sums in evaluate(dict(trials)).items():
             trial = trials.pop(fit)
-            objective = sums[0] + penalty @ trial**2 / 2
-            if not objective <= lowest[fit] * (1 + 1e-12):
-                trials[fit] = best[fit] + (trial - best[fit]) / 4
+            (loss, at_zero), gradient, hessian = np.split(sums, [2, 2 + len(trial)])
+            if fit not in accepted and trial.any() and not loss <= at_zero:
+                # An extreme value that the starting guess has not seen can make it worse than none.
+                trials[fit] = np.zeros_like(trial)
+                continue
+            point = _Point(trial, loss + penalty @ trial**2 / 2, gradient + penalty * trial)
+            if fit in accepted and not point.objective <= accepted[fit].objective * (1 + 1e-12):
+                trials[fit] = accepted[fit].short_of(point)
                 continue
-            gradient = sums[1 : 1 + len(trial)] + penalty * trial
-            step = _newton_step(gradient, sums[1 + len(trial) :], penalty)
-            if -(gradient @ step) <= tolerance * (objective + 1):
-                best[fit] = trial + step
+            step = _newton_step(point.gradient, hessian, penalty)
+            if -(point.gradient @ step) <= tolerance * (point.objective + 1):
+                solutions[fit] = trial + step
             else:
-                best[fit], lowest[fit], trials[fit] = trial, objective, trial + step
+                accepted[fit], solutions[fit], trials[fit] = point, trial, trial + step
         if not trials:
-            return best
+            return solutions
     warnings.warn(f"{len(trials)} fits had not converged after {MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
-    return best
+    return solutions
 
 
 def fit_in_memory(

@@ -48,6 +48,11 @@ def present_medians(x: np.ndarray) -> np.ndarray:
     return np.array([np.median(values) if len(values) else 0.0 for values in present])
 
 
+def require_no_overflow(squares: np.ndarray) -> None:
+    if not np.isfinite(squares).all():
+        raise ValueError("A feature holds values so large that their squares overflow; treat them as missing")
+
+
 def map_features(
     df: DataFrame,
     features: Sequence[str],

@@ -52,7 +52,7 @@ def _narrowest_type_sql(name: str) -> str:
     is_number = f"{to_number_sql(name)} IS NOT NULL OR {cell} RLIKE '(?i)^[+-]?inf(inity)?$'"
     return f"""CASE count({cell})
         WHEN 0 THEN 'DOUBLE'
-        WHEN count_if({cell} RLIKE '^ *[+-]?[0-9]{{1,18}} *$') THEN 'BIGINT'
+        WHEN count(IF({cell} RLIKE '^ *[+-]?[0-9]+ *$', try_cast({cell} AS BIGINT), NULL)) THEN 'BIGINT'
         WHEN count_if({is_number}) THEN 'DOUBLE'
         WHEN count_if(lower({cell}) IN ('true', 'false')) THEN 'BOOLEAN'
         ELSE 'STRING' END"""

@@ -7,8 +7,9 @@ scored or measured row.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,10 +57,19 @@ def running_metrics(scored: DataFrame, by: Sequence[str], bins: int = BINS) -> D
     return rows.groupBy(*by).agg(*named(**CONFUSION_COUNTS, **PROBABILITY_LOSSES, ece=f"({gaps}) / count(*)"))
 
 
+def _thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch. Streaming deduplication alone would send them all to one task."""
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def search_progress(records: DataFrame) -> DataFrame:
     """Each search's configurations so far, its failures, and its best one. Repeated records count once."""
     configurations = with_loss(records).select(*CONFIGURATION, "params", "loss", "compared_loss")
-    searches = configurations.dropDuplicates(list(CONFIGURATION)).groupBy(*SEARCH).agg(
+    searches = _thin_copies(configurations).dropDuplicates(list(CONFIGURATION)).groupBy(*SEARCH).agg(
         *named(n_configs="count(*)", n_failed="count(*) - count(loss)", best=WINNER)
     )
     return searches.select(*SEARCH, "n_configs", "n_failed", *named(

@@ -36,11 +36,13 @@ def test_one_class_gives_no_coefficients_and_no_search(spark, small_dir, tmp_pat
     assert fitting.logistic_grid_search(spark, str(tmp_path)).isEmpty()
 
 
-def test_newton_copes_with_separation_collinearity_and_a_huge_outlier():
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("start", [0.0, 1.0, -1.0])
+def test_newton_copes_with_separation_collinearity_and_a_huge_outlier(start):
     x = np.random.default_rng(0).normal(size=(200, 3))
     x[:, 2], x[0, 1] = x[:, 0], 1e9
     y, weights = (x[:, 0] > 0).astype(int), np.full(200, 100.0)
-    solution = fit_in_memory(Problem(with_intercept(x), y, weights), ridge_penalty(3))
+    solution = fit_in_memory(Problem(with_intercept(x), y, weights), ridge_penalty(3), start=np.full(4, start))
     assert distance_from_optimum(x, y, weights, 1, solution) < 1e-8
 
 

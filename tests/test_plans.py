@@ -11,10 +11,11 @@ import pytest
 from pytest import approx
 
 from cohortscope import cli
-from cohortscope.catalog import SCREENING_NUMERIC
+from cohortscope.catalog import SCREENING_NUMERIC, read_table
 from cohortscope.models.store import Classifier
 from cohortscope.plans import workflow
 from cohortscope.plans.profile import run_profile
+from cohortscope.plans.report import export_cv_results, export_run_comparisons, run_report
 from cohortscope.plans.study import run_study
 from cohortscope.plans.training import TrainingOptions, run_training
 from cohortscope.queries import training
@@ -124,6 +125,30 @@ def test_a_profile_of_a_small_csv_rounds_for_print_and_replaces_the_last(spark,
     assert "components" not in outputs(version)
 
 
+def test_cross_validation_tables_have_a_folder_per_model_and_a_column_per_fold(spark, odd_dir, out):
+    results = frame(export_cv_results(read_table(spark, odd_dir, "grid_results"), out))
+    for model, own in results.groupby("model"):
+        table = csv_table(f"{latest(spark, out)}/cv_results/table={model}").dropna(subset="mean_loss")
+        assert len(table) == own.mean_loss.count() and {"params", "param_c", "fold6_test_score"} <= set(table)
+        np.testing.assert_allclose(-table.filter(like="_test_score").mean(axis=1), table.mean_loss)
+
+
+def test_run_comparisons_are_written_in_order_of_place_with_their_settings_intact(spark, small_dir, out):
+    logs = (read_table(spark, small_dir, name) for name in ("predictions", "grid_results"))
+    expected = frame(export_run_comparisons(*logs, out)).sort_values(["run_id", "place"], ignore_index=True)
+    written = csv_table(f"{latest(spark, out)}/comparison")
+    columns = ["run_id", "model", "place", "best_params"]
+    assert written[columns].fillna("").values.tolist() == expected[columns].fillna("").values.tolist()
+
+
+def test_a_bare_csv_sheet_is_reported_as_one_study(spark, tmp_path, out):
+    path = tmp_path / "sheet.csv"
+    path.write_text("Model,AUC_ROC,Accuracy,Precision,Recall,Log_Loss\nsvm,0.9,1,1,1,n/a\nrf,0.8,1,1,1,0.2\n")
+    headline = run_report(spark, str(path), out, profile_dir=str(tmp_path / "no profile")).first()
+    assert (headline.n_models, headline.best_line_no, headline.best_model) == (2, 2, "RF")
+    assert outputs(latest(spark, out)) == {"headline", "ranking"}
+
+
 def test_test_rows_shape_neither_fills_nor_fit(spark, small_dir, out):
     screenings = training.screening_source(small_dir).load(spark).rows
     first = run_training(spark, CohortSource(screenings, "diagnosed", "screening_id"), "logistic", out, QUICK)
@@ -166,7 +191,7 @@ def test_tuning_over_the_full_grid_matches_the_best_single_feature(spark, medium
 
 
 def test_the_workflow_retries_twice_and_resumes_with_finished_stages_kept(spark, small_dir, out, monkeypatch):
-    source, attempts, run_report = training.screening_source(small_dir), [], workflow.run_report
+    source, attempts = training.screening_source(small_dir), []
 
     def unreliable_report(*arguments):
         attempts.append(arguments)
