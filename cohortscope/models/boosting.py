@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cohortscope.models import trees
 from cohortscope.models.fitted import TreeEnsemble, sigmoid
 from cohortscope.models.training_set import NO_FOLD, Bins, Folds, TrainingSet, tasks_for
-from cohortscope.operators.arrays import Block, Blocks
+from cohortscope.operators.arrays import Block, Blocks, KeyedArrays
 from cohortscope.storage import materialize
 
 RULE = trees.SplitRule(ridge=1.0, min_child_weight=1.0)
@@ -67,36 +67,42 @@ class _Steps:
         probability = sigmoid(margins)
         return weights * (y - probability), weights * probability * (1 - probability)
 
-    def _turns(self, grown: Mapping[int, np.ndarray], block: Block) -> Iterator[tuple[int, float, np.ndarray]]:
+    def _turns(self, nodes: np.ndarray, block: Block) -> Iterator[tuple[int, float, np.ndarray]]:
+        """Each tree with the position and the rate of the fit that it belongs to."""
         fits = self.teams[block.team]
-        for number, tree in enumerate(trees.separate(grown[block.team])):
+        for number, tree in enumerate(trees.separate(nodes)):
             yield number % len(fits), fits[number % len(fits)].rate, tree
 
-    def propose(self, n_trees: int, block: Block):
+    def _moved(self, margins: np.ndarray, nodes: np.ndarray, block: Block) -> np.ndarray:
+        margins = margins.copy()
+        for own, rate, tree in self._turns(nodes, block):
+            margins[own] += (rate * tree["value"]).astype(np.float32).take(trees.leaves(tree, block.codes))
+        return margins
+
+    def propose(self, n_trees: int, block: Block) -> KeyedArrays:
+        """Boost every fit of the team by ``n_trees`` on this shard alone."""
         weights, depths = self._weights(block), np.array([fit.depth for fit in self.teams[block.team]])
-        proposed = []
+        margins, proposed = block.margins, []
         for _ in range(n_trees):
-            proposed.append(trees.grow(block.codes, *self._slopes(block.y, block.margins, weights), depths, RULE))
-            self.advance({block.team: proposed[-1]}, block)
+            proposed.append(trees.grow(block.codes, *self._slopes(block.y, margins, weights), depths, RULE))
+            margins = self._moved(margins, proposed[-1], block)
         yield block.team, np.concatenate(proposed)
 
-    def tally(self, grown: Mapping[int, np.ndarray], block: Block):
+    def tally(self, grown: Mapping[int, np.ndarray], block: Block) -> KeyedArrays:
         """Residual and curvature per leaf. Within a stage, a shard follows its own Newton steps."""
-        weights, sums = self._weights(block), []
-        for own, rate, tree in self._turns(grown, block):
+        margins, weights, sums = block.margins.copy(), self._weights(block), []
+        for own, rate, tree in self._turns(grown[block.team], block):
             leaf = trees.leaves(tree, block.codes)
-            slopes = self._slopes(block.y, block.margins[own], weights[own])
+            slopes = self._slopes(block.y, margins[own], weights[own])
             residual, curvature = (np.bincount(leaf, values, len(tree)) for values in slopes)
-            block.margins[own] += (rate * residual / (curvature + RULE.ridge)).astype(np.float32).take(leaf)
+            margins[own] += (rate * residual / (curvature + RULE.ridge)).astype(np.float32).take(leaf)
             sums.append([residual, curvature])
         yield block.team, np.hstack(sums)
 
     def advance(self, grown: Mapping[int, np.ndarray], block: Block) -> dict:
-        for own, rate, tree in self._turns(grown, block):
-            block.margins[own] += (rate * tree["value"]).astype(np.float32).take(trees.leaves(tree, block.codes))
-        return vars(block)
+        return {**vars(block), "margins": self._moved(block.margins, grown[block.team], block)}
 
-    def losses(self, block: Block):
+    def losses(self, block: Block) -> KeyedArrays:
         yield block.team, np.array([
             self.folds.loss_shares(block, fit.held_out, sigmoid(margins.astype(float)))
             for fit, margins in zip(self.teams[block.team], block.margins)

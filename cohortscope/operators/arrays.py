@@ -90,8 +90,14 @@ def pack(array: np.ndarray) -> bytes:
     return buffer.getvalue()
 
 
-def unpack(cell: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(cell), allow_pickle=False)
+def unpack(cell: pa.BinaryScalar) -> np.ndarray:
+    """A read-only view of a packed array; nothing is copied."""
+    stream = pa.BufferReader(cell.as_buffer())
+    np.lib.format.read_magic(stream)
+    shape, by_column, dtype = np.lib.format.read_array_header_1_0(stream)
+    array = np.ndarray(shape, dtype, cell.as_buffer(), stream.tell(), order="F" if by_column else "C")
+    array.flags.writeable = False
+    return array
 
 
 def block_row(cells: Mapping[str, int | np.ndarray]) -> pa.RecordBatch:
@@ -105,8 +111,10 @@ def block_row(cells: Mapping[str, int | np.ndarray]) -> pa.RecordBatch:
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for position in range(batch.num_rows):
-            (cells,) = batch.slice(position, 1).to_pylist()
-            yield Block(**{name: unpack(cell) if isinstance(cell, bytes) else cell for name, cell in cells.items()})
+            yield Block(**{
+                name: cells[position].as_py() if pa.types.is_integer(cells.type) else unpack(cells[position])
+                for name, cells in zip(batch.column_names, batch.columns)
+            })
 
 
 def _add_up(parts: KeyedArrays) -> dict[int, np.ndarray]:
@@ -137,7 +145,7 @@ def collect_totals(totals: DataFrame, tasks: int) -> dict[int, np.ndarray]:
         tasks = math.ceil(tasks / FAN_IN)
         lanes = totals.withColumn("lane", F.col("lane") % tasks).groupBy("key", "lane")
         totals = lanes.applyInArrow(_add_group, "key int, total binary, lane int")
-    return _add_up((block.key, block.total) for block in read_blocks(totals.toArrow().to_batches()))
+    return _add_up((block.key, block.total.copy()) for block in read_blocks(totals.toArrow().to_batches()))
 
 
 def sum_over_features(df: DataFrame, features: Sequence[str], function: Callable[[np.ndarray], np.ndarray]):

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", "-Xms3g -Xmn512m")
+        .config("spark.executorEnv.NUMPY_MADVISE_HUGEPAGE", "0")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()

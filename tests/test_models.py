@@ -1,6 +1,7 @@
 """Forests, boosted trees and the kernel classifier: against brute force, and on held-out rows."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -69,8 +70,9 @@ def test_trees_grown_together_match_exhaustive_splitting():
 
 
 def test_shards_beyond_the_last_tree_add_their_rows_to_a_forest(sharded):
-    alone = trees.separate(fit_classifier(sharded, "rf", {"n_estimators": 4, "max_depth": None}).model.nodes)[0]
-    pooled = fit_classifier(sharded, "rf", {"n_estimators": 1, "max_depth": None}).model.nodes
+    one_tree = {"n_estimators": 1, "max_depth": None}
+    alone = fit_classifier(replace(sharded, n_shards=1), "rf", one_tree).model.nodes
+    pooled = fit_classifier(sharded, "rf", one_tree).model.nodes
     further = arrays.read_blocks(sharded.shards.frame.where("shard > 0").toArrow().to_batches())
     y, *columns = np.vstack([np.column_stack([own.y, own.x]) for own in further]).T
     leaf, weights = trees.leaves(alone, np.array(columns)), sharded.folds.class_weights(sharding.NO_FOLD)[y.astype(int)]
