@@ -3,20 +3,22 @@
 An output folder holds numbered versions (``v00001``, ``v00002``, ...). A version counts once its
 marker file exists, so a reader never sees half a result and a failed run leaves the previous one
 standing. Publishing replaces earlier versions for readers but deletes nothing; expiring them is
-left to the retention policy of the storage.
+left to the retention policy of the storage. Scratch tables go when the application ends.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _VERSION_NAME = re.compile(r"v(\d{5,})")
 _STARTED, _REPLACES, _APPENDS = "_STARTED", "_PUBLISHED", "_APPENDED"
@@ -38,23 +40,31 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """File count, size and modification time of a file or folder: a cheap sign that it has changed."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
     files, location = _locate(spark, path)
-    content = files.getContentSummary(location)
-    modified = files.getFileStatus(location).getModificationTime()
-    return f"{content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
+    return files.getContentSummary(location).getLength()
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of one file at or under ``path`` that is neither hidden nor a marker."""
+def _files_under(spark: SparkSession, path: str) -> Iterator:
     files, location = _locate(spark, path)
     listing = files.listFiles(location, True)
     while listing.hasNext():
-        name = listing.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name
-    return None
+        yield listing.next()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the path, length and modification time of every file at or under ``path``."""
+    combined = 0
+    for file in _files_under(spark, path):
+        entry = f"{file.getPath().toString()}\0{file.getLen()}\0{file.getModificationTime()}"
+        combined ^= int.from_bytes(hashlib.sha256(entry.encode()).digest())
+    return f"{combined:064x}"
+
+
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of one file at or under ``path`` that is neither hidden nor a marker."""
+    names = (file.getPath().getName() for file in _files_under(spark, path))
+    return next((name for name in names if not name.startswith(("_", "."))), None)
 
 
 def _create_empty(spark: SparkSession, path: str) -> None:
@@ -108,6 +118,31 @@ def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
+
+
+def scratch_table(df: DataFrame, label: str, release_shuffles: bool = False) -> DataFrame:
+    """Write ``df`` to a new folder in the shared folder, which is removed when the application ends.
+
+    Unlike a checkpoint, the table is columnar and its size is known to the optimiser. With
+    ``release_shuffles`` the shuffle files behind it are freed at once, not at some later garbage collection.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, label)
+    with _releasing_shuffles(spark) if release_shuffles else nullcontext():
+        table = save_table(df, path)
+    files, location = _locate(spark, path)
+    files.deleteOnExit(location)
+    return table
+
+
 def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
     files, location = _locate(spark, folder)
     if not files.exists(location):
