@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -14,9 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cohortscope.functions.columns import column
-from cohortscope.llm.batches import SLICE_BYTES, bounds_of, broadcast, sliced_udf, text_bytes
+from cohortscope.llm.batches import SLICE_BYTES, bounds_of, broadcast, sliced_udf, slices, text_bytes
 from cohortscope.llm.bpe_transducer import Transducer, Utf8Stream
 from cohortscope.llm.frames import whole_text, with_fields
 
@@ -126,3 +127,32 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
     tokens = broadcast(rows.sparkSession, vocabulary.tokens_by_id())
     decoder = sliced_udf(lambda ids: [_decode(ids, tokens.value)], "decoded string", SLICE_BYTES // 4)
     return with_fields(rows, decoder(column(token_ids).cast("array<int>")))
+
+
+def _as_bytes(ids: pa.ListArray) -> pa.Array:
+    buffers = [None, pa.py_buffer(4 * ids.offsets.to_numpy()), pa.py_buffer(ids.values.to_numpy().astype("<u4"))]
+    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",), packed: bool = False
+) -> DataFrame:
+    """``keep`` with the columns of ``encode`` and ``decode``, and whether the text survived the ``round_trip``.
+
+    Both steps share one Python worker and stream their output, which takes far less memory than chaining them.
+    With ``packed``, ``token_ids`` is binary: little-endian unsigned 32-bit integers, as training loaders read them.
+    """
+    codec = broadcast(docs.sparkSession, (Encoder(vocabulary), vocabulary.tokens_by_id()))
+    rows = docs.select(whole_text(), *map(column, keep))
+    added = f"n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}, decoded string, round_trip boolean"
+    schema = StructType(rows.schema.fields[1:] + StructType.fromDDL(added).fields)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, tokens_by_id = codec.value
+        for texts, *kept in (batch[part].columns for batch in batches for part in slices(batch[0])):
+            n_tokens, ids = encoder(texts)
+            decoded = pa.array(_decode(ids, tokens_by_id), texts.type)
+            results = [n_tokens.astype(np.int64), _as_bytes(ids) if packed else ids, decoded, pc.equal(decoded, texts)]
+            yield pa.record_batch([*kept, *results], schema.names)
+
+    return rows.mapInArrow(apply, schema)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from cohortscope.catalog import read_table
 from cohortscope.llm import bpe, pii_labelers, secret_scan
-from cohortscope.llm.batches import sliced_udf, slices
+from cohortscope.llm.batches import slices
 from cohortscope.llm.chat import format_conversations, read_tagged_turns, unescape
 from cohortscope.llm.decontamination import find_contamination
 from cohortscope.llm.jaccard_join import near_duplicate_groups
@@ -39,7 +39,7 @@ def _in_fold(n_folds: int, fold: int) -> Column:
 
 
 def _span_audit(scanned: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
-    counts = [F.expr(f"bigint(size(filter(base_spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in base_kinds]
+    counts = [F.expr(f"bigint(size(filter(base_spans, s -> s.kind = '{kind}'))) AS n_{kind}") for kind in base_kinds]
     digest = F.sha2(listed(F.col("base_spans")), 256).alias("base_sha256")
     return scanned.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))
 
@@ -95,19 +95,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_audit(secret_scan.find_secrets(read_documents(spark, data_dir)), secret_scan.BASE_KINDS)
 
 
-def _id_digests(ids: pa.ListArray) -> list[list[str]]:
-    return [[hashlib.sha256(cell.astype("<u4")).hexdigest() for cell in ids.to_numpy(zero_copy_only=False)]]
-
-
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids (as little-endian 32-bit integers) and their decoding."""
-    vocabulary = bpe.Vocabulary.read()
-    decoded = bpe.decode(bpe.encode(read_documents(spark, data_dir), vocabulary), vocabulary)
-    return decoded.select(
-        "doc_id",
-        "n_tokens",
-        sliced_udf(_id_digests, "digest string")("token_ids")["digest"].alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    return bpe.encode_and_decode(read_documents(spark, data_dir), bpe.Vocabulary.read(), packed=True).selectExpr(
+        "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 
