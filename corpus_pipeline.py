@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cohortscope.catalog import read_table
 from cohortscope.llm import bpe
 from cohortscope.llm.decontamination import decontaminate
-from cohortscope.llm.frames import whole_text
 from cohortscope.llm.jaccard_join import drop_near_duplicates
 from cohortscope.llm.line_dedup import TemplateTree, drop_recurring_lines
 from cohortscope.llm.quality_rules import drop_rejected
@@ -51,9 +50,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``token_ids`` and whether decoding gives the text back; null is empty."""
-    vocabulary = bpe.Vocabulary.read()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
-    return decoded.select("doc_id", "n_tokens", "token_ids", (F.col("decoded") == whole_text()).alias("round_trip"))
+    return bpe.encode_and_decode(docs, bpe.Vocabulary.read()).drop("decoded")
 
 
 STAGES = [
