@@ -52,25 +52,30 @@ class TemplateTree:
             raise ValueError("similarity must lie in (0, 1]")
 
 
+def _masked(line: Column) -> Column:
+    """The line's tokens, values masked, with single spaces between. Most lines need no rewriting for that."""
+    rewritten = F.regexp_replace(F.regexp_replace(line, _VALUE_TOKEN, _WILDCARD), r"\s+", " ")
+    return F.trim(F.when(line.rlike(r"[0-9:@\t-\r]") | line.contains("  "), rewritten).otherwise(line))
+
+
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Per line: its document's ``key``, ``line_no``, ``shape`` (all of it hashed), ``fields`` and ``n_constants``."""
-    line = F.col("line")
-    masked = F.when(line.rlike("[0-9:@]"), F.regexp_replace(line, _VALUE_TOKEN, _WILDCARD)).otherwise(line)
     lines = docs.select(row_key().alias("key"), "text")
     lines = lines.select("key", F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
-    lines = lines.select("key", "line_no", once(F.regexp_extract_all(masked, F.lit(r"\S+"), 0)).alias("tokens"))
-    lines = lines.where(rf"size(tokens) >= {tree.min_tokens} AND exists(tokens, token -> token RLIKE r'\p{{L}}')")
+    lines = lines.withColumn("line", once(_masked(F.col("line"))))
+    lines = lines.withColumn("n_tokens", once(F.expr("octet_length(line) - octet_length(replace(line, ' ')) + 1")))
+    field = "substring_index(substring_index(line, ' ', cuts[i]), ' ', cuts[i - 1] - cuts[i])"
     parse = let(
         f"""struct(xxhash64(fields) AS shape, fields AS fields,
                    greatest(int(ceil({tree.similarity}BD * (n_leading + width))) - n_leading, 1) AS n_constants)""",
-        n_leading=f"least({tree.depth}, size(tokens) - 1)",
-        width=f"least({tree.max_fields}, size(tokens) - n_leading)",
-        leaf="xxhash64(size(tokens), slice(tokens, 1, n_leading))",
-        cuts="transform(sequence(0L, width), i -> int(n_leading + i * (size(tokens) - n_leading) DIV width))",
-        fields="""transform(sequence(1, width),
-                            i -> xxhash64(leaf, i, slice(tokens, cuts[i - 1] + 1, cuts[i] - cuts[i - 1])))""",
+        n_leading=f"least({tree.depth}, n_tokens - 1)",
+        width=f"least({tree.max_fields}, n_tokens - n_leading)",
+        leaf="xxhash64(n_tokens, substring_index(line, ' ', n_leading))",
+        cuts="transform(sequence(0L, width), i -> int(n_leading + i * (n_tokens - n_leading) DIV width))",
+        fields=f"transform(sequence(1, width), i -> xxhash64(leaf, i, {field}))",
     )
-    return lines.select("key", "line_no", F.inline(F.array(F.expr(parse))))
+    eligible = lines.where((F.col("n_tokens") >= tree.min_tokens) & F.col("line").rlike(r"\p{L}"))
+    return eligible.select("key", "line_no", F.inline(F.array(F.expr(parse))))
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -95,7 +100,8 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     """The lines to drop: the document's ``key``, ``line_no`` from 0, the ``template`` hash and its ``n_texts``."""
     lines = scratch_table(_parsed_lines(docs, tree), "parsed-lines")
     matched = lines.join(_templates(lines, tree), "shape").select("key", "line_no", "template")
-    matched = scratch_table(matched, "templated-lines", release_shuffles=True)
+    # The join leaves the lines of a very common template side by side, so they are dealt out again.
+    matched = scratch_table(matched.hint("rebalance"), "templated-lines", release_shuffles=True)
     recurring = matched.groupBy("template").agg(
         F.count_distinct("key.text_hash").alias("n_texts"), F.min("key")["text_hash"].alias("first_text")
     )
