@@ -10,10 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortscope.functions.columns import named
 from cohortscope.llm.batches import sliced_udf
 from cohortscope.llm.frames import whole_text, with_fields
 from cohortscope.llm.template_compiler import compile_template
 from cohortscope.operators.ordering import OrderedGroups, ascending
+from cohortscope.operators.reshape import broadcast_if_small, join_on
+from cohortscope.storage import materialize, scratch_table
 
 MAX_PART_BYTES = 8 << 20
 _BYTES_PER_TURN = 64
@@ -71,22 +74,37 @@ def read_tagged_turns(formatted: str) -> Iterator[tuple[str, str]]:
         yield unescape(turn[1]), unescape(turn[2])
 
 
-def _in_parts(turns: DataFrame, max_part_bytes: int) -> DataFrame:
-    """Each conversation's ``messages`` in order, cut between turns into parts of bounded size."""
-    role = F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit("")))
-    rows = turns.select("conv_id", "turn", role.alias("role"), whole_text().alias("content"))
-    # Equal rows travel as one, so that no order has ties and no heap of repeats meets in one task.
+def _whole(rows: DataFrame) -> DataFrame:
+    ordered = "sort_array(collect_list(struct(isnull(turn), turn, struct(role, content) AS message))).message"
+    return rows.groupBy("conv_id").agg(*named(part="0L", messages=ordered, first_part="true", last_part="true"))
+
+
+def _in_parts(rows: DataFrame, max_part_bytes: int) -> DataFrame:
+    """Cut conversations between turns by a running sum of sizes, which is itself computed in parallel blocks."""
+    # Equal rows travel as one, so that the order has no ties and no heap of repeats meets in one task.
     rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    rows = rows.withColumn("size", F.octet_length("role") + F.octet_length("content") + _BYTES_PER_TURN)
     order, weight = [*ascending("turn"), F.col("role"), F.col("content")], F.col("size") * F.col("copies")
-    plan = OrderedGroups.plan(rows, ["conv_id"], order)
+    plan = OrderedGroups.plan(scratch_table(rows, "long-conversations"), ["conv_id"], order)
     placed = plan.with_running_sums({"reached": weight}, {"total": weight}).result()
     placed = placed.withColumn("offset", F.expr("explode(sequence(reached - size * copies, reached - size, size))"))
-    return placed.groupBy("conv_id", F.expr(f"offset DIV {max_part_bytes} AS part")).agg(
-        F.sort_array(F.collect_list(F.struct("offset", "role", "content"))).alias("messages"),
-        F.expr("bool_or(offset = 0) AS first_part"),
-        F.expr("bool_or(offset + size = total) AS last_part"),
-    )
+    return placed.groupBy("conv_id", F.expr(f"offset DIV {max_part_bytes} AS part")).agg(*named(
+        messages="sort_array(collect_list(struct(offset, struct(role, content) AS message))).message",
+        first_part="bool_or(offset = 0)",
+        last_part="bool_or(offset + size = total)",
+    ))
+
+
+def _conversations(turns: DataFrame, max_part_bytes: int) -> DataFrame:
+    """Each conversation's ``messages`` in order. Sizes are summed first, so no task gathers an unbounded one."""
+    role = F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit("")))
+    rows = turns.select("conv_id", "turn", role.alias("role"), whole_text().alias("content"))
+    rows = rows.withColumn("size", F.octet_length("role") + F.octet_length("content") + _BYTES_PER_TURN)
+    sizes = rows.groupBy("conv_id").agg(F.sum("size").alias("size"))
+    long = materialize(sizes.where(F.col("size") > max_part_bytes).drop("size"))
+    if not (n_long := long.count()):
+        return _whole(rows)
+    others, theirs = (join_on(rows, broadcast_if_small(long, n_long), ["conv_id"], how) for how in ("anti", "semi"))
+    return _whole(others).unionByName(_in_parts(theirs, max_part_bytes))
 
 
 def format_conversations(
@@ -116,4 +134,4 @@ def format_conversations(
     fields = "n_turns bigint, formatted string, loss_spans array<struct<start bigint, end bigint>>"
     inputs = ("messages", "first_part", "last_part")
     renderer = sliced_udf(rendered, fields, _TURNS_PER_SLICE)
-    return with_fields(_in_parts(turns, max_part_bytes), renderer(*inputs)).drop(*inputs)
+    return with_fields(_conversations(turns, max_part_bytes), renderer(*inputs)).drop(*inputs)
