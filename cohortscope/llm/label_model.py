@@ -6,6 +6,7 @@ whole corpus, and their number depends on the labelers alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -29,9 +30,9 @@ class LabelModel:
     on_false: np.ndarray
 
     @classmethod
-    def prior(cls, against: np.ndarray) -> LabelModel:
-        rates = np.array([PRIOR_HIT_RATE, PRIOR_ERROR_RATE])
-        return cls(PRIOR_SHARE, rates[against.astype(int)], rates[(~against).astype(int)])
+    def prior(cls, against: Sequence[bool], error_rates: Sequence[float] | float = PRIOR_ERROR_RATE) -> LabelModel:
+        hit_rate = PRIOR_HIT_RATE
+        return cls(PRIOR_SHARE, np.where(against, error_rates, hit_rate), np.where(against, hit_rate, error_rates))
 
     def joint(self, votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each row of votes together with a true span, and with a false one."""
@@ -43,16 +44,18 @@ class LabelModel:
         return true / (true + false)
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, against: np.ndarray) -> LabelModel:
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: LabelModel) -> LabelModel:
     """Expectation-maximisation from the prior, for labelers that are independent given the truth.
 
     The prior names the two classes. It also keeps a labeler from being read against its own meaning: none may
     fire more often on the class that it votes against.
     """
-    model = prior = LabelModel.prior(against)
+    model, against = prior, prior.on_true < prior.on_false
 
     def rates(weights: np.ndarray, believed: np.ndarray) -> np.ndarray:
-        return (weights @ votes + PRIOR_CANDIDATES * believed) / (weights.sum() + PRIOR_CANDIDATES)
+        # Believing in a rate of one in a thousand amounts to having seen a thousand candidates.
+        strength = np.maximum(PRIOR_CANDIDATES, 1 / believed)
+        return (weights @ votes + strength * believed) / (weights.sum() + strength)
 
     for _ in range(_MAX_ITERATIONS):
         posterior = model.posterior(votes)
@@ -74,7 +77,8 @@ def train_classifier(model: LabelModel, inputs: np.ndarray, counts: np.ndarray)
     """
     n_votes = len(model.on_true)
     unseen = np.array(list(product((0, 1), repeat=inputs.shape[1])))
-    inputs, counts = np.vstack([inputs, unseen]), np.append(counts, np.full(len(unseen), PRIOR_CANDIDATES / len(unseen)))
+    inputs = np.vstack([inputs, unseen])
+    counts = np.append(counts, np.full(len(unseen), PRIOR_CANDIDATES / len(unseen)))
     design, targets = np.column_stack([inputs, np.ones(len(inputs))]), model.posterior(inputs[:, :n_votes])
 
     def loss(weights: np.ndarray) -> float:

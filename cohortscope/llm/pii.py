@@ -62,7 +62,9 @@ def _kind_candidates_sql(number: int, kind: Kind) -> str:
 def _candidates_sql(kinds: Sequence[Kind]) -> str:
     """All candidates in ``text``. The bits of their ``signals`` are the votes, followed by the shape features."""
     hints = {hint: f"hint_{number}" for number, hint in enumerate(dict.fromkeys(kind.hint for kind in kinds))}
-    parts = (f"IF({hints[kind.hint]}, {_kind_candidates_sql(number, kind)}, array())" for number, kind in enumerate(kinds))
+    parts = (
+        f"IF({hints[kind.hint]}, {_kind_candidates_sql(number, kind)}, array())" for number, kind in enumerate(kinds)
+    )
     tests = {name: f"body RLIKE {text_sql(hint)}" for hint, name in hints.items()}
     return let(f"concat({', '.join(parts)})", body=TEXT_SQL, **tests)
 
@@ -77,8 +79,8 @@ def fit_span_classifiers(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> list
     for number, kind in enumerate(kinds):
         _, signals, counts = rows[rows[:, 0] == number].T
         inputs = signals[:, None] >> np.arange(len(kind.labelers) + len(SHAPE_FEATURES)) & 1
-        against = np.array([labeler.against for labeler in kind.labelers], bool)
-        reliabilities = estimate_reliabilities(inputs[:, :len(against)], counts, against)
+        prior = LabelModel.prior([each.against for each in kind.labelers], [each.prior_error for each in kind.labelers])
+        reliabilities = estimate_reliabilities(inputs[:, :len(kind.labelers)], counts, prior)
         classifiers.append(SpanClassifier(kind, reliabilities, train_classifier(reliabilities, inputs, counts)))
     return classifiers
 

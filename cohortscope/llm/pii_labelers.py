@@ -11,15 +11,20 @@ from dataclasses import dataclass
 
 from cohortscope.functions.columns import text_sql
 from cohortscope.llm.frames import let
+from cohortscope.llm.label_model import PRIOR_ERROR_RATE
 
 
 @dataclass(frozen=True)
 class Labeler:
-    """Votes that a candidate is personal data, or with ``against`` that it is not, where ``test`` holds."""
+    """Votes that a candidate is personal data, or with ``against`` that it is not, where ``test`` holds.
+
+    ``prior_error`` is how often it is believed to fire on the other class, until the corpus says otherwise.
+    """
 
     name: str
     test: str
     against: bool = False
+    prior_error: float = PRIOR_ERROR_RATE
 
 
 @dataclass(frozen=True)
@@ -218,7 +223,7 @@ KINDS = (
         (
             _gazetteer("given_name", rf"\A{_any_of(GIVEN_NAMES)}[ -]"),
             _gazetteer("family_name", rf"(?<![^ -]){_any_of(FAMILY_NAMES)}\z"),
-            Labeler("context:title", _matches("before", rf"{_AFTER_TITLE}\z")),
+            Labeler("context:title", _matches("before", rf"{_AFTER_TITLE}\z"), prior_error=0.001),
             _context("cue", "name|named|dear|signed|regards|sincerely|contact|patient|heiße|appelle|llamo"),
             Labeler("context:verb", _matches("after", r"\A,? (?:said|wrote|lives|was born|aged \d|<\S+@)")),
             _gazetteer("place_or_body", rf"\b{_any_of(PLACE_AND_BODY_WORDS)}\b", against=True),
