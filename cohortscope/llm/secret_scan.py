@@ -46,15 +46,23 @@ CHARACTER_CLASSES = (
     CharacterClass("base64", r"(?=.*[a-z])(?=.*[A-Z]).+", 3.75),
 )
 
-# Strings that may look random but are no secret: UUIDs, placeholders, alphabets, subresource digests,
-# and words, identifiers or paths, which consist of whole words and short numbers.
+# What identifiers and paths consist of: a word, perhaps after an acronym; short capitalised words; a word
+# in one case that stands between separators; a short number; a separator.
+_IDENTIFIER_PARTS = (
+    r"[A-Z]{0,5}[a-z]{3,}",
+    r"[A-Z][a-z]{2}",
+    r"(?<=[a-z]{2})(?:[A-Z][a-z](?![a-z])){1,2}",
+    r"(?<![A-Za-z0-9])(?:[a-z]++|[A-Z]++)(?![A-Za-z])",
+    r"[0-9]{1,4}+(?![0-9a-z])",
+    r"[/_-]",
+)
+# Strings that may look random but are no secret: UUIDs, placeholders, alphabets, subresource digests, identifiers.
 ALLOWED_STRINGS = (
     r"^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"(?i:example|placeholder|changeme|dummy|sample|xxxxxx)",
     r"(?i:abcdefgh)|12345678",
     r"^sha(?:1|256|384|512)-",
-    r"^(?:[A-Z]{0,5}[a-z]{3,}+|(?<=[a-z]{3})[A-Z][a-z](?![a-z])|(?<![A-Za-z0-9])(?:[a-z]++|[A-Z]++)(?![A-Za-z])"
-    r"|[0-9]{1,4}+(?![0-9a-z])|[/_-])++$",
+    rf"^(?:{'|'.join(_IDENTIFIER_PARTS)})++$",
 )
 # Words before a string that mark it as a public digest.
 ALLOWED_CONTEXTS = (r"(?i:\b(?:sha-?(?:1|256|512)|md5|commit|checksum|digest|etag)\W{0,4})$",)
