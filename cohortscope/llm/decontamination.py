@@ -8,7 +8,6 @@ documents are never shuffled. A benchmark too large for one broadcast is taken i
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa

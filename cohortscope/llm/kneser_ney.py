@@ -124,5 +124,6 @@ class Lookups:
         for (ngrams, ngram_of), (contexts, context_of), shares, backoffs in zip(
             self.suffixes, self.contexts, model.shares, model.backoffs
         ):
-            probabilities = shares.get(ngrams)[ngram_of] + backoffs.get(contexts)[context_of].astype(float) * probabilities
+            passed_down = backoffs.get(contexts)[context_of].astype(float)
+            probabilities = shares.get(ngrams)[ngram_of] + passed_down * probabilities
         return probabilities

@@ -111,7 +111,11 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", max_training_rows: int = MAX_TRAINING_ROWS, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    seed: int = 0,
 ) -> QualityModel:
     """Learn word vectors from all texts, and the network from at most ``max_training_rows`` labelled documents.
 

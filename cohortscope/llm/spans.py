@@ -14,12 +14,10 @@ def running_sql(values: str, combine: str) -> str:
 
     Spark copies an array to append to it, so this doubles a stride instead and takes n log n steps.
     """
-    step = let(combine, earlier="so_far[i - shiftleft(1, power)]")
-    return let(
-        f"""aggregate(sequence(0, int(log2(greatest(size(items), 1)))), items,
-                      (so_far, power) -> transform(so_far, (value, i) -> IF(i < shiftleft(1, power), value, {step})))""",
-        items=values,
-    )
+    combined = let(combine, earlier="so_far[i - shiftleft(1, power)]")
+    step = f"transform(so_far, (value, i) -> IF(i < shiftleft(1, power), value, {combined}))"
+    powers = "sequence(0, int(log2(greatest(size(items), 1))))"
+    return let(f"aggregate({powers}, items, (so_far, power) -> {step})", items=values)
 
 
 def replace_spans_sql(spans: str, replacement: str) -> str:

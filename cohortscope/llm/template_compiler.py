@@ -10,6 +10,7 @@ import json
 import operator
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 
 from cohortscope.llm.template_syntax import Node, TemplateError, parse
 
@@ -77,7 +78,7 @@ def _is_literal(statement: Node) -> bool:
 def _flattened(statements: tuple[Node, ...]) -> Node:
     """One block of the statements, with inner blocks opened and neighbouring literals joined."""
     merged: list[Node] = []
-    for statement in (inner for outer in statements for inner in (outer.children if outer.kind == "block" else [outer])):
+    for statement in chain.from_iterable(outer.children if outer.kind == "block" else [outer] for outer in statements):
         if _is_literal(statement):
             earlier = merged.pop().children[0].value if merged and _is_literal(merged[-1]) else ""
             if text := earlier + _text(statement.children[0].value):
