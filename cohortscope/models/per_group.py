@@ -26,7 +26,7 @@ from cohortscope.operators.prepare import labelled
 from cohortscope.operators.quantiles import exact_quantiles
 from cohortscope.operators.reshape import broadcast_if_small, feature_name, join_on, melt_numbers, small_table, stack
 from cohortscope.session import task_count
-from cohortscope.storage import materialize, new_folder, save_table
+from cohortscope.storage import materialize, scratch_table
 
 MAX_GROUP_ROWS = 100_000
 
@@ -105,7 +105,7 @@ def _fit_large_groups(
     shard = f"int(pmod(xxhash64(monotonically_increasing_id()), ceil((n_neg + n_pos) / {MAX_SHARD_ROWS})))"
     own_rows = join_on(rows, broadcast_if_small(numbered, n_groups), by)
     dealt = own_rows.select("fit", *named(shard=shard), "_y", *cells, "wave")
-    dealt = save_table(dealt, new_folder(rows.sparkSession, "large-groups"), ["wave"])
+    dealt = scratch_table(dealt, "large-groups", ["wave"])
     return stack(
         _fit_wave(dealt.where(f"wave = {wave}"), numbered.where(f"wave = {wave}"), cells, objective)
         for wave in range(math.ceil(n_groups / GROUPS_PER_WAVE))

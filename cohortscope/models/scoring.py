@@ -18,7 +18,7 @@ from cohortscope.operators.metrics import probability_losses
 from cohortscope.operators.prepare import complete_rows, labelled
 from cohortscope.operators.reshape import small_table
 from cohortscope.session import spread
-from cohortscope.storage import new_folder, save_table
+from cohortscope.storage import scratch_table
 
 
 def per_linear_model(
@@ -67,7 +67,7 @@ def compare_models(
     rows = complete_rows(labelled(df, target), features).withColumnRenamed(target, "y_true")
     scores = score(rows, features, numbered, ["y_true"]).selectExpr("model_id AS number", "y_true", "y_prob")
     # Scoring costs far more than reading a score, and the metrics read them more than once.
-    scores = save_table(scores, new_folder(spark, "scores"))
+    scores = scratch_table(scores, "scores")
     labels = small_table(
         spark,
         ({"number": number, "kind": kind, "model_id": model_id} for number, (kind, model_id) in enumerate(names)),

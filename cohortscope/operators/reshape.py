@@ -16,11 +16,13 @@ from cohortscope.functions.columns import binary_label_sql, finite_sql, quoted,
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def _melt(df: DataFrame, cells: Iterable[str], cell_type: str, keep: Sequence[str], target: str | None) -> DataFrame:
+def _melt(df: DataFrame, cells: list[str], cell_type: str, keep: Sequence[str], target: str | None) -> DataFrame:
     label = [f"{binary_label_sql(target)} AS label"] if target else []
     values = f"CAST(array({', '.join(cells)}) AS ARRAY<{cell_type}>)"
+    # For a plain explode Spark infers a filter on the array, whose constraints double with every aliased cell.
+    explode = "posexplode_outer" if cells else "posexplode"
     return df.selectExpr(*map(quoted, keep), *label, f"{values} AS _cells").selectExpr(
-        "* EXCEPT (_cells)", "posexplode(_cells) AS (feature_no, value)"
+        "* EXCEPT (_cells)", f"{explode}(_cells) AS (feature_no, value)"
     )
 
 
@@ -32,14 +34,14 @@ def melt_numbers(
     Missing and non-finite cells stay, as nulls. Features go by position, a cheaper grouping key
     than their name, and ``feature_name`` restores the name after aggregation.
     """
-    return _melt(df, map(finite_sql, features), "DOUBLE", keep, target)
+    return _melt(df, [finite_sql(name) for name in features], "DOUBLE", keep, target)
 
 
 def melt_text(
     df: DataFrame, features: Sequence[str], keep: Sequence[str] = (), target: str | None = None
 ) -> DataFrame:
     """As ``melt_numbers``, with each ``value`` as text."""
-    return _melt(df, (f"CAST({quoted(name)} AS STRING)" for name in features), "STRING", keep, target)
+    return _melt(df, [f"CAST({quoted(name)} AS STRING)" for name in features], "STRING", keep, target)
 
 
 def feature_name(features: Sequence[str], position: str = "feature_no", alias: str = "feature") -> Column:

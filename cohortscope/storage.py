@@ -61,10 +61,9 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{combined:064x}"
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of one file at or under ``path`` that is neither hidden nor a marker."""
-    names = (file.getPath().getName() for file in _files_under(spark, path))
-    return next((name for name in names if not name.startswith(("_", "."))), None)
+def file_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of the files at or under ``path``, listed only as far as they are asked for."""
+    return (file.getPath().getName() for file in _files_under(spark, path))
 
 
 def _create_empty(spark: SparkSession, path: str) -> None:
@@ -128,19 +127,28 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
 
 
-def scratch_table(df: DataFrame, label: str, release_shuffles: bool = False) -> DataFrame:
-    """Write ``df`` to a new folder in the shared folder, which is removed when the application ends.
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Yield a ``new_folder`` to write, and have it removed when the application ends."""
+    path = new_folder(spark, label)
+    try:
+        yield path
+    finally:
+        files, location = _locate(spark, path)
+        files.deleteOnExit(location)
+
+
+def scratch_table(
+    df: DataFrame, label: str, partition_by: Sequence[str] = (), release_shuffles: bool = False
+) -> DataFrame:
+    """Write ``df`` to a ``scratch_folder`` and return the written table.
 
     Unlike a checkpoint, the table is columnar and its size is known to the optimiser. With
     ``release_shuffles`` the shuffle files behind it are freed at once, not at some later garbage collection.
     """
     spark = df.sparkSession
-    path = new_folder(spark, label)
-    with _releasing_shuffles(spark) if release_shuffles else nullcontext():
-        table = save_table(df, path)
-    files, location = _locate(spark, path)
-    files.deleteOnExit(location)
-    return table
+    with scratch_folder(spark, label) as path, _releasing_shuffles(spark) if release_shuffles else nullcontext():
+        return save_table(df, path, partition_by)
 
 
 def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
