@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortscope.functions.binning import left_closed_bin
 from cohortscope.functions.columns import named
 from cohortscope.operators.prepare import labelled
-from cohortscope.operators.quantiles import exact_quantiles
+from cohortscope.operators.quantiles import QUARTILES, exact_quantiles
 from cohortscope.operators.reshape import feature_name, melt_numbers
 
 CLASS_HISTOGRAM_FEATURES = 6
@@ -21,9 +21,9 @@ _STURGES = "length(bin(n_values - 1)) + 1"
 _FREEDMAN_DIACONIS = "ceil(least(2 * sqrt(n_values), try_divide((high - low) * cbrt(n_values), 2 * (q75 - q25))))"
 
 
-def _histograms(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _histograms(values: DataFrame, keys: Sequence[str], spans: DataFrame | None) -> DataFrame:
     """Bins of ``value`` per ``keys``, which name a feature and at most a class: a handful of layouts."""
-    spans = exact_quantiles(values, keys, {"low": 0, "q25": 0.25, "q75": 0.75, "high": 1})
+    spans = exact_quantiles(values, keys, QUARTILES) if spans is None else spans
     layouts = spans.select(*keys, *named(
         bins=f"IF(low = high, 1, int(greatest({_STURGES}, {_FREEDMAN_DIACONIS})))",
         start="IF(low = high, low - 0.5D, low)",
@@ -41,16 +41,26 @@ def _histograms(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     ))
 
 
-def auto_histogram(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Every bin of every feature that has values. Bins are closed on the left, the last on both sides."""
-    bins = _histograms(melt_numbers(df, features), ["feature_no"])
+def auto_histogram(df: DataFrame, features: Sequence[str], quartiles: DataFrame | None = None) -> DataFrame:
+    """Every bin of every feature that has values. Bins are closed on the left, the last on both sides.
+
+    Pass the features' ``subset_quartiles`` if they are known already.
+    """
+    spans = None if quartiles is None else quartiles.where("subset_no = 0")
+    bins = _histograms(melt_numbers(df, features), ["feature_no"], spans)
     return bins.select(feature_name(features), "*").drop("feature_no")
 
 
 def class_histogram(
-    df: DataFrame, features: Sequence[str], target: str, max_features: int = CLASS_HISTOGRAM_FEATURES
+    df: DataFrame,
+    features: Sequence[str],
+    target: str,
+    max_features: int = CLASS_HISTOGRAM_FEATURES,
+    quartiles: DataFrame | None = None,
 ) -> DataFrame:
     """``auto_histogram`` of the first ``max_features`` features per class, each class with its own edges."""
-    shown = features[:max_features]
-    bins = _histograms(melt_numbers(labelled(df, target), shown, target=target), ["feature_no", "label"])
+    shown, spans = features[:max_features], None
+    if quartiles is not None:
+        spans = quartiles.selectExpr("*", "subset_no - 1 AS label").where(f"label >= 0 AND feature_no < {len(shown)}")
+    bins = _histograms(melt_numbers(labelled(df, target), shown, target=target), ["feature_no", "label"], spans)
     return bins.select(feature_name(shown), "*").drop("feature_no").withColumnRenamed("label", target)

@@ -114,16 +114,21 @@ class OrderedGroups:
         rows = self._attach(rows, outside).withColumns({name: F.expr(f"{name} + nvl(_{name}, 0)") for name in sums})
         return replace(self, rows=rows.drop(*(f"_{name}" for name in sums)))
 
-    def with_next(self, name: str, value: Column) -> OrderedGroups:
-        """Add the non-null ``value`` of the following row; null on the last row of a group."""
-        rows = self.rows.withColumn(name, F.lead(value).over(self._within_block()))
+    def with_next(self, name: str, value: Column, is_first: str = "is_first") -> OrderedGroups:
+        """Add the non-null ``value`` of the following row, null on a group's last, and whether the row is its first."""
+        within = self._within_block()
+        rows = self.rows.withColumns({name: F.lead(value).over(within), is_first: F.row_number().over(within) == 1})
         if not self.is_cut:
             return replace(self, rows=rows)
 
+        across = self._across_blocks()
         firsts = self._per_block(F.min_by(value, F.struct(*self.order)).alias("_next"))
-        following = firsts.withColumn("_next", F.lead("_next").over(self._across_blocks()))
-        rows = self._attach(rows, following).withColumn(name, F.coalesce(name, "_next"))
-        return replace(self, rows=rows.drop("_next"))
+        seams = firsts.withColumns({"_next": F.lead("_next").over(across), "_first": F.row_number().over(across) == 1})
+        # Storing this small table keeps later steps, which each read ``rows`` twice, from doubling it as well.
+        rows = self._attach(rows, materialize(seams)).withColumns({
+            name: F.coalesce(name, "_next"), is_first: F.col(is_first) & F.coalesce("_first", F.lit(True))
+        })
+        return replace(self, rows=rows.drop("_next", "_first"))
 
     def result(self) -> DataFrame:
         return self.rows.drop("_block")

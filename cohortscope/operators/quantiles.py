@@ -24,6 +24,8 @@ from cohortscope.operators.reshape import (
 )
 from cohortscope.storage import materialize
 
+QUARTILES = {"low": 0, "q25": 0.25, "q50": 0.5, "q75": 0.75, "high": 1}
+
 # Veltkamp's splitting shortens a double to its leading bits and keeps order; the clamp avoids overflow.
 # Doubles that end in zeros collide in Spark's hash maps, so a band goes by a one-to-one hash instead.
 _CLAMPED = "least(greatest(value, -1E290D), 1E290D)"
@@ -108,10 +110,25 @@ def _for_every_subset(statistics: DataFrame, features: Sequence[str]) -> DataFra
     return complete.select(feature_name(features), "*").drop("feature_no", "subset_no")
 
 
-def feature_medians(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """The exact median of each feature in the subsets ``all``, ``class0`` and ``class1``."""
-    values = _in_subsets(_present_cells(df, features, target))
-    return _for_every_subset(exact_quantiles(values, ["feature_no", "subset_no"], {"median_value": 0.5}), features)
+def subset_quartiles(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """The exact ``QUARTILES`` per ``feature_no`` and ``subset_no``: 0 for all rows, 1 and 2 for the classes.
+
+    These few rows are all that medians, histograms and filling need, so a profile computes them once.
+    """
+    found = exact_quantiles(_in_subsets(_present_cells(df, features, target)), ["feature_no", "subset_no"], QUARTILES)
+    return df.sparkSession.createDataFrame(found.toArrow(), found.schema)
+
+
+def feature_medians(
+    df: DataFrame, features: Sequence[str], target: str, quartiles: DataFrame | None = None
+) -> DataFrame:
+    """The exact median of each feature in the subsets ``all``, ``class0`` and ``class1``.
+
+    Pass the ``subset_quartiles`` if they are known already.
+    """
+    quartiles = subset_quartiles(df, features, target) if quartiles is None else quartiles
+    medians = quartiles.selectExpr("feature_no", "subset_no", "n_values", "q50 AS median_value")
+    return _for_every_subset(medians, features)
 
 
 def approx_feature_quartiles(df: DataFrame, features: Sequence[str], target: str, k: int = 8192) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortscope.operators import arrays, ordering
+from cohortscope.operators.curves import roc_curve
 from cohortscope.operators.ordering import OrderedGroups, with_rank
 from cohortscope.operators.quantiles import column_medians, exact_quantiles
 from tests.helpers import frame
@@ -34,6 +35,13 @@ def test_sums_and_next_values_cross_the_cuts(skewed):
     ids = rows.groupby("site", dropna=False).id
     assert (rows.so_far == ids.cumsum()).all() and (rows.total == ids.transform("sum")).all()
     np.testing.assert_array_equal(rows.onward, ids.shift(-1))
+    assert (rows.is_first == (ids.cumcount() == 0)).all()
+
+
+def test_the_curve_of_a_large_group_reads_its_blocks_at_most_twice(skewed):
+    curve = roc_curve(skewed.selectExpr("site", "int(id % 7 < 3) AS y_true", "abs(sin(id)) AS y_prob"), ["site"])
+    scans = [line for line in curve._jdf.queryExecution().executedPlan().toString().splitlines() if "Scan" in line]
+    assert 0 < sum("ExistingRDD" in scan and "y_prob" in scan for scan in scans) <= 2
 
 
 def test_ties_share_the_lowest_rank_and_nulls_come_last(skewed):
