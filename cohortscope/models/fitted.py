@@ -1,4 +1,4 @@
-"""The three forms of fitted model, and their one-row layout in a model table.
+"""The three forms of fitted model, and their layout in a model table.
 
 ``predict`` uses only element-wise arithmetic in a fixed order. A row's score is therefore the same
 to the last bit in whichever batch it arrives, and rows with equal features tie exactly.
@@ -6,6 +6,7 @@ to the last bit in whichever batch it arrives, and rows with equal features tie
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 
 from cohortscope.models import trees
 
-Record = dict[str, pa.Scalar]
+Record = dict[str, pa.Scalar | pa.ChunkedArray]
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -28,9 +29,9 @@ class Scores(NamedTuple):
     y_pred: np.ndarray
 
 
-def _struct_list(**fields: pa.Array | np.ndarray) -> pa.Array:
+def _struct_lists(starts: Iterable[int], **fields: pa.Array | np.ndarray) -> pa.Array:
     items = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
-    return pa.ListArray.from_arrays([0, len(items)], items)
+    return pa.ListArray.from_arrays([*starts, len(items)], items)
 
 
 @dataclass(frozen=True, eq=False)
@@ -76,7 +77,8 @@ class TreeEnsemble:
         tree_no = np.cumsum(is_root) - 1
         root = np.flatnonzero(is_root)[tree_no]
         left_no = trees.left_children(self.nodes) - root
-        nodes = _struct_list(
+        nodes = _struct_lists(
+            np.flatnonzero(is_root).tolist(),
             tree_no=pa.array(tree_no, pa.int32()),
             node_no=pa.array(np.arange(len(root)) - root, pa.int32()),
             feature_no=pa.array(self.nodes["feature"].copy(), mask=is_leaf),
@@ -86,11 +88,11 @@ class TreeEnsemble:
             cover=pa.array(self.nodes["cover"].copy()),
             leaf_value=pa.array(self.nodes["value"].copy(), mask=~is_leaf),
         )
-        return {"boosted": [self.boosted], "intercept": [self.intercept], "nodes": nodes}
+        return {"boosted": [self.boosted] * len(nodes), "intercept": [self.intercept] * len(nodes), "nodes": nodes}
 
     @classmethod
     def from_record(cls, record: Record) -> TreeEnsemble:
-        stored = pa.Table.from_struct_array(record["nodes"].values)
+        stored = pa.Table.from_struct_array(record["nodes"])
         return cls(record["boosted"].as_py(), record["intercept"].as_py(), nodes_from_table(stored))
 
 
@@ -143,7 +145,7 @@ class KernelModel:
     def to_record(self) -> dict:
         return {
             **{name: [getattr(self, name)] for name in ("gamma", "intercept", "sigmoid_slope", "sigmoid_offset")},
-            "vectors": _struct_list(weight=self.weights, coords=pa.array(self.points.tolist())),
+            "vectors": _struct_lists([0], weight=self.weights, coords=pa.array(self.points.tolist())),
             "background": [self.background.tolist()],
         }
 

@@ -1,97 +1,107 @@
-"""Forests and boosted trees with given settings, fitted by MLlib, which weighs every split on every row.
+"""Forests and boosted trees fitted by MLlib, which weighs every split on every training row.
 
-MLlib needs a Spark job for each level of each boosted tree and stops at depth 30. That suits one fit of
-moderate size; a search over hundreds of large ones uses ``forest`` and ``boosting``. Either way the
-result is a ``Classifier`` that is scored, saved and explained like any other.
+The result is a ``TreeEnsemble`` that is scored, saved and explained like any other model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+import math
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.functions.columns import column, named
+from cohortscope.functions.columns import named
 from cohortscope.models.fitted import TreeEnsemble, nodes_from_table
-from cohortscope.models.store import Classifier
-from cohortscope.models.training_set import MAX_DEALT_SHARDS, require_both_classes, shard_count, tasks_for
-from cohortscope.operators.balance import balanced_weight, class_sizes
-from cohortscope.operators.prepare import fill_missing, labelled, median_fills
-from cohortscope.operators.sampling import SEED, random_key
-from cohortscope.session import run_together
-from cohortscope.storage import new_folder
+from cohortscope.models.training_set import NO_FOLD, TrainingSet
+from cohortscope.models.trees import BINS, MAX_DEPTH
+from cohortscope.operators.balance import balanced_weight
+from cohortscope.operators.sampling import repeat_copies
+from cohortscope.storage import scratch_folder
 
-TREE_FAMILIES = ("rf", "xgb")
-MAX_DEPTH = 30
+# A small table still gets a few tasks. A forest's work lies in its many nodes, which they share out; boosting runs
+# a job for each level of each tree, so there a task has to have some rows to be worth starting.
+ROWS_PER_TASK, FEW_TASKS, MIN_BOOSTED_TASK_ROWS = 1_000_000, 8, 16_384
+_HISTOGRAM_MB = 512
+_STEPS_PER_CHECKPOINT = 10
 
-# Much of a deep forest's time goes into single-threaded bookkeeping, so it grows as independent groves.
-GROVES = 4
-MIN_GROVE_TREES = 25
 
+def _examples(train: TrainingSet, min_task_rows: int) -> DataFrame:
+    """A row per copy, with its bin numbers as features.
 
-def _estimators(family: str, params: Mapping, seed: int) -> list[RandomForestClassifier | GBTClassifier]:
-    n_trees, depth = params["n_estimators"], MAX_DEPTH if params["max_depth"] is None else params["max_depth"]
-    if family == "xgb":
-        return [GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=params["learning_rate"], seed=seed)]
-    groves = np.array_split(range(n_trees), min(max(n_trees // MIN_GROVE_TREES, 1), GROVES))
-    seeds = np.random.default_rng(seed).integers(2**31, size=len(groves)).tolist()
-    shared = {"maxDepth": depth, "featureSubsetStrategy": "sqrt", "weightCol": "weight"}
-    return [RandomForestClassifier(numTrees=len(grove), seed=own, **shared) for grove, own in zip(groves, seeds)]
+    MLlib seeds its sampling by partition, so the rows are laid out by their keys, in a number of partitions
+    that depends on their count alone. The same seed then gives the same model on any cluster.
+    """
+    sizes, cells = train.folds.fitted_sizes(NO_FOLD).astype(int).tolist(), train.cells
+    tasks = max(min(math.ceil(sum(sizes) / min_task_rows), FEW_TASKS), math.ceil(sum(sizes) / ROWS_PER_TASK))
+    rows = repeat_copies(train.rows).repartition(tasks, "_key").sortWithinPartitions("_key")
+    edges, codes = [own[np.isfinite(own)] for own in train.bins.edges], [f"{cell}_bin" for cell in cells]
+    # Bucketizer's bins are closed on the left, and it wants two of them even for a constant feature.
+    splits = [[-math.inf, *(np.nextafter(own, math.inf).tolist() or [0.0]), math.inf] for own in edges]
+    binned = Bucketizer(splitsArray=splits, inputCols=cells, outputCols=codes).transform(rows)
+    # MLlib reads a numeric feature's thresholds off a sample, which can miss a rare flag altogether.
+    flags = [{"idx": position} for position, own in enumerate(edges) if len(own) == 1]
+    others = [{"idx": position} for position, own in enumerate(edges) if len(own) != 1]
+    kinds = {"ml_attr": {"num_attrs": len(cells), "attrs": {
+        kind: members for kind, members in (("binary", flags), ("numeric", others)) if members
+    }}}
+    return binned.select(
+        F.col("_y").alias("label"),
+        balanced_weight("_y", sizes).alias("weight"),
+        array_to_vector(F.array(*codes)).alias("features", metadata=kinds),
+    )
 
 
-def _fit_nodes(estimator: RandomForestClassifier | GBTClassifier, examples: DataFrame) -> np.ndarray:
+def _fit(train: TrainingSet, params: Mapping, estimator: RandomForestClassifier | GBTClassifier) -> TreeEnsemble:
     """Fit an ensemble and read its trees from the node table that MLlib saves."""
-    spark, boosted = examples.sparkSession, isinstance(estimator, GBTClassifier)
-    folder = new_folder(spark, "mllib-model")
-    fitted = estimator.fit(examples)
-    fitted.write().save(folder)
+    spark, boosted = train.rows.sparkSession, isinstance(estimator, GBTClassifier)
+    depth = MAX_DEPTH if params["max_depth"] is None else params["max_depth"]
+    train.limits.require_ensemble_fits(params["n_estimators"], depth)
+    estimator.setParams(
+        maxDepth=depth,
+        maxBins=BINS,
+        minWeightFractionPerNode=train.limits.min_leaf_share(depth),
+        maxMemoryInMB=_HISTOGRAM_MB,
+        checkpointInterval=_STEPS_PER_CHECKPOINT,
+        seed=train.seed,
+    )
+    with scratch_folder(spark, "mllib-model") as folder:
+        examples = _examples(train, MIN_BOOSTED_TASK_ROWS if boosted else 1).persist()
+        try:
+            fitted = estimator.fit(examples)
+        finally:
+            examples.unpersist()
+        fitted.write().save(folder)
     # On a handful of rows, a bootstrap can come out empty.
     cover = "impurityStats[0]" if boosted else "greatest(impurityStats[0] + impurityStats[1], 1E-12D)"
+    flag_goes_left = "split.numCategories > 0 AND get(split.leftCategoriesOrThreshold, 0) = 1"
     linked = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").select(*named(
         tree_no="treeID",
         node_no="id",
         feature_no="IF(leftChild < 0, NULL, split.featureIndex)",
-        threshold="IF(leftChild < 0, NULL, split.leftCategoriesOrThreshold[0])",
-        left_no="leftChild",
-        right_no="rightChild",
+        threshold=f"IF(leftChild < 0, NULL, IF({flag_goes_left}, 0, split.leftCategoriesOrThreshold[0]))",
+        left_no=f"IF({flag_goes_left}, rightChild, leftChild)",
+        right_no=f"IF({flag_goes_left}, leftChild, rightChild)",
         cover=cover,
         leaf_value="prediction" if boosted else f"impurityStats[1] / {cover}",
     ))
-    nodes = nodes_from_table(linked.toArrow())
+    nodes = train.bins.with_real_thresholds(nodes_from_table(linked.toArrow()))
     if boosted:
         # MLlib's margin is half the log-odds.
         nodes["value"] *= 2 * np.array(fitted.treeWeights)[np.cumsum(nodes["depth"] == 0) - 1]
-    return nodes
+    return TreeEnsemble(boosted, 0.0, nodes)
 
 
-def fit_with_mllib(
-    df: DataFrame, id_column: str, features: Sequence[str], target: str, family: str, params: Mapping, seed: int = SEED
-) -> Classifier:
-    """Fit a class-balanced forest (``rf``) or unweighted boosted trees (``xgb``) on the labelled rows."""
-    if family not in TREE_FAMILIES:
-        raise ValueError(f"MLlib fits the families {' and '.join(TREE_FAMILIES)} here, not {family!r}")
-    spark, rows = df.sparkSession, labelled(df, target)
-    fills, sizes = run_together([lambda: median_fills(rows, features), lambda: class_sizes(rows, target)])
-    require_both_classes(sizes, target)
+def fit_forest(train: TrainingSet, params: Mapping) -> TreeEnsemble:
+    """Class-balanced Gini trees on bootstraps of all rows, trying the square root of the features at each node."""
+    settings = {"featureSubsetStrategy": "sqrt", "weightCol": "weight", "cacheNodeIds": True}
+    return _fit(train, params, RandomForestClassifier(numTrees=params["n_estimators"], **settings))
 
-    # MLlib seeds its sampling by partition. Up to a size at which the shuffle is cheap, laying the rows
-    # out by their ids makes a fit independent of how they are stored, and uses all cores.
-    if (shards := shard_count(sum(sizes))) <= MAX_DEALT_SHARDS:
-        key = random_key(id_column, "mllib", seed)
-        rows = rows.repartition(tasks_for(spark, shards), key).sortWithinPartitions(key)
-    examples = fill_missing(rows, fills).select(
-        column(target).alias("label"),
-        balanced_weight(target, sizes).alias("weight"),
-        array_to_vector(F.array(*map(column, features))).alias("features"),
-    )
-    examples.persist()
-    try:
-        groves = run_together(partial(_fit_nodes, own, examples) for own in _estimators(family, params, seed))
-    finally:
-        examples.unpersist()
-    return Classifier(family, params, fills, TreeEnsemble(family == "xgb", 0.0, np.concatenate(groves)))
+
+def fit_boosted(train: TrainingSet, params: Mapping) -> TreeEnsemble:
+    """Unweighted gradient boosting on the log-loss."""
+    return _fit(train, params, GBTClassifier(maxIter=params["n_estimators"], stepSize=params["learning_rate"]))

@@ -8,7 +8,6 @@ quasi-Newton solver on unscaled lab values needs hundreds for each fit.
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Callable, Collection, Iterator, Mapping
 from typing import NamedTuple
 
@@ -25,6 +24,10 @@ _MAX_INTERCEPT_STEP = 16
 _ROWS_AT_ONCE = 1024
 
 
+class ConvergenceError(ValueError):
+    """A fit did not reach its optimum, so there is no model to return."""
+
+
 class Problem(NamedTuple):
     """Some rows of one fit. ``target`` lies in [0, 1], and ``offset`` is added to every log-odds.
 
@@ -123,8 +126,7 @@ def minimise(
                 accepted[fit], solutions[fit], trials[fit] = point, trial, trial + step
         if not trials:
             return solutions
-    warnings.warn(f"{len(trials)} fits had not converged after {MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
-    return solutions
+    raise ConvergenceError(f"{len(trials)} fits had not converged after {MAX_PASSES} passes")
 
 
 def fit_in_memory(

@@ -7,24 +7,40 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortscope.functions.columns import filled
 from cohortscope.models.fitted import KernelModel, LinearModel, Model, Record, TreeEnsemble
 from cohortscope.models.scoring import score
+from cohortscope.models.training_set import MAX_MODEL_BYTES
+from cohortscope.models.trees import NODE
 from cohortscope.storage import exists
 
 # Models are sent to every task, so a table of them is loaded only within these bounds.
 MAX_MODELS = 1000
-MAX_MODEL_BYTES = 512 * 2**20
+
+# The bytes that each of the large columns takes in a loaded model.
+_SIZES = {
+    "weights": "8L * size(weights)",
+    "nodes": f"{NODE.itemsize}L * size(nodes)",
+    "vectors": "8L * size(flatten(vectors.coords))",
+    "background": "8L * size(flatten(background))",
+}
 
 
 def _records(table: DataFrame) -> Iterator[Record]:
-    rows = table.limit(MAX_MODELS + 1).toArrow()
-    if rows.num_rows > MAX_MODELS or rows.nbytes > MAX_MODEL_BYTES:
+    """A record per ``model_id``. An ensemble may be stored in several rows, such as one per tree."""
+    size = " + ".join(sql for name, sql in _SIZES.items() if name in table.columns)
+    n_models, n_bytes = table.selectExpr("count(DISTINCT model_id)", f"nvl(sum({size}), 0)").first()
+    if n_models > MAX_MODELS or n_bytes > MAX_MODEL_BYTES:
         raise ValueError(f"At most {MAX_MODELS} models or {MAX_MODEL_BYTES} bytes load at once; filter the table")
-    for position in range(rows.num_rows):
-        yield {name: rows[name][position] for name in rows.column_names}
+    stored = table.toArrow()
+    for model_id in stored["model_id"].unique():
+        rows = stored.filter(pc.field("model_id") == model_id)
+        record = {name: rows[name][0] for name in rows.column_names}
+        yield record | {"nodes": pc.list_flatten(rows["nodes"])} if "nodes" in record else record
 
 
 def _model(record: Record) -> Model:
@@ -56,20 +72,22 @@ class Classifier:
         return score(df.withColumns(inputs), list(inputs), {0: self.model}, keep).drop("model_id")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write one row in the layout of the model tables, plus the family, settings, features and fills."""
-        record = {
-            "family": [self.family],
-            "params": [json.dumps(dict(self.params), sort_keys=True)],
-            "features": [self.features],
-            "fills": [list(self.fills.values())],
-            **self.model.to_record(),
+        """Write the layout of the model tables, a row per tree, plus the family, settings, features and fills."""
+        shared = {
+            "family": self.family,
+            "params": json.dumps(dict(self.params), sort_keys=True),
+            "features": self.features,
+            "fills": list(self.fills.values()),
         }
-        spark.createDataFrame(pa.table(record)).write.parquet(path)
+        rows = pa.table(self.model.to_record())
+        for position, (name, value) in enumerate(shared.items()):
+            rows = rows.add_column(position, name, pa.repeat(value, len(rows)))
+        spark.createDataFrame(rows).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         if not exists(spark, path):
             raise FileNotFoundError(f"No saved model at {path}")
-        (record,) = _records(spark.read.parquet(path))
+        (record,) = _records(spark.read.parquet(path).withColumn("model_id", F.lit(0)))
         fills = dict(zip(record["features"].as_py(), record["fills"].as_py()))
         return cls(record["family"].as_py(), json.loads(record["params"].as_py()), fills, _model(record))

@@ -1,17 +1,18 @@
 """A class-balanced RBF support-vector classifier with probabilities.
 
-The exact kernel needs every pair of rows. It is approximated through a fixed number of landmark rows
+The exact kernel needs every pair of rows. It is approximated through ``Limits.landmarks`` random rows
 (Williams and Seeger 2001), which makes the fit linear in the data. The hinge is rounded at its corner
 (Zhang et al. 2003), which turns it into a shifted logistic loss for Newton's method. Probabilities
-are a sigmoid of the margin, fitted on out-of-fold margins (Platt 1999).
+are a sigmoid of the margin, fitted on the margins of rows that a model has not seen (Platt 1999).
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import lru_cache, partial
 from time import perf_counter
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,8 +24,6 @@ from cohortscope.operators.arrays import Block
 from cohortscope.operators.sampling import BACKGROUND_ROWS
 from cohortscope.session import run_together
 
-LANDMARKS = 128
-
 # The rounded hinge exceeds the true one by at most ln(2) / HINGE_SHARPNESS, at the corner.
 HINGE_SHARPNESS = 8.0
 
@@ -34,6 +33,18 @@ _ROWS_AT_ONCE = 512
 # Keeps the sigmoid's slope finite when a model gives every row nearly the same margin.
 _SLOPE_PENALTY = 0.01
 _MIN_SLOPE = 1e-6
+_INNER_PARTS = 5
+
+
+class _Rows(NamedTuple):
+    """The rows of a fit: all but the ``held_out`` fold and, if ``inner``, but a fifth of the others."""
+
+    held_out: int
+    inner: bool = False
+
+
+def _is_set_aside(shard: Block) -> np.ndarray:
+    return np.arange(len(shard.y)) % _INNER_PARTS == 0
 
 
 def _kernel_times(x: np.ndarray, landmarks: np.ndarray, gamma: float, matrix: np.ndarray) -> np.ndarray:
@@ -74,15 +85,16 @@ def _gammas(train: TrainingSet, setting: float | str, held_outs: Sequence[int])
 
 
 def _fit_margins(
-    train: TrainingSet, gamma: float | str, costs: Sequence[float], held_outs: Sequence[int]
-) -> list[dict[int, KernelModel]]:
-    """For each cost C, the uncalibrated model of each held-out fold."""
-    folds, landmarks, gammas = train.folds, train.pilot[:LANDMARKS], _gammas(train, gamma, held_outs)
+    train: TrainingSet, points: np.ndarray, gamma: float | str, costs: Sequence[float], subsets: Sequence[_Rows]
+) -> list[dict[_Rows, KernelModel]]:
+    """For each cost C, the uncalibrated model of each subset. ``points`` supplies landmarks and background."""
+    folds, landmarks = train.folds, points[: train.limits.landmarks]
+    gammas = _gammas(train, gamma, [subset.held_out for subset in subsets])
     whitenings = {value: _whitening(landmarks, value) for value in set(gammas.values())}
     # In this order each fit is a good start for the next, and one fold's features are needed at a time.
     fits = [
-        (position, held_out)
-        for turn, held_out in enumerate(held_outs)
+        (position, subset)
+        for turn, subset in enumerate(subsets)
         for position in range(len(costs))[:: -1 if turn % 2 else 1]
     ]
 
@@ -95,17 +107,17 @@ def _fit_margins(
 
         shortfall = HINGE_SHARPNESS * (1.0 - 2 * shard.y)
         for number in sorted(wanted):
-            position, held_out = fits[number]
+            position, (held_out, inner) = fits[number]
             weights = HINGE_SHARPNESS * costs[position] * folds.row_weights(shard, held_out, balanced=True)
+            weights *= ~(inner & _is_set_aside(shard))
             yield number, Problem(design(gammas[held_out]), shard.y, weights, shortfall, _FLAT)
 
     solutions = fit_together(train.shards, problems, len(fits), ridge_penalty(len(landmarks)), _TOLERANCE)
-    models: list[dict[int, KernelModel]] = [{} for _ in costs]
-    for (position, held_out), solution in zip(fits, solutions):
-        weights = whitenings[gammas[held_out]] @ solution[:-1] / HINGE_SHARPNESS
-        models[position][held_out] = KernelModel(
-            gammas[held_out], float(solution[-1] / HINGE_SHARPNESS), landmarks, weights, train.pilot[-BACKGROUND_ROWS:]
-        )
+    models: list[dict[_Rows, KernelModel]] = [{} for _ in costs]
+    for (position, subset), solution in zip(fits, solutions):
+        value = gammas[subset.held_out]
+        weights, intercept = whitenings[value] @ solution[:-1] / HINGE_SHARPNESS, float(solution[-1] / HINGE_SHARPNESS)
+        models[position][subset] = KernelModel(value, intercept, landmarks, weights, points[-BACKGROUND_ROWS:])
     return models
 
 
@@ -115,26 +127,25 @@ def _margins(x: np.ndarray, models: Sequence[KernelModel]) -> np.ndarray:
     return (sums + [model.intercept for model in models]).T
 
 
-def _fit_sigmoids(train: TrainingSet, models: Sequence[Mapping[int, KernelModel]], held_outs: Sequence[int]):
-    """(slope, offset) by cost and held-out fold, from the out-of-fold margins of all other rows."""
-    folds = train.folds
+def _fit_sigmoids(
+    train: TrainingSet, n_fits: int, held_outs: Sequence[int], unseen_margins: Callable[[Block], dict]
+) -> np.ndarray:
+    """(slope, offset) by cost and held-out fold, whose rows take no part.
 
-    def out_of_fold(shard: Block) -> dict:
-        margins = np.empty((len(models), len(shard.y)))
-        for fold in range(len(folds)):
-            margins[:, shard.fold == fold] = _margins(shard.x[shard.fold == fold], [own[fold] for own in models])
-        return {**vars(shard), "x": margins}
+    ``unseen_margins`` turns a shard into calibration rows whose ``x`` holds their margins for each of the fits.
+    """
+    folds = train.folds
 
     def problems(shard: Block, wanted: Collection[int]):
         for number in wanted:
-            position, held_out = number // len(held_outs), held_outs[number % len(held_outs)]
+            held_out = held_outs[number % len(held_outs)]
             targets = platt_targets(folds.fitted_sizes(held_out))[shard.y]
             weights = folds.row_weights(shard, held_out, balanced=False)
-            yield number, Problem(with_intercept(shard.x[position]), targets, weights)
+            yield number, Problem(with_intercept(shard.x[number]), targets, weights)
 
-    with train.shards.map(out_of_fold, train.shards.frame.schema).cached() as margins:
-        fitted = fit_together(margins, problems, len(models) * len(held_outs), ridge_penalty(1, _SLOPE_PENALTY), 1e-6)
-    sigmoids = np.reshape(fitted, (len(models), len(held_outs), 2))
+    with train.shards.map(unseen_margins, train.shards.frame.schema).cached() as margins:
+        fitted = fit_together(margins, problems, n_fits, ridge_penalty(1, _SLOPE_PENALTY), 1e-6)
+    sigmoids = np.reshape(fitted, (-1, len(held_outs), 2))
     for position, fold in np.argwhere(sigmoids[..., 0] < _MIN_SLOPE):
         # Margins that say nothing, or the opposite, give way to the share of cases.
         controls, cases = folds.fitted_sizes(held_outs[fold]) + 1
@@ -142,25 +153,48 @@ def _fit_sigmoids(train: TrainingSet, models: Sequence[Mapping[int, KernelModel]
     return sigmoids
 
 
+def _random_points(train: TrainingSet) -> np.ndarray:
+    return train.sample(train.limits.landmarks + BACKGROUND_ROWS).x
+
+
 def fit(train: TrainingSet, params: Mapping) -> KernelModel:
     if len(train.folds) < 2:
         raise ValueError("Probabilities are fitted on out-of-fold margins, so the training set needs folds")
-    models = _fit_margins(train, params["gamma"], [params["C"]], [*range(len(train.folds)), NO_FOLD])
-    slope, offset = _fit_sigmoids(train, models, [NO_FOLD])[0, 0]
-    return replace(models[0][NO_FOLD], sigmoid_slope=float(slope), sigmoid_offset=float(offset))
+    folds = range(len(train.folds))
+    subsets = list(map(_Rows, [*folds, NO_FOLD]))
+    (models,) = _fit_margins(train, _random_points(train), params["gamma"], [params["C"]], subsets)
 
+    def out_of_fold(shard: Block) -> dict:
+        margins = np.empty((1, len(shard.y)))
+        for fold in folds:
+            margins[:, shard.fold == fold] = _margins(shard.x[shard.fold == fold], [models[_Rows(fold)]])
+        return {**vars(shard), "x": margins}
 
-def _cross_validate_kernel(train: TrainingSet, gamma: float | str, costs: Sequence[float]) -> np.ndarray:
+    slope, offset = _fit_sigmoids(train, 1, [NO_FOLD], out_of_fold)[0, 0]
+    return replace(models[_Rows(NO_FOLD)], sigmoid_slope=float(slope), sigmoid_offset=float(offset))
+
+
+def _cross_validate_kernel(
+    train: TrainingSet, points: np.ndarray, gamma: float | str, costs: Sequence[float]
+) -> np.ndarray:
+    """A fold's sigmoid comes from an inner split of its training rows, so its own labels reach no part of its model."""
     folds, held_outs = train.folds, range(len(train.folds))
     started = perf_counter()
-    models = _fit_margins(train, gamma, costs, held_outs)
-    sigmoids = _fit_sigmoids(train, models, held_outs)
+    subsets = [_Rows(fold, inner) for fold in held_outs for inner in (False, True)]
+    models = _fit_margins(train, points, gamma, costs, subsets)
+
+    def set_aside(shard: Block) -> dict:
+        rows = {name: getattr(shard, name)[_is_set_aside(shard)] for name in ("y", "fold", "copies", "x")}
+        margins = [_margins(rows["x"], [own[_Rows(fold, inner=True)] for own in models]) for fold in held_outs]
+        return {**vars(shard), **rows, "x": np.concatenate(np.stack(margins, axis=1))}
+
+    sigmoids = _fit_sigmoids(train, len(costs) * len(folds), held_outs, set_aside)
     fitted = perf_counter()
 
     def losses(shard: Block):
         shares = np.empty((len(costs), len(folds), 2))
         for fold in held_outs:
-            for position, margin in enumerate(_margins(shard.x, [own[fold] for own in models])):
+            for position, margin in enumerate(_margins(shard.x, [own[_Rows(fold)] for own in models])):
                 slope, offset = sigmoids[position, fold]
                 shares[position, fold] = folds.loss_shares(shard, fold, sigmoid(slope * margin + offset))
         yield 0, shares
@@ -174,5 +208,6 @@ def cross_validate(train: TrainingSet, configs: Sequence[Mapping]) -> np.ndarray
     """``FOLD_MEASURES`` by configuration and fold. Fits with the same gamma share their passes."""
     gammas = list(dict.fromkeys(config["gamma"] for config in configs))
     costs = sorted({config["C"] for config in configs})
-    measures = run_together(partial(_cross_validate_kernel, train, gamma, costs) for gamma in gammas)
+    points = _random_points(train)
+    measures = run_together(partial(_cross_validate_kernel, train, points, gamma, costs) for gamma in gammas)
     return np.array([measures[gammas.index(config["gamma"])][costs.index(config["C"])] for config in configs])

@@ -2,8 +2,8 @@
 
 A shard has the labels ``y``, each row's validation ``fold``, its number of ``copies`` after
 oversampling, and the filled feature matrix ``x``. The first few hundred shards are dealt by a hash of
-the row ids, which makes each a uniform sample that a tree or a first guess can be fitted on, however
-the input is stored. The rows of any further shards are only ever summed over, so they are packed where
+the row ids, which makes each a uniform sample that a first guess can be fitted on, however the
+input is stored. The rows of any further shards are only ever summed over, so they are packed where
 they lie: the shuffle stays the same size however large the table is.
 """
 
@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ from cohortscope.functions.statistics import PROBABILITY_CLIP
 from cohortscope.models import trees
 from cohortscope.operators.arrays import Block, Blocks, block_row, feature_columns, to_matrix
 from cohortscope.operators.balance import class_sizes
-from cohortscope.operators.prepare import labelled, median_fills
-from cohortscope.operators.sampling import SEED, random_key, random_oversample
+from cohortscope.operators.prepare import fill_missing, labelled, median_fills
+from cohortscope.operators.quantiles import exact_quantiles
+from cohortscope.operators.reshape import melt_numbers
+from cohortscope.operators.sampling import SEED, bounded_sample, random_key, random_oversample
 from cohortscope.session import run_together
 
 # A table is dealt into this many shards, or as many more or fewer as keep them within these sizes.
@@ -34,8 +37,8 @@ MIN_SHARD_ROWS, MAX_SHARD_ROWS = 8192, 32768
 MAX_DEALT_SHARDS = 512
 SHARDS_PER_TASK = 16
 
-# Bin edges and kernel landmarks are read off a uniform sample of this many rows.
-PILOT_ROWS = 2048
+# Models are sent to every task, so none may be fitted or loaded that could be larger than this.
+MAX_MODEL_BYTES = 512 * 2**20
 
 # The fold held out by a fit that uses every training row.
 NO_FOLD = -1
@@ -51,6 +54,37 @@ class SingleClassError(ValueError):
     """A classifier was asked to learn from rows that do not hold both classes."""
 
 
+@dataclass(frozen=True)
+class Limits:
+    """The three bounds on learning. They are the same at every size of table.
+
+    ``search_rows``: the trial models of a tree search learn from at most this many training rows. They are
+    validated on all held-out rows, and the winning settings are refitted on all training rows.
+    ``max_tree_leaves``: where its depth would allow a tree more leaves, each must hold at least one part in
+    this many of the training weight. Otherwise an unlimited forest would outgrow its data.
+    ``landmarks``: the number of rows through which the RBF kernel is approximated.
+    """
+
+    search_rows: int = 10_000
+    max_tree_leaves: int = 4096
+    landmarks: int = 128
+
+    def __post_init__(self) -> None:
+        if self.search_rows < 100 or self.max_tree_leaves < 3 or self.landmarks < 1:
+            raise ValueError("search_rows must be at least 100, max_tree_leaves at least 3 and landmarks positive")
+
+    def min_leaf_share(self, depth: int) -> float:
+        return 1 / self.max_tree_leaves if 2**depth > self.max_tree_leaves else 0.0
+
+    def require_ensemble_fits(self, n_trees: int, depth: int) -> None:
+        if 2 * n_trees * min(2**depth, self.max_tree_leaves) * trees.NODE.itemsize > MAX_MODEL_BYTES:
+            raise ValueError(f"{n_trees} trees of depth {depth} could be too large to ship; lower max_tree_leaves")
+
+
+def log_losses(y: np.ndarray, probability: np.ndarray) -> np.ndarray:
+    return -np.log(np.clip(np.where(y == 1, probability, 1 - probability), PROBABILITY_CLIP, 1 - PROBABILITY_CLIP))
+
+
 @dataclass(frozen=True)
 class Folds:
     """The training rows, copies included, by fold and class; and the weights and losses that follow."""
@@ -74,8 +108,7 @@ class Folds:
 
     def loss_shares(self, shard: Block, held_out: int, probability: np.ndarray) -> np.ndarray:
         """A shard's part of the mean log-loss on the fitted rows and on the held-out rows."""
-        given = np.where(shard.y == 1, probability, 1 - probability)
-        losses = -np.log(np.clip(given, PROBABILITY_CLIP, 1 - PROBABILITY_CLIP)) * shard.copies
+        losses = log_losses(shard.y, probability) * shard.copies
         rows = [self.fitted_sizes(held_out).sum(), self.sizes[held_out].sum()]
         return np.bincount(shard.fold == held_out, losses, 2) / rows
 
@@ -87,14 +120,20 @@ class Bins:
     edges: np.ndarray
 
     @classmethod
-    def of(cls, sample: np.ndarray) -> Bins:
-        edges = np.full((sample.shape[1], trees.BINS - 1), np.inf)
-        for own, values in zip(edges, sample.T):
-            distinct = below = np.unique(values)
-            if len(distinct) >= trees.BINS:
-                below = np.unique(np.quantile(values, np.arange(1, trees.BINS) / trees.BINS, method="lower"))
-            above = distinct.take(np.searchsorted(distinct, below) + 1, mode="clip")
-            own[: len(below)] = below / 2 + above / 2
+    def of(cls, rows: DataFrame, features: Sequence[str]) -> Bins:
+        """From exact quantiles of all rows, the extremes included, so that even the rarest flag has two bins.
+
+        An edge lies between each two different quantiles: right beside a value that fills several of them,
+        which gives it a bin of its own, and otherwise halfway.
+        """
+        levels = {f"q{level}": level / (trees.BINS - 1) for level in range(trees.BINS)}
+        found = exact_quantiles(melt_numbers(rows, features), ["feature_no"], levels)
+        edges = np.full((len(features), trees.BINS - 1), np.inf)
+        for position, *quantiles in found.select("feature_no", *levels).collect():
+            values, counts = np.unique(quantiles, return_counts=True)
+            low, below_high = values[:-1], np.nextafter(values[1:], -np.inf)
+            halfway = np.clip(low / 2 + values[1:] / 2, low, below_high)
+            edges[position, : len(low)] = np.where(counts[:-1] > 1, low, np.where(counts[1:] > 1, below_high, halfway))
         return cls(edges)
 
     def codes(self, x: np.ndarray) -> np.ndarray:
@@ -109,15 +148,46 @@ class Bins:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``n_shards`` shards' worth of rows, of which the shards numbered below ``n_dealt`` are uniform samples."""
+    """The filled ``rows``, and the same rows as ``shards``, of which those below ``n_dealt`` are uniform samples.
+
+    ``class_sizes`` counts each row once, and ``folds`` with its copies.
+    """
 
+    rows: DataFrame
     shards: Blocks
-    n_shards: int
     n_dealt: int
+    class_sizes: Sequence[int]
     folds: Folds
     fills: dict[str, float]
-    pilot: np.ndarray
     seed: int
+    limits: Limits
+
+    @property
+    def cells(self) -> list[str]:
+        """The feature columns of ``rows``."""
+        return self.rows.columns[len(_ROLES) :]
+
+    @cached_property
+    def bins(self) -> Bins:
+        return Bins.of(self.rows, self.cells)
+
+    def sample(self, n_rows: int, condition: str = "true") -> Block:
+        """At most ``n_rows`` of the rows that meet ``condition``, drawn uniformly and in random order."""
+        drawn = bounded_sample(self.rows.where(condition), "_key", n_rows, self.seed)
+        return Block(**_arrays(drawn.toArrow().sort_by("_key")))
+
+    @cached_property
+    def search_sample(self) -> Block:
+        """At most ``limits.search_rows`` rows, of which a rare class gets up to half.
+
+        A row's ``copies`` also count the rows of its class that it stands for.
+        """
+        bound = self.limits.search_rows
+        quotas = [max(bound // 2, bound - other) for other in reversed(self.class_sizes)]
+        parts = run_together(partial(self.sample, quota, f"_y = {label}") for label, quota in enumerate(quotas))
+        for part, size in zip(parts, self.class_sizes):
+            part.copies *= size / len(part.y)
+        return Block(**{name: np.concatenate([vars(part)[name] for part in parts]) for name in vars(parts[0])})
 
 
 def require_both_classes(sizes: Sequence[int], target: str) -> None:
@@ -134,17 +204,19 @@ def tasks_for(spark: SparkSession, n_shards: int) -> int:
     return min(n_shards, max(spark.sparkContext.defaultParallelism, math.ceil(n_shards / SHARDS_PER_TASK)))
 
 
-def _packed(rows: DataFrame, fills: np.ndarray, n_dealt: int, undealt_tasks: int) -> Blocks:
+def _arrays(rows: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
+    return {
+        "y": rows["_y"].to_numpy().astype(np.int8),
+        "fold": rows["fold"].to_numpy().astype(np.int16),
+        "copies": rows["n_copies"].to_numpy().astype(float),
+        "x": to_matrix(rows.columns[len(_ROLES) :]),
+    }
+
+
+def _packed(rows: DataFrame, n_dealt: int, undealt_tasks: int) -> Blocks:
     """Pack rows that have the ``_ROLES`` columns followed by the features."""
     def pack_shard(shard: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
-        x = to_matrix(shard.columns[len(_ROLES) :])
-        return block_row({
-            "shard": shard["_shard"][0].as_py(),
-            "y": shard["_y"].to_numpy().astype(np.int8),
-            "fold": shard["fold"].to_numpy().astype(np.int16),
-            "copies": shard["n_copies"].to_numpy().astype(float),
-            "x": np.where(np.isnan(x), fills, x),
-        })
+        return block_row({"shard": shard["_shard"][0].as_py(), **_arrays(shard)})
 
     tasks, is_dealt = tasks_for(rows.sparkSession, n_dealt), F.col("_shard") < n_dealt
     shards = rows.where(is_dealt) if undealt_tasks else rows
@@ -165,6 +237,7 @@ def training_set(
     folds: int = 1,
     oversample: bool = False,
     seed: int = SEED,
+    limits: Limits = Limits(),
 ) -> Iterator[TrainingSet]:
     """Cache the labelled rows of ``df`` for fitting. With several ``folds``, ``df`` has a ``fold`` column.
 
@@ -183,18 +256,9 @@ def training_set(
     n_shards, key = shard_count(sum(sizes)), random_key(id_column, "shard", seed)
     n_dealt = min(n_shards, MAX_DEALT_SHARDS)
     roles = {"_shard": F.pmod(key, F.lit(n_shards)).cast("int"), "_key": key, "_y": column(target)}
-    packed = _packed(
-        feature_columns(weighted.withColumns(roles), features, _ROLES),
-        np.array(list(fills.values())),
-        n_dealt,
-        undealt_tasks=rows.rdd.getNumPartitions() if n_shards > n_dealt else 0,
-    )
-
-    def census(shard: Block):
-        yield 0, np.bincount(2 * shard.fold + shard.y, shard.copies, 2 * folds).reshape(folds, 2)
-        if shard.shard == 0:
-            yield 1, shard.x[:PILOT_ROWS]
-
-    with packed.cached() as shards:
-        found = shards.sum(census)
-        yield TrainingSet(shards, n_shards, n_dealt, Folds(found[0]), fills, found[1], seed)
+    filled = feature_columns(fill_missing(weighted, fills).withColumns(roles), features, _ROLES)
+    fold_sizes = np.zeros((folds, 2))
+    for fold, label, copies in filled.groupBy("fold", "_y").sum("n_copies").collect():
+        fold_sizes[fold, label] = copies
+    with _packed(filled, n_dealt, rows.rdd.getNumPartitions() if n_shards > n_dealt else 0).cached() as shards:
+        yield TrainingSet(filled, shards, n_dealt, sizes, Folds(fold_sizes), fills, seed, limits)

@@ -1,4 +1,4 @@
-"""Decision trees as arrays: the per-shard steps of the forest and boosting jobs.
+"""Decision trees as arrays: walking fitted ones, and growing the trial trees of a search.
 
 A tree is an array of ``NODE`` records in breadth-first order, so the children of its k-th split are
 nodes 2k + 1 and 2k + 2 and need no pointers. An ensemble is its trees end to end. A row goes left
@@ -17,7 +17,9 @@ NODE = np.dtype([("depth", "i2"), ("feature", "i4"), ("threshold", "f8"), ("valu
 LEAF = -1
 
 # Splits are sought between this many quantile bins of each feature.
-BINS = 64
+BINS = 32
+# The depth that stands for "unlimited"; MLlib goes no deeper.
+MAX_DEPTH = 30
 
 
 def left_children(nodes: np.ndarray) -> np.ndarray:
@@ -78,21 +80,19 @@ def roll_up(nodes: np.ndarray, leaf_sums: np.ndarray) -> np.ndarray:
 
 
 class SplitRule(NamedTuple):
-    """A node is worth ``target^2 / (weight + ridge)``, summed over its rows, and a split must add worth.
+    """A node is worth ``target^2 / weight``, each summed over its rows, and a split must add worth.
 
-    With weighted 0/1 labels as the target this is the Gini criterion. With the log-loss gradient as
-    the target and its curvature as the weight, it is Newton boosting (Chen and Guestrin 2016).
+    With weighted 0/1 labels as the target this is the Gini criterion, and with residuals least squares.
+    ``features_per_node`` makes it a forest's rule, under which a node of one class is not searched.
     """
 
-    ridge: float = 0.0
-    min_child_weight: float = 0.0
+    min_leaf_share: float = 0.0
     features_per_node: int | None = None
 
 
-def importances(nodes: np.ndarray, n_features: int, rule: SplitRule) -> np.ndarray:
+def importances(nodes: np.ndarray, n_features: int) -> np.ndarray:
     """Each feature's share of the worth that all splits add. Of the values, only the leaves' are needed."""
-    weight = nodes["cover"] + rule.ridge
-    worth = roll_up(nodes, nodes["value"] * weight) ** 2 / weight
+    worth = roll_up(nodes, nodes["value"] * nodes["cover"]) ** 2 / nodes["cover"]
     splits = np.flatnonzero(nodes["feature"] != LEAF)
     left = left_children(nodes)[splits]
     gains = np.maximum(worth[left] + worth[left + 1] - worth[splits], 0)
@@ -148,7 +148,7 @@ class _Splits(NamedTuple):
     left: np.ndarray
 
 
-def _best_splits(nodes: np.ndarray, sums: np.ndarray, rule: SplitRule) -> _Splits:
+def _best_splits(nodes: np.ndarray, sums: np.ndarray, min_weight: float) -> _Splits:
     """Of ``nodes`` with their ``_left_sums``, those for which an allowed split adds worth."""
     best = np.empty(len(sums), np.intp)
     # A few nodes at a time keep the temporaries in the processor's cache.
@@ -156,9 +156,9 @@ def _best_splits(nodes: np.ndarray, sums: np.ndarray, rule: SplitRule) -> _Split
     for start in range(0, len(sums), step):
         target, weight = _halves(sums[start : start + step], np.float32)
         other_target, other_weight = target[:, -1:] - target, weight[:, -1:] - weight
-        worth = target * target / (weight + rule.ridge) + other_target * other_target / (other_weight + rule.ridge)
+        worth = target * target / (weight + 1e-9) + other_target * other_target / (other_weight + 1e-9)
         unsplit = worth[:, -1] * 1.000001
-        worth *= np.minimum(weight, other_weight) >= rule.min_child_weight
+        worth *= np.minimum(weight, other_weight) >= min_weight
         cells = worth.argmax(axis=1)
         best[start : start + step] = np.where(worth[np.arange(len(cells)), cells] > unsplit, cells, -1)
     found = np.flatnonzero(best >= 0)
@@ -166,13 +166,13 @@ def _best_splits(nodes: np.ndarray, sums: np.ndarray, rule: SplitRule) -> _Split
 
 
 def _random_feature_splits(
-    codes: np.ndarray, members: _Members, nodes: np.ndarray, rule: SplitRule, random: np.random.Generator
+    codes: np.ndarray, members: _Members, nodes: np.ndarray, tried: int, min_weight: float, random: np.random.Generator
 ) -> _Splits:
     """Each node tries a few random features, and further ones only if none of those can split it."""
     order, found = random.random((members.n_nodes, len(codes))).argsort(axis=1), []
-    for start in range(0, len(codes), rule.features_per_node):
-        candidates = order[:, start : start + rule.features_per_node]
-        node, cell, left = _best_splits(nodes, _left_sums(codes, members.of(nodes), candidates[nodes]), rule)
+    for start in range(0, len(codes), tried):
+        candidates = order[:, start : start + tried]
+        node, cell, left = _best_splits(nodes, _left_sums(codes, members.of(nodes), candidates[nodes]), min_weight)
         found.append([node, candidates[node, cell // BINS] * BINS + cell % BINS, left])
         if not len(nodes := np.delete(nodes, np.searchsorted(nodes, node))):
             break
@@ -194,16 +194,16 @@ def grow(
     codes: np.ndarray,
     target: np.ndarray,
     weight: np.ndarray,
-    max_depth: np.ndarray,
+    max_depth: int,
     rule: SplitRule,
     random: np.random.Generator | None = None,
 ) -> np.ndarray:
-    """Grow one tree per row of ``target``, ``weight`` and ``max_depth``, all of them a level at a time.
+    """Grow one tree per row of ``target`` and ``weight``, all of them a level at a time.
 
     ``codes`` holds bin numbers, features by rows, and so do the thresholds of the result.
     """
     scale = 2.0**30 / max(float(np.abs(target).sum(axis=1).max()), float(weight.sum(axis=1).max()), 1.0)
-    scaled = rule._replace(ridge=max(rule.ridge * scale, 1e-9), min_child_weight=max(rule.min_child_weight * scale, 1))
+    min_weight = max(rule.min_leaf_share * float(weight.sum()) / len(weight) * scale, 1)
     packed = (np.rint(target * scale).astype(np.int64) << 32) + np.rint(weight * scale).astype(np.int64)
     used = np.flatnonzero(packed)
     members = _Members(*np.divmod(used, packed.shape[1]), packed.take(used), len(packed))
@@ -213,18 +213,18 @@ def grow(
         node_target, node_weight = _halves(totals)
         level = np.zeros(len(totals), NODE)
         level["depth"], level["feature"], level["threshold"] = depth, LEAF, np.inf
-        level["value"], level["cover"] = node_target / (node_weight + scaled.ridge), node_weight / scale
+        level["value"], level["cover"] = node_target / np.maximum(node_weight, 1), node_weight / scale
         levels.append((tree_no, level))
-        is_pure = (rule.ridge == 0) & ((node_target == 0) | (node_target == node_weight))
-        nodes = np.flatnonzero((depth < max_depth[tree_no]) & (node_weight >= 2 * scaled.min_child_weight) & ~is_pure)
+        is_pure = bool(rule.features_per_node) & ((node_target == 0) | (node_target == node_weight))
+        nodes = np.flatnonzero((depth < max_depth) & (node_weight >= 2 * min_weight) & ~is_pure)
         if not len(nodes):
             return from_levels(levels)
 
         if rule.features_per_node:
-            splits = _random_feature_splits(codes, members, nodes, scaled, random)
+            splits = _random_feature_splits(codes, members, nodes, rule.features_per_node, min_weight, random)
         else:
             sums = _sibling_sums(codes, members, nodes, sums) if depth else _left_sums(codes, members.of(nodes))
-            splits = _best_splits(nodes, sums, scaled)
+            splits = _best_splits(nodes, sums, min_weight)
             sums = sums[np.searchsorted(nodes, splits.node)]
         feature, last_left_bin = splits.cell // BINS, (splits.cell % BINS).astype(np.uint8)
         level["feature"][splits.node], level["threshold"][splits.node] = feature, last_left_bin

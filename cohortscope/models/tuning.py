@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope.models import boosting, forest, logistic, svm
+from cohortscope.models import logistic, mllib_trees, svm, tree_search
 from cohortscope.models.fitted import Model
 from cohortscope.models.store import Classifier
 from cohortscope.models.training_set import FOLD_MEASURES, TrainingSet
@@ -31,11 +31,13 @@ class Family(NamedTuple):
 FAMILIES = {
     "logistic": Family(logistic.fit, logistic.cross_validate, {"C": [0.1, 1, 10, 100]}),
     "rf": Family(
-        forest.fit, forest.cross_validate, {"n_estimators": [50, 100, 200, 400], "max_depth": [5, 10, 20, None]}
+        mllib_trees.fit_forest,
+        tree_search.cross_validate_forests,
+        {"n_estimators": [50, 100, 200, 400], "max_depth": [5, 10, 20, None]},
     ),
     "xgb": Family(
-        boosting.fit,
-        boosting.cross_validate,
+        mllib_trees.fit_boosted,
+        tree_search.cross_validate_boosting,
         {"n_estimators": [50, 100, 200, 400], "max_depth": [3, 5, 7, 9], "learning_rate": [0.03, 0.1, 0.2, 0.3]},
     ),
     "svm": Family(

@@ -17,7 +17,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -191,3 +191,8 @@ class Blocks:
     def gather(self, function: Callable[[Block], KeyedArrays]) -> dict[int, np.ndarray]:
         """As ``sum`` where each key comes from one block only, so that there is nothing to reduce."""
         return replace(self, tasks=1).sum(function)
+
+
+def numbered_tasks(spark: SparkSession, count: int) -> Blocks:
+    """Blocks that hold nothing but a ``number`` below ``count``, each in a task of its own."""
+    return Blocks(spark.range(count, numPartitions=count).toDF("number"), count)

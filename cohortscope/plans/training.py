@@ -15,12 +15,12 @@ from cohortscope.embedding import pca
 from cohortscope.explain.classifier import attributions, feature_importance
 from cohortscope.explain.summary import shap_summary
 from cohortscope.functions.columns import column
-from cohortscope.models.mllib_trees import TREE_FAMILIES, fit_with_mllib
 from cohortscope.models.store import Classifier
-from cohortscope.models.training_set import TrainingSet, training_set
+from cohortscope.models.training_set import Limits, TrainingSet, training_set
 from cohortscope.models.tuning import Grid, family_named, full_grid, grid_search, refit_best
 from cohortscope.operators import balance, curves, metrics, sampling, searches
 from cohortscope.operators.leaderboard import SHEET_COLUMNS, comparison_table
+from cohortscope.operators.prepare import fill_missing
 from cohortscope.session import run_together
 from cohortscope.sources.cohort import Cohort, CohortSource
 from cohortscope.sources.csv import write_csv
@@ -40,9 +40,8 @@ _RESERVED = (
 class TrainingOptions:
     """How a cohort is split, when it is oversampled, and any ``grids`` by family that replace the defaults.
 
-    ``mllib_refit`` has MLlib refit the winning forest or boosted model. That is much slower, but chooses
-    every split from all rows rather than from one shard. Attributions cover every test row, unless
-    ``explained_rows`` asks for a random sample of them, which is enough for a summary plot.
+    ``limits`` bound the rows of a tree search and the size of models. Attributions cover every test row, unless
+    ``explained_rows`` asks for a random sample of them. A kernel model's are estimated to ``shap_standard_error``.
     """
 
     imbalance_below: float = balance.IMBALANCE_BELOW
@@ -51,8 +50,9 @@ class TrainingOptions:
     folds: int = sampling.FOLDS
     seed: int = sampling.SEED
     grids: Mapping[str, Grid] = field(default_factory=dict)
-    mllib_refit: bool = False
+    limits: Limits = Limits()
     explained_rows: int | None = None
+    shap_standard_error: float = 0.005
 
     def __post_init__(self) -> None:
         for family, grid in self.grids.items():
@@ -107,7 +107,7 @@ def experiment(cohort: Cohort, options: TrainingOptions) -> Iterator[Experiment]
     ])
     with training_set(
         rows.where("split = 'train'"), cohort.id_column, cohort.features, cohort.target,
-        options.folds, resampled, options.seed,
+        options.folds, resampled, options.seed, options.limits,
     ) as train:
         yield Experiment(cohort, rows, train, resampled, options)
 
@@ -126,21 +126,22 @@ class TunedModel:
         return cls(classifier, spark.read.parquet(f"{version}/search_records/{family}"))
 
 
-def _refit_with_mllib(trial: Experiment, family: str, params: Mapping) -> Classifier:
-    cohort, rows, seed = trial.cohort, trial.part("train"), trial.options.seed
-    if trial.resampled:
-        rows = sampling.repeat_copies(sampling.random_oversample(rows, cohort.id_column, cohort.target, seed))
-    return fit_with_mllib(rows, cohort.id_column, cohort.features, cohort.target, family, params, seed)
-
-
 def tune(trial: Experiment, family: str) -> TunedModel:
     """Search a family's grid on the training folds and refit the winner on all training rows."""
     search = grid_search(trial.train, family, trial.options.grids.get(family))
-    if trial.options.mllib_refit and family in TREE_FAMILIES:
-        classifier = _refit_with_mllib(trial, family, search.configs[search.best])
-    else:
-        classifier = refit_best(trial.train, search)
-    return TunedModel(classifier, search.records(trial.rows.sparkSession))
+    return TunedModel(refit_best(trial.train, search), search.records(trial.rows.sparkSession))
+
+
+def _projection(trial: Experiment) -> dict[str, Callable[[], DataFrame]]:
+    """Two components of what the model saw and was tested on: the filled training rows, copies too, and test rows."""
+    cohort, train = trial.cohort, trial.train
+    seen = sampling.repeat_copies(train.rows).select(*train.cells).toDF(*cohort.features)
+    tested = fill_missing(trial.part("test"), train.fills).select(*map(column, cohort.features))
+    components = pca.principal_components(seen.union(tested), cohort.features, fills=train.fills)
+    return {
+        "components": lambda: components.project_with_ratios(trial.rows, [cohort.id_column, cohort.target]),
+        "loadings": lambda: components.loadings(trial.rows.sparkSession).coalesce(1),
+    }
 
 
 def _write_explanations(trial: Experiment, classifier: Classifier, version: str) -> None:
@@ -148,7 +149,8 @@ def _write_explanations(trial: Experiment, classifier: Classifier, version: str)
     rows = trial.part("test")
     if trial.options.explained_rows:
         rows = sampling.bounded_sample(rows, cohort.id_column, trial.options.explained_rows, trial.options.seed)
-    explained = attributions(classifier, rows, trial.part("train"), [cohort.id_column, *cohort.features])
+    keep = [cohort.id_column, *cohort.features]
+    explained = attributions(classifier, rows, trial.part("train"), keep, trial.options.shap_standard_error)
     explained = save_table(explained, f"{version}/attributions/{family}")
     write_csv(shap_summary(explained, cohort.features).orderBy("place"), f"{version}/shap_summary/{family}")
     importance = feature_importance(spark, classifier)
@@ -223,11 +225,8 @@ def run_training(
     """
     family_named(family)
     cohort = source.load(spark)
-    projection: dict[str, Callable[[], DataFrame]] = {}
-    if explain and len(cohort.features) >= pca.MIN_FEATURES:
-        keep = [cohort.id_column, cohort.target]
-        projection["components"] = lambda: pca.pca_project(cohort.labelled().rows, cohort.features, keep)
     with publish(spark, output_dir) as version, experiment(cohort, options) as trial:
         tuned = tune(trial, family)
+        projection = _projection(trial) if explain and len(cohort.features) >= pca.MIN_FEATURES else {}
         evaluated = write_evaluation(write_model(trial, tuned, version, explain), tuned.records, version, projection)
     return TrainingResult(version, tuned.classifier, trial.resampled, trial.score(tuned.classifier), evaluated)

@@ -10,10 +10,10 @@ from pytest import approx
 
 from cohortscope.catalog import ANALYTES
 from cohortscope.explain.classifier import feature_importance
-from cohortscope.models import boosting, trees
+from cohortscope.models import newton, store, tree_search, trees
 from cohortscope.models import training_set as sharding
 from cohortscope.models.store import Classifier, load_models
-from cohortscope.models.training_set import SingleClassError, training_set
+from cohortscope.models.training_set import Bins, Limits, SingleClassError, training_set
 from cohortscope.models.tuning import FAMILIES, Search, configurations, fit_classifier, grid_search
 from cohortscope.operators import arrays
 from cohortscope.queries import fitting
@@ -39,59 +39,89 @@ def sharded(request, spark, rings):
         patch.setattr(sharding, "MAX_DEALT_SHARDS", request.param)
         with training_set(spark.createDataFrame(rings).coalesce(2), "id", FEATURES, "y", folds=3) as train:
             patch.undo()
-            assert (train.n_shards, train.n_dealt, train.folds.sizes.sum()) == (4, request.param, len(rings))
+            assert (train.n_dealt, train.folds.sizes.sum()) == (request.param, len(rings))
             yield train
 
 
-def brute_tree(codes, target, weight, rule, depth):
+def brute_tree(codes, target, weight, min_weight, depth):
     """The leaf value of each row under exhaustive greedy splitting."""
     def worth(rows):
-        return target[rows].sum() ** 2 / (weight[rows].sum() + rule.ridge)
+        return target[rows].sum() ** 2 / weight[rows].sum()
 
     sides = [column <= cut for column in codes for cut in np.unique(column)[:-1]] if depth else []
-    allowed = [left for left in sides if min(weight[left].sum(), weight[~left].sum()) >= rule.min_child_weight]
+    allowed = [left for left in sides if min(weight[left].sum(), weight[~left].sum()) >= min_weight]
     best = max(allowed, key=lambda left: worth(left) + worth(~left), default=None)
-    values = np.full(len(target), target.sum() / (weight.sum() + rule.ridge))
+    values = np.full(len(target), target.sum() / weight.sum())
     if best is not None and worth(best) + worth(~best) > worth(slice(None)):
         for side in (best, ~best):
-            values[side] = brute_tree(codes[:, side], target[side], weight[side], rule, depth - 1)
+            values[side] = brute_tree(codes[:, side], target[side], weight[side], min_weight, depth - 1)
     return values
 
 
-def test_trees_grown_together_match_exhaustive_splitting():
+@pytest.mark.parametrize("depth", [1, 3, 6])
+def test_trees_grown_together_match_exhaustive_splitting(depth):
     random = np.random.default_rng(3)
     codes = random.integers(0, 9, (4, 300), dtype=np.uint8)
-    targets = random.normal(size=(3, 300)) + (codes[0] > 4)
-    weights, depths = random.random((3, 300)), np.array([1, 3, 6])
-    grown = trees.separate(trees.grow(codes, targets, weights, depths, boosting.RULE))
-    for tree, target, weight, depth in zip(grown, targets, weights, depths, strict=True):
-        expected = brute_tree(codes, target, weight, boosting.RULE, depth)
+    targets, weights = random.normal(size=(3, 300)) + (codes[0] > 4), random.random((3, 300))
+    grown = trees.separate(trees.grow(codes, targets, weights, depth, trees.SplitRule(3 / weights.sum())))
+    for tree, target, weight in zip(grown, targets, weights, strict=True):
+        expected = brute_tree(codes, target, weight, 1, depth)
         np.testing.assert_allclose(tree["value"][trees.leaves(tree, codes)], expected, atol=1e-5)
 
 
-def test_shards_beyond_the_last_tree_add_their_rows_to_a_forest(sharded):
-    one_tree = {"n_estimators": 1, "max_depth": None}
-    alone = fit_classifier(replace(sharded, n_shards=1), "rf", one_tree).model.nodes
-    pooled = fit_classifier(sharded, "rf", one_tree).model.nodes
-    further = arrays.read_blocks(sharded.shards.frame.where("shard > 0").toArrow().to_batches())
-    y, *columns = np.vstack([np.column_stack([own.y, own.x]) for own in further]).T
-    leaf, weights = trees.leaves(alone, np.array(columns)), sharded.folds.class_weights(sharding.NO_FOLD)[y.astype(int)]
-    added_cases = pooled["value"] * pooled["cover"] - alone["value"] * alone["cover"]
-    np.testing.assert_allclose((pooled["cover"] - alone["cover"])[leaf], np.bincount(leaf, weights)[leaf])
-    np.testing.assert_allclose(added_cases[leaf], np.bincount(leaf, weights * y)[leaf], atol=1e-9)
+def test_every_tree_of_a_forest_grows_on_all_rows_within_the_bound_on_leaves(sharded, rings):
+    bounded = replace(sharded, limits=Limits(max_tree_leaves=20))
+    nodes = fit_classifier(bounded, "rf", {"n_estimators": 5, "max_depth": None}).model.nodes
+    np.testing.assert_allclose(nodes["cover"][nodes["depth"] == 0], len(rings), rtol=0.1)
+    assert nodes["cover"].min() >= len(rings) / 20
 
 
-def test_with_a_shard_per_tree_boosted_leaves_are_newton_steps_over_all_rows(sharded, rings, monkeypatch):
-    monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(arrays, "FAN_IN", 2)
-    model = fit_classifier(sharded, "xgb", {"n_estimators": 4, "max_depth": 3, "learning_rate": 0.5}).model
-    margin, y = np.full(len(rings), model.intercept), rings.y.to_numpy()
-    assert model.intercept == approx(math.log(y.mean() / (1 - y.mean())))
-    for tree in trees.separate(model.nodes):
-        leaf, p = trees.leaves(tree, rings[FEATURES].to_numpy().T.copy()), 1 / (1 + np.exp(-margin))
-        step = 0.5 * np.bincount(leaf, y - p) / (np.bincount(leaf, p * (1 - p)) + 1)
-        np.testing.assert_allclose(tree["value"][leaf], step[leaf], atol=1e-5)
-        margin += step[leaf]
+def test_trial_boosting_is_the_algorithm_that_refits_the_winner(sharded, rings):
+    refitted = fit_classifier(sharded, "xgb", {"n_estimators": 4, "max_depth": 3, "learning_rate": 0.3}).model
+    x = rings[FEATURES].to_numpy()
+    sample = arrays.Block(codes=sharded.bins.codes(x), y=rings.y.to_numpy(), copies=np.ones(len(x)))
+    trial = replace(
+        refitted, nodes=sharded.bins.with_real_thresholds(tree_search.boost(sample, 4, 3, 0.3, trees.SplitRule()))
+    )
+    np.testing.assert_allclose(trial.predict(x).margin, refitted.predict(x).margin, atol=1e-4)
+
+
+def test_the_rarest_values_of_any_row_get_bins_of_their_own(spark):
+    rows = spark.range(50_000).selectExpr("double(id != 49999) AS flag", "double(greatest(id - 49990, 0)) AS count")
+    codes = Bins.of(rows, rows.columns).codes(np.array([[1.0, 0], [0, 1]]))
+    assert codes.tolist() == [[1, 0], [0, 1]]
+
+
+def test_a_bounded_search_keeps_the_class_shares_and_validates_on_all_rows(sharded, rings):
+    bounded = replace(sharded, limits=Limits(search_rows=200))
+    sample = bounded.search_sample
+    assert np.bincount(sample.y).tolist() == [100, 100]
+    assert np.bincount(sample.y, sample.copies) == approx(np.bincount(rings.y))
+    # A single leaf predicts the same for every row, which leaves only the choice of rows to decide the loss.
+    losses = grid_search(
+        bounded, "xgb", {"n_estimators": [1], "max_depth": [0], "learning_rate": [1]}
+    ).measures[0, :, 1]
+    for fold, loss in enumerate(losses):
+        share = np.average(sample.y, weights=sample.copies * (sample.fold != fold))
+        held_out = rings.y[rings.fold == fold]
+        assert loss == approx(log_loss(held_out, np.full(len(held_out), 1 / (1 + math.exp(2 - 4 * share)))), abs=1e-5)
+
+
+def test_held_out_rows_reach_no_part_of_a_kernel_model(sharded):
+    def with_fold_0_spoilt(shard):
+        return {**vars(shard), "y": np.where(shard.fold == 0, 1 - shard.y, shard.y)}
+
+    spoilt = replace(sharded, shards=sharded.shards.map(with_fold_0_spoilt, sharded.shards.frame.schema))
+    before, after = (grid_search(train, "svm", {"C": [1], "gamma": [1]}).measures[0, 0] for train in (sharded, spoilt))
+    assert after[0] == approx(before[0], abs=1e-4) and after[1] > 5 * before[1]
+
+
+def test_landmarks_are_a_setting_and_an_unfinished_fit_fails(sharded, monkeypatch):
+    few = replace(sharded, limits=Limits(landmarks=9))
+    assert fit_classifier(few, "svm", {"C": 1, "gamma": 1}).model.points.shape == (9, len(FEATURES))
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    with pytest.raises(newton.ConvergenceError):
+        newton.fit_in_memory(newton.Problem(np.ones((3, 1)), np.array([0, 1, 1]), np.ones(3)), np.zeros(1))
 
 
 @pytest.mark.parametrize(
@@ -154,9 +184,9 @@ def test_fits_do_not_depend_on_how_rows_are_stored(spark, rings):
     assert (fitted(spark.createDataFrame(rings)) == fitted(spark.createDataFrame(rings[::-1]).repartition(3))).all()
 
 
-def test_boosting_survives_losing_every_cached_block_between_passes(spark, sharded, monkeypatch):
-    settings = {"n_estimators": 8, "max_depth": 2, "learning_rate": 0.3}
-    undisturbed = fit_classifier(sharded, "xgb", settings).model.nodes
+def test_a_search_survives_losing_every_cached_block_between_passes(spark, sharded, monkeypatch):
+    grid = {"n_estimators": [8], "max_depth": [2]}
+    undisturbed = grid_search(sharded, "rf", grid).losses
     blocks = spark.sparkContext._jsc.sc().env().blockManager().master()
 
     def to_arrow_after_loss(df):
@@ -166,7 +196,7 @@ def test_boosting_survives_losing_every_cached_block_between_passes(spark, shard
 
     to_arrow = type(sharded.shards.frame).toArrow
     monkeypatch.setattr(type(sharded.shards.frame), "toArrow", to_arrow_after_loss)
-    assert (fit_classifier(sharded, "xgb", settings).model.nodes == undisturbed).all()
+    assert grid_search(sharded, "rf", grid).losses == approx(undisturbed, abs=1e-12)
 
 
 def best_single_analyte(panels: pd.DataFrame) -> float:
@@ -180,7 +210,6 @@ def best_single_analyte(panels: pd.DataFrame) -> float:
         fitting.fit_boosted_trees,
         fitting.fit_rbf_svm,
         fitting.fit_mllib_trees,
-        fitting.fit_sharded_trees,
     ],
 )
 def test_single_fits_beat_every_analyte_on_held_out_panels(spark, medium_dir, query):
@@ -219,7 +248,7 @@ def test_importances_favour_the_informative_analytes(spark, medium_dir):
         assert found.sort_values("place").importance.is_monotonic_decreasing
 
 
-def test_a_saved_classifier_is_also_a_row_of_a_model_table(spark, sharded, rings, out):
+def test_a_saved_forest_is_a_model_table_with_a_row_per_tree(spark, sharded, rings, out, monkeypatch):
     fitted = fit_classifier(sharded, "rf", {"n_estimators": 4, "max_depth": None})
     fitted.save(spark, out)
     reloaded = Classifier.load(spark, out)
@@ -228,7 +257,11 @@ def test_a_saved_classifier_is_also_a_row_of_a_model_table(spark, sharded, rings
     table = spark.read.parquet(out).selectExpr("7L AS model_id", "boosted", "intercept", "shuffle(nodes) AS nodes")
     registered = load_models(table)
     x = rings[FEATURES].to_numpy()
-    assert (registered[7].predict(x).y_prob == fitted.model.predict(x).y_prob).all()
+    assert (registered[7].predict(x).y_prob == fitted.model.predict(x).y_prob).all() and table.count() == 4
+    monkeypatch.setattr(store, "MAX_MODEL_BYTES", 100)
+    monkeypatch.delattr(type(table), "toArrow")
+    with pytest.raises(ValueError, match="load at once"):
+        load_models(table)
 
 
 def test_default_grids_and_the_first_of_tied_configurations():
