@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.catalog import TARGET
 from cohortscope.models.store import Classifier
+from cohortscope.models.training_set import Limits
 from cohortscope.models.tuning import FAMILIES
 from cohortscope.plans.benchmark import run_benchmark
 from cohortscope.plans.profile import run_profile
@@ -19,24 +20,25 @@ from cohortscope.plans.study import run_study
 from cohortscope.plans.training import TrainingOptions, run_training
 from cohortscope.plans.workflow import STAGES, run_workflow
 from cohortscope.session import session_builder
-from cohortscope.sources import folders, uploads
 from cohortscope.sources.cohort import CohortSource, read_any
+from cohortscope.sources.csv_tree import csv_file_shapes
 from cohortscope.storage import latest, publish, save_table
 
 SHOWN_ROWS, SHOWN_CHARACTERS = 50, 200
 
 
 def _source(args: argparse.Namespace) -> CohortSource:
-    return CohortSource(args.data, args.target, args.id_column, args.features)
+    return CohortSource(args.data, args.target, args.id_column, args.features, args.multiline)
 
 
 def _options(args: argparse.Namespace) -> TrainingOptions:
-    return TrainingOptions(**{option.name: getattr(args, option.name) for option in fields(TrainingOptions)})
+    given = vars(args) | {"limits": Limits(**{limit.name: getattr(args, limit.name) for limit in fields(Limits)})}
+    return TrainingOptions(**{option.name: given[option.name] for option in fields(TrainingOptions)})
 
 
 def discover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the CSV files under some folders, with their size and shape."""
-    return uploads.file_shapes(folders.with_bodies(folders.find_csv_files(spark, args.roots)), args.target)
+    return csv_file_shapes(spark, args.roots, args.target)
 
 
 def profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -72,7 +74,7 @@ def workflow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score new rows with a model that train or benchmark published."""
     classifier = Classifier.load(spark, f"{latest(spark, args.trained)}/models/{args.family}")
-    rows = read_any(spark, args.data)
+    rows = read_any(spark, args.data, args.multiline)
     with publish(spark, args.output) as version:
         return save_table(classifier.score(rows, args.keep or rows.columns), f"{version}/scores")
 
@@ -81,7 +83,11 @@ def _parser() -> argparse.ArgumentParser:
     output, data, target, cohort, tuning = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     defaults = TrainingOptions()
     output.add_argument("--output", required=True, help="folder in which the results are published")
-    data.add_argument("--data", required=True, help="Parquet or headed CSV, a file or a folder")
+    data.add_argument("--data", required=True, help="Parquet or headed CSV: a file, or a folder tree")
+    data.add_argument(
+        "--multiline", action=argparse.BooleanOptionalAction, default=True,
+        help="whether quoted CSV fields may hold line breaks",
+    )
     target.add_argument("--target", default=TARGET, help="the 0/1 label column (default: %(default)s)")
     cohort.add_argument("--id-column", help="a unique row id (default: the row number)")
     cohort.add_argument("--features", nargs="+", help="default: every column but the target and the id")
@@ -93,7 +99,13 @@ def _parser() -> argparse.ArgumentParser:
         "--entropy-below", type=float, default=defaults.entropy_below,
         help="oversample if the labels carry fewer bits than this (default: %(default)s)",
     )
-    tuning.add_argument("--mllib-refit", action="store_true", help="refit winning tree models with MLlib")
+    for name, default, meaning in (
+        ("--search-rows", defaults.limits.search_rows, "rows that the trial models of a tree search learn from"),
+        ("--max-tree-leaves", defaults.limits.max_tree_leaves, "leaves of one tree, whatever its depth"),
+        ("--landmarks", defaults.limits.landmarks, "rows through which the RBF kernel is approximated"),
+        ("--shap-standard-error", defaults.shap_standard_error, "precision of a kernel model's attributions"),
+    ):
+        tuning.add_argument(name, type=type(default), default=default, help=f"{meaning} (default: %(default)s)")
     tuning.add_argument("--explained-rows", type=int, help="explain a sample of the test rows (default: all)")
     tuning.add_argument("--test-size", type=float, default=defaults.test_size)
     tuning.add_argument("--folds", type=int, default=defaults.folds)

@@ -6,22 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.catalog import SCREENING_FEATURES, SCREENING_NUMERIC, TARGET, read_table
+from cohortscope.functions.columns import to_number
 from cohortscope.plans import intake
-from cohortscope.sources import folders, uploads
-from cohortscope.storage import new_folder
+from cohortscope.plans.profile import run_profile
+from cohortscope.sources import csv_tree, folders, uploads
+from cohortscope.sources.cohort import CohortSource
+from cohortscope.storage import new_folder, scratch_folder
 from cohortscope.streaming.inbox import in_arrival_order
 
+_BLOCKS_PER_FILE = 8192
+
+
+def _as_folder_tree(files: DataFrame) -> str:
+    with scratch_folder(files.sparkSession, "intake") as root:
+        folders.restore_uploads(files, root)
+    return root
+
 
 def discover_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the uploads to an intake tree, then find its CSV files and measure each one."""
-    stored, root = read_table(spark, data_dir, "uploads"), new_folder(spark, "intake")
-    folders.restore_uploads(stored, root)
-    shapes = uploads.file_shapes(folders.with_bodies(folders.find_csv_files(spark, [root])), TARGET)
+    stored = read_table(spark, data_dir, "uploads")
+    shapes = csv_tree.csv_file_shapes(spark, [_as_folder_tree(stored)], TARGET)
     return shapes.withColumn("upload_id", folders.restored_upload_id()).join(stored, "upload_id").select(
         "upload_id", "file_path", "n_bytes", "n_columns", "n_records", "has_target"
     )
 
 
+def csv_tree_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the uploads to an intake tree, and read its CSV files as one cohort whose rows name their upload."""
+    stored = read_table(spark, data_dir, "uploads")
+    cells = csv_tree.scan_csv_tree(spark, [_as_folder_tree(stored)], [*SCREENING_NUMERIC, "vegan_diet", "note", TARGET])
+    records = cells.select(
+        folders.restored_upload_id(csv_tree.SOURCE_FILE).alias("upload_id"),
+        *(to_number(name).alias(name) for name in SCREENING_NUMERIC),
+        F.expr("CASE lower(vegan_diet) WHEN 'true' THEN true WHEN 'false' THEN false END AS vegan_diet"),
+        "note",
+        to_number(TARGET).alias(TARGET),
+    )
+    return stored.select("upload_id", F.col("file_path").alias(csv_tree.SOURCE_FILE)).join(records, "upload_id")
+
+
+def profile_csv_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the blocks of the CSV cohort back together as headed files, and profile it from their folder."""
+    blocks = read_table(spark, data_dir, "cohort_csv").groupBy(F.expr(f"block_id DIV {_BLOCKS_PER_FILE} AS upload_id"))
+    records = "array_join(sort_array(collect_list(struct(block_id, records))).records, '')"
+    files = blocks.agg(F.lit("cohort.csv").alias("file_path"), F.expr(f"min(header) || {records} AS body"))
+    return run_profile(spark, CohortSource(_as_folder_tree(files), TARGET), new_folder(spark, "csv-profile"))
+
+
 def ingest_screening_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads into a typed table and a quarantine, and return every record with its status."""
     files = read_table(spark, data_dir, "uploads")

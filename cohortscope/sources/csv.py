@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -58,11 +60,16 @@ def _narrowest_type_sql(name: str) -> str:
         ELSE 'STRING' END"""
 
 
+def with_inferred_types(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Cast each of the named text columns to bigint, double or boolean if all its present cells allow it."""
+    types = dict(zip(names, cells.selectExpr(*map(_narrowest_type_sql, names)).first()))
+    return cells.select(*(column(name).cast(types[name]) if name in types else column(name) for name in cells.columns))
+
+
 def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """A CSV file or folder, each column typed from all its cells as bigint, double, boolean or string."""
+    """A CSV file, compressed or not, or a folder of such files with one header, typed from all its cells."""
     cells = _present_cells(read_text_cells(spark, path, multiline))
-    types = cells.selectExpr(*map(_narrowest_type_sql, cells.columns)).first()
-    return cells.select(*(column(name).cast(kind) for name, kind in zip(cells.columns, types)))
+    return with_inferred_types(cells, cells.columns)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -65,24 +65,29 @@ def file_shapes(files: DataFrame, target: str) -> DataFrame:
     )).drop("body", "header")
 
 
-def _records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _records(files: DataFrame, keep: Sequence[str], deal: bool = True) -> DataFrame:
     """``keep``, ``record_no`` and ``fields`` of every record; the header is record 0.
 
-    Only finding the record ends happens per file. The records are then dealt out, so that a very
-    large file is parsed by many tasks.
+    Only finding the record ends happens per file. With ``deal`` the records are then spread out, so that a
+    very large upload is parsed by many tasks.
     """
     lines = files.selectExpr(*keep, f"posexplode(regexp_extract_all({_TEXT}, r'{_RECORD}', 0)) AS (record_no, record)")
-    dealt = lines.repartition("upload_id", F.expr(f"record_no div {_RECORDS_PER_RUN}"))
+    dealt = lines.repartition("upload_id", F.expr(f"record_no div {_RECORDS_PER_RUN}")) if deal else lines
     return dealt.selectExpr(*keep, "bigint(record_no) AS record_no", f"{_fields_sql('record')} AS fields")
 
 
-def _cells(files: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Each data record with the present text (``_cell<i>``) and the number (``_number<i>``) under each name."""
+def text_cells(files: DataFrame, names: Sequence[str], keep: Sequence[str], deal: bool = True) -> DataFrame:
+    """Each data record with the present text, ``_cell<i>``, under each name."""
     positions = {f"_at{i}": _position_sql(name) for i, name in enumerate(names)}
     located = with_header(files).select("*", *named(n_columns="size(header)", **positions))
-    records = _records(located, [*keep, "n_columns", *positions]).where("record_no > 0")
-    cells = records.selectExpr("*", *(f"{present_sql(f'get(fields, _at{i})')} AS _cell{i}" for i in range(len(names))))
-    return cells.selectExpr("*", *(f"{to_number_sql(f'_cell{i}')} AS _number{i}" for i in range(len(names))))
+    records = _records(located, [*keep, "n_columns", *positions], deal).where("record_no > 0")
+    return records.selectExpr("*", *(f"{present_sql(f'get(fields, _at{i})')} AS _cell{i}" for i in range(len(names))))
+
+
+def _cells(files: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """``text_cells`` with each one's number as ``_number<i>``."""
+    numbers = (f"{to_number_sql(f'_cell{i}')} AS _number{i}" for i in range(len(names)))
+    return text_cells(files, names, keep).selectExpr("*", *numbers)
 
 
 def numeric_records(files: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -1,8 +1,10 @@
 """Uploads against Python's own CSV reader, and the stored tables under reruns."""
 
 import csv
+import gzip
 import io
 import math
+import random
 import re
 from collections import Counter
 from pathlib import Path
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortscope.catalog import SCREENING_NUMERIC, TARGET, read_table
 from cohortscope.plans import intake as jobs
 from cohortscope.queries import intake
-from cohortscope.sources import folders
+from cohortscope.sources import csv_tree, folders
 from cohortscope.sources.cohort import CohortSource
 from cohortscope.sources.csv import MISSING_WORDS
 from cohortscope.storage import current_versions, new_folder
@@ -157,7 +159,7 @@ def test_absent_roots_are_skipped_but_finding_nothing_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No CSV file"):
         folders.find_csv_files(spark, roots)
     (tmp_path / "a.csv/b/c/d/_deep.CSV").touch()
-    assert folders.find_csv_files(spark, roots).collect() == [(f"file:{tmp_path}/a.csv/b/c/d/_deep.CSV",)]
+    assert folders.find_csv_files(spark, roots).collect() == [(f"file:{tmp_path}/a.csv/b/c/d/_deep.CSV", 0)]
 
 
 def test_restored_uploads_cannot_leave_their_folder(spark, tmp_path):
@@ -186,3 +188,64 @@ def test_a_csv_cohort_is_typed_from_all_cells_and_numbered_in_file_order(spark,
         (1, 61, 150.0, True, "1", None, 1),
         (2, None, math.inf, False, "x,\ny", None, 0),
     ]
+
+
+def test_a_tree_scan_reads_every_record_under_its_own_header(spark, data_dir):
+    def row(file, header, record):
+        *features, label = map(number, named_cells(header, record))
+        diet, note = (
+            cell_at(record, header.index(name)) if name in header else None for name in ("vegan_diet", "note")
+        )
+        is_vegan = {"true": True, "false": False}.get((diet or "").lower())
+        return file.upload_id, file.file_path, *features, is_vegan, note, label
+
+    expected = Counter(row(file, header, record) for file, header, records in parsed(data_dir) for record in records)
+    assert rows_of(intake.csv_tree_scan(spark, data_dir)) == expected
+
+
+def test_a_folder_tree_is_one_cohort(spark, tmp_path):
+    (tmp_path / "sub/deeper").mkdir(parents=True)
+    files = {
+        "0.txt": "x,y\n9,9", "a.csv": "x,y\n1,0\n2,1", "a.csv.bak": "x,y\n1,0", "sub/deeper/B.CSV": "y,z,x\n1,new,3"
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    cohort = CohortSource(str(tmp_path), "y").load(spark)
+    assert cohort.features == ["x", "z"]
+    assert sorted(cohort.rows.collect()) == [(1, 1, None, 0), (2, 2, None, 1), (3, 3, "new", 1)]
+    assert all(
+        name.endswith(".parquet") for name in CohortSource(str(tmp_path), "y", "x").load(spark).rows.inputFiles()
+    )
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_large_file_is_cut_exactly_between_its_records(spark, tmp_path, monkeypatch, multiline):
+    monkeypatch.setattr(csv_tree, "CHUNK_BYTES", 23)
+    cells = ["plain", '5" disk', '"a, ""b"""', "é😀", '""'] + [
+        '"line\n,""\nbreaks"', '"' + "long\n" * 30 + '"'
+    ] * multiline
+    draw = random.Random(0)
+    ends = draw.choices(["\n", "\r\n", "\n\n"], k=300)
+    lines = (f"{number},{draw.choice(cells)},{draw.choice(cells)}{end}" for number, end in enumerate(ends))
+    text = '\n"n",a,b\r\n' + "".join(lines).rstrip()
+    (tmp_path / "large.csv").write_bytes(text.encode("utf-8-sig"))
+    _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    assert csv_tree.record_blocks(spark, [str(tmp_path)], multiline).count() > 150
+    found = CohortSource(str(tmp_path), "b", multiline=multiline).load(spark).rows.collect()
+    assert sorted(found) == [(int(n) + 1, int(n), a or None, b or None) for n, a, b in records]
+    assert csv_tree.csv_file_shapes(spark, [str(tmp_path)], "b").first()[1:] == (len(text.encode()) + 3, 3, 300, True)
+
+
+def test_a_compressed_csv_is_a_cohort_too(spark, tmp_path):
+    (tmp_path / "cohort.csv.gz").write_bytes(gzip.compress(b"x,y\n0.5,1\n"))
+    assert CohortSource(str(tmp_path), "y").load(spark).rows.collect() == [(1, 0.5, 1)]
+
+
+def test_the_csv_cohort_is_profiled_from_all_its_records(spark, small_dir):
+    blocks = table_of(small_dir, "cohort_csv")
+    header, *records = filter(None, csv.reader(io.StringIO(blocks.header[0] + "".join(blocks.records), newline="")))
+    profile = {row.feature: row for row in intake.profile_csv_cohort(spark, small_dir).collect()}
+    assert set(profile) == set(header) - {TARGET}
+    for name, row in profile.items():
+        cells = [cell_at(record, header.index(name)) for record in records]
+        assert row.missing_pct == pytest.approx(100 * cells.count(None) / len(cells))
