@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from cohortscope.catalog import ANALYTES, SCREENING_NUMERIC
+from cohortscope.explain.black_box import black_box_shap
 from cohortscope.explain.tree import tree_shap
 from cohortscope.models import trees
 from cohortscope.models.fitted import TreeEnsemble
@@ -50,13 +51,16 @@ def test_saved_tree_models_get_exact_values(spark, odd_dir, complete):
 def test_deep_trees_with_recurring_features_and_bare_leaves_get_exact_values(spark):
     random = np.random.default_rng(0)
     codes = random.integers(0, 20, (5, 400), dtype=np.uint8) * np.array([[1], [1], [1], [1], [0]], np.uint8)
-    depths = np.array([0, 1, 40])
-    nodes = trees.grow(codes, random.normal(size=(3, 400)), np.ones((3, 400)), depths, trees.SplitRule(0.1))
+    nodes = np.concatenate([
+        trees.grow(
+            codes, random.normal(size=(1, 400)), np.ones((1, 400)), depth, trees.SplitRule()
+        ) for depth in (0, 1, 40)
+    ])
     assert nodes["depth"].max() > 12
     model, x, names = TreeEnsemble(True, 0.5, nodes), codes.T[:30].astype(float), list("abcde")
     rows = spark.createDataFrame([(number, *row) for number, row in enumerate(x.tolist())], ["id", *names])
     found = frame(tree_shap(rows, names, {1: model}, ["id"])).sort_values("id")
-    (linked,) = model.to_record()["nodes"].to_pylist()
+    linked = model.to_record()["nodes"].flatten().to_pylist()
     expected = shapley_values(lambda known: tree_worth(linked, x, known), 5)
     np.testing.assert_allclose(found.filter(like="shap_"), expected.T, atol=1e-12)
     assert (found.shap_e == 0).all()
@@ -85,6 +89,37 @@ def test_kernel_estimates_are_close_to_the_exact_values(spark, odd_dir, complete
         assert np.quantile(errors, 0.99) < 0.006 and errors.max() < 0.015
 
 
+def black_box_values(predict, x: np.ndarray, background: np.ndarray) -> np.ndarray:
+    def worth(known):
+        mixed = np.where(np.isin(range(x.shape[1]), list(known)), x[:, None], background)
+        return predict(mixed.reshape(-1, x.shape[1])).reshape(len(x), -1).mean(axis=1)
+
+    return shapley_values(worth, x.shape[1]).T
+
+
+def test_saved_models_as_black_boxes_are_close_to_the_exact_values(spark, odd_dir, complete):
+    found = frame(scoring.black_box_shap(spark, odd_dir)).set_index(["kind", "model_id", "screening_id"]).sort_index()
+    assert len(found) == 5 * len(complete)
+    np.testing.assert_allclose(found.base_value + found[SHAP_COLUMNS].sum(axis=1), found.y_prob, atol=1e-9)
+    background = np.stack(table_of(odd_dir, "kernel_models").sort_values("model_id").background.iloc[0])
+    for kind in ("linear", "tree"):
+        for model_id, model in scoring.saved_models(spark, odd_dir, kind).items():
+            # The highest scores have the largest attributions, and so the largest errors.
+            own = found.loc[kind, model_id].nlargest(8, "y_prob")
+            exact = black_box_values(lambda x: model.predict(x).y_prob, complete.loc[own.index].to_numpy(), background)
+            np.testing.assert_allclose(own.base_value, model.predict(background).y_prob.mean())
+            np.testing.assert_allclose(own[SHAP_COLUMNS], exact, atol=0.012)
+
+
+def test_any_function_can_be_explained_against_a_single_background_row(spark):
+    def all_or_nothing(x):
+        return (x[:, :4] > 0).all(axis=1) * 0.8 + 0.1 * np.sin(x[:, 4])
+
+    rows, names = spark.createDataFrame([(1, 1, 1, 1, 1, 1), (2, 0, 0, 0, 0, 0)], list("kabcde")), list("abcde")
+    found = frame(black_box_shap(rows, names, all_or_nothing, np.zeros((1, 5)), ["k"], 0.002)).sort_values("k")
+    np.testing.assert_allclose(found.filter(like="shap_"), [[0.2] * 4 + [0.1 * np.sin(1)], [0] * 5], atol=0.008)
+
+
 def test_a_fitted_forest_explains_every_held_out_panel(spark, small_dir):
     found = frame(fitting.explain_fitted_forest(spark, small_dir))
     panels = found.groupby("panel_id")
