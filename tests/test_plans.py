@@ -11,8 +11,9 @@ import pytest
 from pytest import approx
 
 from cohortscope import cli
-from cohortscope.catalog import SCREENING_NUMERIC, read_table
+from cohortscope.catalog import ANALYTES, SCREENING_NUMERIC, read_table
 from cohortscope.models.store import Classifier
+from cohortscope.operators import quantiles
 from cohortscope.plans import workflow
 from cohortscope.plans.profile import run_profile
 from cohortscope.plans.report import export_cv_results, export_run_comparisons, run_report
@@ -160,7 +161,7 @@ def test_test_rows_shape_neither_fills_nor_fit(spark, small_dir, out):
     assert list(second.classifier.model.weights) == list(first.classifier.model.weights)
     assert latest(spark, out) == second.version
     added = outputs(second.version) - outputs(first.version)
-    assert added == {"attributions", "shap_summary", "importances", "components"}
+    assert added == {"attributions", "shap_summary", "importances", "components", "loadings"}
 
 
 @pytest.mark.parametrize("grids", [{"logstic": {}}, {"rf": {"max_depth": 3}}, {"svm": {"kernel": ["linear"]}}])
@@ -180,7 +181,9 @@ def test_training_refuses_what_it_cannot_fit(spark, out):
             run_training(spark, source, family, out)
 
 
-@pytest.mark.parametrize("query", [training.train_logistic_model, training.train_forest_model])
+@pytest.mark.parametrize(
+    "query", [training.train_logistic_model, training.train_forest_model, training.train_boosted_model]
+)
 def test_tuning_over_the_full_grid_matches_the_best_single_feature(spark, medium_dir, query):
     screenings = table_of(medium_dir, "screenings").query("diagnosed in (0, 1)")
     found = frame(query(spark, medium_dir))
@@ -190,6 +193,72 @@ def test_tuning_over_the_full_grid_matches_the_best_single_feature(spark, medium
     assert auc(test.diagnosed, test.y_prob) > 0.5 + single
 
 
+def test_a_tuned_kernel_model_matches_the_best_single_analyte(spark, medium_dir):
+    panels = table_of(medium_dir, "blood_panels").query("diagnosed in (0, 1)")
+    test = frame(training.train_svm_model(spark, medium_dir)).query("split == 'test'").merge(panels)
+    single = max(abs(auc(test.diagnosed, values) - 0.5) for values in median_filled(test, ANALYTES).T)
+    assert len(test) == math.ceil(len(panels) / 5) and auc(test.diagnosed, test.y_prob) > 0.48 + single
+
+
+def test_the_full_benchmark_and_study_agree(spark, small_dir):
+    n_labelled = table_of(small_dir, "blood_panels").diagnosed.isin([0, 1]).sum()
+    found = frame(training.benchmark_models(spark, small_dir)).sort_values("log_loss")
+    assert dict(zip(found.model, found.n_configs)) == {"LOGISTIC": 4, "RF": 16, "XGB": 64, "SVM": 16}
+    assert list(found.place) == [1, 2, 3, 4] and set(found.n_test) == {math.ceil(n_labelled / 5)}
+    assert found.auc_roc.min() > 0.8
+    headline = training.full_study_run(spark, small_dir).first()
+    assert (headline.best_model, headline.best_logloss) == (found.model.iloc[0], approx(found.log_loss.iloc[0]))
+
+
+def test_the_full_workflow_reuses_only_its_finished_stage(spark, small_dir):
+    stages = frame(training.resumable_study_workflow(spark, small_dir)).set_index("stage")
+    assert stages.reused.to_dict() == {"train": True, "benchmark": False, "report": False}
+    assert stages.model["train"] == "RF" and stages.log_loss["report"] <= stages.log_loss["train"]
+
+
+def test_the_training_stage_publishes_what_explains_its_forest(spark, small_dir):
+    found = frame(training.publish_training_explanations(spark, small_dir)).sort_values("place")
+    n_labelled = table_of(small_dir, "screenings").diagnosed.isin([0, 1]).sum()
+    assert set(found.feature) == set(SCREENING_NUMERIC) and set(found.n_explained) == {math.ceil(n_labelled / 5)}
+    assert found.importance.sum() == approx(1) and found.importance.is_monotonic_decreasing
+    assert found.mean_abs_shap[:3].sum() > found.mean_abs_shap[-3:].sum()
+    loadings = found[["loading1", "loading2"]].to_numpy()
+    np.testing.assert_allclose(loadings.T @ loadings, np.eye(2), atol=1e-12)
+
+
+@pytest.mark.parametrize(("family", "grid"), [
+    ("rf", {"n_estimators": [10], "max_depth": [None]}),
+    ("xgb", {"n_estimators": [10], "max_depth": [5], "learning_rate": [0.3]}),
+])
+def test_the_refit_finds_rare_flags_among_all_rows(spark, out, family, grid):
+    flags = [f"int(id % 2500 = {flag}) AS flag{flag}" for flag in range(8)]
+    rows = spark.range(400_000).selectExpr("id", *flags, "int(id % 2500 < 8 OR pmod(xxhash64(id), 3) = 0) AS y")
+    result = run_training(spark, CohortSource(rows, "y", "id"), family, out, TrainingOptions(grids={family: grid}))
+    nodes = result.classifier.model.nodes
+    np.testing.assert_allclose(nodes["cover"][nodes["depth"] == 0], 320_000, rtol=0.02)
+    assert set(nodes["feature"]) >= set(range(8))
+    # A forest node stops if none of its few random features can split it, so some trees miss some flags.
+    assert result.classifier.model.predict(np.eye(8)).y_prob.min() > (0.9 if family == "xgb" else 0.7)
+
+
+def test_an_edit_of_the_same_size_reruns_the_workflow(spark, tmp_path, out):
+    def reused():
+        source = CohortSource(str(tmp_path / "intake"), "y")
+        return workflow.run_workflow(spark, source, out, "logistic", QUICK, stop_after="train").first().reused
+
+    (tmp_path / "intake/site").mkdir(parents=True)
+    for flip in (0, 1):
+        (tmp_path / "intake/site/a.csv").write_text("x,y\n" + "".join(f"{x},{(x > 20) ^ flip}\n" for x in range(40)))
+        assert [reused(), reused()] == [False, True]
+
+
+def test_a_profile_computes_its_quantiles_once(spark, small_dir, out, monkeypatch):
+    passes, locate = [], quantiles._bands_at_ranks
+    monkeypatch.setattr(quantiles, "_bands_at_ranks", lambda *arguments: passes.append(arguments) or locate(*arguments))
+    run_profile(spark, training.panel_source(small_dir), out)
+    assert len(passes) == 1
+
+
 def test_the_workflow_retries_twice_and_resumes_with_finished_stages_kept(spark, small_dir, out, monkeypatch):
     source, attempts = training.screening_source(small_dir), []
 
@@ -220,7 +289,9 @@ def test_the_command_line_trains_on_a_csv_and_scores_with_the_saved_model(spark,
     cohort = table_of(small_dir, "screenings")[[*SCREENING_NUMERIC, "diagnosed"]].rename(columns={"diagnosed": "Case"})
     cohort.to_csv(path, index=False)
     shared, grids = ["--data", path, "--family", "xgb"], json.dumps(QUICK.grids)
-    cli.main(["train", *shared, "--target", "Case", "--grids", grids, "--mllib-refit", "--output", f"{tmp_path}/model"])
+    cli.main(
+        ["train", *shared, "--target", "Case", "--grids", grids, "--search-rows=500", "--output", f"{tmp_path}/model"]
+    )
     assert "XGB" in capsys.readouterr().out
     cli.main(["score", *shared, "--trained", f"{tmp_path}/model", "--output", f"{tmp_path}/new"])
     scores = pd.read_parquet(f"{latest(spark, f'{tmp_path}/new')}/scores")
