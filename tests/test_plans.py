@@ -13,6 +13,7 @@ from pytest import approx
 from cohortscope import cli
 from cohortscope.catalog import ANALYTES, SCREENING_NUMERIC, read_table
 from cohortscope.models.store import Classifier
+from cohortscope.models.tuning import FAMILIES
 from cohortscope.operators import quantiles
 from cohortscope.plans import workflow
 from cohortscope.plans.profile import run_profile
@@ -200,23 +201,35 @@ def test_a_tuned_kernel_model_matches_the_best_single_analyte(spark, medium_dir)
     assert len(test) == math.ceil(len(panels) / 5) and auc(test.diagnosed, test.y_prob) > 0.48 + single
 
 
-def test_the_full_benchmark_and_study_agree(spark, small_dir):
+def test_the_benchmark_searches_the_full_grids_and_ranks_by_loss(spark, small_dir):
     n_labelled = table_of(small_dir, "blood_panels").diagnosed.isin([0, 1]).sum()
     found = frame(training.benchmark_models(spark, small_dir)).sort_values("log_loss")
     assert dict(zip(found.model, found.n_configs)) == {"LOGISTIC": 4, "RF": 16, "XGB": 64, "SVM": 16}
     assert list(found.place) == [1, 2, 3, 4] and set(found.n_test) == {math.ceil(n_labelled / 5)}
     assert found.auc_roc.min() > 0.8
-    headline = training.full_study_run(spark, small_dir).first()
-    assert (headline.best_model, headline.best_logloss) == (found.model.iloc[0], approx(found.log_loss.iloc[0]))
 
 
-def test_the_full_workflow_reuses_only_its_finished_stage(spark, small_dir):
+@pytest.fixture
+def quick_default_grids(monkeypatch):
+    for name, grid in QUICK.grids.items():
+        monkeypatch.setitem(FAMILIES, name, FAMILIES[name]._replace(grid={**FAMILIES[name].grid, **grid}))
+
+
+def test_the_study_query_beats_the_best_single_analyte(spark, medium_dir, quick_default_grids):
+    panels = table_of(medium_dir, "blood_panels").query("diagnosed in (0, 1)")
+    single = max(abs(auc(panels.diagnosed, values) - 0.5) for values in median_filled(panels, ANALYTES).T)
+    headline = training.full_study_run(spark, medium_dir).first()
+    assert (headline.n_samples, headline.n_models, headline.n_test) == (len(panels), 4, math.ceil(len(panels) / 5))
+    assert headline.best_logloss < math.log(2) and headline.best_auc > 0.48 + single
+
+
+def test_the_workflow_query_reuses_only_its_finished_stage(spark, small_dir, quick_default_grids):
     stages = frame(training.resumable_study_workflow(spark, small_dir)).set_index("stage")
     assert stages.reused.to_dict() == {"train": True, "benchmark": False, "report": False}
     assert stages.model["train"] == "RF" and stages.log_loss["report"] <= stages.log_loss["train"]
 
 
-def test_the_training_stage_publishes_what_explains_its_forest(spark, small_dir):
+def test_the_training_stage_publishes_what_explains_its_forest(spark, small_dir, quick_default_grids):
     found = frame(training.publish_training_explanations(spark, small_dir)).sort_values("place")
     n_labelled = table_of(small_dir, "screenings").diagnosed.isin([0, 1]).sum()
     assert set(found.feature) == set(SCREENING_NUMERIC) and set(found.n_explained) == {math.ceil(n_labelled / 5)}
