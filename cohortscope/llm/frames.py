@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.columns import binary_label
+from cohortscope.storage import scratch_table
 
 TEXT_SQL = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
 
@@ -50,6 +51,14 @@ def with_fields(df: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def stored_for_join(per_key: DataFrame, label: str) -> DataFrame:
+    """Store an aggregate that is to be joined back to rows by its key.
+
+    Spark would otherwise join within the aggregate's own partitions, where it cannot split a hot key.
+    """
+    return scratch_table(per_key, label, release_shuffles=True)
+
+
 def agreed_labels(labels: DataFrame, label: str) -> DataFrame:
     """One ``(doc_id, label)`` row for each document whose 0/1 labels agree. Other codes are ignored."""
     votes = labels.where("doc_id IS NOT NULL").select("doc_id", binary_label(label).alias("vote"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.columns import column, double_sql
-from cohortscope.llm.frames import TEXT_SQL, agreed_labels, let, unused_name, with_fields
+from cohortscope.llm.frames import TEXT_SQL, agreed_labels, let, row_key, stored_for_join, unused_name, with_fields
 from cohortscope.storage import scratch_table
 
 MIN_WORDS = 10
@@ -209,7 +209,9 @@ def judge_documents(
 def drop_rejected(
     docs: DataFrame, labels: DataFrame, label: str = "quality", risk: RiskControl = RiskControl()
 ) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, unchanged."""
-    name = unused_name(docs, "measures")
-    measured = scratch_table(docs.withColumn(name, text_measures()), "measured-documents")
-    return measured.where(_calibrated_verdict(measured, name, labels, label, risk)["kept"]).drop(name)
+    """The rows that ``judge_documents`` keeps, unchanged. Only their measures are stored on the way."""
+    name, key = unused_name(docs, "key"), F.struct(row_key(), risk.stratum_value())
+    judged = judge_documents(docs.select("doc_id", "text", key.alias(name), column(risk.stratum)), labels, label, risk)
+    rejected = stored_for_join(judged.where("NOT kept").select(name).distinct(), "rejected")
+    # Hashing the small side spares the texts a sort.
+    return docs.join(rejected.hint("shuffle_hash"), key == F.col(name), "left_anti")
