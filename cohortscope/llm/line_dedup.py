@@ -20,11 +20,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.llm.frames import TEXT_SQL, let, once, row_key, unused_name, whole_text, with_fields
+from cohortscope.llm.frames import TEXT_SQL, let, once, row_key, stored_for_join, unused_name, whole_text, with_fields
 from cohortscope.storage import scratch_table
 
 _VALUE_TOKEN = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+"
 _WILDCARD = "<*>"
+# Spelled without ranges, a character class is one table lookup for Java's matcher.
+_NEEDS_REWRITING = r"[0123456789:@\t\x0B\f\r]"
 
 
 @dataclass(frozen=True)
@@ -55,27 +57,26 @@ class TemplateTree:
 def _masked(line: Column) -> Column:
     """The line's tokens, values masked, with single spaces between. Most lines need no rewriting for that."""
     rewritten = F.regexp_replace(F.regexp_replace(line, _VALUE_TOKEN, _WILDCARD), r"\s+", " ")
-    return F.trim(F.when(line.rlike(r"[0-9:@\t-\r]") | line.contains("  "), rewritten).otherwise(line))
+    return F.trim(F.when(line.rlike(_NEEDS_REWRITING) | line.contains("  "), rewritten).otherwise(line))
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Per line: its document's ``key``, ``line_no``, ``shape`` (all of it hashed), ``fields`` and ``n_constants``."""
     lines = docs.select(row_key().alias("key"), "text")
     lines = lines.select("key", F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", once(_masked(F.col("line"))))
-    lines = lines.withColumn("n_tokens", once(F.expr("octet_length(line) - octet_length(replace(line, ' ')) + 1")))
-    field = "substring_index(substring_index(line, ' ', cuts[i]), ' ', cuts[i - 1] - cuts[i])"
     parse = let(
         f"""struct(xxhash64(fields) AS shape, fields AS fields,
                    greatest(int(ceil({tree.similarity}BD * (n_leading + width))) - n_leading, 1) AS n_constants)""",
-        n_leading=f"least({tree.depth}, n_tokens - 1)",
-        width=f"least({tree.max_fields}, n_tokens - n_leading)",
-        leaf="xxhash64(n_tokens, substring_index(line, ' ', n_leading))",
-        cuts="transform(sequence(0L, width), i -> int(n_leading + i * (n_tokens - n_leading) DIV width))",
-        fields=f"transform(sequence(1, width), i -> xxhash64(leaf, i, {field}))",
+        n_leading=f"least({tree.depth}, size(tokens) - 1)",
+        width=f"least({tree.max_fields}, size(tokens) - n_leading)",
+        leaf="xxhash64(size(tokens), slice(tokens, 1, n_leading))",
+        cuts="transform(sequence(0L, width), i -> int(n_leading + i * (size(tokens) - n_leading) DIV width))",
+        fields="""transform(sequence(1, width),
+                            i -> xxhash64(leaf, i, slice(tokens, cuts[i - 1] + 1, cuts[i] - cuts[i - 1])))""",
     )
-    eligible = lines.where((F.col("n_tokens") >= tree.min_tokens) & F.col("line").rlike(r"\p{L}"))
-    return eligible.select("key", "line_no", F.inline(F.array(F.expr(parse))))
+    is_eligible = rf"size(tokens) >= {tree.min_tokens} AND exists(tokens, token -> token RLIKE r'\p{{L}}')"
+    parsed = let(f"IF({is_eligible}, array({parse}), NULL)", tokens="split(line, ' ')")
+    return lines.withColumn("line", _masked(F.col("line"))).select("key", "line_no", F.inline(F.expr(parsed)))
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -87,8 +88,8 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     shapes = lines.groupBy("shape", "fields", "n_constants").agg(F.count("*").alias("n_lines"))
     cells = scratch_table(shapes, "line-shapes", release_shuffles=True).withColumn("field", F.explode("fields"))
     supports = cells.groupBy("field").agg(F.sum("n_lines").alias("support"))
-    supported = cells.join(supports.where(F.col("support") >= tree.min_documents).hint("shuffle_hash"), "field")
-    ranked = supported.groupBy("shape", "n_constants").agg(
+    supports = stored_for_join(supports.where(F.col("support") >= tree.min_documents), "field-supports")
+    ranked = cells.join(supports.hint("shuffle_hash"), "field").groupBy("shape", "n_constants").agg(
         F.sort_array(F.collect_list(F.struct("support", "field")), asc=False).alias("ranked")
     )
     constants = "filter(ranked, cell -> cell.support >= ranked[n_constants - 1].support).field"
@@ -105,16 +106,17 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     recurring = matched.groupBy("template").agg(
         F.count_distinct("key.text_hash").alias("n_texts"), F.min("key")["text_hash"].alias("first_text")
     )
-    found = matched.join(recurring.where(F.col("n_texts") >= tree.min_documents), "template")
+    recurring = stored_for_join(recurring.where(F.col("n_texts") >= tree.min_documents), "recurring-templates")
+    found = matched.join(recurring, "template")
     return (found.where("key.text_hash != first_text") if tree.keep_first else found).drop("first_text")
 
 
 def _beside_drops(docs: DataFrame, name: str, tree: TemplateTree) -> DataFrame:
     """Add the column ``name``, a struct whose ``line_nos`` are to go; null where none is."""
     drops = recurring_lines(docs, tree).groupBy("key").agg(F.collect_set("line_no").alias("line_nos"))
+    drops = stored_for_join(drops, "dropped-lines").select(F.struct("key", "line_nos").alias(name))
     # Hashing the small side spares the texts a sort.
-    drops = drops.select(F.struct("key", "line_nos").alias(name)).hint("shuffle_hash")
-    return docs.join(drops, row_key() == F.col(name)["key"], "left")
+    return docs.join(drops.hint("shuffle_hash"), row_key() == F.col(name)["key"], "left")
 
 
 def _remaining_text(drops: str) -> Column:
