@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortscope.llm.frames import stored_for_join
 from cohortscope.storage import scratch_table
 
 
@@ -17,7 +18,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _contracted(edges: DataFrame) -> DataFrame:
     """Hang each node and its other parents on its lowest parent, or on that one's own lowest parent."""
-    lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+    lowest = stored_for_join(edges.groupBy("node").agg(F.min("parent").alias("lowest")), "lowest-parents")
     hooked = edges.join(lowest, "node").selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
     jumped = hooked.join(lowest.withColumnRenamed("node", "parent"), "parent", "left")
     return jumped.selectExpr("node", "coalesce(lowest, parent) AS parent").distinct()

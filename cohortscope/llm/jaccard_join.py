@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.llm.components import connected_components
-from cohortscope.llm.frames import row_key, unused_name
+from cohortscope.llm.frames import row_key, stored_for_join, unused_name
 from cohortscope.llm.prefix_signatures import PrefixScheme
 from cohortscope.llm.shingles import SharedShingles, describe_sets, map_shared_shingles
 from cohortscope.storage import scratch_table
@@ -98,9 +98,10 @@ def _open_buckets(members: DataFrame, quota: int, similarity: Similarity) -> Dat
         F.max("max_reach").alias("max_reach"),
         F.max("best")["set_id"].alias("best"),
     )
+    buckets = stored_for_join(buckets.where("n_outside > 0"), "buckets")
     has_chance = similarity.is_met(F.least("reach", "max_reach"), F.col("size"), F.col("min_size"))
     is_pivot = f"set_id = best OR component != largest AND pmod(xxhash64(set_id, {quota}), n_outside) < {quota}"
-    return members.join(buckets.where("n_outside > 0"), "signature").where(has_chance).selectExpr(
+    return members.join(buckets, "signature").where(has_chance).selectExpr(
         *members.columns,
         f"{is_pivot} AS is_pivot",
         f"{is_pivot} OR n_outside <= {quota} OR n_members = 2 AS is_settled",
@@ -133,7 +134,8 @@ def _linked_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     roots, quota = sets.selectExpr("set_id", "set_id AS root").limit(0), 0
     while not waiting.isEmpty():
         members = _open_buckets(_with_component(waiting, roots), quota, similarity)
-        members = scratch_table(members, "open-buckets", release_shuffles=True)
+        # The members of a large bucket lie side by side by now, so they are dealt out again.
+        members = scratch_table(members.hint("rebalance"), "open-buckets", release_shuffles=True)
         if members.isEmpty():
             break
         links = _verified(_candidate_pairs(members, similarity), sets, similarity)
@@ -149,7 +151,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     roots = _linked_sets(_indexed_sets(docs, described, similarity), similarity)
     rows = _with_component(described.select("key", "set_id", "n_shingles"), roots)
     firsts = rows.where("n_shingles > 0").groupBy("component").agg(F.min("key").alias("first"))
-    return rows.join(firsts, "component", "left").select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
+    rows = rows.join(stored_for_join(firsts, "first-rows"), "component", "left")
+    return rows.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
