@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.llm.frames import stored_for_join
 from cohortscope.storage import scratch_table
 
+EDGES_PER_FILE = 1_000_000
+
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node has one parent at most, and no parent has a parent."""
-    ends = edges.selectExpr("stack(2, node, 1, parent, 0) AS (id, is_child)")
-    roles = ends.groupBy("id").agg(F.max("is_child").alias("is_child"), F.count("*").alias("degree"))
-    return roles.where("is_child = 1 AND degree > 1").isEmpty()
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node's ``degree`` and its ``lowest`` parent, null if it has none."""
+    ends = edges.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
+    return ends.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("degree"))
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Hang each node and its other parents on its lowest parent, or on that one's own lowest parent."""
-    lowest = stored_for_join(edges.groupBy("node").agg(F.min("parent").alias("lowest")), "lowest-parents")
     hooked = edges.join(lowest, "node").selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
     jumped = hooked.join(lowest.withColumnRenamed("node", "parent"), "parent", "left")
     return jumped.selectExpr("node", "coalesce(lowest, parent) AS parent").distinct()
@@ -31,6 +33,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges. A hub's edges meet only in partial aggregates and in joins that Spark can split.
     """
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    while not _are_stars(edges):
-        edges = scratch_table(_contracted(edges), "components", release_shuffles=True)
-    return edges.toDF("node", "root")
+    # The shuffle width suits the corpus, and would scatter this far smaller graph over tiny files on every pass.
+    n_files = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(edges.count() / EDGES_PER_FILE))
+    while True:
+        children = stored_for_join(_nodes(edges).where("lowest IS NOT NULL").coalesce(n_files), "children")
+        if children.where("degree > 1").isEmpty():
+            return edges.toDF("node", "root")
+        contracted = _contracted(edges, children.drop("degree"))
+        edges = scratch_table(contracted.coalesce(n_files), "components", release_shuffles=True)
