@@ -26,7 +26,8 @@ from cohortscope.storage import scratch_folder
 # A small table still gets a few tasks. A forest's work lies in its many nodes, which they share out; boosting runs
 # a job for each level of each tree, so there a task has to have some rows to be worth starting.
 ROWS_PER_TASK, FEW_TASKS, MIN_BOOSTED_TASK_ROWS = 1_000_000, 8, 16_384
-_HISTOGRAM_MB = 512
+# Every running task holds this much in node histograms, outside the memory that Spark manages.
+_HISTOGRAM_MB = 32
 _STEPS_PER_CHECKPOINT = 10
 
 
