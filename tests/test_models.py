@@ -279,3 +279,10 @@ def test_unusable_requests_fail_clearly(spark, sharded, rings):
     controls = spark.createDataFrame(rings.query("y == 0"))
     with pytest.raises(SingleClassError), training_set(controls, "id", FEATURES, "y"):
         pass
+
+
+def test_the_longest_boosted_model_of_the_default_grid_can_be_refitted(spark, rings):
+    n_trees = max(FAMILIES["xgb"].grid["n_estimators"])
+    with training_set(spark.createDataFrame(rings), "id", FEATURES, "y") as train:
+        fitted = fit_classifier(train, "xgb", {"n_estimators": n_trees, "max_depth": 1, "learning_rate": 0.1})
+    assert len(trees.separate(fitted.model.nodes)) == n_trees
