@@ -23,6 +23,17 @@ from cohortscope.llm.frames import whole_text, with_fields
 
 # The GPT-2 split pattern: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that were assigned after Unicode 16, whose tables tiktoken splits by.
+_ASSIGNED_LATER = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f"
+)
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 MAX_TOKENS = 1_000_000
 MAX_RECENT_CHUNKS = 600_000
@@ -69,11 +80,17 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return chunks, np.searchsorted(cuts, origins)
 
 
+def _splitter() -> regex.Pattern:
+    """``SPLIT_PATTERN`` under Unicode 16, where a character that was assigned later is neither letter nor number."""
+    pinned = regex.sub(r"\\p\{[LN]\}", lambda found: f"[{found[0]}--[{_ASSIGNED_LATER}]]", SPLIT_PATTERN)
+    return regex.compile(pinned, regex.VERSION1)
+
+
 class Encoder:
     """Runs the transducer over slices of text. It lives as long as its worker, and remembers recent chunks."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.transducer, self.pattern = Transducer(vocabulary.ranks), regex.compile(SPLIT_PATTERN)
+        self.transducer, self.pattern = Transducer(vocabulary.ranks), _splitter()
         self.recent: dict[bytes, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:

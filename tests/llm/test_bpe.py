@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,6 +43,14 @@ def test_awkward_texts_match_tiktoken(encoder, expected_ids, texts):
     assert encoder(pa.array(texts, pa.string()))[1].to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_character_is_split_as_tiktoken_splits_it(encoder, expected_ids):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    # A sign takes the apostrophe with it, while a letter or number leaves the contraction whole.
+    texts = [f"{character}'s" for character in regex.findall(r"[^\p{Cn}\p{Co}]", everything)]
+    found = encoder(pa.array(texts))[1].to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != expected_ids(text)] == []
+
+
 def test_lookahead_and_table_stay_bounded_on_one_long_piece(vocabulary, expected_ids):
     transducer = Transducer(vocabulary.ranks, max_transitions=500)
     for piece in (prose(1, 2000).replace(" ", ""), "-" * 5000, "a" * 5001):
