@@ -76,7 +76,9 @@ def read_tagged_turns(formatted: str) -> Iterator[tuple[str, str]]:
 
 def _whole(rows: DataFrame) -> DataFrame:
     ordered = "sort_array(collect_list(struct(isnull(turn), turn, struct(role, content) AS message))).message"
-    return rows.groupBy("conv_id").agg(*named(part="0L", messages=ordered, first_part="true", last_part="true"))
+    return rows.groupBy("conv_id").agg(
+        *named(part="0L", in_parts="false", messages=ordered, first_part="true", last_part="true")
+    )
 
 
 def _in_parts(rows: DataFrame, max_part_bytes: int) -> DataFrame:
@@ -88,6 +90,7 @@ def _in_parts(rows: DataFrame, max_part_bytes: int) -> DataFrame:
     placed = plan.with_running_sums({"reached": weight}, {"total": weight}).result()
     placed = placed.withColumn("offset", F.expr("explode(sequence(reached - size * copies, reached - size, size))"))
     return placed.groupBy("conv_id", F.expr(f"offset DIV {max_part_bytes} AS part")).agg(*named(
+        in_parts="true",
         messages="sort_array(collect_list(struct(offset, struct(role, content) AS message))).message",
         first_part="bool_or(offset = 0)",
         last_part="bool_or(offset + size = total)",
@@ -112,9 +115,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    The result has ``conv_id``, ``part``, ``n_turns``, ``formatted`` and ``loss_spans`` (start and exclusive end
-    in code points). A conversation is one row, with part 0. Only one of over ``max_part_bytes`` continues in
-    further parts, which are rendered in parallel and whose numbers give their order.
+    The result has ``conv_id``, ``part``, ``in_parts``, ``n_turns``, ``formatted`` and ``loss_spans`` (start and
+    exclusive end in code points). A conversation is one row, with part 0. Only one of over ``max_part_bytes``
+    comes ``in_parts``, which are rendered in parallel and whose numbers give their order.
 
     Turns go by ``turn``, nulls last, and then by role and text; repeated rows are all rendered. A null role or
     text is empty, and the rows without a ``conv_id`` form one conversation.

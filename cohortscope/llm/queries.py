@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from cohortscope.catalog import read_table
 from cohortscope.llm import bpe, pii_labelers, secret_scan
 from cohortscope.llm.batches import slices
-from cohortscope.llm.chat import format_conversations, read_tagged_turns, unescape
+from cohortscope.llm.chat import MAX_PART_BYTES, format_conversations, read_tagged_turns, unescape
 from cohortscope.llm.decontamination import find_contamination
 from cohortscope.llm.jaccard_join import near_duplicate_groups
 from cohortscope.llm.language_id import fit_language_models, identify_language
@@ -117,10 +117,11 @@ def _read_back(conv_id: int | None, parts: Iterator[dict]) -> dict:
     return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **sizes}
 
 
-def audit_formatting(turns: DataFrame) -> DataFrame:
+def audit_formatting(turns: DataFrame, max_part_bytes: int = MAX_PART_BYTES) -> DataFrame:
     """Format conversations, and digest the turns and the loss text as read back from the formatted text alone.
 
-    A digest is sequential, so the parts of one conversation stream through one task, one at a time.
+    A whole conversation is digested where it was rendered. A digest is sequential, so the parts of a longer one
+    are brought together and stream through one task, one at a time.
     """
     schema = StructType.fromDDL(
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -132,8 +133,9 @@ def audit_formatting(turns: DataFrame) -> DataFrame:
         for rows in batched(conversations, 4096):
             yield pa.RecordBatch.from_pylist(list(rows), to_arrow_schema(schema))
 
-    formatted = format_conversations(turns)
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
+    formatted = format_conversations(turns, max_part_bytes=max_part_bytes)
+    in_order = formatted.where("in_parts").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return formatted.where("NOT in_parts").union(in_order).mapInArrow(digest, schema)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

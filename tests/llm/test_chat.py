@@ -92,3 +92,16 @@ def test_a_huge_conversation_is_rendered_in_parts_that_add_up(spark, monkeypatch
     parts = sorted(rows_of(format_conversations(turns, max_part_bytes=4000)), key=lambda part: part["part"])
     assert max(part["n_turns"] for part in parts) < 60
     assert "".join(part["formatted"] for part in parts) == whole["formatted"]
+
+
+def test_the_audit_does_not_depend_on_which_conversations_come_in_parts(spark):
+    rows = [(conv_id, turn, "assistant", f"text {turn}") for conv_id in range(6) for turn in range(1 + 20 * conv_id)]
+    turns = spark.createDataFrame(rows, TURNS)
+    whole, mixed = (sorted(audit_formatting(turns, size).collect()) for size in (10**6, 2000))
+    assert len(whole) == 6 and mixed == whole
+
+
+def test_whole_conversations_are_shuffled_once(spark, small_dir, capsys):
+    audit_formatting(read_table(spark, small_dir, "conversations")).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange"), plan.count("FileScan")) == (1, 1)
