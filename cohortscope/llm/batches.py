@@ -116,6 +116,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def binary_cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each run of ``values`` between consecutive ``bounds``, as one cell."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, as byte ranges of one buffer.
@@ -150,8 +156,7 @@ class Words:
     def spelled(self, positions: np.ndarray) -> pa.Array:
         """The bytes of these words."""
         sizes = self.ends[positions] - self.starts[positions]
-        buffers = [None, pa.py_buffer(bounds_of(sizes)), pa.py_buffer(self.data[ranges(self.starts[positions], sizes)])]
-        return pa.Array.from_buffers(pa.large_binary(), len(positions), buffers)
+        return binary_cells(self.data[ranges(self.starts[positions], sizes)], bounds_of(sizes))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, read eight bytes at a time."""

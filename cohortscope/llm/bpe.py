@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -12,33 +11,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cohortscope.functions.columns import column
 from cohortscope.llm.batches import SLICE_BYTES, bounds_of, broadcast, sliced_udf, slices, text_bytes
-from cohortscope.llm.bpe_transducer import Transducer, Utf8Stream
+from cohortscope.llm.bpe_pieces import Splitter
+from cohortscope.llm.bpe_transducer import BatchTransducer, Transducer, Utf8Stream
 from cohortscope.llm.frames import whole_text, with_fields
 
-# The GPT-2 split pattern: contractions, words, numbers, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The letters and numbers that were assigned after Unicode 16, whose tables tiktoken splits by.
-_ASSIGNED_LATER = (
-    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
-    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
-    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
-    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
-    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
-    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
-    "\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
-    "\U0003d000-\U0003fc3f"
-)
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 MAX_TOKENS = 1_000_000
-MAX_RECENT_CHUNKS = 600_000
-_LONGEST_RECENT_CHUNK = 32
 DECODE_CHUNK_TOKENS = 4096
+_PIECE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -64,54 +49,21 @@ class Vocabulary:
         return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space beside a visible ASCII character, and each text's bounds among the cuts.
-
-    The split pattern always starts a piece there, so the chunks, mostly words, can be encoded on their own.
-    """
-    data, origins = text_bytes(texts)
-    visible, is_cut = (data > 0x20) & (data < 0x7F), np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & visible[:-1]
-    visible[origins[origins < len(data)]] = False
-    is_cut[:-2] |= (data[:-1] == 0x20) & visible[1:]
-    is_cut[origins] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return chunks, np.searchsorted(cuts, origins)
-
-
-def _splitter() -> regex.Pattern:
-    """``SPLIT_PATTERN`` under Unicode 16, where a character that was assigned later is neither letter nor number."""
-    pinned = regex.sub(r"\\p\{[LN]\}", lambda found: f"[{found[0]}--[{_ASSIGNED_LATER}]]", SPLIT_PATTERN)
-    return regex.compile(pinned, regex.VERSION1)
-
-
 class Encoder:
-    """Runs the transducer over slices of text. It lives as long as its worker, and remembers recent chunks."""
+    """Runs the transducer over the distinct pieces of a slice of texts. It lives as long as its worker."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.transducer, self.pattern = Transducer(vocabulary.ranks), _splitter()
-        self.recent: dict[bytes, bytes] = {}
+        self.split, self.transducer = Splitter(), BatchTransducer(Transducer(vocabulary.ranks))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
-        chunks, chunk_bounds = _chunks(texts)
-        distinct, recalled = chunks.dictionary_encode(), self.recent.get
-        packed = [recalled(chunk) or self._packed_ids(chunk) for chunk in distinct.dictionary.to_numpy(False)]
-        data, id_bounds = text_bytes(pa.array(packed, pa.large_binary()).take(distinct.indices))
-        bounds = (id_bounds[chunk_bounds] // 4).astype(np.int32)
+        pieces, piece_bounds = self.split(texts)
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary
+        packed = pa.concat_arrays([self.transducer.encode(distinct[part]) for part in slices(distinct, _PIECE_BYTES)])
+        data, id_bounds = text_bytes(packed.take(coded.indices))
+        bounds = (id_bounds[piece_bounds] // 4).astype(np.int32)
         return np.diff(bounds), pa.ListArray.from_arrays(bounds, data.view(np.int32))
 
-    def _packed_ids(self, chunk: bytes) -> bytes:
-        ids = array("i")
-        for piece in self.pattern.findall(chunk.decode()):
-            ids.fromlist(self.transducer.encode(piece.encode()))
-        if len(self.recent) >= MAX_RECENT_CHUNKS:
-            self.recent.clear()
-        packed = ids.tobytes()
-        if len(chunk) <= _LONGEST_RECENT_CHUNK:
-            self.recent[chunk] = packed
-        return packed
-
 
 def _decode(ids: pa.ListArray, tokens_by_id: pa.Array) -> list[str]:
     flat = ids.flatten()
@@ -127,7 +79,7 @@ def _decode(ids: pa.ListArray, tokens_by_id: pa.Array) -> list[str]:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``n_tokens`` and ``token_ids``, the ids that tiktoken gives with the same ranks and ``SPLIT_PATTERN``.
+    """Add ``n_tokens`` and ``token_ids``, the ids that tiktoken gives with the same ranks and split pattern.
 
     There are no special tokens: their spelling in a text is ordinary text. Null and empty texts have no tokens.
     """

@@ -10,11 +10,24 @@ final and are emitted; the bytes after them are the state. They span a few token
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from array import array
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from cohortscope.llm.batches import GOLDEN, binary_cells, bounds_of, ranges, text_bytes
+
 MAX_TRANSITIONS = 500_000
+SLOT_BITS = 21
+# Longer pieces are too few to fill arrays, so they are read one at a time.
+LONGEST_IN_STEP = 48
+
+# The machine reads the 256 bytes, and one more symbol where a piece ends.
+_END, _N_SYMBOLS = 256, 257
 
 
 class Transducer:
@@ -45,6 +58,13 @@ class Transducer:
         ids += self._final_output(state)
         return ids
 
+    def step(self, state: bytes, symbol: int) -> tuple[bytes, tuple[int, ...]]:
+        """The next state and the ids to emit, for a byte or for the end of the piece."""
+        if symbol == _END:
+            return b"", self._final_output(state)
+        read = state + self.symbols[symbol]
+        return self.transitions.get(read) or self._derive(read)
+
     def _derive(self, read: bytes) -> tuple[bytes, tuple[int, ...]]:
         """The transition for a state followed by one byte: the next state and the ids to emit."""
         if len(self.transitions) >= self.max_transitions:
@@ -69,6 +89,70 @@ class Transducer:
         return self.final_outputs[state]
 
 
+class BatchTransducer:
+    """Takes many pieces through a ``Transducer`` side by side, one symbol of each in every step.
+
+    States are numbered as they are met, and transitions are held in a hash table of fixed size: rows of the
+    state and symbol, the next state, and the start and length of the output in ``emitted``. One that has lost
+    its slot to another is simply asked for again.
+    """
+
+    def __init__(self, machine: Transducer, slot_bits: int = SLOT_BITS):
+        self.machine, self.slot_bits = machine, slot_bits
+        self.tokens = pa.array(machine.ranks.keys(), pa.large_binary())
+        self.table: np.ndarray | None = None
+
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, as ``Transducer.encode`` gives them, packed as 32-bit integers."""
+        if self.table is None or max(len(self.states), len(self.emitted) // 8) > self.machine.max_transitions:
+            self._start_afresh()
+        data, bounds = text_bytes(pieces)
+        symbols, places = np.insert(data.astype(np.int16), bounds[1:], _END), bounds + np.arange(len(bounds))
+        starts, lengths = np.zeros((2, len(symbols)), np.int32)
+
+        token_no, firsts = pc.index_in(pieces, self.tokens).fill_null(-1).to_numpy(), places[:-1]
+        is_token, is_long = token_no >= 0, np.diff(bounds) > LONGEST_IN_STEP
+        starts[firsts[is_token]], lengths[firsts[is_token]] = token_no[is_token], 1
+        for piece in np.flatnonzero(is_long & ~is_token):
+            starts[firsts[piece]], lengths[firsts[piece]] = self._output(self.machine.encode(pieces[piece].as_py()))
+
+        at = firsts[~is_long & ~is_token]
+        states = np.zeros(len(at), np.int32)
+        while len(at):
+            read = symbols[at]
+            _, states, starts[at], lengths[at] = self._transitions(states * _N_SYMBOLS + read).T
+            at, states = at[read != _END] + 1, states[read != _END]
+
+        emitting = np.flatnonzero(lengths)
+        ids = np.frombuffer(self.emitted, np.int32)[ranges(starts[emitting], lengths[emitting])]
+        return binary_cells(ids, bounds_of(lengths)[places])
+
+    def _start_afresh(self) -> None:
+        self.states, self.state_numbers = [b""], {b"": 0}
+        # The first outputs are those of the pieces that are tokens themselves.
+        self.emitted = array("i", self.machine.ranks.values())
+        self.table = np.full((1 << self.slot_bits, 4), -1, np.int32)
+
+    def _transitions(self, keys: np.ndarray) -> np.ndarray:
+        slots = (keys.astype(np.uint64) * GOLDEN >> 64 - self.slot_bits).view(np.int64)
+        rows = self.table.take(slots, axis=0)
+        if len(missing := np.flatnonzero(rows[:, 0] != keys)):
+            wanted, which = np.unique(keys[missing], return_inverse=True)
+            rows[missing] = self.table[slots[missing]] = np.array(list(map(self._row, wanted.tolist())))[which]
+        return rows
+
+    def _row(self, key: int) -> tuple[int, ...]:
+        state, ids = self.machine.step(self.states[key // _N_SYMBOLS], key % _N_SYMBOLS)
+        number = self.state_numbers.setdefault(state, len(self.states))
+        if number == len(self.states):
+            self.states.append(state)
+        return key, number, *self._output(ids)
+
+    def _output(self, ids: Sequence[int]) -> tuple[int, int]:
+        self.emitted.extend(ids)
+        return len(self.emitted) - len(ids), len(ids)
+
+
 class Utf8Stream:
     """Turns bytes into text as they arrive, although a token may end in the middle of a character.
 

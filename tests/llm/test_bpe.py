@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortscope.llm import bpe, queries
-from cohortscope.llm.bpe_transducer import Transducer, Utf8Stream
+from cohortscope.llm.bpe_pieces import SPLIT_PATTERN, Splitter
+from cohortscope.llm.bpe_transducer import BatchTransducer, Transducer, Utf8Stream
 from tests.llm.corpus import by_id, documents, prose, rows_of, sha256, with_clashing_columns
 
 
@@ -20,7 +21,7 @@ def vocabulary():
 def expected_ids(vocabulary):
     ranks = dict(vocabulary.ranks)
     return tiktoken.Encoding(
-        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     ).encode_ordinary
 
 
@@ -29,6 +30,11 @@ def encoder(vocabulary):
     return bpe.Encoder(vocabulary)
 
 
+@pytest.fixture(scope="module")
+def split():
+    return Splitter()
+
+
 def test_the_corpus_matches_tiktoken_and_decodes_to_itself(spark, corpus_dir, texts, expected_ids):
     found = by_id(queries.token_round_trips(spark, corpus_dir))
     assert found.keys() == texts.keys()
@@ -43,6 +49,17 @@ def test_awkward_texts_match_tiktoken(encoder, expected_ids, texts):
     assert encoder(pa.array(texts, pa.string()))[1].to_pylist() == list(map(expected_ids, texts))
 
 
+FRAGMENTS = [*"  \n\u0085\u3000\x1c''stmd.7é日😀", "re", "ve", "ll", "'r", "'l", "S"]
+
+
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=5))
+def test_the_pieces_are_the_matches_of_the_pattern(split, texts):
+    pieces, bounds = split(pa.array(texts, pa.string()))
+    found = [pieces[first:end].cast(pa.string()).to_pylist() for first, end in zip(bounds, bounds[1:])]
+    assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
 def test_every_character_is_split_as_tiktoken_splits_it(encoder, expected_ids):
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     # A sign takes the apostrophe with it, while a letter or number leaves the contraction whole.
@@ -59,6 +76,15 @@ def test_lookahead_and_table_stay_bounded_on_one_long_piece(vocabulary, expected
         assert max(map(len, transducer.transitions)) <= 3 * max(map(len, vocabulary.ranks))
 
 
+def test_pieces_in_step_survive_lost_slots_and_emptied_tables(vocabulary, expected_ids):
+    batch = BatchTransducer(Transducer(vocabulary.ranks, max_transitions=200), slot_bits=4)
+    for seed in range(3):
+        pieces = [*regex.findall(SPLIT_PATTERN, prose(seed, 400)), "=" * 47, "ab" * 24, "é" * 25, "日本語" * 40]
+        packed = batch.encode(pa.array(pieces).cast(pa.large_binary())).to_pylist()
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in packed] == list(map(expected_ids, pieces))
+        assert len(batch.states) <= len("".join(pieces).encode())
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(list("aé日😀".encode() + b"\xc0\xed\xff")), max_size=6).map(bytes)))
 def test_streaming_equals_decoding_at_once(chunks):
