@@ -8,7 +8,7 @@ in place of a tree that is updated line by line, so the templates do not depend
 3. The rest of the line is cut into fields. Within the leaf, each field's support is the number of lines
    that have the same content in the same place. A line's best supported fields are its constants, and the
    others become wildcards too. That is its template.
-4. A template recurs if enough different texts hold it.
+4. A template recurs if enough different texts hold it. The longer the line, the fewer it takes.
 
 Everything runs as Spark SQL expressions, and only 64-bit hashes are shuffled until the lines are removed.
 """
@@ -38,6 +38,9 @@ class TemplateTree:
     stay constant. A template must occur in ``min_documents`` different texts, so exact copies of a document
     count once. Lines without a letter or of under ``min_tokens`` tokens, such as ``}`` or ``Yes.``, recur by
     nature and always stay. With ``keep_first``, the text with the lowest id keeps its lines of a template.
+
+    Long lines do not repeat by chance. Two texts are enough for a line of over ``paragraph_words`` words, three
+    for one of over two thirds of that, and so on up to ``min_documents``. None asks that many at any length.
     """
 
     depth: int = 2
@@ -46,12 +49,23 @@ class TemplateTree:
     min_documents: int = 10
     min_tokens: int = 3
     keep_first: bool = False
+    paragraph_words: int | None = 50
 
     def __post_init__(self) -> None:
         if min(self.depth, self.max_fields, self.min_tokens) < 1 or self.min_documents < 2:
             raise ValueError("depth, max_fields and min_tokens must be positive, and min_documents at least 2")
         if not 0 < self.similarity <= 1:
             raise ValueError("similarity must lie in (0, 1]")
+        if self.paragraph_words is not None and self.paragraph_words < 1:
+            raise ValueError("paragraph_words must be positive or None")
+
+
+def _required_texts(tree: TemplateTree) -> Column:
+    """How many different texts must hold a template of ``n_words`` words."""
+    required = F.lit(tree.min_documents)
+    if tree.paragraph_words:
+        required = F.least(required, F.expr(f"greatest({2 * tree.paragraph_words} DIV n_words + 1, 2)"))
+    return required
 
 
 def _masked(line: Column) -> Column:
@@ -61,11 +75,11 @@ def _masked(line: Column) -> Column:
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Per line: its document's ``key``, ``line_no``, ``shape`` (all of it hashed), ``fields`` and ``n_constants``."""
+    """Per line: ``key``, ``line_no``, ``shape`` (all of it hashed), ``fields``, ``n_words`` and ``n_constants``."""
     lines = docs.select(row_key().alias("key"), "text")
     lines = lines.select("key", F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
     parse = let(
-        f"""struct(xxhash64(fields) AS shape, fields AS fields,
+        f"""struct(xxhash64(fields) AS shape, fields AS fields, size(tokens) AS n_words,
                    greatest(int(ceil({tree.similarity}BD * (n_leading + width))) - n_leading, 1) AS n_constants)""",
         n_leading=f"least({tree.depth}, size(tokens) - 1)",
         width=f"least({tree.max_fields}, size(tokens) - n_leading)",
@@ -79,16 +93,16 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     return lines.withColumn("line", _masked(F.col("line"))).select("key", "line_no", F.inline(F.expr(parsed)))
 
 
-def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+def _templates(lines: DataFrame, required: Column) -> DataFrame:
     """The ``template`` of each ``shape`` that has enough well-supported fields to recur at all.
 
     Fields that tie with the last constant are constants as well, so a line that only ever repeats
     exactly is its own template.
     """
-    shapes = lines.groupBy("shape", "fields", "n_constants").agg(F.count("*").alias("n_lines"))
+    shapes = lines.groupBy("shape", "fields", "n_words", "n_constants").agg(F.count("*").alias("n_lines"))
     cells = scratch_table(shapes, "line-shapes", release_shuffles=True).withColumn("field", F.explode("fields"))
-    supports = cells.groupBy("field").agg(F.sum("n_lines").alias("support"))
-    supports = stored_for_join(supports.where(F.col("support") >= tree.min_documents), "field-supports")
+    supports = cells.groupBy("field", "n_words").agg(F.sum("n_lines").alias("support"))
+    supports = stored_for_join(supports.where(F.col("support") >= required).drop("n_words"), "field-supports")
     ranked = cells.join(supports.hint("shuffle_hash"), "field").groupBy("shape", "n_constants").agg(
         F.sort_array(F.collect_list(F.struct("support", "field")), asc=False).alias("ranked")
     )
@@ -100,14 +114,15 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The lines to drop: the document's ``key``, ``line_no`` from 0, the ``template`` hash and its ``n_texts``."""
     lines = scratch_table(_parsed_lines(docs, tree), "parsed-lines")
-    matched = lines.join(_templates(lines, tree), "shape").select("key", "line_no", "template")
+    required = _required_texts(tree)
+    matched = lines.join(_templates(lines, required), "shape").select("key", "line_no", "template", "n_words")
     # The join leaves the lines of a very common template side by side, so they are dealt out again.
     matched = scratch_table(matched.hint("rebalance"), "templated-lines", release_shuffles=True)
-    recurring = matched.groupBy("template").agg(
+    recurring = matched.groupBy("template", "n_words").agg(
         F.count_distinct("key.text_hash").alias("n_texts"), F.min("key")["text_hash"].alias("first_text")
     )
-    recurring = stored_for_join(recurring.where(F.col("n_texts") >= tree.min_documents), "recurring-templates")
-    found = matched.join(recurring, "template")
+    recurring = stored_for_join(recurring.where(F.col("n_texts") >= required).drop("n_words"), "recurring-templates")
+    found = matched.drop("n_words").join(recurring, "template")
     return (found.where("key.text_hash != first_text") if tree.keep_first else found).drop("first_text")
 
 

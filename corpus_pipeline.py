@@ -3,7 +3,8 @@
 A corpus folder holds ``documents``, their quality ``labels`` and the ``benchmark`` to keep out. Each stage
 takes the documents that the one before has kept. All but the last return the columns that they were given,
 extra ones included, and an empty table stays empty. Cheap filters come first, and boilerplate goes before
-the similarity join, where it would make unrelated documents look alike.
+the similarity join, where it would make unrelated documents look alike. Paragraphs that only a few texts
+share go after the join, because they are what links near copies.
 """
 
 from __future__ import annotations
@@ -26,21 +27,29 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_rejected(docs, read_table(spark, sf_dir, "labels"))
 
 
+def _without_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    cleaned = drop_recurring_lines(docs, tree)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out recurring lines, drop the documents that this empties, and bring ``n_chars`` up to date.
 
     The first text that holds a template keeps it, so a large group of near copies still has its original.
     Null and empty texts pass as they are.
     """
-    cleaned = drop_recurring_lines(docs, TemplateTree(keep_first=True))
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _without_lines(docs, TemplateTree(keep_first=True, paragraph_words=None))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact copies, near copies and repeated rows, keep the one with the lowest id. Blank texts join no group."""
-    return drop_near_duplicates(docs)
+    """Of exact copies, near copies and repeated rows, keep the one with the lowest id. Blank texts join no group.
+
+    Paragraphs and lines that still recur among the kept documents then stay in their first text only.
+    """
+    kept = scratch_table(drop_near_duplicates(docs), "group-firsts", release_shuffles=True)
+    return _without_lines(kept, TemplateTree(keep_first=True))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import pytest
+
 from cohortscope.llm import queries
 from cohortscope.llm.line_dedup import TemplateTree, dedup_lines, drop_recurring_lines
 from tests.llm.corpus import by_id, documents, prose, rows_of, with_clashing_columns, words_of
@@ -34,18 +36,44 @@ def test_the_first_text_may_keep_its_lines_and_emptied_documents_go(spark):
     assert sorted(((row["doc_id"], row["text"]) for row in rows_of(cleaned)), key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("n_words, n_texts", [(150, 2), (51, 2), (50, 3), (25, 5), (10, 10)])
+def test_the_longer_a_line_the_fewer_texts_must_hold_it(spark, n_words, n_texts):
+    enough = [f"{prose(number)}\n{prose(100, n_words)}" for number in range(n_texts)]
+    too_few = [f"{prose(number + 20)}\n{prose(101, n_words)}" for number in range(n_texts - 1)] * 2
+    result = by_id(dedup_lines(documents(spark, enough + too_few)))
+    assert [result[key]["text"] for key in sorted(result)] == [*map(prose, range(n_texts)), *too_few]
+
+
+def repeated_paragraphs(holders):
+    """The lines of twelve or more words that enough texts hold for their length, but for a few replaced words."""
+    leaves, repeated = {}, set()
+    for line in holders:
+        if len(words := words_of(line)) >= 12:
+            leaves.setdefault((len(words), *words[:2]), {})[line] = words[2:]
+    for (n_words, *_), leaf in leaves.items():
+        eighths = [slice(i * (n_words - 2) // 8, (i + 1) * (n_words - 2) // 8) for i in range(8)]
+        for line, words in leaf.items():
+            alike = [other for other in leaf if sum(words[part] == leaf[other][part] for part in eighths) >= 5]
+            n_texts = len(set().union(*map(holders.get, alike)))
+            if n_texts > 1 and n_texts * n_words > 100:
+                repeated.add(line)
+    return repeated
+
+
 def test_every_frequent_line_goes_and_rare_lines_stay(spark, corpus_dir, texts):
     holders = {}
     for text in filter(None, texts.values()):
         for line in text.split("\n"):
             holders.setdefault(line, set()).add(text)
     frequent = {line for line, own in holders.items() if len(own) >= 10 and len(words_of(line)) >= 3}
+    frequent |= {line for line, own in holders.items() if len(own) > 1 and len(own) * len(words_of(line)) > 100}
+    recurring = frequent | repeated_paragraphs(holders)
     result = by_id(queries.deduplicated_lines(spark, corpus_dir))
     assert frequent and result.keys() == texts.keys()
     changed_further = 0
     for doc_id, text in texts.items():
         assert not frequent & set((result[doc_id]["text"] or "").split("\n"))
-        expected = text and "\n".join(line for line in text.split("\n") if line not in frequent)
+        expected = text and "\n".join(line for line in text.split("\n") if line not in recurring)
         changed_further += result[doc_id]["text"] != expected
     assert changed_further < 0.02 * len(texts)
 

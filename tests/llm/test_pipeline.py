@@ -38,6 +38,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert all(row["round_trip"] and row["n_tokens"] == len(row["token_ids"]) for row in outputs["bpe_encoding"])
 
 
+def deduplicated(spark, texts, folder):
+    docs = documents(spark, texts)
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = scratch_table(stage(spark, docs, folder), name)
+    rows = rows_of(docs)
+    assert all(row["n_chars"] == len(row["text"]) for row in rows)
+    return {row["doc_id"]: row["text"] for row in rows}
+
+
+def test_a_repeated_paragraph_stays_once_and_still_links_near_copies(spark, folder):
+    quoted, body = prose(1, 150), prose(2, 300)
+    texts = [f"{prose(3)}\n{quoted}", f"{quoted}\n{prose(4)}", f"{body}\n{prose(5, 9)}", f"{body}\n{prose(6, 9)}"]
+    assert deduplicated(spark, texts, folder) == {0: texts[0], 1: prose(4), 2: texts[2]}
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, folder)) == []
