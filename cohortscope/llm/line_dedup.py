@@ -15,6 +15,7 @@ Everything runs as Spark SQL expressions, and only 64-bit hashes are shuffled un
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,7 @@ _VALUE_TOKEN = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+"
 _WILDCARD = "<*>"
 # Spelled without ranges, a character class is one table lookup for Java's matcher.
 _NEEDS_REWRITING = r"[0123456789:@\t\x0B\f\r]"
+_UNSPACED_LETTER = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
 
 
 @dataclass(frozen=True)
@@ -36,41 +38,52 @@ class TemplateTree:
     ``depth`` leading tokens choose the leaf. The rest forms at most ``max_fields`` fields: single tokens in
     a short line, even runs of tokens in a long one. At least ``similarity`` of the leading tokens and fields
     stay constant. A template must occur in ``min_documents`` different texts, so exact copies of a document
-    count once. Lines without a letter or of under ``min_tokens`` tokens, such as ``}`` or ``Yes.``, recur by
-    nature and always stay. With ``keep_first``, the text with the lowest id keeps its lines of a template.
+    count once. Lines without a letter, such as ``}``, recur by nature and always stay. With ``keep_first``,
+    the text with the lowest id keeps its lines of a template.
 
     Long lines do not repeat by chance. Two texts are enough for a line of over ``paragraph_words`` words, three
     for one of over two thirds of that, and so on up to ``min_documents``. None asks that many at any length.
+
+    Short lines such as ``Yes.`` do repeat by chance. Those of one, two, ... tokens are compared exactly, and must
+    be in the matching one of ``short_shares`` of all texts with a letter, and in twice ``min_documents`` at least.
+    Where such a line is in a script without spaces, two letters count as a word.
     """
 
     depth: int = 2
     max_fields: int = 8
     similarity: float = 0.7
     min_documents: int = 10
-    min_tokens: int = 3
+    short_shares: tuple[float, ...] = (0.01, 0.001)
     keep_first: bool = False
     paragraph_words: int | None = 50
 
     def __post_init__(self) -> None:
-        if min(self.depth, self.max_fields, self.min_tokens) < 1 or self.min_documents < 2:
-            raise ValueError("depth, max_fields and min_tokens must be positive, and min_documents at least 2")
+        if min(self.depth, self.max_fields) < 1 or self.min_documents < 2:
+            raise ValueError("depth and max_fields must be positive, and min_documents at least 2")
+        if not all(0 <= share <= 1 for share in self.short_shares):
+            raise ValueError("short_shares must lie in [0, 1]")
         if not 0 < self.similarity <= 1:
             raise ValueError("similarity must lie in (0, 1]")
         if self.paragraph_words is not None and self.paragraph_words < 1:
             raise ValueError("paragraph_words must be positive or None")
 
 
-def _required_texts(tree: TemplateTree) -> Column:
-    """How many different texts must hold a template of ``n_words`` words."""
+def _required_texts(tree: TemplateTree, n_texts: int) -> Column:
+    """How many of ``n_texts`` different texts must hold a template of ``n_words`` words."""
     required = F.lit(tree.min_documents)
     if tree.paragraph_words:
         required = F.least(required, F.expr(f"greatest({2 * tree.paragraph_words} DIV n_words + 1, 2)"))
+    for n_words, share in enumerate(tree.short_shares, start=1):
+        beyond_chance = max(2 * tree.min_documents, math.ceil(share * n_texts))
+        required = F.when(F.col("n_words") == n_words, beyond_chance).otherwise(required)
     return required
 
 
-def _masked(line: Column) -> Column:
-    """The line's tokens, values masked, with single spaces between. Most lines need no rewriting for that."""
-    rewritten = F.regexp_replace(F.regexp_replace(line, _VALUE_TOKEN, _WILDCARD), r"\s+", " ")
+def _masked(line: Column, tree: TemplateTree) -> Column:
+    """The line's tokens with single spaces between, values masked unless it is short. Most need no rewriting."""
+    is_short = line.rlike(rf"^\s*+(?:\S++\s*+){{0,{len(tree.short_shares)}}}\z")
+    masked = F.when(is_short, line).otherwise(F.regexp_replace(line, _VALUE_TOKEN, _WILDCARD))
+    rewritten = F.regexp_replace(masked, r"\s+", " ")
     return F.trim(F.when(line.rlike(_NEEDS_REWRITING) | line.contains("  "), rewritten).otherwise(line))
 
 
@@ -78,8 +91,10 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Per line: ``key``, ``line_no``, ``shape`` (all of it hashed), ``fields``, ``n_words`` and ``n_constants``."""
     lines = docs.select(row_key().alias("key"), "text")
     lines = lines.select("key", F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
+    unspaced = f"IF(size(tokens) <= {len(tree.short_shares)}, regexp_count(line, r'{_UNSPACED_LETTER}'), 0)"
     parse = let(
-        f"""struct(xxhash64(fields) AS shape, fields AS fields, size(tokens) AS n_words,
+        f"""struct(xxhash64(fields) AS shape, fields AS fields,
+                   greatest(size(tokens), int({unspaced} DIV 2)) AS n_words,
                    greatest(int(ceil({tree.similarity}BD * (n_leading + width))) - n_leading, 1) AS n_constants)""",
         n_leading=f"least({tree.depth}, size(tokens) - 1)",
         width=f"least({tree.max_fields}, size(tokens) - n_leading)",
@@ -88,9 +103,9 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         fields="""transform(sequence(1, width),
                             i -> xxhash64(leaf, i, slice(tokens, cuts[i - 1] + 1, cuts[i] - cuts[i - 1])))""",
     )
-    is_eligible = rf"size(tokens) >= {tree.min_tokens} AND exists(tokens, token -> token RLIKE r'\p{{L}}')"
+    is_eligible = r"exists(tokens, token -> token RLIKE r'\p{L}')"
     parsed = let(f"IF({is_eligible}, array({parse}), NULL)", tokens="split(line, ' ')")
-    return lines.withColumn("line", _masked(F.col("line"))).select("key", "line_no", F.inline(F.expr(parsed)))
+    return lines.withColumn("line", _masked(F.col("line"), tree)).select("key", "line_no", F.inline(F.expr(parsed)))
 
 
 def _templates(lines: DataFrame, required: Column) -> DataFrame:
@@ -114,7 +129,7 @@ def _templates(lines: DataFrame, required: Column) -> DataFrame:
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The lines to drop: the document's ``key``, ``line_no`` from 0, the ``template`` hash and its ``n_texts``."""
     lines = scratch_table(_parsed_lines(docs, tree), "parsed-lines")
-    required = _required_texts(tree)
+    required = _required_texts(tree, lines.select("key.text_hash").distinct().count())
     matched = lines.join(_templates(lines, required), "shape").select("key", "line_no", "template", "n_words")
     # The join leaves the lines of a very common template side by side, so they are dealt out again.
     matched = scratch_table(matched.hint("rebalance"), "templated-lines", release_shuffles=True)

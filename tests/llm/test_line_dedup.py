@@ -44,6 +44,16 @@ def test_the_longer_a_line_the_fewer_texts_must_hold_it(spark, n_words, n_texts)
     assert [result[key]["text"] for key in sorted(result)] == [*map(prose, range(n_texts)), *too_few]
 
 
+def test_widespread_short_lines_go_and_those_that_repeat_by_chance_stay(spark):
+    # Made-up banners, two of them in a script without spaces.
+    banners = ["Advertisement"] * 30 + ["Privacy Policy"] * 20 + ["版权所有2024未经许可不得转载", "このサイトについて"] * 10
+    natural = ["Yes."] * 29 + ["Thank you."] * 19 + ["}"] * 100 + [f"Chapter {number}" for number in range(100)]
+    bodies = [prose(number, 8) for number in range(3000)]
+    texts = [f"{body}\n{line}" for body, line in zip(bodies, banners + natural)] + bodies[len(banners + natural):]
+    result = by_id(dedup_lines(documents(spark, texts)))
+    assert [result[key]["text"] for key in sorted(result)] == bodies[:len(banners)] + texts[len(banners):]
+
+
 def repeated_paragraphs(holders):
     """The lines of twelve or more words that enough texts hold for their length, but for a few replaced words."""
     leaves, repeated = {}, set()
@@ -67,6 +77,7 @@ def test_every_frequent_line_goes_and_rare_lines_stay(spark, corpus_dir, texts):
             holders.setdefault(line, set()).add(text)
     frequent = {line for line, own in holders.items() if len(own) >= 10 and len(words_of(line)) >= 3}
     frequent |= {line for line, own in holders.items() if len(own) > 1 and len(own) * len(words_of(line)) > 100}
+    frequent |= {line for line, own in holders.items() if len(own) >= 20 and any(map(str.isalpha, line))}
     recurring = frequent | repeated_paragraphs(holders)
     result = by_id(queries.deduplicated_lines(spark, corpus_dir))
     assert frequent and result.keys() == texts.keys()
