@@ -10,7 +10,8 @@ in place of a tree that is updated line by line, so the templates do not depend
    others become wildcards too. That is its template.
 4. A template recurs if enough different texts hold it. The longer the line, the fewer it takes.
 
-Everything runs as Spark SQL expressions, and only 64-bit hashes are shuffled until the lines are removed.
+Everything runs as Spark SQL expressions, and only 64-bit hashes are shuffled until the lines are removed
+or, to spare near copies, texts are compared.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.llm.frames import TEXT_SQL, let, once, row_key, stored_for_join, unused_name, whole_text, with_fields
+from cohortscope.session import task_count
 from cohortscope.storage import scratch_table
 
 _VALUE_TOKEN = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+"
@@ -29,6 +31,7 @@ _WILDCARD = "<*>"
 # Spelled without ranges, a character class is one table lookup for Java's matcher.
 _NEEDS_REWRITING = r"[0123456789:@\t\x0B\f\r]"
 _UNSPACED_LETTER = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
+_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,10 @@ class TemplateTree:
     Short lines such as ``Yes.`` do repeat by chance. Those of one, two, ... tokens are compared exactly, and must
     be in the matching one of ``short_shares`` of all texts with a letter, and in twice ``min_documents`` at least.
     Where such a line is in a script without spaces, two letters count as a word.
+
+    ``spare_near_copies`` extends ``keep_first`` to the texts that resemble the first: within a factor of two in
+    words, and with most of their five-word shingles in it. They lose other lines as the first text does, so a
+    similarity join can still link them.
     """
 
     depth: int = 2
@@ -56,6 +63,7 @@ class TemplateTree:
     short_shares: tuple[float, ...] = (0.01, 0.001)
     keep_first: bool = False
     paragraph_words: int | None = 50
+    spare_near_copies: bool = False
 
     def __post_init__(self) -> None:
         if min(self.depth, self.max_fields) < 1 or self.min_documents < 2:
@@ -66,6 +74,8 @@ class TemplateTree:
             raise ValueError("similarity must lie in (0, 1]")
         if self.paragraph_words is not None and self.paragraph_words < 1:
             raise ValueError("paragraph_words must be positive or None")
+        if self.spare_near_copies and not self.keep_first:
+            raise ValueError("spare_near_copies needs keep_first")
 
 
 def _required_texts(tree: TemplateTree, n_texts: int) -> Column:
@@ -126,6 +136,37 @@ def _templates(lines: DataFrame, required: Column) -> DataFrame:
     return eligible.selectExpr("shape", f"xxhash64(sort_array({constants})) AS template")
 
 
+def _shingles(text: str) -> str:
+    window = ", ".join(f"get(words, i + {offset})" for offset in range(_SHINGLE_WORDS))
+    hashes = f"transform(sequence(0, greatest(size(words) - {_SHINGLE_WORDS}, 0)), i -> xxhash64({window}))"
+    return let(f"array_distinct({hashes})", words=rf"array_remove(split(lower({text}), r'\s'), '')")
+
+
+def _near_copies(docs: DataFrame, lines: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs of ``text_hash`` and ``first_text`` in ``found`` where the text resembles that first text.
+
+    Shingles are compared, not lines, because a near copy may have an edit in almost every line.
+    """
+    # Rows that repeat both id and text share a key, and their lines must count once.
+    sizes = lines.groupBy("key").agg(F.expr("round(avg(n_words) * size(collect_set(line_no))) AS size"))
+    sizes = stored_for_join(sizes.groupBy("key.text_hash").agg(F.max("size").alias("size")), "text-sizes")
+    pairs = stored_for_join(found.select("text_hash", "first_text").distinct(), "line-sharers")
+    pairs = pairs.join(sizes, "text_hash").join(sizes.toDF("first_text", "first_size"), "first_text")
+    pairs = pairs.where("greatest(size, first_size) <= 2 * least(size, first_size)").select("text_hash", "first_text")
+    pairs = stored_for_join(pairs.hint("rebalance"), "copy-candidates")
+    wanted = pairs.selectExpr("explode(array(text_hash, first_text)) AS text_hash").distinct()
+    # Folding exact copies ahead of the join keeps a large group of them out of a single task.
+    texts = docs.select(row_key()["text_hash"].alias("text_hash"), whole_text().alias("copy"))
+    texts = texts.dropDuplicates(["text_hash"]).join(stored_for_join(wanted, "wanted-texts"), "text_hash", "left_semi")
+    texts = stored_for_join(texts, "compared-texts")
+    compared = pairs.join(texts.toDF("first_text", "original"), "first_text")
+    # Comparing costs far more than the size of the rows suggests, so the number of tasks is given.
+    compared = compared.repartition(task_count(docs.sparkSession), "text_hash").join(texts, "text_hash")
+    is_alike = let(f"2 * size(array_intersect(own, {_shingles('original')})) > size(own)", own=_shingles("copy"))
+    compared = compared.select("text_hash", "first_text", once(F.expr(is_alike)).alias("is_alike"))
+    return stored_for_join(compared.where("is_alike").drop("is_alike"), "near-copies")
+
+
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The lines to drop: the document's ``key``, ``line_no`` from 0, the ``template`` hash and its ``n_texts``."""
     lines = scratch_table(_parsed_lines(docs, tree), "parsed-lines")
@@ -138,7 +179,11 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     )
     recurring = stored_for_join(recurring.where(F.col("n_texts") >= required).drop("n_words"), "recurring-templates")
     found = matched.drop("n_words").join(recurring, "template")
-    return (found.where("key.text_hash != first_text") if tree.keep_first else found).drop("first_text")
+    if tree.keep_first:
+        found = found.withColumn("text_hash", F.col("key.text_hash")).where("text_hash != first_text")
+    if tree.spare_near_copies:
+        found = found.join(_near_copies(docs, lines, found), ["text_hash", "first_text"], "left_anti")
+    return found.drop("text_hash", "first_text")
 
 
 def _beside_drops(docs: DataFrame, name: str, tree: TemplateTree) -> DataFrame:

@@ -37,10 +37,10 @@ def _without_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out recurring lines, drop the documents that this empties, and bring ``n_chars`` up to date.
 
-    The first text that holds a template keeps it, so a large group of near copies still has its original.
-    Null and empty texts pass as they are.
+    The first text that holds a template keeps it, and so do its near copies, so that the join finds a group
+    of any size. Null and empty texts pass as they are.
     """
-    return _without_lines(docs, TemplateTree(keep_first=True, paragraph_words=None))
+    return _without_lines(docs, TemplateTree(keep_first=True, paragraph_words=None, spare_near_copies=True))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -53,6 +55,29 @@ def test_a_repeated_paragraph_stays_once_and_still_links_near_copies(spark, fold
     assert deduplicated(spark, texts, folder) == {0: texts[0], 1: prose(4), 2: texts[2]}
 
 
+def one_word_variants(seed, count):
+    """A made-up text, and copies of it that each have one word replaced."""
+    draw = random.Random(seed)
+    lines = [prose(seed + number, n_words) for number, n_words in enumerate([4, 47, 75, 43, 95, 11, 49, 130])]
+    yield "\n".join(lines)
+    for number in range(1, count):
+        edited = [line.split() for line in lines]
+        words = draw.choice(edited)
+        words[draw.randrange(len(words))] = prose(number, 3).replace(" ", "")
+        yield "\n".join(map(" ".join, edited))
+
+
+def test_a_group_of_near_copies_ends_as_one_document_whatever_its_size(spark, folder):
+    texts = [*one_word_variants(100, 9), *one_word_variants(200, 100), *one_word_variants(300, 1000)]
+    assert deduplicated(spark, texts, folder) == {key: texts[key] for key in (0, 9, 109)}
+
+
+def test_near_copies_that_share_one_line_stay_linked_and_still_lose_boilerplate(spark, folder):
+    copies = [f"{prose(1, 60)}\n{prose(2, 150 + number)}" for number in range(12)]
+    texts = [f"{text}\n{FOOTER}" for text in [prose(3, 200), *copies]]
+    assert deduplicated(spark, texts, folder) == {0: texts[0], 1: copies[0]}
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, folder)) == []
