@@ -16,7 +16,7 @@ import pyarrow as pa
 from cohortscope.llm.batches import bounds_of, find, mix
 
 ORDER = 4
-_BITS = 16
+BITS = 16
 _GAP = ord(" ")
 _FIRST_SURROGATE, _N_SURROGATES = 0xD800, 0x800
 
@@ -36,7 +36,7 @@ class Alphabet:
         for point, category in enumerate(map(unicodedata.category, map(chr, range(len(symbols))))):
             if category[0] in "LM":
                 lower = ord(chr(point).lower()[0])
-                symbols[point] = lower if lower < 1 << _BITS else _FIRST_SURROGATE + lower % _N_SURROGATES
+                symbols[point] = lower if lower < 1 << BITS else _FIRST_SURROGATE + lower % _N_SURROGATES
         return cls(symbols)
 
     def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,9 +53,9 @@ class Alphabet:
 
         backwards = np.append(np.delete(symbols, surplus)[::-1], np.full(ORDER, _GAP, np.uint16)).astype("<u2")
         ngrams = np.ndarray(bounds[-1], "<u8", backwards, strides=(2,))[::-1].copy()
-        gaps = sum(_GAP << _BITS * place for place in range(ORDER))
+        gaps = sum(_GAP << BITS * place for place in range(ORDER))
         for known in range(1, ORDER):
-            at, own = bounds[:-1][np.diff(bounds) >= known] + known - 1, (1 << _BITS * known) - 1
+            at, own = bounds[:-1][np.diff(bounds) >= known] + known - 1, (1 << BITS * known) - 1
             ngrams[at] = ngrams[at] & own | gaps & ~own
         return ngrams, bounds
 
@@ -78,7 +78,25 @@ class HashArray:
 
 
 def _suffix(ngrams: np.ndarray, order: int) -> np.ndarray:
-    return ngrams & (1 << _BITS * order) - 1
+    return ngrams & (1 << BITS * order) - 1
+
+
+@dataclass(frozen=True)
+class OrderCounts:
+    """Some or all n-grams of one order, with their counts and the totals of their contexts.
+
+    The totals, and the numbers of n-grams seen ``once`` and ``twice``, cover those left out as well.
+    """
+
+    ngrams: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    once: int
+    twice: int
+
+    @property
+    def discount(self) -> float:
+        return self.once / (self.once + 2 * self.twice) if self.once and self.twice else 0.75
 
 
 @dataclass(frozen=True)
@@ -91,15 +109,23 @@ class CharacterModel:
     @classmethod
     def estimate(cls, ngrams: np.ndarray, counts: np.ndarray) -> CharacterModel:
         """From distinct four-grams and their counts. A shorter n-gram counts the characters that it can follow."""
-        shares, backoffs = [], []
+        orders = []
         for order in range(ORDER, 0, -1):
-            once, twice = np.sum(counts == 1), np.sum(counts == 2)
-            discount = once / (once + 2 * twice) if once and twice else 0.75
-            contexts, context_of, followers = np.unique(ngrams >> _BITS, return_inverse=True, return_counts=True)
-            totals = np.bincount(context_of, counts)
-            shares.insert(0, HashArray.of(ngrams, (counts - discount) / totals[context_of], default=0))
-            backoffs.insert(0, HashArray.of(contexts, discount * followers / totals, default=1))
+            _, context_of = np.unique(ngrams >> BITS, return_inverse=True)
+            totals = np.bincount(context_of, counts)[context_of]
+            orders.insert(0, OrderCounts(ngrams, counts, totals, np.sum(counts == 1), np.sum(counts == 2)))
             ngrams, counts = np.unique(_suffix(ngrams, order - 1), return_counts=True)
+        return cls.of(orders)
+
+    @classmethod
+    def of(cls, orders: list[OrderCounts]) -> CharacterModel:
+        """From the counts of each order from 1. A context passes down all that its listed n-grams do not take."""
+        shares, backoffs = [], []
+        for order in orders:
+            contexts, first, context_of = np.unique(order.ngrams >> BITS, return_index=True, return_inverse=True)
+            taken, totals = order.counts - order.discount, order.totals[first]
+            shares.append(HashArray.of(order.ngrams, taken / order.totals, default=0))
+            backoffs.append(HashArray.of(contexts, (totals - np.bincount(context_of, taken)) / totals, default=1))
         return cls(shares, backoffs)
 
 
@@ -115,12 +141,12 @@ class Lookups:
         suffixes = [_suffix(ngrams, order) for order in range(1, ORDER + 1)]
         return cls(
             [np.unique(mix(keys), return_inverse=True) for keys in suffixes],
-            [np.unique(mix(keys >> _BITS), return_inverse=True) for keys in suffixes],
+            [np.unique(mix(keys >> BITS), return_inverse=True) for keys in suffixes],
         )
 
     def probabilities(self, model: CharacterModel) -> np.ndarray:
         """The probability of each four-gram's last symbol after the others. It is never zero."""
-        probabilities = 2.0**-_BITS
+        probabilities = 2.0**-BITS
         for (ngrams, ngram_of), (contexts, context_of), shares, backoffs in zip(
             self.suffixes, self.contexts, model.shares, model.backoffs
         ):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortscope.functions.columns import column
 from cohortscope.llm.batches import broadcast, run_sums, sliced_udf, slices
 from cohortscope.llm.frames import whole_text, with_fields
-from cohortscope.llm.kneser_ney import Alphabet, CharacterModel, Lookups
+from cohortscope.llm.kneser_ney import BITS, ORDER, Alphabet, CharacterModel, Lookups, OrderCounts
 from cohortscope.llm.network import fit_temperature, softmax
 from cohortscope.storage import scratch_table
 
@@ -83,6 +83,44 @@ def _calibration_rule(examples: DataFrame, max_rows: int) -> Column:
     return F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52 < F.coalesce(share, F.lit(0))
 
 
+def _by_language(rows: DataFrame) -> dict[str, pa.Table]:
+    table = rows.toArrow()
+    return {name: table.filter(pc.equal(table["language"], name)) for name in table["language"].unique().to_pylist()}
+
+
+def _ngram_counts(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return part["ngram"].to_numpy().view(np.uint64), part["n"].to_numpy()
+
+
+def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
+    """As many four-grams as fit, by their share of their language. Those with equal shares stay or go together."""
+    # A language of n symbols has at most sqrt(2n) different counts, so these windows see few rows.
+    classes = counts.groupBy("language", "n").agg(F.count("*").alias("size"))
+    classes = classes.withColumn("share", F.expr("n / sum(n * size) OVER (PARTITION BY language)"))
+    classes = classes.withColumn("needed", F.expr("sum(size) OVER (ORDER BY share DESC)"))
+    cutoffs = classes.where(F.col("needed") <= max_ngrams).groupBy("language").agg(F.min("n").alias("cutoff"))
+    return counts.join(F.broadcast(cutoffs), "language").where("n >= cutoff").select("language", "ngram")
+
+
+def _pruned_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
+    """Models of the most frequent four-grams and their suffixes, with every statistic taken from all ``counts``."""
+    kept, orders = scratch_table(_most_frequent(counts, max_ngrams), "kept-ngrams"), {}
+    for order in range(ORDER, 0, -1):
+        rare = counts.groupBy("language").agg(F.expr("count_if(n = 1)"), F.expr("count_if(n = 2)"))
+        rare = {language: (once, twice) for language, once, twice in rare.collect()}
+        rows = counts.withColumn("context", F.shiftrightunsigned("ngram", BITS))
+        totals = rows.groupBy("language", "context").agg(F.sum("n").alias("total"))
+        rows = rows.join(kept, ["language", "ngram"], "left_semi").join(totals, ["language", "context"])
+        for language, part in _by_language(rows.drop("context")).items():
+            listed = OrderCounts(*_ngram_counts(part), part["total"].to_numpy(), *rare[language])
+            orders.setdefault(language, []).insert(0, listed)
+        if order > 1:
+            suffix = F.col("ngram").bitwiseAND((1 << BITS * (order - 1)) - 1).alias("ngram")
+            counts = scratch_table(counts.groupBy("language", suffix).agg(F.count("*").alias("n")), "continuations")
+            kept = kept.select("language", suffix).distinct()
+    return {language: CharacterModel.of(own) for language, own in orders.items()}
+
+
 def _estimate(examples: DataFrame, max_ngrams: int) -> LanguageModels:
     alphabet = Alphabet.build()
     shipped = broadcast(examples.sparkSession, alphabet)
@@ -100,13 +138,12 @@ def _estimate(examples: DataFrame, max_ngrams: int) -> LanguageModels:
 
     partial = examples.mapInArrow(count, "language string, ngram bigint, n bigint")
     counts = scratch_table(partial.groupBy("language", "ngram").agg(F.sum("n").alias("n")), "ngram-counts")
-    totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
-    # At most k n-grams can each make up a k-th of a language, which bounds what is collected without a sort.
-    frequent = F.col("n") / F.col("total") >= totals.count() / max_ngrams
-    table = counts.join(F.broadcast(totals), "language").where(frequent).drop("total").toArrow()
-    languages = sorted(table["language"].unique().to_pylist())
-    parts = (table.filter(pc.equal(table["language"], language)) for language in languages)
-    models = [CharacterModel.estimate(part["ngram"].to_numpy().view(np.uint64), part["n"].to_numpy()) for part in parts]
+    if counts.count() <= max_ngrams:
+        fitted = {name: CharacterModel.estimate(*_ngram_counts(part)) for name, part in _by_language(counts).items()}
+    else:
+        fitted = _pruned_models(counts, max_ngrams)
+    languages = sorted(fitted)
+    models = [fitted[language] for language in languages]
     return LanguageModels(alphabet, languages, models, usual=np.full(len(languages), math.inf))
 
 
@@ -141,7 +178,7 @@ def fit_language_models(
     """Learn a model for each value of the column ``language`` from the rows where it is not null.
 
     About ``calibration_rows`` texts at most are set aside, and the four-grams of all others are counted. The
-    models hold ``max_ngrams`` four-grams at most, in equal shares; rarer ones are scored by their shorter
+    models hold them all while they fit ``max_ngrams``. Beyond that the rarest are scored by their shorter
     suffixes. The texts set aside fix a cutoff that rejects about ``false_rejection`` of texts in a known
     language. A language with too few texts for that is learned but never rejected.
     """

@@ -64,6 +64,21 @@ def test_an_unknown_language_is_rejected_and_known_ones_rarely_are(spark):
         assert language == "cc" or set(predicted) == {language}
 
 
+@pytest.mark.parametrize("shortfall", [0, 500])
+def test_four_grams_go_only_beyond_the_budget_and_the_rest_keep_their_shares(spark, alphabet, shortfall):
+    texts = [prose(1, 2000), "ba " * 5000, "한국어 글자 " * 9]
+    ngrams, counts = np.unique(alphabet.ngrams(pa.array(texts))[0], return_counts=True)
+    whole, budget = CharacterModel.estimate(ngrams, counts), len(ngrams) - shortfall
+    [model] = fit_language_models(documents(spark, texts), max_ngrams=budget).models
+    sizes = [np.sum(counts >= cutoff) for cutoff in np.unique(counts)]
+    assert len(model.shares[-1].hashes) == max(size for size in sizes if size <= budget)
+    for kept, expected in zip(model.shares, whole.shares):
+        assert kept.get(kept.hashes) == pytest.approx(expected.get(kept.hashes))
+    for context in (" ba", "ace", "한국어", "zzz"):
+        continuations = packed(context + "\0") + np.arange(2**16, dtype=np.uint64)
+        assert Lookups.of(continuations).probabilities(model).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_odd_rows_ties_and_empty_tables(spark):
     docs = documents(
         spark, ["same words", "same words", None, "12 !?", "other"], [1, 1, 2, None, 4], ["zz", "aa", "en", "de", None]
