@@ -21,9 +21,12 @@ from cohortscope.llm import bpe, pii_labelers, secret_scan
 from cohortscope.llm.batches import slices
 from cohortscope.llm.chat import MAX_PART_BYTES, format_conversations, read_tagged_turns, unescape
 from cohortscope.llm.decontamination import find_contamination
+from cohortscope.llm.filter_audit import REPEAT_FILTER, TEXT_FILTERS, audit_filter_orders, standard_failures
+from cohortscope.llm.infilling import fill_in_middle, restore
 from cohortscope.llm.jaccard_join import near_duplicate_groups
 from cohortscope.llm.language_id import fit_language_models, identify_language
 from cohortscope.llm.line_dedup import dedup_lines
+from cohortscope.llm.mixing import Mixture, cyclic_weights, plan_mix
 from cohortscope.llm.pii import find_personal_data, fit_span_classifiers
 from cohortscope.llm.quality_classifier import fit_quality_model, score_quality
 from cohortscope.llm.quality_rules import judge_documents
@@ -31,6 +34,8 @@ from cohortscope.llm.spans import listed
 from cohortscope.llm.tables import read_documents
 
 QUALITY_CUTOFF = 0.3
+SOURCE_WEIGHTS = (5, 2, 1)
+MIXTURE = Mixture(budget=1.5, max_epochs=2)
 
 
 def _in_fold(n_folds: int, fold: int) -> Column:
@@ -141,3 +146,29 @@ def audit_formatting(turns: DataFrame, max_part_bytes: int = MAX_PART_BYTES) ->
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines whose template recurs across the corpus."""
     return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of one and a half corpora, with no source taken over twice."""
+    planned = plan_mix(read_documents(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS), MIXTURE)
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what the five standard filters remove at each step of each order, good and toxic texts included."""
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.expr("bool_or(quality = 1) AS is_good"), F.expr("bool_or(toxic = 1) AS is_toxic")
+    )
+    rows = standard_failures(read_documents(spark, data_dir), F.col("lang")).join(labels, "doc_id", "left")
+    failures = {letter: F.col(letter) for letter in (*TEXT_FILTERS, REPEAT_FILTER)}
+    tracked = {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
+    return audit_filter_orders(rows, failures, F.col("part"), tracked).selectExpr("* EXCEPT (`filter`)", "`filter`")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cuts for filling in the middle, with digests of its output and of the text restored from that."""
+    return fill_in_middle(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -83,7 +83,9 @@ def test_an_empty_corpus_gives_no_tokens(spark, folder):
     assert rows_of(corpus_pipeline.run(spark, folder)) == []
 
 
-@pytest.mark.parametrize("query", [queries.quality_verdicts, queries.personal_data_spans, queries.deduplicated_lines])
+@pytest.mark.parametrize(
+    "query", [queries.quality_verdicts, queries.personal_data_spans, queries.deduplicated_lines, queries.source_mix]
+)
 def test_sql_only_operators_never_leave_the_jvm(spark, small_dir, query, monkeypatch):
     frame, plans = type(spark.range(0)), []
     write = frame.write.fget
