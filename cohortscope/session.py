@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Model families that are tuned side by side each get a pool, and so an equal share of the cluster.
+    "spark.scheduler.mode": "FAIR",
+    # Every stage allocates a whole block, however little it ships, and tree learners run thousands of stages.
+    "spark.broadcast.blockSize": "256k",
     # The streams keep their state for good, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

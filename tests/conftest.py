@@ -9,6 +9,9 @@ import pytest
 from cohortscope.session import session_builder
 from tests.odd_rows import ODD_ROWS
 
+# The tests run thousands of tiny jobs, which never repay the work of the optimising compiler.
+JVM_OPTIONS = "-Xms3g -Xmn512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,7 @@ def spark(tmp_path_factory):
         session_builder("cohortscope-tests")
         .master("local[*]")
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", "-Xms3g -Xmn512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.executorEnv.NUMPY_MADVISE_HUGEPAGE", "0")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
