@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
+_POOL_PROPERTY = "spark.scheduler.pool"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -50,12 +52,28 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def run_together(jobs: Iterable[Callable[[], T]]) -> list[T]:
+def driver_heap_bytes(spark: SparkSession) -> int:
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Submit this thread's jobs to a pool of their own, which the fair scheduler gives an equal share of the cores."""
+    context = spark.sparkContext
+    before = context.getLocalProperty(_POOL_PROPERTY)
+    context.setLocalProperty(_POOL_PROPERTY, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_POOL_PROPERTY, before)
+
+
+def run_together(jobs: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order.
 
-    The jobs inherit the caller's job group, so cancelling it cancels them too.
+    The jobs inherit the caller's pool and job group, so cancelling it cancels them too. After a failure, those
+    that are still waiting never start.
     """
     inherit = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inherit(job)) for job in jobs]
-        return [future.result() for future in futures]
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(lambda job: job(), [inherit(job) for job in jobs]))

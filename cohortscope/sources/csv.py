@@ -23,6 +23,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A line that does not end inside quotes. A quote opens a field only at the field's start.
+_WHOLE_RECORD = r'''\A(?:[^"]++|(?<![^,])"(?:[^"]++|"")*+"|(?<=[^,])")*+\z'''
 
 
 def present_sql(cell: str) -> str:
@@ -44,6 +46,28 @@ def read_text_cells(spark: SparkSession, path: str, multiline: bool = True) -> D
     return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
 
 
+def has_multiline_fields(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """Whether a quoted field holds a line break, by a parallel scan. If none does, Spark can split the files."""
+    return not spark.read.text(list(paths)).where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+
+
+def read_records(spark: SparkSession, paths: Sequence[str], n_fields: int, multiline: bool) -> DataFrame:
+    """Every record of the files, headers included: its first ``n_fields`` as ``fields``, and where it stands.
+
+    That is its ``location``, the ``start`` of its split, and a ``position`` that counts on within the split.
+    """
+    names = [f"_c{position}" for position in range(max(n_fields, 2))]
+    reader = spark.read.options(**_DIALECT | {"header": False}, multiLine=multiline, lineSep="\n")
+    # Naming the line separator keeps the parser from rewriting line ends in fields, but leaves the CR of a CRLF.
+    cells = reader.schema(", ".join(f"{name} string" for name in names)).csv(list(paths))
+    return cells.where(r"NOT (_c0 <=> '\r' AND _c1 IS NULL)").selectExpr(
+        "replace(url_decode(replace(_metadata.file_path, '+', '%2B')), ':///', ':/') AS location",
+        "_metadata.file_block_start AS start",
+        "monotonically_increasing_id() AS position",
+        rf"transform(array({', '.join(names)}), cell -> regexp_replace(cell, r'\r\z', '')) AS fields",
+    )
+
+
 def _present_cells(cells: DataFrame) -> DataFrame:
     return cells.selectExpr(*(f"{present_sql(quoted(name))} AS {quoted(name)}" for name in cells.columns))
 
@@ -68,7 +92,7 @@ def with_inferred_types(cells: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """A CSV file, compressed or not, or a folder of such files with one header, typed from all its cells."""
-    cells = _present_cells(read_text_cells(spark, path, multiline))
+    cells = _present_cells(read_text_cells(spark, path, multiline and has_multiline_fields(spark, [path])))
     return with_inferred_types(cells, cells.columns)
 
 

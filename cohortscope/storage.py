@@ -3,7 +3,8 @@
 An output folder holds numbered versions (``v00001``, ``v00002``, ...). A version counts once its
 marker file exists, so a reader never sees half a result and a failed run leaves the previous one
 standing. Publishing replaces earlier versions for readers but deletes nothing; expiring them is
-left to the retention policy of the storage. Scratch tables go when the application ends.
+left to the retention policy of the storage. Scratch tables go with their ``stored_step``, or else when the
+application ends.
 """
 
 from __future__ import annotations
@@ -12,17 +13,25 @@ import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager, nullcontext
+from contextvars import ContextVar
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortscope.session import run_together
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _VERSION_NAME = re.compile(r"v(\d{5,})")
 _STARTED, _REPLACES, _APPENDS = "_STARTED", "_PUBLISHED", "_APPENDED"
 
+# The scratch folders that the innermost ``stored_step`` has made so far.
+_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -61,9 +70,36 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{combined:064x}"
 
 
-def file_names(spark: SparkSession, path: str) -> Iterator[str]:
-    """The names of the files at or under ``path``, listed only as far as they are asked for."""
-    return (file.getPath().getName() for file in _files_under(spark, path))
+def file_sizes(spark: SparkSession, root: str) -> dict[str, int]:
+    """The bytes of every file at or under ``root``, by qualified path. A level's folders are listed side by side."""
+    files, location = _locate(spark, root)
+
+    def entries(folder) -> list[tuple]:
+        return [(entry.getPath(), entry.getLen() if entry.isFile() else None) for entry in files.listStatus(folder)]
+
+    sizes, folders = {}, [location]
+    while folders:
+        level = list(chain.from_iterable(run_together(partial(entries, folder) for folder in folders)))
+        sizes |= {path.toString(): size for path, size in level if size is not None}
+        folders = [path for path, size in level if size is None]
+    return sizes
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new path, which may lie on another file system."""
+    places = *_locate(spark, source), *_locate(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, False, spark._jsc.hadoopConfiguration())
+
+
+def literal_path(path: str) -> str:
+    """``path`` for Spark's readers, which would take some of its characters for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _create_empty(spark: SparkSession, path: str) -> None:
@@ -131,6 +167,7 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Yield a ``new_folder`` to write, and have it removed when the application ends."""
     path = new_folder(spark, label)
+    _step_folders.get([]).append(path)
     try:
         yield path
     finally:
@@ -151,6 +188,21 @@ def scratch_table(
         return save_table(df, path, partition_by)
 
 
+def stored_step(step: Callable[[], DataFrame], label: str, release_shuffles: bool = False) -> DataFrame:
+    """The result of ``step`` as a ``scratch_table``. The scratch folders that it made on the way are then removed."""
+    made: list[str] = []
+    outer = _step_folders.set(made)
+    try:
+        result = step()
+    finally:
+        _step_folders.reset(outer)
+    stored = scratch_table(result, label, release_shuffles=release_shuffles)
+    for path in made:
+        files, location = _locate(stored.sparkSession, path)
+        files.delete(location, True)
+    return stored
+
+
 def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
     files, location = _locate(spark, folder)
     if not files.exists(location):

@@ -6,9 +6,11 @@ import io
 import math
 import random
 import re
+import uuid
 from collections import Counter
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
@@ -159,7 +161,7 @@ def test_absent_roots_are_skipped_but_finding_nothing_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No CSV file"):
         folders.find_csv_files(spark, roots)
     (tmp_path / "a.csv/b/c/d/_deep.CSV").touch()
-    assert folders.find_csv_files(spark, roots).collect() == [(f"file:{tmp_path}/a.csv/b/c/d/_deep.CSV", 0)]
+    assert folders.find_csv_files(spark, roots) == {f"file:{tmp_path}/a.csv/b/c/d/_deep.CSV": 0}
 
 
 def test_restored_uploads_cannot_leave_their_folder(spark, tmp_path):
@@ -218,27 +220,71 @@ def test_a_folder_tree_is_one_cohort(spark, tmp_path):
     )
 
 
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "600")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.mark.parametrize("multiline", [True, False])
-def test_a_large_file_is_cut_exactly_between_its_records(spark, tmp_path, monkeypatch, multiline):
-    monkeypatch.setattr(csv_tree, "CHUNK_BYTES", 23)
+def test_a_large_file_is_split_unless_fields_hold_line_breaks(spark, tmp_path, monkeypatch, small_splits, multiline):
+    monkeypatch.setattr(csv_tree, "SMALL_FILE_BYTES", 23)
     cells = ["plain", '5" disk', '"a, ""b"""', "é😀", '""'] + [
-        '"line\n,""\nbreaks"', '"' + "long\n" * 30 + '"'
+        '"line\n,""\r\nbreaks"', '"' + "long\n" * 30 + '"'
     ] * multiline
     draw = random.Random(0)
     ends = draw.choices(["\n", "\r\n", "\n\n"], k=300)
     lines = (f"{number},{draw.choice(cells)},{draw.choice(cells)}{end}" for number, end in enumerate(ends))
-    text = '\n"n",a,b\r\n' + "".join(lines).rstrip()
+    text = '\r\n"n",a,b\r\n' + "".join(lines).rstrip()
     (tmp_path / "large.csv").write_bytes(text.encode("utf-8-sig"))
     _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
-    assert csv_tree.record_blocks(spark, [str(tmp_path)], multiline).count() > 150
-    found = CohortSource(str(tmp_path), "b", multiline=multiline).load(spark).rows.collect()
+    n_splits = csv_tree.CsvTree.open(spark, [str(tmp_path)]).cells([]).select("start").distinct().count()
+    assert n_splits == 1 if multiline else n_splits > 8
+    found = CohortSource(str(tmp_path), "b").load(spark).rows.collect()
     assert sorted(found) == [(int(n) + 1, int(n), a or None, b or None) for n, a, b in records]
     assert csv_tree.csv_file_shapes(spark, [str(tmp_path)], "b").first()[1:] == (len(text.encode()) + 3, 3, 300, True)
 
 
-def test_a_compressed_csv_is_a_cohort_too(spark, tmp_path):
-    (tmp_path / "cohort.csv.gz").write_bytes(gzip.compress(b"x,y\n0.5,1\n"))
-    assert CohortSource(str(tmp_path), "y").load(spark).rows.collect() == [(1, 0.5, 1)]
+@pytest.fixture
+def mount(spark, tmp_path):
+    """``tmp_path`` under a scheme that only Hadoop's file systems can open."""
+    store = f"store{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./data", tmp_path.as_uri())
+    return f"viewfs://{store}/data"
+
+
+@pytest.mark.parametrize("name", ["cohort [1].csv", "cohort.csv.gz", "export.txt", "zipped/part.csv.gz"])
+def test_any_csv_that_spark_can_read_is_a_cohort(spark, tmp_path, mount, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_bytes((gzip.compress if name.endswith(".gz") else bytes)(b"x,y\n0.5,1\n"))
+    assert CohortSource(f"{mount}/{name.partition('/')[0]}", "y").load(spark).rows.collect() == [(1, 0.5, 1)]
+
+
+@pytest.mark.parametrize("small_file_bytes", [8, 100], ids=["some large", "all small"])
+def test_every_csv_of_a_tree_is_read_whatever_lies_beside_it(spark, tmp_path, mount, monkeypatch, small_file_bytes):
+    monkeypatch.setattr(csv_tree, "SMALL_FILE_BYTES", small_file_bytes)
+    files = {
+        ".csv": "x,y\n1,0\n", "_old/a.csv": "y,x\n0,2\n", "sub/_b.csv": "x,y\n3,0\n4,0\n",
+        "sub/c+d %41 [é].csv": "x,y\n5,0\n6,0\n", "sub/e.csv": "y,x\n0,7\n0,8\n", "sub/empty.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    for stray in ("a.csv.gz", "old.csv.gz", "z.csv.gz"):
+        (tmp_path / stray).write_bytes(gzip.compress(b"x,y\n9,1\n"))
+    pd.DataFrame({"x": [9], "y": [1]}).to_parquet(tmp_path / "0.parquet")
+    assert sorted(CohortSource(mount, "y").load(spark).rows.collect()) == [(x, x, 0) for x in range(1, 9)]
+    assert sorted(csv_tree.csv_file_shapes(spark, [mount, f"{mount}/sub"], "y").collect()) == [
+        (f"{mount}/{name}", len(text), 2 * bool(text), text.count("0"), bool(text)) for name, text in files.items()
+    ]
+
+
+def test_a_folder_of_two_other_formats_is_refused(spark, tmp_path):
+    for name in ("a.parquet", "b.csv.gz"):
+        (tmp_path / name).touch()
+    with pytest.raises(ValueError, match="both Parquet and compressed CSV"):
+        CohortSource(str(tmp_path), "y").load(spark)
 
 
 def test_the_csv_cohort_is_profiled_from_all_its_records(spark, small_dir):
