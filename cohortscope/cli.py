@@ -16,6 +16,7 @@ from cohortscope.models.tuning import FAMILIES
 from cohortscope.plans.benchmark import run_benchmark
 from cohortscope.plans.profile import run_profile
 from cohortscope.plans.report import run_report
+from cohortscope.plans.search import run_search
 from cohortscope.plans.study import run_study
 from cohortscope.plans.training import TrainingOptions, run_training
 from cohortscope.plans.workflow import STAGES, run_workflow
@@ -36,6 +37,10 @@ def _options(args: argparse.Namespace) -> TrainingOptions:
     return TrainingOptions(**{option.name: given[option.name] for option in fields(TrainingOptions)})
 
 
+def _row_bound(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
 def discover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the CSV files under some folders, with their size and shape."""
     return csv_file_shapes(spark, args.roots, args.target)
@@ -51,6 +56,12 @@ def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_training(spark, _source(args), args.family, args.output, _options(args), args.explain).metrics
 
 
+def search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Cross-validate one family's whole grid on all rows, and refit and save the winner."""
+    fits = run_search(spark, _source(args), args.family, args.output, args.grid, args.folds)
+    return fits.orderBy("config_no", "fold")
+
+
 def benchmark(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare model families on one hold-out."""
     return run_benchmark(spark, _source(args), args.output, _options(args), args.families).orderBy("place")
@@ -101,7 +112,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     for name, default, meaning in (
         ("--search-rows", defaults.limits.search_rows, "rows that the trial models of a tree search learn from"),
-        ("--max-tree-leaves", defaults.limits.max_tree_leaves, "leaves of one tree, whatever its depth"),
+        ("--tree-rows", defaults.limits.tree_rows, "rows in the bootstrap of a forest's tree"),
+    ):
+        tuning.add_argument(
+            name, type=_row_bound, default=default, help=f"{meaning}, or 'all' (default: {default or 'all'})"
+        )
+    for name, default, meaning in (
         ("--landmarks", defaults.limits.landmarks, "rows through which the RBF kernel is approximated"),
         ("--shap-standard-error", defaults.shap_standard_error, "precision of a kernel model's attributions"),
     ):
@@ -127,6 +143,10 @@ def _parser() -> argparse.ArgumentParser:
     own = command(train, *modelling)
     own.add_argument("--family", choices=FAMILIES, default="logistic")
     own.add_argument("--explain", action="store_true", help="add importances, attributions and a projection")
+    own = command(search, data, target, cohort, output)
+    own.add_argument("--family", choices=FAMILIES, default="logistic")
+    own.add_argument("--folds", type=int, default=defaults.folds)
+    own.add_argument("--grid", type=json.loads, help='JSON, such as {"max_depth": [5, null]}')
     command(benchmark, *modelling).add_argument("--families", nargs="+", choices=FAMILIES, default=list(FAMILIES))
     own = command(report, output)
     own.add_argument("--comparison", required=True, help="the comparison sheet, as Parquet or headed CSV")

@@ -17,6 +17,11 @@ from cohortscope.models import trees
 
 Record = dict[str, pa.Scalar | pa.ChunkedArray]
 
+LINKED_NODE = """struct<
+    tree_no int, node_no int, feature_no int, threshold double, left_no int, right_no int, cover double,
+    leaf_value double
+>"""
+
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
@@ -72,30 +77,31 @@ class TreeEnsemble:
         probability = sigmoid(margin) if self.boosted else margin
         return Scores(margin, probability, probability > 0.5)
 
-    def to_record(self) -> dict:
-        is_root, is_leaf = self.nodes["depth"] == 0, self.nodes["feature"] == trees.LEAF
-        tree_no = np.cumsum(is_root) - 1
-        root = np.flatnonzero(is_root)[tree_no]
-        left_no = trees.left_children(self.nodes) - root
-        nodes = _struct_lists(
-            np.flatnonzero(is_root).tolist(),
-            tree_no=pa.array(tree_no, pa.int32()),
-            node_no=pa.array(np.arange(len(root)) - root, pa.int32()),
-            feature_no=pa.array(self.nodes["feature"].copy(), mask=is_leaf),
-            threshold=pa.array(self.nodes["threshold"].copy(), mask=is_leaf),
-            left_no=pa.array(left_no, pa.int32(), mask=is_leaf),
-            right_no=pa.array(left_no + 1, pa.int32(), mask=is_leaf),
-            cover=pa.array(self.nodes["cover"].copy()),
-            leaf_value=pa.array(self.nodes["value"].copy(), mask=~is_leaf),
-        )
-        return {"boosted": [self.boosted] * len(nodes), "intercept": [self.intercept] * len(nodes), "nodes": nodes}
-
     @classmethod
     def from_record(cls, record: Record) -> TreeEnsemble:
         stored = pa.Table.from_struct_array(record["nodes"])
         return cls(record["boosted"].as_py(), record["intercept"].as_py(), nodes_from_table(stored))
 
 
+def linked_nodes(nodes: np.ndarray, tree_nos: np.ndarray) -> pa.Array:
+    """A list of ``LINKED_NODE`` records for each tree, in which children are named by their numbers."""
+    is_root, is_leaf = nodes["depth"] == 0, nodes["feature"] == trees.LEAF
+    owner = np.cumsum(is_root) - 1
+    root = np.flatnonzero(is_root)[owner]
+    left_no = trees.left_children(nodes) - root
+    return _struct_lists(
+        np.flatnonzero(is_root).tolist(),
+        tree_no=pa.array(tree_nos[owner], pa.int32()),
+        node_no=pa.array(np.arange(len(root)) - root, pa.int32()),
+        feature_no=pa.array(nodes["feature"].copy(), mask=is_leaf),
+        threshold=pa.array(nodes["threshold"].copy(), mask=is_leaf),
+        left_no=pa.array(left_no, pa.int32(), mask=is_leaf),
+        right_no=pa.array(left_no + 1, pa.int32(), mask=is_leaf),
+        cover=pa.array(nodes["cover"].copy()),
+        leaf_value=pa.array(nodes["value"].copy(), mask=~is_leaf),
+    )
+
+
 def nodes_from_table(stored: pa.Table) -> np.ndarray:
     """Put linked nodes, numbered and listed in any order, into breadth-first order."""
     def field(name: str, for_null: float = 0) -> np.ndarray:

@@ -7,18 +7,17 @@ intercept unpenalised.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from time import perf_counter
 
 import numpy as np
 
 from cohortscope.models.fitted import LinearModel
 from cohortscope.models.newton import Problem, fit_together, ridge_penalty, with_intercept
 from cohortscope.models.training_set import NO_FOLD, TrainingSet
-from cohortscope.operators.arrays import Block
+from cohortscope.operators.arrays import Block, timed
 
 
-def _fit_all(train: TrainingSet, fits: Sequence[tuple[float, int]]) -> list[LinearModel]:
-    """One model per (C, held-out fold). Centring on the medians changes only the intercept."""
+def _fit_all(train: TrainingSet, fits: Sequence[tuple[float, int]]) -> list[tuple[LinearModel, float]]:
+    """The model and seconds of each (C, held-out fold). Centring on the medians changes only the intercept."""
     folds, centre = train.folds, np.array(list(train.fills.values()))
 
     def problems(shard: Block, wanted: Collection[int]):
@@ -28,27 +27,25 @@ def _fit_all(train: TrainingSet, fits: Sequence[tuple[float, int]]) -> list[Line
             yield number, Problem(design, shard.y, c * folds.row_weights(shard, held_out, balanced=True))
 
     solutions = fit_together(train.shards, problems, len(fits), ridge_penalty(len(centre)))
-    return [LinearModel(float(solution[-1] - solution[:-1] @ centre), solution[:-1]) for solution in solutions]
+    return [(LinearModel(float(found[-1] - found[:-1] @ centre), found[:-1]), seconds) for found, seconds in solutions]
 
 
 def fit(train: TrainingSet, params: Mapping) -> LinearModel:
-    return _fit_all(train, [(params["C"], NO_FOLD)])[0]
+    [(model, _)] = _fit_all(train, [(params["C"], NO_FOLD)])
+    return model
 
 
 def cross_validate(train: TrainingSet, configs: Sequence[Mapping]) -> np.ndarray:
-    """``FOLD_MEASURES`` by configuration and fold. All fits share their passes, and their time equally."""
+    """``FOLD_MEASURES`` by configuration and fold. All fits share their passes, and the tasks time each one."""
     folds = train.folds
     fits = [(config["C"], held_out) for config in configs for held_out in range(len(folds))]
-    started = perf_counter()
-    models = _fit_all(train, fits)
-    fitted = perf_counter()
-
-    def losses(shard: Block):
-        yield 0, np.array([
-            folds.loss_shares(shard, held_out, model.predict(shard.x).y_prob)
-            for model, (_, held_out) in zip(models, fits)
-        ])
-
-    measured = train.shards.sum(losses)[0]
-    seconds = np.full_like(measured, [fitted - started, perf_counter() - fitted]) / len(fits)
-    return np.hstack([measured, seconds]).reshape(len(configs), len(folds), -1)
+    models, fit_times = zip(*_fit_all(train, fits))
+
+    def outcomes(shard: Block):
+        for number, (model, (_, held_out)) in enumerate(zip(models, fits)):
+            scores = model.predict(shard.x)
+            yield number, folds.outcome_shares(shard, held_out, scores.y_prob, scores.y_pred)
+
+    scored = train.shards.sum(lambda shard: timed(outcomes(shard)))
+    measures = [[*scored[number], fit_time] for number, fit_time in enumerate(fit_times)]
+    return np.reshape(measures, (len(configs), len(folds), -1))

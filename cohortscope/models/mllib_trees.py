@@ -1,108 +1,180 @@
 """Forests and boosted trees fitted by MLlib, which weighs every split on every training row.
 
-The result is a ``TreeEnsemble`` that is scored, saved and explained like any other model.
+MLlib assembles a model on the driver, and a tree of unlimited depth grows with its rows. A forest is therefore
+fitted in groves of a few trees, side by side as far as the driver's memory allows. Each grove is written out as
+soon as it is done, and the executors turn the files into a ``TreeTable``. Only the depth limits a tree.
+
+Forests are regressions on the 0/1 label. That gives the same splits as the Gini criterion and the class shares as
+leaves, whereas MLlib's classifier merges sibling leaves of one majority class and so blurs the probabilities.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial
+from itertools import accumulate
+from time import perf_counter
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.functions.columns import named
-from cohortscope.models.fitted import TreeEnsemble, nodes_from_table
+from cohortscope.functions.columns import double_sql, named
+from cohortscope.models.binned import Examples, all_examples
 from cohortscope.models.training_set import NO_FOLD, TrainingSet
+from cohortscope.models.tree_table import TreeTable, packed_trees
 from cohortscope.models.trees import BINS, MAX_DEPTH
-from cohortscope.operators.balance import balanced_weight
-from cohortscope.operators.sampling import repeat_copies
-from cohortscope.storage import scratch_folder
+from cohortscope.session import MAX_CONCURRENT_JOBS, driver_heap_bytes, run_together
+from cohortscope.storage import scratch_folder, stored_step
 
-# A small table still gets a few tasks. A forest's work lies in its many nodes, which they share out; boosting runs
-# a job for each level of each tree, so there a task has to have some rows to be worth starting.
-ROWS_PER_TASK, FEW_TASKS, MIN_BOOSTED_TASK_ROWS = 1_000_000, 8, 16_384
+# On few rows a fit is mostly overhead, so its grove is large. Beyond them, more groves keep more cores busy.
+FEW_ROWS, LARGE_GROVE, SMALL_GROVE = 16_384, 50, 10
+MAX_GROVE_NODES = 2_000_000
+# What MLlib needs on the driver to assemble and write one node.
+_DRIVER_BYTES_PER_NODE = 450
 # Every running task holds this much in node histograms, outside the memory that Spark manages.
-_HISTOGRAM_MB = 32
+_HISTOGRAM_MB = 64
 _STEPS_PER_CHECKPOINT = 10
+_SEED_STRIDE = 1_000_003
+
+
+class Grove(NamedTuple):
+    """One MLlib fit, outside the fold ``held_out``: a forest's trees from ``first_tree`` on, or boosting at ``rate``."""
+
+    held_out: int
+    depth: int
+    n_trees: int
+    first_tree: int = 0
+    rate: float | None = None
+
+
+class Grown(NamedTuple):
+    """The trees of some groves, numbered on from one grove to the next, and the measured seconds of each tree."""
+
+    table: TreeTable
+    seconds: np.ndarray
+
+
+def depth_of(params: Mapping) -> int:
+    return MAX_DEPTH if params["max_depth"] is None else params["max_depth"]
+
+
+def first_tree_numbers(groves: Sequence[Grove]) -> list[int]:
+    return list(accumulate((grove.n_trees for grove in groves[:-1]), initial=0))
+
+
+def _bootstrap_rows(train: TrainingSet, examples: Examples, held_out: int) -> int:
+    return min(examples.count(held_out), train.limits.tree_rows or examples.count())
 
 
-def _examples(train: TrainingSet, min_task_rows: int) -> DataFrame:
-    """A row per copy, with its bin numbers as features.
-
-    MLlib seeds its sampling by partition, so the rows are laid out by their keys, in a number of partitions
-    that depends on their count alone. The same seed then gives the same model on any cluster.
-    """
-    sizes, cells = train.folds.fitted_sizes(NO_FOLD).astype(int).tolist(), train.cells
-    tasks = max(min(math.ceil(sum(sizes) / min_task_rows), FEW_TASKS), math.ceil(sum(sizes) / ROWS_PER_TASK))
-    rows = repeat_copies(train.rows).repartition(tasks, "_key").sortWithinPartitions("_key")
-    edges, codes = [own[np.isfinite(own)] for own in train.bins.edges], [f"{cell}_bin" for cell in cells]
-    # Bucketizer's bins are closed on the left, and it wants two of them even for a constant feature.
-    splits = [[-math.inf, *(np.nextafter(own, math.inf).tolist() or [0.0]), math.inf] for own in edges]
-    binned = Bucketizer(splitsArray=splits, inputCols=cells, outputCols=codes).transform(rows)
-    # MLlib reads a numeric feature's thresholds off a sample, which can miss a rare flag altogether.
-    flags = [{"idx": position} for position, own in enumerate(edges) if len(own) == 1]
-    others = [{"idx": position} for position, own in enumerate(edges) if len(own) != 1]
-    kinds = {"ml_attr": {"num_attrs": len(cells), "attrs": {
-        kind: members for kind, members in (("binary", flags), ("numeric", others)) if members
-    }}}
-    return binned.select(
-        F.col("_y").alias("label"),
-        balanced_weight("_y", sizes).alias("weight"),
-        array_to_vector(F.array(*codes)).alias("features", metadata=kinds),
+def _tree_nodes(n_rows: int, depth: int) -> int:
+    """A generous estimate: even on pure noise, a fully grown tree has about a node for every third row."""
+    return min(2 ** (depth + 1), n_rows // 2 + 1)
+
+
+def forest_groves(train: TrainingSet, examples: Examples, held_out: int, n_trees: int, depth: int) -> list[Grove]:
+    """The groves of a forest. They do not depend on the cluster, and a larger forest begins with the same ones."""
+    n_rows = _bootstrap_rows(train, examples, held_out)
+    size = min(LARGE_GROVE if n_rows <= FEW_ROWS else SMALL_GROVE, MAX_GROVE_NODES // _tree_nodes(n_rows, depth) or 1)
+    return [Grove(held_out, depth, min(size, n_trees - first), first) for first in range(0, n_trees, size)]
+
+
+def _fits_at_once(train: TrainingSet, examples: Examples, groves: Sequence[Grove]) -> int:
+    """How many of these groves fit into half of the driver's heap together."""
+    def needed_bytes(grove: Grove) -> int:
+        n_rows = examples.count(grove.held_out) if grove.rate else _bootstrap_rows(train, examples, grove.held_out)
+        return grove.n_trees * _tree_nodes(n_rows, grove.depth) * _DRIVER_BYTES_PER_NODE
+
+    needed, room = max(map(needed_bytes, groves)), driver_heap_bytes(examples.rows.sparkSession) // 2
+    if needed > room:
+        raise ValueError(
+            f"Trees this deep on {examples.count()} rows could need a driver heap of {2 * needed >> 20} MB; "
+            "give it that much, or lower max_depth or a forest's tree_rows"
+        )
+    return min(room // (needed + (_HISTOGRAM_MB << 20)) or 1, MAX_CONCURRENT_JOBS)
+
+
+def _estimator(train: TrainingSet, examples: Examples, grove: Grove) -> RandomForestRegressor | GBTClassifier:
+    shared = {
+        "weightCol": "weight",
+        "maxDepth": grove.depth,
+        "maxBins": BINS,
+        "maxMemoryInMB": _HISTOGRAM_MB,
+        "checkpointInterval": _STEPS_PER_CHECKPOINT,
+        "seed": train.seed + _SEED_STRIDE * grove.first_tree,
+    }
+    if grove.rate is not None:
+        return GBTClassifier(maxIter=grove.n_trees, stepSize=grove.rate, **shared)
+    drawn = _bootstrap_rows(train, examples, grove.held_out) / examples.count(grove.held_out)
+    return RandomForestRegressor(
+        numTrees=grove.n_trees, featureSubsetStrategy="sqrt", subsamplingRate=drawn, cacheNodeIds=True, **shared
     )
 
 
-def _fit(train: TrainingSet, params: Mapping, estimator: RandomForestClassifier | GBTClassifier) -> TreeEnsemble:
-    """Fit an ensemble and read its trees from the node table that MLlib saves."""
-    spark, boosted = train.rows.sparkSession, isinstance(estimator, GBTClassifier)
-    depth = MAX_DEPTH if params["max_depth"] is None else params["max_depth"]
-    train.limits.require_ensemble_fits(params["n_estimators"], depth)
-    estimator.setParams(
-        maxDepth=depth,
-        maxBins=BINS,
-        minWeightFractionPerNode=train.limits.min_leaf_share(depth),
-        maxMemoryInMB=_HISTOGRAM_MB,
-        checkpointInterval=_STEPS_PER_CHECKPOINT,
-        seed=train.seed,
+def _saved_nodes(spark: SparkSession, folder: str, groves: Sequence[Grove]) -> DataFrame:
+    """A row per linked node of the models in the numbered subfolders, with that number as its ``part``."""
+    saved = spark.read.parquet(*(f"{folder}/{part}/data" for part in range(len(groves)))).select(
+        F.regexp_extract("_metadata.file_path", r"/(\d+)/data/[^/]*$", 1).cast("int").alias("part"),
+        "treeID", "nodeData.*",
     )
-    with scratch_folder(spark, "mllib-model") as folder:
-        examples = _examples(train, MIN_BOOSTED_TASK_ROWS if boosted else 1).persist()
-        try:
-            fitted = estimator.fit(examples)
-        finally:
-            examples.unpersist()
-        fitted.write().save(folder)
-    # On a handful of rows, a bootstrap can come out empty.
-    cover = "impurityStats[0]" if boosted else "greatest(impurityStats[0] + impurityStats[1], 1E-12D)"
+    value = "prediction"
+    if groves[0].rate is not None:
+        # MLlib's margin is half the log-odds, and its first tree counts in full.
+        value += f" * 2 * IF(treeID = 0, 1, array({', '.join(double_sql(grove.rate) for grove in groves)})[part])"
     flag_goes_left = "split.numCategories > 0 AND get(split.leftCategoriesOrThreshold, 0) = 1"
-    linked = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").select(*named(
-        tree_no="treeID",
+    return saved.select("part", *named(
+        tree_no=f"array({', '.join(map(str, first_tree_numbers(groves)))})[part] + treeID",
         node_no="id",
         feature_no="IF(leftChild < 0, NULL, split.featureIndex)",
         threshold=f"IF(leftChild < 0, NULL, IF({flag_goes_left}, 0, split.leftCategoriesOrThreshold[0]))",
         left_no=f"IF({flag_goes_left}, rightChild, leftChild)",
         right_no=f"IF({flag_goes_left}, leftChild, rightChild)",
-        cover=cover,
-        leaf_value="prediction" if boosted else f"impurityStats[1] / {cover}",
+        # On a handful of rows, a bootstrap can come out empty.
+        cover="greatest(impurityStats[0], 1E-12D)",
+        leaf_value=value,
     ))
-    nodes = train.bins.with_real_thresholds(nodes_from_table(linked.toArrow()))
-    if boosted:
-        # MLlib's margin is half the log-odds.
-        nodes["value"] *= 2 * np.array(fitted.treeWeights)[np.cumsum(nodes["depth"] == 0) - 1]
-    return TreeEnsemble(boosted, 0.0, nodes)
 
 
-def fit_forest(train: TrainingSet, params: Mapping) -> TreeEnsemble:
-    """Class-balanced Gini trees on bootstraps of all rows, trying the square root of the features at each node."""
-    settings = {"featureSubsetStrategy": "sqrt", "weightCol": "weight", "cacheNodeIds": True}
-    return _fit(train, params, RandomForestClassifier(numTrees=params["n_estimators"], **settings))
+def grow(
+    train: TrainingSet,
+    examples: Examples,
+    groves: Sequence[Grove],
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> Grown:
+    """Fit groves of one family. Splits keep their values too, and thresholds are bin numbers until ``finish``."""
+    spark, boosted = examples.rows.sparkSession, groves[0].rate is not None
+    rows_without, seconds = cache(partial(examples.for_mllib, balanced=not boosted)), np.zeros(len(groves))
+
+    def fit(folder: str, part: int) -> None:
+        estimator, rows = _estimator(train, examples, groves[part]), rows_without(groves[part].held_out)
+        started = perf_counter()
+        # ``fit`` would go on to wrap every tree in a Python object, which takes longer than a small grove.
+        model = estimator._fit_java(rows)
+        seconds[part] = perf_counter() - started
+        model.write().save(f"{folder}/{part}")
+
+    def fitted_trees() -> DataFrame:
+        with scratch_folder(spark, "groves") as folder:
+            fits = (partial(fit, folder, part) for part in range(len(groves)))
+            run_together(fits, _fits_at_once(train, examples, groves))
+        return packed_trees(_saved_nodes(spark, folder, groves), len(groves), finish)
+
+    table, sizes = TreeTable.of(boosted, stored_step(fitted_trees, "trees")), [grove.n_trees for grove in groves]
+    return Grown(table, np.repeat(seconds / sizes, sizes))
+
+
+def fit_forest(train: TrainingSet, params: Mapping) -> TreeTable:
+    """Class-balanced Gini trees on bootstraps of the rows, trying the square root of the features at each node."""
+    examples = all_examples(train)
+    groves = forest_groves(train, examples, NO_FOLD, params["n_estimators"], depth_of(params))
+    return grow(train, examples, groves, examples.bins.with_real_thresholds).table
 
 
-def fit_boosted(train: TrainingSet, params: Mapping) -> TreeEnsemble:
+def fit_boosted(train: TrainingSet, params: Mapping) -> TreeTable:
     """Unweighted gradient boosting on the log-loss."""
-    return _fit(train, params, GBTClassifier(maxIter=params["n_estimators"], stepSize=params["learning_rate"]))
+    examples = all_examples(train)
+    grove = Grove(NO_FOLD, depth_of(params), params["n_estimators"], rate=params["learning_rate"])
+    return grow(train, examples, [grove], examples.bins.with_real_thresholds).table

@@ -9,11 +9,12 @@ quasi-Newton solver on unscaled lab values needs hundreds for each fit.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator, Mapping
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
-from cohortscope.operators.arrays import Block, Blocks, require_no_overflow
+from cohortscope.operators.arrays import Block, Blocks, require_no_overflow, timed
 
 MAX_PASSES = 200
 
@@ -136,23 +137,47 @@ def fit_in_memory(
     return minimise(lambda trials: {0: problem.derivatives(trials[0])}, {0: start}, penalty, tolerance)[0]
 
 
+class Solution(NamedTuple):
+    """``seconds`` is the measured time that all tasks spent on this fit."""
+
+    coefficients: np.ndarray
+    seconds: float
+
+
 def fit_together(
-    shards: Blocks, problems: Problems, n_fits: int, penalty: np.ndarray, tolerance: float = FULL_PRECISION
-) -> list[np.ndarray]:
-    """Solve fits 0 to ``n_fits - 1`` over all shards. ``problems`` gives a shard's rows for the wanted fits."""
-    zero = np.zeros(len(penalty))
+    shards: Blocks,
+    problems: Problems,
+    n_fits: int,
+    penalty: np.ndarray,
+    tolerance: float = FULL_PRECISION,
+    chain_length: int | None = None,
+) -> list[Solution]:
+    """Solve fits 0 to ``n_fits - 1`` over all shards. ``problems`` gives a shard's rows for the wanted fits.
+
+    Each first guess starts from the one before. With a ``chain_length``, every run of so many has a task of its own.
+    """
+    zero, seconds = np.zeros(len(penalty)), np.zeros(n_fits)
+    chains = list(batched(range(n_fits), chain_length or n_fits))
 
     def first_guesses(shard: Block):
         guess = zero
-        for fit, problem in problems(shard, range(n_fits)):
+        for fit, problem in problems(shard, chains[shard.copy_no]):
             # A shard with next to no rows of a class would point far away from the optimum.
             if np.bincount(problem.target[problem.weight > 0] > 0.5, minlength=2).min() >= 10:
                 guess = fit_in_memory(problem, penalty, tolerance, guess)
                 yield fit, guess
 
+    def booked(timed_sums: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
+        for fit, sums in timed_sums.items():
+            seconds[fit] += sums[-1]
+        return {fit: sums[:-1] for fit, sums in timed_sums.items()}
+
     def evaluate(trials: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
-        return shards.sum(lambda shard: ((fit, own.derivatives(trials[fit])) for fit, own in problems(shard, trials)))
+        def derivatives(shard: Block):
+            return timed((fit, problem.derivatives(trials[fit])) for fit, problem in problems(shard, trials))
+
+        return booked(shards.sum(derivatives))
 
-    starts = dict.fromkeys(range(n_fits), zero) | shards.where("shard = 0").gather(first_guesses)
-    solutions = minimise(evaluate, starts, penalty, tolerance)
-    return [solutions[fit] for fit in range(n_fits)]
+    guesses = shards.where("shard = 0").copied(len(chains)).gather(lambda shard: timed(first_guesses(shard)))
+    solutions = minimise(evaluate, dict.fromkeys(range(n_fits), zero) | booked(guesses), penalty, tolerance)
+    return [Solution(solutions[fit], seconds[fit]) for fit in range(n_fits)]

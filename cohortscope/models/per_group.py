@@ -90,7 +90,7 @@ def _fit_wave(rows: DataFrame, groups: DataFrame, cells: Sequence[str], objectiv
     dealt = rows.repartition(tasks, "fit", "shard").groupBy("fit", "shard")
     with Blocks(dealt.applyInArrow(pack_shard, "fit int, shard int, y binary, x binary"), tasks).cached() as shards:
         solutions = fit_together(shards, problems, len(sizes), ridge_penalty(len(cells), objective.ridge))
-    fits = ({"fit": fit, "coefficients": _uncentred(own, medians[fit])} for fit, own in enumerate(solutions))
+    fits = ({"fit": fit, "coefficients": _uncentred(own, medians[fit])} for fit, (own, _) in enumerate(solutions))
     return materialize(groups.join(small_table(spark, fits, f"fit int, {_SOLUTION}"), "fit"))
 
 

@@ -11,15 +11,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.functions.columns import filled
+from cohortscope.functions.columns import filled, text_array
 from cohortscope.models.fitted import KernelModel, LinearModel, Model, Record, TreeEnsemble
 from cohortscope.models.scoring import score
-from cohortscope.models.training_set import MAX_MODEL_BYTES
+from cohortscope.models.tree_table import TreeTable, packed_trees
 from cohortscope.models.trees import NODE
-from cohortscope.storage import exists
+from cohortscope.session import task_count
+from cohortscope.storage import exists, scratch_table
 
 # Models are sent to every task, so a table of them is loaded only within these bounds.
 MAX_MODELS = 1000
+MAX_MODEL_BYTES = 512 * 2**20
 
 # The bytes that each of the large columns takes in a loaded model.
 _SIZES = {
@@ -60,7 +62,7 @@ class Classifier:
     family: str
     params: Mapping
     fills: Mapping[str, float]
-    model: Model
+    model: LinearModel | KernelModel | TreeTable
 
     @property
     def features(self) -> list[str]:
@@ -69,25 +71,35 @@ class Classifier:
     def score(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep``, as stored, with ``margin``, ``y_prob`` and ``y_pred``; gaps count as their training medians."""
         inputs = {f"_input{position}": filled(*entry) for position, entry in enumerate(self.fills.items())}
+        if isinstance(self.model, TreeTable):
+            return self.model.score(df.withColumns(inputs), list(inputs), keep)
         return score(df.withColumns(inputs), list(inputs), {0: self.model}, keep).drop("model_id")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the layout of the model tables, a row per tree, plus the family, settings, features and fills."""
-        shared = {
-            "family": self.family,
-            "params": json.dumps(dict(self.params), sort_keys=True),
-            "features": self.features,
-            "fills": list(self.fills.values()),
-        }
-        rows = pa.table(self.model.to_record())
-        for position, (name, value) in enumerate(shared.items()):
-            rows = rows.add_column(position, name, pa.repeat(value, len(rows)))
-        spark.createDataFrame(rows).write.parquet(path)
+        if isinstance(self.model, TreeTable):
+            rows = self.model.as_model_table()
+        else:
+            rows = spark.createDataFrame(pa.table(self.model.to_record()))
+        rows.select(
+            F.lit(self.family).alias("family"),
+            F.lit(json.dumps(dict(self.params), sort_keys=True)).alias("params"),
+            text_array(self.features).alias("features"),
+            F.lit(list(map(float, self.fills.values()))).alias("fills"),
+            "*",
+        ).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
+        """A saved classifier of any size: trees stay a table."""
         if not exists(spark, path):
             raise FileNotFoundError(f"No saved model at {path}")
-        (record,) = _records(spark.read.parquet(path).withColumn("model_id", F.lit(0)))
-        fills = dict(zip(record["features"].as_py(), record["fills"].as_py()))
-        return cls(record["family"].as_py(), json.loads(record["params"].as_py()), fills, _model(record))
+        saved = spark.read.parquet(path)
+        family, params, features, fills = saved.select("family", "params", "features", "fills").first()
+        if "nodes" in saved.columns:
+            linked = saved.select(F.inline("nodes")).withColumn("part", F.col("tree_no"))
+            rows = scratch_table(packed_trees(linked, task_count(spark)), "trees")
+            model = TreeTable.of(saved.select("boosted").first().boosted, rows)
+        else:
+            model = load_models(saved.withColumn("model_id", F.lit(0)))[0]
+        return cls(family, json.loads(params), dict(zip(features, fills)), model)

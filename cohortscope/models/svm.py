@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import lru_cache, partial
+from itertools import batched, groupby
 from time import perf_counter
 from typing import NamedTuple
 
 import numpy as np
 
 from cohortscope.models.fitted import KernelModel, sigmoid
-from cohortscope.models.newton import Problem, fit_together, ridge_penalty, with_intercept
+from cohortscope.models.newton import Problem, Solution, fit_together, ridge_penalty, with_intercept
 from cohortscope.models.per_group import platt_targets
 from cohortscope.models.training_set import NO_FOLD, TrainingSet
 from cohortscope.operators.arrays import Block
@@ -34,13 +35,16 @@ _ROWS_AT_ONCE = 512
 _SLOPE_PENALTY = 0.01
 _MIN_SLOPE = 1e-6
 _INNER_PARTS = 5
+_CHAIN_FITS = 20
 
 
-class _Rows(NamedTuple):
-    """The rows of a fit: all but the ``held_out`` fold and, if ``inner``, but a fifth of the others."""
+class _Fit(NamedTuple):
+    """A setting, fitted on all rows but the ``held_out`` fold and, if ``inner``, but a fifth of the others."""
 
+    gamma: float | str
     held_out: int
-    inner: bool = False
+    inner: bool
+    cost: float
 
 
 def _is_set_aside(shard: Block) -> np.ndarray:
@@ -66,10 +70,8 @@ def _whitening(landmarks: np.ndarray, gamma: float) -> np.ndarray:
     return axes[:, kept] / np.sqrt(strengths[kept]) @ axes[:, kept].T
 
 
-def _gammas(train: TrainingSet, setting: float | str, held_outs: Sequence[int]) -> dict[int, float]:
-    """Each fit's gamma. 'scale' is one over the features times the variance of all its cells."""
-    if setting != "scale":
-        return dict.fromkeys(held_outs, float(setting))
+def _scale_gammas(train: TrainingSet) -> dict[int, float]:
+    """The gamma that 'scale' means without each fold: one over the features times the variance of all cells."""
     n_folds, origin = len(train.folds), np.mean(list(train.fills.values()))
 
     def moments(shard: Block):
@@ -77,137 +79,128 @@ def _gammas(train: TrainingSet, setting: float | str, held_outs: Sequence[int])
         yield 0, np.column_stack([np.bincount(shard.fold, shard.copies * sums, n_folds) for sums in per_row])
 
     by_fold, gammas = train.shards.sum(moments)[0], {}
-    for held_out in held_outs:
+    for held_out in [*range(n_folds), NO_FOLD]:
         cells, total, squares = by_fold[np.arange(n_folds) != held_out].sum(axis=0)
         variance = squares / cells - (total / cells) ** 2
         gammas[held_out] = float(1 / (len(train.fills) * variance)) if variance > 0 else 1.0
     return gammas
 
 
-def _fit_margins(
-    train: TrainingSet, points: np.ndarray, gamma: float | str, costs: Sequence[float], subsets: Sequence[_Rows]
-) -> list[dict[_Rows, KernelModel]]:
-    """For each cost C, the uncalibrated model of each subset. ``points`` supplies landmarks and background."""
-    folds, landmarks = train.folds, points[: train.limits.landmarks]
-    gammas = _gammas(train, gamma, [subset.held_out for subset in subsets])
-    whitenings = {value: _whitening(landmarks, value) for value in set(gammas.values())}
-    # In this order each fit is a good start for the next, and one fold's features are needed at a time.
-    fits = [
-        (position, subset)
-        for turn, subset in enumerate(subsets)
-        for position in range(len(costs))[:: -1 if turn % 2 else 1]
-    ]
+def _fit_margins(train: TrainingSet, fits: Sequence[_Fit]) -> tuple[dict[_Fit, KernelModel], dict[_Fit, float]]:
+    """The uncalibrated model and the seconds of each fit. All share their passes, whatever their kernel.
+
+    Each fit starts from the one before, and consecutive fits with one kernel share its features.
+    """
+    folds, draw = train.folds, partial(train.sample, train.limits.landmarks + BACKGROUND_ROWS)
+    drawn, scales = run_together([draw, partial(_scale_gammas, train)])
+    landmarks, background = drawn.x[: train.limits.landmarks], drawn.x[-BACKGROUND_ROWS:]
+    gammas = [scales[fit.held_out] if fit.gamma == "scale" else float(fit.gamma) for fit in fits]
+    whitenings = {gamma: _whitening(landmarks, gamma) for gamma in set(gammas)}
 
     def problems(shard: Block, wanted: Collection[int]):
         @lru_cache(maxsize=1)
-        def design(value: float) -> np.ndarray:
-            features = _kernel_times(shard.x, landmarks, value, with_intercept(whitenings[value]))
+        def design(gamma: float) -> np.ndarray:
+            features = _kernel_times(shard.x, landmarks, gamma, with_intercept(whitenings[gamma]))
             features[:, -1] = 1
             return features
 
         shortfall = HINGE_SHARPNESS * (1.0 - 2 * shard.y)
         for number in sorted(wanted):
-            position, (held_out, inner) = fits[number]
-            weights = HINGE_SHARPNESS * costs[position] * folds.row_weights(shard, held_out, balanced=True)
+            _, held_out, inner, cost = fits[number]
+            weights = HINGE_SHARPNESS * cost * folds.row_weights(shard, held_out, balanced=True)
             weights *= ~(inner & _is_set_aside(shard))
-            yield number, Problem(design(gammas[held_out]), shard.y, weights, shortfall, _FLAT)
+            yield number, Problem(design(gammas[number]), shard.y, weights, shortfall, _FLAT)
 
-    solutions = fit_together(train.shards, problems, len(fits), ridge_penalty(len(landmarks)), _TOLERANCE)
-    models: list[dict[_Rows, KernelModel]] = [{} for _ in costs]
-    for (position, subset), solution in zip(fits, solutions):
-        value = gammas[subset.held_out]
-        weights, intercept = whitenings[value] @ solution[:-1] / HINGE_SHARPNESS, float(solution[-1] / HINGE_SHARPNESS)
-        models[position][subset] = KernelModel(value, intercept, landmarks, weights, points[-BACKGROUND_ROWS:])
-    return models
+    solutions = fit_together(train.shards, problems, len(fits), ridge_penalty(len(landmarks)), _TOLERANCE, _CHAIN_FITS)
+    models = {}
+    for fit, gamma, solution in zip(fits, gammas, solutions):
+        *weights, intercept = solution.coefficients / HINGE_SHARPNESS
+        models[fit] = KernelModel(gamma, float(intercept), landmarks, whitenings[gamma] @ weights, background)
+    return models, {fit: solution.seconds for fit, solution in zip(fits, solutions)}
 
 
 def _margins(x: np.ndarray, models: Sequence[KernelModel]) -> np.ndarray:
-    """The margins of models that share their kernel, models by rows."""
-    sums = _kernel_times(x, models[0].points, models[0].gamma, np.column_stack([model.weights for model in models]))
-    return (sums + [model.intercept for model in models]).T
+    """The margins of models with the same landmarks, models by rows. Neighbours with one gamma share its kernel."""
+    sums = [
+        _kernel_times(x, models[0].points, gamma, np.column_stack([model.weights for model in alike]))
+        for gamma, alike in groupby(models, lambda model: model.gamma)
+    ]
+    return (np.hstack(sums) + [model.intercept for model in models]).T
 
 
 def _fit_sigmoids(
-    train: TrainingSet, n_fits: int, held_outs: Sequence[int], unseen_margins: Callable[[Block], dict]
-) -> np.ndarray:
-    """(slope, offset) by cost and held-out fold, whose rows take no part.
+    train: TrainingSet, held_outs: Sequence[int], unseen_margins: Callable[[Block], dict]
+) -> list[Solution]:
+    """The slope and offset of one sigmoid for each of ``held_outs``, whose rows take no part in it.
 
-    ``unseen_margins`` turns a shard into calibration rows whose ``x`` holds their margins for each of the fits.
+    ``unseen_margins`` turns a shard into calibration rows whose ``x`` holds their margins for each sigmoid.
     """
     folds = train.folds
 
     def problems(shard: Block, wanted: Collection[int]):
         for number in wanted:
-            held_out = held_outs[number % len(held_outs)]
-            targets = platt_targets(folds.fitted_sizes(held_out))[shard.y]
-            weights = folds.row_weights(shard, held_out, balanced=False)
+            targets = platt_targets(folds.fitted_sizes(held_outs[number]))[shard.y]
+            weights = folds.row_weights(shard, held_outs[number], balanced=False)
             yield number, Problem(with_intercept(shard.x[number]), targets, weights)
 
     with train.shards.map(unseen_margins, train.shards.frame.schema).cached() as margins:
-        fitted = fit_together(margins, problems, n_fits, ridge_penalty(1, _SLOPE_PENALTY), 1e-6)
-    sigmoids = np.reshape(fitted, (-1, len(held_outs), 2))
-    for position, fold in np.argwhere(sigmoids[..., 0] < _MIN_SLOPE):
-        # Margins that say nothing, or the opposite, give way to the share of cases.
-        controls, cases = folds.fitted_sizes(held_outs[fold]) + 1
-        sigmoids[position, fold] = _MIN_SLOPE, np.log(cases / controls)
+        sigmoids = fit_together(margins, problems, len(held_outs), ridge_penalty(1, _SLOPE_PENALTY), 1e-6)
+    for held_out, (coefficients, _) in zip(held_outs, sigmoids):
+        if coefficients[0] < _MIN_SLOPE:
+            # Margins that say nothing, or the opposite, give way to the share of cases.
+            controls, cases = folds.fitted_sizes(held_out) + 1
+            coefficients[:] = _MIN_SLOPE, np.log(cases / controls)
     return sigmoids
 
 
-def _random_points(train: TrainingSet) -> np.ndarray:
-    return train.sample(train.limits.landmarks + BACKGROUND_ROWS).x
-
-
 def fit(train: TrainingSet, params: Mapping) -> KernelModel:
     if len(train.folds) < 2:
         raise ValueError("Probabilities are fitted on out-of-fold margins, so the training set needs folds")
-    folds = range(len(train.folds))
-    subsets = list(map(_Rows, [*folds, NO_FOLD]))
-    (models,) = _fit_margins(train, _random_points(train), params["gamma"], [params["C"]], subsets)
+    fits = [_Fit(params["gamma"], held_out, False, params["C"]) for held_out in [*range(len(train.folds)), NO_FOLD]]
+    *by_fold, model = _fit_margins(train, fits)[0].values()
 
     def out_of_fold(shard: Block) -> dict:
         margins = np.empty((1, len(shard.y)))
-        for fold in folds:
-            margins[:, shard.fold == fold] = _margins(shard.x[shard.fold == fold], [models[_Rows(fold)]])
+        for fold, own in enumerate(by_fold):
+            margins[:, shard.fold == fold] = _margins(shard.x[shard.fold == fold], [own])
         return {**vars(shard), "x": margins}
 
-    slope, offset = _fit_sigmoids(train, 1, [NO_FOLD], out_of_fold)[0, 0]
-    return replace(models[_Rows(NO_FOLD)], sigmoid_slope=float(slope), sigmoid_offset=float(offset))
+    slope, offset = _fit_sigmoids(train, [NO_FOLD], out_of_fold)[0].coefficients
+    return replace(model, sigmoid_slope=float(slope), sigmoid_offset=float(offset))
 
 
-def _cross_validate_kernel(
-    train: TrainingSet, points: np.ndarray, gamma: float | str, costs: Sequence[float]
-) -> np.ndarray:
-    """A fold's sigmoid comes from an inner split of its training rows, so its own labels reach no part of its model."""
-    folds, held_outs = train.folds, range(len(train.folds))
-    started = perf_counter()
-    subsets = [_Rows(fold, inner) for fold in held_outs for inner in (False, True)]
-    models = _fit_margins(train, points, gamma, costs, subsets)
+def cross_validate(train: TrainingSet, configs: Sequence[Mapping]) -> np.ndarray:
+    """``FOLD_MEASURES`` by configuration and fold. The whole grid shares its passes, and the tasks time each fit.
+
+    A fold's sigmoid comes from an inner split of its training rows, so its own labels reach no part of its model.
+    """
+    folds, costs = train.folds, sorted({config["C"] for config in configs})
+    kernels = list(dict.fromkeys((config["gamma"], fold) for config in configs for fold in range(len(folds))))
+    # Up the costs and down again, each fit is a good start for the next.
+    turns = [(False, cost) for cost in costs] + [(True, cost) for cost in reversed(costs)]
+    models, seconds = _fit_margins(train, [_Fit(*kernel, *turn) for kernel in kernels for turn in turns])
+    scored = [_Fit(*kernel, False, cost) for kernel in kernels for cost in costs]
 
     def set_aside(shard: Block) -> dict:
         rows = {name: getattr(shard, name)[_is_set_aside(shard)] for name in ("y", "fold", "copies", "x")}
-        margins = [_margins(rows["x"], [own[_Rows(fold, inner=True)] for own in models]) for fold in held_outs]
-        return {**vars(shard), **rows, "x": np.concatenate(np.stack(margins, axis=1))}
-
-    sigmoids = _fit_sigmoids(train, len(costs) * len(folds), held_outs, set_aside)
-    fitted = perf_counter()
-
-    def losses(shard: Block):
-        shares = np.empty((len(costs), len(folds), 2))
-        for fold in held_outs:
-            for position, margin in enumerate(_margins(shard.x, [own[_Rows(fold)] for own in models])):
-                slope, offset = sigmoids[position, fold]
-                shares[position, fold] = folds.loss_shares(shard, fold, sigmoid(slope * margin + offset))
-        yield 0, shares
-
-    measured = train.shards.sum(losses)[0]
-    seconds = np.full_like(measured, [fitted - started, perf_counter() - fitted]) / (len(costs) * len(folds))
-    return np.concatenate([measured, seconds], axis=2)
-
-
-def cross_validate(train: TrainingSet, configs: Sequence[Mapping]) -> np.ndarray:
-    """``FOLD_MEASURES`` by configuration and fold. Fits with the same gamma share their passes."""
-    gammas = list(dict.fromkeys(config["gamma"] for config in configs))
-    costs = sorted({config["C"] for config in configs})
-    points = _random_points(train)
-    measures = run_together(partial(_cross_validate_kernel, train, points, gamma, costs) for gamma in gammas)
-    return np.array([measures[gammas.index(config["gamma"])][costs.index(config["C"])] for config in configs])
+        return {**vars(shard), **rows, "x": _margins(rows["x"], [models[own._replace(inner=True)] for own in scored])}
+
+    sigmoids = dict(zip(scored, _fit_sigmoids(train, [own.held_out for own in scored], set_aside)))
+
+    def outcomes(shard: Block):
+        shares = []
+        for alike in batched(scored, len(costs)):
+            started = perf_counter()
+            margins = _margins(shard.x, [models[own] for own in alike])
+            kernel_time = perf_counter() - started
+            for own, margin in zip(alike, margins):
+                slope, offset = sigmoids[own].coefficients
+                outcome = folds.outcome_shares(shard, own.held_out, sigmoid(slope * margin + offset), margin > 0)
+                shares.append([*outcome, kernel_time])
+        yield 0, np.array(shares)
+
+    fit_times = [seconds[own] + seconds[own._replace(inner=True)] + sigmoids[own].seconds for own in scored]
+    measures = dict(zip(scored, np.column_stack([train.shards.sum(outcomes)[0], fit_times])))
+    return np.array([
+        [measures[config["gamma"], fold, False, config["C"]] for fold in range(len(folds))] for config in configs
+    ])

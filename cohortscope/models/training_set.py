@@ -10,10 +10,11 @@ they lie: the shuffle stays the same size however large the table is.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import cached_property, partial
+from threading import RLock
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,29 +23,25 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.columns import column
 from cohortscope.functions.statistics import PROBABILITY_CLIP
-from cohortscope.models import trees
 from cohortscope.operators.arrays import Block, Blocks, block_row, feature_columns, to_matrix
 from cohortscope.operators.balance import class_sizes
 from cohortscope.operators.prepare import fill_missing, labelled, median_fills
-from cohortscope.operators.quantiles import exact_quantiles
-from cohortscope.operators.reshape import melt_numbers
 from cohortscope.operators.sampling import SEED, bounded_sample, random_key, random_oversample
 from cohortscope.session import run_together
 
+T = TypeVar("T")
+
 # A table is dealt into this many shards, or as many more or fewer as keep them within these sizes.
 TYPICAL_SHARDS = 8
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 8192, 32768
 MAX_DEALT_SHARDS = 512
 SHARDS_PER_TASK = 16
 
-# Models are sent to every task, so none may be fitted or loaded that could be larger than this.
-MAX_MODEL_BYTES = 512 * 2**20
-
 # The fold held out by a fit that uses every training row.
 NO_FOLD = -1
 
 # What cross-validation records for each configuration and fold, in this order.
-FOLD_MEASURES = ("train_loss", "valid_loss", "fit_time", "score_time")
+FOLD_MEASURES = ("train_loss", "valid_loss", "train_errors", "score_time", "fit_time")
 
 _ROLES = ("_shard", "_key", "_y", "fold", "n_copies")
 _SHARD = "shard int, y binary, fold binary, copies binary, x binary"
@@ -59,26 +56,20 @@ class Limits:
     """The three bounds on learning. They are the same at every size of table.
 
     ``search_rows``: the trial models of a tree search learn from at most this many training rows. They are
-    validated on all held-out rows, and the winning settings are refitted on all training rows.
-    ``max_tree_leaves``: where its depth would allow a tree more leaves, each must hold at least one part in
-    this many of the training weight. Otherwise an unlimited forest would outgrow its data.
+    validated on all held-out rows, and the winning settings are refitted on all training rows. With None, every
+    trial learns from all rows of its folds.
+    ``tree_rows``: the bootstrap of a forest's tree draws about this many rows at most; with None, as many as
+    there are. A tree of unlimited depth grows with its bootstrap, and has to fit the driver's memory.
     ``landmarks``: the number of rows through which the RBF kernel is approximated.
     """
 
-    search_rows: int = 10_000
-    max_tree_leaves: int = 4096
+    search_rows: int | None = 10_000
+    tree_rows: int | None = None
     landmarks: int = 128
 
     def __post_init__(self) -> None:
-        if self.search_rows < 100 or self.max_tree_leaves < 3 or self.landmarks < 1:
-            raise ValueError("search_rows must be at least 100, max_tree_leaves at least 3 and landmarks positive")
-
-    def min_leaf_share(self, depth: int) -> float:
-        return 1 / self.max_tree_leaves if 2**depth > self.max_tree_leaves else 0.0
-
-    def require_ensemble_fits(self, n_trees: int, depth: int) -> None:
-        if 2 * n_trees * min(2**depth, self.max_tree_leaves) * trees.NODE.itemsize > MAX_MODEL_BYTES:
-            raise ValueError(f"{n_trees} trees of depth {depth} could be too large to ship; lower max_tree_leaves")
+        if any(rows is not None and rows < 100 for rows in (self.search_rows, self.tree_rows)) or self.landmarks < 1:
+            raise ValueError("search_rows and tree_rows must be at least 100 or None, and landmarks positive")
 
 
 def log_losses(y: np.ndarray, probability: np.ndarray) -> np.ndarray:
@@ -106,88 +97,49 @@ class Folds:
         weights = np.where(shard.fold == held_out, 0.0, shard.copies)
         return weights * self.class_weights(held_out)[shard.y] if balanced else weights
 
-    def loss_shares(self, shard: Block, held_out: int, probability: np.ndarray) -> np.ndarray:
-        """A shard's part of the mean log-loss on the fitted rows and on the held-out rows."""
-        losses = log_losses(shard.y, probability) * shard.copies
+    def outcome_shares(self, shard: Block, held_out: int, probability: np.ndarray, is_case: np.ndarray) -> np.ndarray:
+        """A shard's part of the mean log-loss on the fitted and on the held-out rows, and of the training errors."""
+        losses, is_held_out = log_losses(shard.y, probability) * shard.copies, shard.fold == held_out
         rows = [self.fitted_sizes(held_out).sum(), self.sizes[held_out].sum()]
-        return np.bincount(shard.fold == held_out, losses, 2) / rows
+        errors = shard.copies @ ((is_case != shard.y) & ~is_held_out)
+        return np.append(np.bincount(is_held_out, losses, 2) / rows, errors)
 
 
-@dataclass(frozen=True)
-class Bins:
-    """Quantile bins of each feature, within which trees seek their splits."""
-
-    edges: np.ndarray
-
-    @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str]) -> Bins:
-        """From exact quantiles of all rows, the extremes included, so that even the rarest flag has two bins.
-
-        An edge lies between each two different quantiles: right beside a value that fills several of them,
-        which gives it a bin of its own, and otherwise halfway.
-        """
-        levels = {f"q{level}": level / (trees.BINS - 1) for level in range(trees.BINS)}
-        found = exact_quantiles(melt_numbers(rows, features), ["feature_no"], levels)
-        edges = np.full((len(features), trees.BINS - 1), np.inf)
-        for position, *quantiles in found.select("feature_no", *levels).collect():
-            values, counts = np.unique(quantiles, return_counts=True)
-            low, below_high = values[:-1], np.nextafter(values[1:], -np.inf)
-            halfway = np.clip(low / 2 + values[1:] / 2, low, below_high)
-            edges[position, : len(low)] = np.where(counts[:-1] > 1, low, np.where(counts[1:] > 1, below_high, halfway))
-        return cls(edges)
-
-    def codes(self, x: np.ndarray) -> np.ndarray:
-        """The bin number of every cell, features by rows."""
-        return np.array([np.searchsorted(own, values) for own, values in zip(self.edges, x.T)], np.uint8)
-
-    def with_real_thresholds(self, nodes: np.ndarray) -> np.ndarray:
-        nodes, splits = nodes.copy(), nodes["feature"] != trees.LEAF
-        nodes["threshold"][splits] = self.edges[nodes["feature"][splits], nodes["threshold"][splits].astype(int)]
-        return nodes
+class SharedTables(ExitStack):
+    """What several families derive from one training set: built by the first to ask, and kept until the set closes."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._lock, self._built = RLock(), {}
+
+    def get(self, key: Hashable, build: Callable[[], AbstractContextManager[T]]) -> T:
+        with self._lock:
+            if key not in self._built:
+                self._built[key] = self.enter_context(build())
+            return self._built[key]
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The filled ``rows``, and the same rows as ``shards``, of which those below ``n_dealt`` are uniform samples.
-
-    ``class_sizes`` counts each row once, and ``folds`` with its copies.
-    """
+    """The filled ``rows``, and the same rows as ``shards``, of which those below ``n_dealt`` are uniform samples."""
 
     rows: DataFrame
     shards: Blocks
     n_dealt: int
-    class_sizes: Sequence[int]
     folds: Folds
     fills: dict[str, float]
     seed: int
     limits: Limits
+    shared: SharedTables
 
     @property
     def cells(self) -> list[str]:
         """The feature columns of ``rows``."""
         return self.rows.columns[len(_ROLES) :]
 
-    @cached_property
-    def bins(self) -> Bins:
-        return Bins.of(self.rows, self.cells)
-
-    def sample(self, n_rows: int, condition: str = "true") -> Block:
-        """At most ``n_rows`` of the rows that meet ``condition``, drawn uniformly and in random order."""
-        drawn = bounded_sample(self.rows.where(condition), "_key", n_rows, self.seed)
-        return Block(**_arrays(drawn.toArrow().sort_by("_key")))
-
-    @cached_property
-    def search_sample(self) -> Block:
-        """At most ``limits.search_rows`` rows, of which a rare class gets up to half.
-
-        A row's ``copies`` also count the rows of its class that it stands for.
-        """
-        bound = self.limits.search_rows
-        quotas = [max(bound // 2, bound - other) for other in reversed(self.class_sizes)]
-        parts = run_together(partial(self.sample, quota, f"_y = {label}") for label, quota in enumerate(quotas))
-        for part, size in zip(parts, self.class_sizes):
-            part.copies *= size / len(part.y)
-        return Block(**{name: np.concatenate([vars(part)[name] for part in parts]) for name in vars(parts[0])})
+    def sample(self, n_rows: int) -> Block:
+        """At most ``n_rows`` rows, drawn uniformly and in random order."""
+        return Block(**_arrays(bounded_sample(self.rows, "_key", n_rows, self.seed).toArrow().sort_by("_key")))
 
 
 def require_both_classes(sizes: Sequence[int], target: str) -> None:
@@ -260,5 +212,6 @@ def training_set(
     fold_sizes = np.zeros((folds, 2))
     for fold, label, copies in filled.groupBy("fold", "_y").sum("n_copies").collect():
         fold_sizes[fold, label] = copies
-    with _packed(filled, n_dealt, rows.rdd.getNumPartitions() if n_shards > n_dealt else 0).cached() as shards:
-        yield TrainingSet(filled, shards, n_dealt, sizes, Folds(fold_sizes), fills, seed, limits)
+    packed = _packed(filled, n_dealt, rows.rdd.getNumPartitions() if n_shards > n_dealt else 0)
+    with packed.cached() as shards, SharedTables() as shared:
+        yield TrainingSet(filled, shards, n_dealt, Folds(fold_sizes), fills, seed, limits, shared)

@@ -1,138 +1,131 @@
 """Cross-validating the settings of forests and boosted trees.
 
-The default grids hold 34,000 trees, for which MLlib would run some 200,000 Spark jobs. So the trial models
-follow MLlib's rules but learn from a sample of at most ``Limits.search_rows`` rows, many side by side, each
-in a task. Every one of them is validated on all rows of its held-out fold. Only the choice of settings
-comes from here: the winner is then fitted by MLlib on all training rows.
+Each setting and fold names the groves that a fit of its own would grow. Settings share many of them, since a smaller
+ensemble is the start of a larger one, so every distinct grove is grown once, into one table of trees. One scan per
+fold then walks each tree once and credits it to all the settings that use it. Every trial is validated on all rows
+of its held-out fold.
+
+Times are measured, not derived from a total: a setting's fit time is that of its own trees, and its score time is
+what the tasks took to walk those trees to its depth.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import groupby
 from time import perf_counter
 
 import numpy as np
-
-from cohortscope.models import trees
-from cohortscope.models.fitted import sigmoid
-from cohortscope.models.training_set import TrainingSet, log_losses
-from cohortscope.operators.arrays import Block, numbered_tasks
+from pyspark.sql import functions as F
+
+from cohortscope.functions.columns import named
+from cohortscope.functions.statistics import row_log_loss, sigmoid
+from cohortscope.models import mllib_trees, trees
+from cohortscope.models.binned import ROWS_PER_TASK, Examples, all_examples, search_examples
+from cohortscope.models.boosting_trials import boost_side_by_side
+from cohortscope.models.mllib_trees import Grove, Grown, depth_of
+from cohortscope.models.training_set import TrainingSet
+from cohortscope.models.tree_table import TOTALS, TreeTable
 from cohortscope.session import run_together
 
-_TREES_AT_ONCE = 10
-# In log-odds, MLlib moves a leaf by 8 times the rate times its mean residual, and the first tree's by 4 times.
-_STEP_PER_RATE, _FIRST_STEP = 8, 4
-
-# From bin numbers, features by rows, to each configuration's number and probabilities.
-_Predictions = Callable[[np.ndarray], Iterator[tuple[int, np.ndarray]]]
-
-
-def _depth(config: Mapping) -> int:
-    return trees.MAX_DEPTH if config["max_depth"] is None else config["max_depth"]
-
-
-def _losses(train: TrainingSet, fitted: Block, held_out: int, predictions: _Predictions) -> np.ndarray:
-    """Per configuration, the mean log-loss on the ``fitted`` sample and on the whole held-out fold."""
-    bins, n_dealt = train.bins, train.n_dealt
-    totals = np.array([fitted.copies.sum(), train.folds.sizes[held_out].sum()])
-
-    def shares(shard: Block):
-        # Each shard also takes its share of the sample along.
-        own, valid = slice(shard.shard, None if shard.shard < n_dealt else 0, n_dealt), shard.fold == held_out
-        y, copies = (np.append(getattr(fitted, name)[own], getattr(shard, name)[valid]) for name in ("y", "copies"))
-        is_valid = np.arange(len(y)) >= len(fitted.y[own])
-        for number, probability in predictions(np.hstack([fitted.codes[:, own], bins.codes(shard.x[valid])])):
-            yield number, np.bincount(is_valid, log_losses(y, probability) * copies, 2) / totals
-
-    return np.array([losses for _, losses in sorted(train.shards.sum(shares).items())])
-
-
-def _sample_without(train: TrainingSet, held_out: int) -> Block:
-    sample = train.search_sample
-    own, copies = sample.fold != held_out, sample.copies / sample.copies.min()
-    return Block(codes=train.bins.codes(sample.x[own]), y=sample.y[own], copies=copies[own])
-
-
-def _validate_forests(train: TrainingSet, configs: Sequence[Mapping], held_out: int) -> np.ndarray:
-    """A smaller forest is the first trees of a larger one, and a shallower one is a deeper one cut short."""
-    n_trees, depths = max(config["n_estimators"] for config in configs), sorted(set(map(_depth, configs)))
-    train.limits.require_ensemble_fits(n_trees, depths[-1])
-    sample, seed, class_weights = _sample_without(train, held_out), train.seed, train.folds.class_weights(held_out)
-    rule = trees.SplitRule(train.limits.min_leaf_share(depths[-1]), math.ceil(math.sqrt(len(train.fills))))
-
-    def grow(task: Block):
-        random = np.random.default_rng([seed, task.number])
-        count, total = min(_TREES_AT_ONCE, n_trees - task.number * _TREES_AT_ONCE), sample.copies.sum()
-        weights = random.multinomial(round(total), sample.copies / total, count) * class_weights[sample.y]
-        yield task.number, trees.grow(sample.codes, weights * sample.y, weights, depths[-1], rule, random)
-
-    def predictions(codes: np.ndarray):
-        votes = {depth: np.zeros(codes.shape[1]) for depth in depths}
-        for n_grown, tree in enumerate(trees.separate(nodes), start=1):
-            reached = list(trees.descend(tree, codes))
-            for depth in depths:
-                votes[depth] += tree["value"].take(reached[min(depth, len(reached) - 1)])
-            for number, config in enumerate(configs):
-                if config["n_estimators"] == n_grown:
-                    yield number, votes[_depth(config)] / n_grown
-
-    started = perf_counter()
-    groves = numbered_tasks(train.rows.sparkSession, math.ceil(n_trees / _TREES_AT_ONCE)).gather(grow)
-    nodes, grown = np.concatenate([groves.pop(number) for number in range(len(groves))]), perf_counter()
-    losses, tree_no = _losses(train, sample, held_out, predictions), np.cumsum(nodes["depth"] == 0)
-    used = [np.mean((tree_no <= config["n_estimators"]) & (nodes["depth"] <= _depth(config))) for config in configs]
-    return np.hstack([losses, np.outer(used, [grown - started, perf_counter() - grown])])
-
-
-def boost(sample: Block, n_trees: int, depth: int, rate: float, rule: trees.SplitRule) -> np.ndarray:
-    """Least-squares trees on the residuals of the log-loss, with their values in log-odds."""
-    margins, grown = np.zeros(len(sample.y)), []
-    for step in [_FIRST_STEP] + [_STEP_PER_RATE * rate] * (n_trees - 1):
-        residuals = sample.copies * (sample.y - sigmoid(margins))
-        tree = trees.grow(sample.codes, residuals[None], sample.copies[None], depth, rule)
-        tree["value"] *= step
-        margins += tree["value"].take(trees.leaves(tree, sample.codes))
-        grown.append(tree)
-    return np.concatenate(grown)
-
-
-def _validate_boosting(train: TrainingSet, configs: Sequence[Mapping], sample: Block, held_out: int) -> np.ndarray:
-    """A shorter ensemble is the start of a longer one, so each depth and rate is boosted once."""
-    n_trees, limits = max(config["n_estimators"] for config in configs), train.limits
-    runs = sorted({(_depth(config), config["learning_rate"]) for config in configs})
-    limits.require_ensemble_fits(n_trees * len(runs), runs[-1][0])
-
-    def grow(task: Block):
-        depth, rate = runs[task.number]
-        yield task.number, boost(sample, n_trees, depth, rate, trees.SplitRule(limits.min_leaf_share(depth)))
-
-    def predictions(codes: np.ndarray):
-        for run, nodes in ensembles.items():
-            margins = np.zeros(codes.shape[1])
-            for n_grown, tree in enumerate(trees.separate(nodes), start=1):
-                margins += tree["value"].take(trees.leaves(tree, codes))
-                for number in numbers.get((n_grown, *runs[run]), []):
-                    yield number, sigmoid(margins)
-
-    numbers: dict[tuple, list[int]] = {}
-    for number, config in enumerate(configs):
-        numbers.setdefault((config["n_estimators"], _depth(config), config["learning_rate"]), []).append(number)
-    started = perf_counter()
-    ensembles, grown = numbered_tasks(train.rows.sparkSession, len(runs)).gather(grow), perf_counter()
-    losses = _losses(train, sample, held_out, predictions)
-    used = [config["n_estimators"] / (n_trees * len(runs)) for config in configs]
-    return np.hstack([losses, np.outer(used, [grown - started, perf_counter() - grown])])
+
+def _sums_and_seconds(
+    users: Mapping[int, list[int]], depths: np.ndarray, members: Mapping[int, np.ndarray], x: np.ndarray
+) -> np.ndarray:
+    """Per row: each setting's sum over the trees that it ``users``, and then the row's part of the time that took."""
+    codes, totals = np.ascontiguousarray(x.T, np.uint8), np.zeros((2, len(depths), len(x)))
+    for settings, tree_nos in groupby(members, users.get):
+        cuts, cut_of = np.unique(depths[settings], return_inverse=True)
+        sums, seconds = np.zeros((len(cuts), len(x))), np.zeros((len(cuts), 1))
+        for tree in map(members.get, tree_nos):
+            started = perf_counter()
+            for cut, node in enumerate(trees.nodes_at(tree, codes, cuts.tolist())):
+                sums[cut] += tree["value"].take(node)
+                seconds[cut] += perf_counter() - started
+        totals[0, settings] += sums[cut_of]
+        totals[1, settings] += seconds[cut_of] / len(x)
+    return np.vstack(totals).T
+
+
+def _validate(
+    train: TrainingSet, table: TreeTable, held_out: int, own_trees: Sequence[list[int]], depths: Sequence[int]
+) -> np.ndarray:
+    """By setting: both losses, the training errors and the score time."""
+    users = defaultdict(list)
+    for setting, tree_nos in enumerate(own_trees):
+        for tree_no in tree_nos:
+            users[tree_no].append(setting)
+    sample, in_fold = search_examples(train), F.col("fold") == held_out
+    fitted = sample.rows.where(~in_fold).select(*sample.codes, "label", in_fold.alias("is_valid"), sample.weight())
+    unseen = all_examples(train).rows.where(in_fold & (F.col("copy_no") == 0))
+    rows = fitted.union(unseen.select(*sample.codes, "label", in_fold, "n_copies"))
+    part = partial(_sums_and_seconds, dict(users), np.array(depths))
+    totals = table.only(users).totals(rows, sample.codes, ["label", "is_valid", "weight"], part)
+
+    total, n_trees = f"{TOTALS}[setting]", ", ".join(str(len(tree_nos)) for tree_nos in own_trees)
+    scored = totals.selectExpr("*", f"explode(sequence(0, {len(depths) - 1})) AS setting").withColumns({
+        "y_prob": F.expr(sigmoid(total) if table.boosted else f"{total} / array({n_trees})[setting]"),
+        "seconds": F.expr(f"{TOTALS}[{len(depths)} + setting]"),
+    })
+    measures = scored.withColumn("loss", F.expr(row_log_loss("label", "y_prob"))).groupBy("setting").agg(*named(
+        train_loss="sum(IF(is_valid, 0, weight * loss)) / sum(IF(is_valid, 0, weight))",
+        valid_loss="sum(IF(is_valid, weight * loss, 0)) / sum(IF(is_valid, weight, 0))",
+        train_errors="count_if(NOT is_valid AND int(y_prob > 0.5) != label)",
+        score_time="sum(seconds)",
+    ))
+    return np.array(sorted(measures.collect()))[:, 1:]
+
+
+def _cross_validate(
+    train: TrainingSet,
+    configs: Sequence[Mapping],
+    groves_of: Callable[[Mapping, int], list[Grove]],
+    grow: Callable[[Examples, Sequence[Grove]], Grown],
+) -> np.ndarray:
+    """``FOLD_MEASURES`` by configuration and fold."""
+    plans = [[groves_of(config, fold) for config in configs] for fold in range(len(train.folds))]
+    groves = list(dict.fromkeys(grove for plan in plans for own in reversed(plan) for grove in own))
+    grown, starts = grow(search_examples(train), groves), dict(zip(groves, mllib_trees.first_tree_numbers(groves)))
+
+    def measure(held_out: int) -> np.ndarray:
+        own_trees = [
+            [starts[grove] + place for grove in own for place in range(grove.n_trees)][: config["n_estimators"]]
+            for config, own in zip(configs, plans[held_out])
+        ]
+        validated = _validate(train, grown.table, held_out, own_trees, list(map(depth_of, configs)))
+        return np.column_stack([validated, [grown.seconds[tree_nos].sum() for tree_nos in own_trees]])
+
+    return np.stack(run_together(partial(measure, fold) for fold in range(len(plans))), axis=1)
 
 
 def cross_validate_forests(train: TrainingSet, configs: Sequence[Mapping]) -> np.ndarray:
-    """``FOLD_MEASURES`` by configuration and fold. Deep forests are large, so the folds take turns."""
-    return np.stack([_validate_forests(train, configs, fold) for fold in range(len(train.folds))], axis=1)
+    """Every trial is the MLlib forest that ``fit_forest`` grows from the same rows.
+
+    A search on all rows fits each depth on its own. One that is bounded by ``search_rows`` fits only the deepest
+    and cuts it short, which gives the same trees but charges every depth the time of the deepest.
+    """
+    examples, deepest = search_examples(train), max(map(depth_of, configs))
+
+    def groves_of(config: Mapping, held_out: int) -> list[Grove]:
+        depth = depth_of(config) if train.limits.search_rows is None else deepest
+        return mllib_trees.forest_groves(train, examples, held_out, config["n_estimators"], depth)
+
+    return _cross_validate(train, configs, groves_of, partial(mllib_trees.grow, train))
 
 
 def cross_validate_boosting(train: TrainingSet, configs: Sequence[Mapping]) -> np.ndarray:
-    """``FOLD_MEASURES`` by configuration and fold. A configuration is charged time by its share of the trees."""
-    folds = range(len(train.folds))
-    jobs = [partial(_validate_boosting, train, configs, _sample_without(train, fold), fold) for fold in folds]
-    return np.stack(run_together(jobs), axis=1)
+    """Each fold, depth and rate is boosted once, to the greatest length.
+
+    MLlib does that, and its time is taken to fall evenly on the rounds. Only where ``search_rows`` bounds the rows
+    to those of one task, so that MLlib would have nothing to distribute, do the trials run side by side instead.
+    """
+    longest = max(config["n_estimators"] for config in configs)
+    fits_a_task = train.limits.search_rows is not None and search_examples(train).count() <= ROWS_PER_TASK
+
+    def groves_of(config: Mapping, held_out: int) -> list[Grove]:
+        return [Grove(held_out, depth_of(config), longest, rate=config["learning_rate"])]
+
+    grow = boost_side_by_side if fits_a_task else partial(mllib_trees.grow, train)
+    return _cross_validate(train, configs, groves_of, grow)

@@ -1,4 +1,4 @@
-"""Decision trees as arrays: walking fitted ones, and growing the trial trees of a search.
+"""Fitted decision trees as arrays, and how rows walk them.
 
 A tree is an array of ``NODE`` records in breadth-first order, so the children of its k-th split are
 nodes 2k + 1 and 2k + 2 and need no pointers. An ensemble is its trees end to end. A row goes left
@@ -8,8 +8,7 @@ if its value is at most the threshold.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import count
-from typing import NamedTuple
+from itertools import islice, pairwise
 
 import numpy as np
 
@@ -68,6 +67,15 @@ def leaves(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return node
 
 
+def nodes_at(tree: np.ndarray, columns: np.ndarray, depths: Sequence[int]) -> Iterator[np.ndarray]:
+    """The leaf of every row if the tree were cut at each of the rising ``depths``."""
+    levels = descend(tree, columns)
+    for reached, depth in pairwise([-1, *depths]):
+        for node in islice(levels, depth - reached):
+            pass
+        yield node
+
+
 def roll_up(nodes: np.ndarray, leaf_sums: np.ndarray) -> np.ndarray:
     """Extend sums over leaves (the last axis) to every node above them."""
     sums, left = leaf_sums.copy(), left_children(nodes)
@@ -79,158 +87,10 @@ def roll_up(nodes: np.ndarray, leaf_sums: np.ndarray) -> np.ndarray:
     return sums
 
 
-class SplitRule(NamedTuple):
-    """A node is worth ``target^2 / weight``, each summed over its rows, and a split must add worth.
-
-    With weighted 0/1 labels as the target this is the Gini criterion, and with residuals least squares.
-    ``features_per_node`` makes it a forest's rule, under which a node of one class is not searched.
-    """
-
-    min_leaf_share: float = 0.0
-    features_per_node: int | None = None
-
-
-def importances(nodes: np.ndarray, n_features: int) -> np.ndarray:
-    """Each feature's share of the worth that all splits add. Of the values, only the leaves' are needed."""
+def split_gains(nodes: np.ndarray, n_features: int) -> np.ndarray:
+    """By how much each feature's splits lower the squared error, which for 0/1 labels is half the Gini impurity."""
     worth = roll_up(nodes, nodes["value"] * nodes["cover"]) ** 2 / nodes["cover"]
     splits = np.flatnonzero(nodes["feature"] != LEAF)
     left = left_children(nodes)[splits]
     gains = np.maximum(worth[left] + worth[left + 1] - worth[splits], 0)
-    totals = np.bincount(nodes["feature"][splits], gains, n_features)
-    return totals / (totals.sum() or 1.0)
-
-
-def _halves(packed: np.ndarray, dtype=np.float64) -> tuple[np.ndarray, np.ndarray]:
-    """Target and weight travel as the two halves of one integer, so one exact addition sums both."""
-    return (packed >> 32).astype(dtype), packed.astype(np.int32).astype(dtype)
-
-
-class _Members(NamedTuple):
-    """The rows in the ``n_nodes`` nodes of the current depth."""
-
-    node: np.ndarray
-    row: np.ndarray
-    packed: np.ndarray
-    n_nodes: int
-
-    def of(self, chosen: np.ndarray) -> _Members:
-        """Those in the ``chosen`` nodes, which are renumbered from 0."""
-        if len(chosen) == self.n_nodes:
-            return self
-        renumbered = np.full(self.n_nodes, -1)
-        renumbered[chosen] = np.arange(len(chosen))
-        node = renumbered.take(self.node)
-        kept = np.flatnonzero(node >= 0)
-        return _Members(node.take(kept), self.row.take(kept), self.packed.take(kept), len(chosen))
-
-
-def _left_sums(codes: np.ndarray, members: _Members, candidates: np.ndarray | None = None) -> np.ndarray:
-    """Per node, candidate feature and bin: the packed sums over the rows at or below the bin."""
-    n_nodes = members.n_nodes
-    width = len(codes) if candidates is None else candidates.shape[1]
-    sums = np.zeros(n_nodes * width * BINS, np.int64)
-    start = members.node * (width * BINS)
-    for slot in range(width):
-        if candidates is None:
-            bins = codes[slot].take(members.row)
-        else:
-            bins = codes.take((candidates[:, slot] * codes.shape[1]).take(members.node) + members.row)
-        np.add.at(sums[slot * BINS :], start + bins, members.packed)
-    sums = sums.reshape(n_nodes, width, BINS)
-    return np.cumsum(sums, axis=2, out=sums).reshape(n_nodes, width * BINS)
-
-
-class _Splits(NamedTuple):
-    """The nodes that split, the (feature, bin) cell at which each does, and the sums that go left."""
-
-    node: np.ndarray
-    cell: np.ndarray
-    left: np.ndarray
-
-
-def _best_splits(nodes: np.ndarray, sums: np.ndarray, min_weight: float) -> _Splits:
-    """Of ``nodes`` with their ``_left_sums``, those for which an allowed split adds worth."""
-    best = np.empty(len(sums), np.intp)
-    # A few nodes at a time keep the temporaries in the processor's cache.
-    step = max(1, 2**15 // sums.shape[1])
-    for start in range(0, len(sums), step):
-        target, weight = _halves(sums[start : start + step], np.float32)
-        other_target, other_weight = target[:, -1:] - target, weight[:, -1:] - weight
-        worth = target * target / (weight + 1e-9) + other_target * other_target / (other_weight + 1e-9)
-        unsplit = worth[:, -1] * 1.000001
-        worth *= np.minimum(weight, other_weight) >= min_weight
-        cells = worth.argmax(axis=1)
-        best[start : start + step] = np.where(worth[np.arange(len(cells)), cells] > unsplit, cells, -1)
-    found = np.flatnonzero(best >= 0)
-    return _Splits(nodes[found], best[found], sums[found, best[found]])
-
-
-def _random_feature_splits(
-    codes: np.ndarray, members: _Members, nodes: np.ndarray, tried: int, min_weight: float, random: np.random.Generator
-) -> _Splits:
-    """Each node tries a few random features, and further ones only if none of those can split it."""
-    order, found = random.random((members.n_nodes, len(codes))).argsort(axis=1), []
-    for start in range(0, len(codes), tried):
-        candidates = order[:, start : start + tried]
-        node, cell, left = _best_splits(nodes, _left_sums(codes, members.of(nodes), candidates[nodes]), min_weight)
-        found.append([node, candidates[node, cell // BINS] * BINS + cell % BINS, left])
-        if not len(nodes := np.delete(nodes, np.searchsorted(nodes, node))):
-            break
-    splits = np.hstack(found)
-    return _Splits(*splits[:, splits[0].argsort()])
-
-
-def _sibling_sums(codes: np.ndarray, members: _Members, nodes: np.ndarray, parent_sums: np.ndarray) -> np.ndarray:
-    """``_left_sums`` that counts only the smaller of two siblings; the other is their parent minus that one."""
-    sizes = np.bincount(members.node, minlength=members.n_nodes)
-    is_larger = sizes[nodes] > sizes[nodes ^ 1]
-    counted, source = np.unique(nodes ^ is_larger, return_inverse=True)
-    sums = _left_sums(codes, members.of(counted))[source]
-    sums[is_larger] = parent_sums[nodes[is_larger] // 2] - sums[is_larger]
-    return sums
-
-
-def grow(
-    codes: np.ndarray,
-    target: np.ndarray,
-    weight: np.ndarray,
-    max_depth: int,
-    rule: SplitRule,
-    random: np.random.Generator | None = None,
-) -> np.ndarray:
-    """Grow one tree per row of ``target`` and ``weight``, all of them a level at a time.
-
-    ``codes`` holds bin numbers, features by rows, and so do the thresholds of the result.
-    """
-    scale = 2.0**30 / max(float(np.abs(target).sum(axis=1).max()), float(weight.sum(axis=1).max()), 1.0)
-    min_weight = max(rule.min_leaf_share * float(weight.sum()) / len(weight) * scale, 1)
-    packed = (np.rint(target * scale).astype(np.int64) << 32) + np.rint(weight * scale).astype(np.int64)
-    used = np.flatnonzero(packed)
-    members = _Members(*np.divmod(used, packed.shape[1]), packed.take(used), len(packed))
-    tree_no, totals, levels, sums = np.arange(len(packed)), packed.sum(axis=1), [], None
-
-    for depth in count():
-        node_target, node_weight = _halves(totals)
-        level = np.zeros(len(totals), NODE)
-        level["depth"], level["feature"], level["threshold"] = depth, LEAF, np.inf
-        level["value"], level["cover"] = node_target / np.maximum(node_weight, 1), node_weight / scale
-        levels.append((tree_no, level))
-        is_pure = bool(rule.features_per_node) & ((node_target == 0) | (node_target == node_weight))
-        nodes = np.flatnonzero((depth < max_depth) & (node_weight >= 2 * min_weight) & ~is_pure)
-        if not len(nodes):
-            return from_levels(levels)
-
-        if rule.features_per_node:
-            splits = _random_feature_splits(codes, members, nodes, rule.features_per_node, min_weight, random)
-        else:
-            sums = _sibling_sums(codes, members, nodes, sums) if depth else _left_sums(codes, members.of(nodes))
-            splits = _best_splits(nodes, sums, min_weight)
-            sums = sums[np.searchsorted(nodes, splits.node)]
-        feature, last_left_bin = splits.cell // BINS, (splits.cell % BINS).astype(np.uint8)
-        level["feature"][splits.node], level["threshold"][splits.node] = feature, last_left_bin
-
-        node, row, kept, n_splits = members.of(splits.node)
-        goes_right = codes.take((feature * codes.shape[1]).take(node) + row) > last_left_bin.take(node)
-        members = _Members(2 * node + goes_right, row, kept, 2 * n_splits)
-        totals = np.column_stack([splits.left, totals[splits.node] - splits.left]).ravel()
-        tree_no = np.repeat(tree_no[splits.node], 2)
+    return np.bincount(nodes["feature"][splits], gains, n_features).astype(float)

@@ -12,9 +12,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.models import logistic, mllib_trees, svm, tree_search
-from cohortscope.models.fitted import Model
+from cohortscope.models.fitted import KernelModel, LinearModel
 from cohortscope.models.store import Classifier
 from cohortscope.models.training_set import FOLD_MEASURES, TrainingSet
+from cohortscope.models.tree_table import TreeTable
 from cohortscope.operators.reshape import small_table
 from cohortscope.operators.searches import LOSS_DECIMALS, PARAM_PREFIX
 
@@ -22,7 +23,7 @@ Grid = Mapping[str, Sequence]
 
 
 class Family(NamedTuple):
-    fit: Callable[[TrainingSet, Mapping], Model]
+    fit: Callable[[TrainingSet, Mapping], LinearModel | KernelModel | TreeTable]
     cross_validate: Callable[[TrainingSet, Sequence[Mapping]], np.ndarray]
     grid: Grid
 
@@ -85,9 +86,12 @@ class Search:
     measures: np.ndarray
     fold_rows: Sequence[int]
 
+    def measure(self, name: str) -> np.ndarray:
+        return self.measures[:, :, FOLD_MEASURES.index(name)]
+
     @property
     def losses(self) -> np.ndarray:
-        return self.measures[:, :, FOLD_MEASURES.index("valid_loss")].mean(axis=1)
+        return self.measure("valid_loss").mean(axis=1)
 
     @property
     def best(self) -> int:
@@ -118,9 +122,12 @@ class Search:
                 "config_no": number,
                 "params": json.dumps(config, sort_keys=True),
                 **{PARAM_PREFIX + name.lower(): str(value) for name, value in config.items()},
-                **dict(zip(("train_scores", "test_scores", "fit_times", "score_times"), (own * [-1, -1, 1, 1]).T)),
+                "train_scores": -self.measure("train_loss")[number],
+                "test_scores": -self.measure("valid_loss")[number],
+                "fit_times": self.measure("fit_time")[number],
+                "score_times": self.measure("score_time")[number],
             }
-            for number, (config, own) in enumerate(zip(self.configs, self.measures))
+            for number, config in enumerate(self.configs)
         ]
         settings = "".join(f"{name} string, " for name in rows[0] if name.startswith(PARAM_PREFIX))
         return small_table(spark, rows, f"""

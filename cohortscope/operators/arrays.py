@@ -13,11 +13,12 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
+from time import perf_counter
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -117,6 +118,14 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             })
 
 
+def timed(parts: KeyedArrays) -> KeyedArrays:
+    """Each array followed by the seconds that it took to compute, so that a sum over blocks adds up the times too."""
+    started = perf_counter()
+    for key, part in parts:
+        yield key, np.append(part, perf_counter() - started)
+        started = perf_counter()
+
+
 def _add_up(parts: KeyedArrays) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
     for key, part in parts:
@@ -166,6 +175,11 @@ class Blocks:
     def where(self, condition: str) -> Blocks:
         return replace(self, frame=self.frame.where(condition))
 
+    def copied(self, count: int) -> Blocks:
+        """Every block in each of ``count`` tasks, with that task's number as ``copy_no``."""
+        copies = self.frame.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        return Blocks(copies.repartitionById(count, F.col("copy_no")) if count > 1 else copies, count)
+
     def map(self, function: Callable[[Block], Mapping[str, int | np.ndarray]], schema: StructType | str) -> Blocks:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (block_row(function(block)) for block in read_blocks(batches))
@@ -191,8 +205,3 @@ class Blocks:
     def gather(self, function: Callable[[Block], KeyedArrays]) -> dict[int, np.ndarray]:
         """As ``sum`` where each key comes from one block only, so that there is nothing to reduce."""
         return replace(self, tasks=1).sum(function)
-
-
-def numbered_tasks(spark: SparkSession, count: int) -> Blocks:
-    """Blocks that hold nothing but a ``number`` below ``count``, each in a task of its own."""
-    return Blocks(spark.range(count, numPartitions=count).toDF("number"), count)

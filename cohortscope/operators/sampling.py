@@ -184,15 +184,18 @@ def random_oversample(train: DataFrame, id_column: str, target: str, seed: int =
     return rows.where(~is_minority).withColumn("n_copies", once).unionByName(minority)
 
 
-def repeat_copies(df: DataFrame, run_length: int = 1024) -> DataFrame:
-    """One row per copy. Rows drawn very often are first cut into runs and spread over the tasks."""
-    def repeated(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("n_copies", F.explode(F.expr("sequence(1, n_copies)"))).drop("n_copies")
-
+def numbered_copies(df: DataFrame, run_length: int = 1024) -> DataFrame:
+    """A row per copy with its ``copy_no`` from 0. Rows drawn very often are cut into runs and spread over the tasks."""
     runs = (
         df.where(F.col("n_copies") > run_length)
-        .withColumn("n_copies", F.explode(F.expr(f"sequence(n_copies, 1, -{run_length})")))
-        .withColumn("n_copies", F.least("n_copies", F.lit(run_length)))
+        .withColumn("copy_no", F.explode(F.expr(f"sequence(0L, n_copies - 1, {run_length})")))
         .repartition(df.sparkSession.sparkContext.defaultParallelism)
     )
-    return repeated(df.where(F.col("n_copies") <= run_length).unionByName(runs))
+    starts = df.where(F.col("n_copies") <= run_length).withColumn("copy_no", F.lit(0).cast("bigint")).unionByName(runs)
+    numbers = f"sequence(copy_no, least(copy_no + {run_length}, n_copies) - 1)"
+    return starts.withColumn("copy_no", F.explode(F.expr(numbers)))
+
+
+def repeat_copies(df: DataFrame, run_length: int = 1024) -> DataFrame:
+    """One row per copy, in place of ``n_copies``."""
+    return numbered_copies(df, run_length).drop("n_copies", "copy_no")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ _RESERVED = (
 class TrainingOptions:
     """How a cohort is split, when it is oversampled, and any ``grids`` by family that replace the defaults.
 
-    ``limits`` bound the rows of a tree search and the size of models. Attributions cover every test row, unless
+    ``limits`` bound the rows that trees and kernels learn from. Attributions cover every test row, unless
     ``explained_rows`` asks for a random sample of them. A kernel model's are estimated to ``shap_standard_error``.
     """
 
@@ -79,7 +79,7 @@ class Experiment:
         return classifier.score(self.rows if rows is None else rows, keep)
 
 
-def _check_columns(cohort: Cohort) -> None:
+def check_columns(cohort: Cohort) -> None:
     types = {entry.name: entry.dataType for entry in cohort.rows.schema}
     if text := [name for name in cohort.features if not isinstance(types[name], (NumericType, BooleanType))]:
         raise ValueError(f"Models take numeric or boolean features only; encode or leave out {', '.join(text)}")
@@ -93,7 +93,7 @@ def experiment(cohort: Cohort, options: TrainingOptions) -> Iterator[Experiment]
 
     Balance is judged before the split. Test rows take no part in filling, oversampling or fitting.
     """
-    _check_columns(cohort)
+    check_columns(cohort)
 
     def is_uneven() -> bool:
         gate = balance.resample_gate(cohort.rows, cohort.target, (), options.imbalance_below, options.entropy_below)
@@ -202,14 +202,22 @@ def write_evaluation(
 
 @dataclass(frozen=True)
 class TrainingResult:
-    """``scores`` covers every labelled row with its ``split``; ``metrics`` is one row about the hold-out."""
+    """The published ``version``, its classifier, and in ``metrics`` one row about the hold-out."""
 
     version: str
     classifier: Classifier
-    resampled: bool
-    scores: DataFrame
+    trial: Experiment
     metrics: DataFrame
 
+    @property
+    def resampled(self) -> bool:
+        return self.trial.resampled
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        """Every labelled row with its ``split``."""
+        return self.trial.score(self.classifier)
+
 
 def run_training(
     spark: SparkSession,
@@ -229,4 +237,4 @@ def run_training(
         tuned = tune(trial, family)
         projection = _projection(trial) if explain and len(cohort.features) >= pca.MIN_FEATURES else {}
         evaluated = write_evaluation(write_model(trial, tuned, version, explain), tuned.records, version, projection)
-    return TrainingResult(version, tuned.classifier, trial.resampled, trial.score(tuned.classifier), evaluated)
+    return TrainingResult(version, tuned.classifier, trial, evaluated)

@@ -2,6 +2,8 @@
 
 import os
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -56,6 +58,16 @@ def odd_dir(small_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def rings():
+    """Cases lie on a noisy ring around the controls, so no straight line separates them."""
+    random = np.random.default_rng(0)
+    y = (random.random(1500) < 0.3).astype(int)
+    point = (1 + y + random.normal(0, 0.25, len(y))) * np.exp(2j * np.pi * random.random(len(y)))
+    ids = np.arange(len(y))
+    return pd.DataFrame({"id": ids, "a": point.real, "b": point.imag, "flat": 1.0, "y": y, "fold": ids % 3})
+
+
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")

@@ -13,11 +13,20 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cohortscope.models.fitted import TreeEnsemble
+from cohortscope.models.tree_table import TreeTable
+
+RING_FEATURES = ["a", "b", "flat"]
+
 
 def frame(df: DataFrame) -> pd.DataFrame:
     return df.toArrow().to_pandas()
 
 
+def in_memory(model: TreeTable) -> TreeEnsemble:
+    return TreeEnsemble(model.boosted, 0.0, model.nodes(list(model.sizes)))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):

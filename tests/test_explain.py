@@ -6,8 +6,9 @@ import pytest
 from cohortscope.catalog import ANALYTES, SCREENING_NUMERIC
 from cohortscope.explain.black_box import black_box_shap
 from cohortscope.explain.tree import tree_shap
-from cohortscope.models import trees
-from cohortscope.models.fitted import TreeEnsemble
+from cohortscope.models.boosting_trials import boost
+from cohortscope.models.fitted import TreeEnsemble, linked_nodes
+from cohortscope.models.mllib_trees import Grove
 from cohortscope.queries import fitting, scoring
 from tests.helpers import finite_part, frame, shapley_values, sigmoid, table_of
 
@@ -51,16 +52,13 @@ def test_saved_tree_models_get_exact_values(spark, odd_dir, complete):
 def test_deep_trees_with_recurring_features_and_bare_leaves_get_exact_values(spark):
     random = np.random.default_rng(0)
     codes = random.integers(0, 20, (5, 400), dtype=np.uint8) * np.array([[1], [1], [1], [1], [0]], np.uint8)
-    nodes = np.concatenate([
-        trees.grow(
-            codes, random.normal(size=(1, 400)), np.ones((1, 400)), depth, trees.SplitRule()
-        ) for depth in (0, 1, 40)
-    ])
+    y, groves = random.random(400), (Grove(0, depth, n_trees=1, rate=1) for depth in (0, 1, 40))
+    nodes = np.concatenate([next(boost(codes.T, y, np.ones(400), grove)) for grove in groves])
     assert nodes["depth"].max() > 12
     model, x, names = TreeEnsemble(True, 0.5, nodes), codes.T[:30].astype(float), list("abcde")
     rows = spark.createDataFrame([(number, *row) for number, row in enumerate(x.tolist())], ["id", *names])
     found = frame(tree_shap(rows, names, {1: model}, ["id"])).sort_values("id")
-    linked = model.to_record()["nodes"].flatten().to_pylist()
+    linked = linked_nodes(nodes, np.arange(3)).flatten().to_pylist()
     expected = shapley_values(lambda known: tree_worth(linked, x, known), 5)
     np.testing.assert_allclose(found.filter(like="shap_"), expected.T, atol=1e-12)
     assert (found.shap_e == 0).all()

@@ -1,4 +1,4 @@
-"""Forests, boosted trees and the kernel classifier: against brute force, and on held-out rows."""
+"""Searching, fitting and saving the model families: against brute force, and on held-out rows."""
 
 import math
 from dataclasses import replace
@@ -10,27 +10,15 @@ from pytest import approx
 
 from cohortscope.catalog import ANALYTES
 from cohortscope.explain.classifier import feature_importance
-from cohortscope.models import newton, store, tree_search, trees
+from cohortscope.models import newton, store
 from cohortscope.models import training_set as sharding
 from cohortscope.models.store import Classifier, load_models
-from cohortscope.models.training_set import Bins, Limits, SingleClassError, training_set
+from cohortscope.models.training_set import Limits, SingleClassError, training_set
 from cohortscope.models.tuning import FAMILIES, Search, configurations, fit_classifier, grid_search
-from cohortscope.operators import arrays
 from cohortscope.queries import fitting
+from tests.helpers import RING_FEATURES as FEATURES
 from tests.helpers import auc, balanced_weights, frame, log_loss, median_filled, table_of
 
-FEATURES = ["a", "b", "flat"]
-
-
-@pytest.fixture(scope="module")
-def rings():
-    """Cases lie on a noisy ring around the controls, so no straight line separates them."""
-    random = np.random.default_rng(0)
-    y = (random.random(1500) < 0.3).astype(int)
-    point = (1 + y + random.normal(0, 0.25, len(y))) * np.exp(2j * np.pi * random.random(len(y)))
-    ids = np.arange(len(y))
-    return pd.DataFrame({"id": ids, "a": point.real, "b": point.imag, "flat": 1.0, "y": y, "fold": ids % 3})
-
 
 @pytest.fixture(scope="module", params=[4, 3], ids=["all dealt", "some packed in place"])
 def sharded(request, spark, rings):
@@ -43,70 +31,6 @@ def sharded(request, spark, rings):
             yield train
 
 
-def brute_tree(codes, target, weight, min_weight, depth):
-    """The leaf value of each row under exhaustive greedy splitting."""
-    def worth(rows):
-        return target[rows].sum() ** 2 / weight[rows].sum()
-
-    sides = [column <= cut for column in codes for cut in np.unique(column)[:-1]] if depth else []
-    allowed = [left for left in sides if min(weight[left].sum(), weight[~left].sum()) >= min_weight]
-    best = max(allowed, key=lambda left: worth(left) + worth(~left), default=None)
-    values = np.full(len(target), target.sum() / weight.sum())
-    if best is not None and worth(best) + worth(~best) > worth(slice(None)):
-        for side in (best, ~best):
-            values[side] = brute_tree(codes[:, side], target[side], weight[side], min_weight, depth - 1)
-    return values
-
-
-@pytest.mark.parametrize("depth", [1, 3, 6])
-def test_trees_grown_together_match_exhaustive_splitting(depth):
-    random = np.random.default_rng(3)
-    codes = random.integers(0, 9, (4, 300), dtype=np.uint8)
-    targets, weights = random.normal(size=(3, 300)) + (codes[0] > 4), random.random((3, 300))
-    grown = trees.separate(trees.grow(codes, targets, weights, depth, trees.SplitRule(3 / weights.sum())))
-    for tree, target, weight in zip(grown, targets, weights, strict=True):
-        expected = brute_tree(codes, target, weight, 1, depth)
-        np.testing.assert_allclose(tree["value"][trees.leaves(tree, codes)], expected, atol=1e-5)
-
-
-def test_every_tree_of_a_forest_grows_on_all_rows_within_the_bound_on_leaves(sharded, rings):
-    bounded = replace(sharded, limits=Limits(max_tree_leaves=20))
-    nodes = fit_classifier(bounded, "rf", {"n_estimators": 5, "max_depth": None}).model.nodes
-    np.testing.assert_allclose(nodes["cover"][nodes["depth"] == 0], len(rings), rtol=0.1)
-    assert nodes["cover"].min() >= len(rings) / 20
-
-
-def test_trial_boosting_is_the_algorithm_that_refits_the_winner(sharded, rings):
-    refitted = fit_classifier(sharded, "xgb", {"n_estimators": 4, "max_depth": 3, "learning_rate": 0.3}).model
-    x = rings[FEATURES].to_numpy()
-    sample = arrays.Block(codes=sharded.bins.codes(x), y=rings.y.to_numpy(), copies=np.ones(len(x)))
-    trial = replace(
-        refitted, nodes=sharded.bins.with_real_thresholds(tree_search.boost(sample, 4, 3, 0.3, trees.SplitRule()))
-    )
-    np.testing.assert_allclose(trial.predict(x).margin, refitted.predict(x).margin, atol=1e-4)
-
-
-def test_the_rarest_values_of_any_row_get_bins_of_their_own(spark):
-    rows = spark.range(50_000).selectExpr("double(id != 49999) AS flag", "double(greatest(id - 49990, 0)) AS count")
-    codes = Bins.of(rows, rows.columns).codes(np.array([[1.0, 0], [0, 1]]))
-    assert codes.tolist() == [[1, 0], [0, 1]]
-
-
-def test_a_bounded_search_keeps_the_class_shares_and_validates_on_all_rows(sharded, rings):
-    bounded = replace(sharded, limits=Limits(search_rows=200))
-    sample = bounded.search_sample
-    assert np.bincount(sample.y).tolist() == [100, 100]
-    assert np.bincount(sample.y, sample.copies) == approx(np.bincount(rings.y))
-    # A single leaf predicts the same for every row, which leaves only the choice of rows to decide the loss.
-    losses = grid_search(
-        bounded, "xgb", {"n_estimators": [1], "max_depth": [0], "learning_rate": [1]}
-    ).measures[0, :, 1]
-    for fold, loss in enumerate(losses):
-        share = np.average(sample.y, weights=sample.copies * (sample.fold != fold))
-        held_out = rings.y[rings.fold == fold]
-        assert loss == approx(log_loss(held_out, np.full(len(held_out), 1 / (1 + math.exp(2 - 4 * share)))), abs=1e-5)
-
-
 def test_held_out_rows_reach_no_part_of_a_kernel_model(sharded):
     def with_fold_0_spoilt(shard):
         return {**vars(shard), "y": np.where(shard.fold == 0, 1 - shard.y, shard.y)}
@@ -134,7 +58,7 @@ def test_landmarks_are_a_setting_and_an_unfinished_fit_fails(sharded, monkeypatc
 )
 def test_a_search_finds_settings_that_learn_the_rings(sharded, family, grid):
     search = grid_search(sharded, family, grid)
-    assert search.measures.shape == (math.prod(map(len, grid.values())), 3, 4) and (search.measures > 0).all()
+    assert search.measures.shape == (math.prod(map(len, grid.values())), 3, 5) and (search.measures > 0).all()
     assert search.losses[search.best] < 0.16 and search.losses.max() > 0.4
 
 
@@ -257,7 +181,8 @@ def test_a_saved_forest_is_a_model_table_with_a_row_per_tree(spark, sharded, rin
     table = spark.read.parquet(out).selectExpr("7L AS model_id", "boosted", "intercept", "shuffle(nodes) AS nodes")
     registered = load_models(table)
     x = rings[FEATURES].to_numpy()
-    assert (registered[7].predict(x).y_prob == fitted.model.predict(x).y_prob).all() and table.count() == 4
+    scores = frame(reloaded.score(spark.createDataFrame(rings), ["id"])).sort_values("id")
+    assert (registered[7].predict(x).y_prob == scores.y_prob).all() and table.count() == 4
     monkeypatch.setattr(store, "MAX_MODEL_BYTES", 100)
     monkeypatch.delattr(type(table), "toArrow")
     with pytest.raises(ValueError, match="load at once"):
@@ -267,7 +192,7 @@ def test_a_saved_forest_is_a_model_table_with_a_row_per_tree(spark, sharded, rin
 def test_default_grids_and_the_first_of_tied_configurations():
     sizes = {name: len(configurations(family.grid)) for name, family in FAMILIES.items()}
     assert sizes == {"logistic": 4, "rf": 16, "xgb": 64, "svm": 16}
-    measures = np.array([0.3, 0.2 + 1e-13, 0.2])[:, None, None] * np.ones((3, 5, 4))
+    measures = np.array([0.3, 0.2 + 1e-13, 0.2])[:, None, None] * np.ones((3, 5, 5))
     assert Search("logistic", [{}] * 3, measures, [1] * 5).best == 1
 
 
@@ -285,4 +210,4 @@ def test_the_longest_boosted_model_of_the_default_grid_can_be_refitted(spark, ri
     n_trees = max(FAMILIES["xgb"].grid["n_estimators"])
     with training_set(spark.createDataFrame(rings), "id", FEATURES, "y") as train:
         fitted = fit_classifier(train, "xgb", {"n_estimators": n_trees, "max_depth": 1, "learning_rate": 0.1})
-    assert len(trees.separate(fitted.model.nodes)) == n_trees
+    assert len(fitted.model.sizes) == n_trees

@@ -23,7 +23,7 @@ from cohortscope.plans.training import TrainingOptions, run_training
 from cohortscope.queries import training
 from cohortscope.sources.cohort import CohortSource
 from cohortscope.storage import current_versions, latest
-from tests.helpers import auc, frame, log_loss, median_filled, table_of
+from tests.helpers import auc, frame, in_memory, log_loss, median_filled, table_of
 
 QUICK = TrainingOptions(grids={
     "logistic": {"C": [0.1, 1]},
@@ -247,11 +247,12 @@ def test_the_refit_finds_rare_flags_among_all_rows(spark, out, family, grid):
     flags = [f"int(id % 2500 = {flag}) AS flag{flag}" for flag in range(8)]
     rows = spark.range(400_000).selectExpr("id", *flags, "int(id % 2500 < 8 OR pmod(xxhash64(id), 3) = 0) AS y")
     result = run_training(spark, CohortSource(rows, "y", "id"), family, out, TrainingOptions(grids={family: grid}))
-    nodes = result.classifier.model.nodes
+    model = in_memory(result.classifier.model)
+    nodes = model.nodes
     np.testing.assert_allclose(nodes["cover"][nodes["depth"] == 0], 320_000, rtol=0.02)
     assert set(nodes["feature"]) >= set(range(8))
     # A forest node stops if none of its few random features can split it, so some trees miss some flags.
-    assert result.classifier.model.predict(np.eye(8)).y_prob.min() > (0.9 if family == "xgb" else 0.7)
+    assert model.predict(np.eye(8)).y_prob.min() > (0.9 if family == "xgb" else 0.7)
 
 
 def test_an_edit_of_the_same_size_reruns_the_workflow(spark, tmp_path, out):
