@@ -25,8 +25,10 @@ from cohortscope.operators.reshape import melt_numbers, stack
 from cohortscope.operators.sampling import bounded_sample, numbered_copies
 from cohortscope.storage import materialize
 
-# Every task keeps a histogram for every open node, so tasks pay only if they have many rows each.
+# Every task keeps a histogram for every open node, so a forest's tasks pay only if they have many rows each.
 ROWS_PER_TASK = 262_144
+# Boosting has few nodes and no groves to run side by side, so there even a small table gets a few tasks.
+_FEW_TASKS, _MIN_BOOSTED_TASK_ROWS = 8, 16_384
 
 _ROLES = ("key", "fold", "label", "n_copies", "copy_no")
 # Weights on this grid add up without rounding, so that a learner can tell when a node holds one class only.
@@ -100,17 +102,24 @@ class Examples:
         control, case = (np.rint(by_class / _WEIGHT_STEP) * _WEIGHT_STEP).tolist()
         return F.when(F.col("label") == 1, case).otherwise(control).alias("weight")
 
-    def for_mllib(self, held_out: int, balanced: bool) -> DataFrame:
-        """The ``label``, ``weight`` and ``features`` of the rows outside a fold."""
-        features = array_to_vector(F.expr(f"CAST(array({', '.join(self.codes)}) AS ARRAY<DOUBLE>)"))
-        return self.rows.where(F.col("fold") != held_out).select(
-            "label", self.weight(held_out, balanced), features.alias("features", metadata=self.bins.attributes)
-        )
+    def for_mllib(self, held_out: int, boosted: bool) -> DataFrame:
+        """The ``label``, ``weight`` and ``features`` of the rows outside a fold. A forest's classes are balanced."""
+        rows = self.rows.where(F.col("fold") != held_out)
+        tasks = min(math.ceil(self.count() / _MIN_BOOSTED_TASK_ROWS), _FEW_TASKS)
+        if boosted and tasks > math.ceil(self.count() / ROWS_PER_TASK):
+            rows = _laid_out(rows, tasks)
+        vector = array_to_vector(F.expr(f"CAST(array({', '.join(self.codes)}) AS ARRAY<DOUBLE>)"))
+        features = vector.alias("features", metadata=self.bins.attributes)
+        return rows.select("label", self.weight(held_out, balanced=not boosted), features)
+
+
+def _laid_out(rows: DataFrame, tasks: int) -> DataFrame:
+    return rows.repartition(tasks, "key").sortWithinPartitions("key")
 
 
 @contextmanager
 def _cached(train: TrainingSet, rows: DataFrame, n_rows: int, bins: Bins) -> Iterator[Examples]:
-    laid_out = rows.repartition(math.ceil(n_rows / ROWS_PER_TASK), "key").sortWithinPartitions("key")
+    laid_out = _laid_out(rows, math.ceil(n_rows / ROWS_PER_TASK))
     # The checkpoint also spares each of the many fits the planning of all that came before.
     stored, sizes = materialize(laid_out).persist(), np.zeros_like(train.folds.sizes)
     try:

@@ -42,7 +42,7 @@ _SEED_STRIDE = 1_000_003
 
 
 class Grove(NamedTuple):
-    """One MLlib fit, outside the fold ``held_out``: a forest's trees from ``first_tree`` on, or boosting at ``rate``."""
+    """One fit without the fold ``held_out``: a forest's trees from ``first_tree`` on, or boosting at ``rate``."""
 
     held_out: int
     depth: int
@@ -146,7 +146,7 @@ def grow(
 ) -> Grown:
     """Fit groves of one family. Splits keep their values too, and thresholds are bin numbers until ``finish``."""
     spark, boosted = examples.rows.sparkSession, groves[0].rate is not None
-    rows_without, seconds = cache(partial(examples.for_mllib, balanced=not boosted)), np.zeros(len(groves))
+    rows_without, seconds = cache(partial(examples.for_mllib, boosted=boosted)), np.zeros(len(groves))
 
     def fit(folder: str, part: int) -> None:
         estimator, rows = _estimator(train, examples, groves[part]), rows_without(groves[part].held_out)

@@ -15,9 +15,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager, nullcontext
-from contextvars import ContextVar
 from functools import partial
-from itertools import chain
+from itertools import chain, cycle
+from threading import get_ident
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +29,8 @@ _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.ena
 _VERSION_NAME = re.compile(r"v(\d{5,})")
 _STARTED, _REPLACES, _APPENDS = "_STARTED", "_PUBLISHED", "_APPENDED"
 
-# The scratch folders that the innermost ``stored_step`` has made so far.
-_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
+# By thread, the scratch folders that each of its open ``stored_step`` calls has made so far, innermost last.
+_open_steps: dict[int, list[list[str]]] = {}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -147,6 +147,30 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class IterationState:
+    """The table that an iteration replaces again and again. It is cached, and checkpointed at every so many steps.
+
+    Either way the next step starts from a plan of one node. A lost executor costs the steps since the checkpoint.
+    """
+
+    def __init__(self, steps_per_checkpoint: int = 10):
+        self._is_due, self._cached = cycle([False] * (steps_per_checkpoint - 1) + [True]), []
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Make ``df`` the state. The one before stays cached until the next step, by when it has been read."""
+        self.close(keep=1)
+        if next(self._is_due):
+            return materialize(df)
+        # A cached DataFrame would drag its whole plan along, with every earlier step's functions.
+        self._cached.append(df._jdf.javaRDD().cache())
+        spark = df.sparkSession
+        return DataFrame(spark._jsparkSession.createDataFrame(self._cached[-1], df._jdf.schema()), spark)
+
+    def close(self, keep: int = 0) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist(False)
+
+
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return the written table."""
     df.write.partitionBy(*partition_by).parquet(path)
@@ -167,7 +191,8 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Yield a ``new_folder`` to write, and have it removed when the application ends."""
     path = new_folder(spark, label)
-    _step_folders.get([]).append(path)
+    if steps := _open_steps.get(get_ident()):
+        steps[-1].append(path)
     try:
         yield path
     finally:
@@ -190,12 +215,12 @@ def scratch_table(
 
 def stored_step(step: Callable[[], DataFrame], label: str, release_shuffles: bool = False) -> DataFrame:
     """The result of ``step`` as a ``scratch_table``. The scratch folders that it made on the way are then removed."""
-    made: list[str] = []
-    outer = _step_folders.set(made)
+    steps = _open_steps.setdefault(get_ident(), [])
+    steps.append([])
     try:
         result = step()
     finally:
-        _step_folders.reset(outer)
+        made = steps.pop()
     stored = scratch_table(result, label, release_shuffles=release_shuffles)
     for path in made:
         files, location = _locate(stored.sparkSession, path)

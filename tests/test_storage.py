@@ -36,6 +36,27 @@ def test_a_cluster_has_to_name_a_shared_folder():
         storage.shared_folder(cluster)
 
 
+def test_a_stored_step_removes_its_own_scratch_tables_and_no_others(spark):
+    before, inner = storage.scratch_table(spark.range(3), "before"), []
+
+    def step():
+        inner.append(storage.stored_step(lambda: before.union(before), "inner"))
+        return inner[0].distinct()
+
+    result = storage.stored_step(step, "outer")
+    assert [storage.exists(spark, table.inputFiles()[0]) for table in (before, *inner, result)] == [True, False, True]
+    assert result.count() == 3
+
+
+def test_an_iteration_is_checkpointed_now_and_then_and_survives_losing_its_cache(spark):
+    state, rows, is_checkpoint = storage.IterationState(steps_per_checkpoint=3), spark.range(4, numPartitions=1), []
+    for _ in range(5):
+        rows = state.advance(rows.selectExpr("2 * id AS id"))
+        is_checkpoint.append(rows._jdf.logicalPlan().rdd().isCheckpointed())
+    state.close()
+    assert is_checkpoint == [False, False, True, False, False] and rows.collect() == [(0,), (32,), (64,), (96,)]
+
+
 def test_upserts_keep_the_last_row_of_each_key_through_folding(spark, out, monkeypatch):
     monkeypatch.setattr(tables, "MAX_VERSIONS", 2)
     for changes in ([("a", 1), (None, 1)], [("a", 2), ("b", 2)], [(None, 3)], [("b", 4)]):

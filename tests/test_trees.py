@@ -38,7 +38,7 @@ def train(spark, rings):
 def separate_mllib_losses(train, estimator, held_out):
     """The training and validation loss of a plain MLlib fit, as MLlib itself scores it."""
     examples, boosted = all_examples(train), isinstance(estimator, GBTClassifier)
-    model = estimator.setParams(weightCol="weight", seed=42).fit(examples.for_mllib(held_out, balanced=not boosted))
+    model = estimator.setParams(weightCol="weight", seed=42).fit(examples.for_mllib(held_out, boosted))
     for part in ("!=", "="):
         rows = replace(examples, rows=examples.rows.where(f"fold {part} {held_out}")).for_mllib(NO_FOLD, False)
         probability = vector_to_array("probability")[1] if boosted else "prediction"
