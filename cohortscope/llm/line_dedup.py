@@ -3,11 +3,11 @@
 Lines are parsed by a fixed-depth tree, as in log mining (Drain, He et al. 2017), but with aggregations
 in place of a tree that is updated line by line, so the templates do not depend on the order of the rows.
 
-1. Tokens that are plainly values (with a digit, ``@`` or ``://``) become wildcards.
+1. Plain values, which are runs of ASCII with a digit, ``@`` or ``://``, become wildcards.
 2. A line descends by its token count and then by its leading tokens to a leaf.
 3. The rest of the line is cut into fields. Within the leaf, each field's support is the number of lines
    that have the same content in the same place. A line's best supported fields are its constants, and the
-   others become wildcards too. That is its template.
+   others become wildcards too. That is its template. Wildcards never stand for half of a line's bytes.
 4. A template recurs if enough different texts hold it. The longer the line, the fewer it takes.
 
 Everything runs as Spark SQL expressions, and only 64-bit hashes are shuffled until the lines are removed
@@ -16,22 +16,24 @@ or, to spare near copies, texts are compared.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.llm.frames import TEXT_SQL, let, once, row_key, stored_for_join, unused_name, whole_text, with_fields
+from cohortscope.operators.reshape import broadcast_if_small
 from cohortscope.session import task_count
-from cohortscope.storage import scratch_table
+from cohortscope.storage import scratch_table, stored_step
 
-_VALUE_TOKEN = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+"
-_WILDCARD = "<*>"
+_VALUE = r"(?<![!-~])(?=[!-~]*?(?:[0-9@]|://))[!-~]+"
+# No digit is left in a masked line, so one can stand for the values.
+_WILDCARD = "0"
 # Spelled without ranges, a character class is one table lookup for Java's matcher.
 _NEEDS_REWRITING = r"[0123456789:@\t\x0B\f\r]"
 _UNSPACED_LETTER = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
 _SHINGLE_WORDS = 5
+_PARTITIONS_PER_SUBTOTAL = 16
 
 
 @dataclass(frozen=True)
@@ -41,81 +43,94 @@ class TemplateTree:
     ``depth`` leading tokens choose the leaf. The rest forms at most ``max_fields`` fields: single tokens in
     a short line, even runs of tokens in a long one. At least ``similarity`` of the leading tokens and fields
     stay constant. A template must occur in ``min_documents`` different texts, so exact copies of a document
-    count once. Lines without a letter, such as ``}``, recur by nature and always stay. With ``keep_first``,
-    the text with the lowest id keeps its lines of a template.
+    count once. Lines without a letter, such as ``}``, recur by nature and always stay.
 
     Long lines do not repeat by chance. Two texts are enough for a line of over ``paragraph_words`` words, three
     for one of over two thirds of that, and so on up to ``min_documents``. None asks that many at any length.
+    A line that is long enough to need fewer is content, and the text with the lowest id keeps it. With
+    ``keep_first``, that text keeps its shorter lines too.
 
     Short lines such as ``Yes.`` do repeat by chance. Those of one, two, ... tokens are compared exactly, and must
-    be in the matching one of ``short_shares`` of all texts with a letter, and in twice ``min_documents`` at least.
-    Where such a line is in a script without spaces, two letters count as a word.
+    be in the matching one of ``short_counts`` texts. Where such a line is in a script without spaces, two letters
+    count as a word. None of these counts depends on the size of the corpus.
 
-    ``spare_near_copies`` extends ``keep_first`` to the texts that resemble the first: within a factor of two in
-    words, and with most of their five-word shingles in it. They lose other lines as the first text does, so a
-    similarity join can still link them.
+    A text also keeps the lines that it shares with their first text if the Jaccard index of their five-word
+    shingles is at least ``spare_near_copies``. A similarity join can then still link the two, and drop it whole.
     """
 
     depth: int = 2
     max_fields: int = 8
     similarity: float = 0.7
     min_documents: int = 10
-    short_shares: tuple[float, ...] = (0.01, 0.001)
+    short_counts: tuple[int, ...] = (100, 20)
     keep_first: bool = False
     paragraph_words: int | None = 50
-    spare_near_copies: bool = False
+    spare_near_copies: float | None = None
 
     def __post_init__(self) -> None:
-        if min(self.depth, self.max_fields) < 1 or self.min_documents < 2:
-            raise ValueError("depth and max_fields must be positive, and min_documents at least 2")
-        if not all(0 <= share <= 1 for share in self.short_shares):
-            raise ValueError("short_shares must lie in [0, 1]")
-        if not 0 < self.similarity <= 1:
-            raise ValueError("similarity must lie in (0, 1]")
+        if min(self.depth, self.max_fields) < 1 or min([self.min_documents, *self.short_counts]) < 2:
+            raise ValueError("depth and max_fields must be positive, and min_documents and short_counts at least 2")
+        if not all(share is None or 0 < share <= 1 for share in (self.similarity, self.spare_near_copies)):
+            raise ValueError("similarity and spare_near_copies must lie in (0, 1]")
         if self.paragraph_words is not None and self.paragraph_words < 1:
             raise ValueError("paragraph_words must be positive or None")
         if self.spare_near_copies and not self.keep_first:
             raise ValueError("spare_near_copies needs keep_first")
 
 
-def _required_texts(tree: TemplateTree, n_texts: int) -> Column:
-    """How many of ``n_texts`` different texts must hold a template of ``n_words`` words."""
+def _required_texts(tree: TemplateTree) -> Column:
+    """How many different texts must hold a template of ``n_words`` words."""
     required = F.lit(tree.min_documents)
     if tree.paragraph_words:
         required = F.least(required, F.expr(f"greatest({2 * tree.paragraph_words} DIV n_words + 1, 2)"))
-    for n_words, share in enumerate(tree.short_shares, start=1):
-        beyond_chance = max(2 * tree.min_documents, math.ceil(share * n_texts))
-        required = F.when(F.col("n_words") == n_words, beyond_chance).otherwise(required)
+    for n_words, n_texts in enumerate(tree.short_counts, start=1):
+        required = F.when(F.col("n_words") == n_words, n_texts).otherwise(required)
     return required
 
 
-def _masked(line: Column, tree: TemplateTree) -> Column:
-    """The line's tokens with single spaces between, values masked unless it is short. Most need no rewriting."""
-    is_short = line.rlike(rf"^\s*+(?:\S++\s*+){{0,{len(tree.short_shares)}}}\z")
-    masked = F.when(is_short, line).otherwise(F.regexp_replace(line, _VALUE_TOKEN, _WILDCARD))
-    rewritten = F.regexp_replace(masked, r"\s+", " ")
-    return F.trim(F.when(line.rlike(_NEEDS_REWRITING) | line.contains("  "), rewritten).otherwise(line))
+def _masked_sql(tree: TemplateTree) -> str:
+    """The ``text`` of ``line`` with single spaces and its values masked, and its ``size`` in bytes before masking.
+
+    Short lines, and lines that are mostly values, keep theirs. Most lines need no rewriting at all.
+    """
+    is_short = rf"plain RLIKE r'\A(?:\S++ ?){{0,{len(tree.short_counts)}}}\z'"
+    rewritten = let(
+        f"""struct(IF({is_short} OR 2 * octet_length(masked) <= octet_length(plain), plain, masked) AS text,
+                   octet_length(plain) AS size)""",
+        plain=r"trim(regexp_replace(line, r'\s+', ' '))",
+        masked=f"regexp_replace(plain, r'{_VALUE}', '{_WILDCARD}')",
+    )
+    as_it_is = "struct(trim(line) AS text, octet_length(trim(line)) AS size)"
+    return f"IF(line RLIKE r'{_NEEDS_REWRITING}' OR contains(line, '  '), {rewritten}, {as_it_is})"
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Per line: ``key``, ``line_no``, ``shape`` (all of it hashed), ``fields``, ``n_words`` and ``n_constants``."""
+    """Per line: ``key``, ``line_no``, ``shape`` (all of it hashed), ``fields``, ``n_words`` and ``n_constants``.
+
+    Only so many fields may vary that even the longest of them would leave most of the line constant.
+    """
     lines = docs.select(row_key().alias("key"), "text")
     lines = lines.select("key", F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
-    unspaced = f"IF(size(tokens) <= {len(tree.short_shares)}, regexp_count(line, r'{_UNSPACED_LETTER}'), 0)"
+    unspaced = f"IF(size(tokens) <= {len(tree.short_counts)}, regexp_count(line, r'{_UNSPACED_LETTER}'), 0)"
+    free_bytes = "aggregate(slice(longest, 1, n_free), 0, (so_far, bytes) -> so_far + bytes)"
+    may_vary = f"filter(sequence(0, most_free), n_free -> 2 * (octet_length(tidy.text) - {free_bytes}) > tidy.size)"
     parse = let(
-        f"""struct(xxhash64(fields) AS shape, fields AS fields,
-                   greatest(size(tokens), int({unspaced} DIV 2)) AS n_words,
-                   greatest(int(ceil({tree.similarity}BD * (n_leading + width))) - n_leading, 1) AS n_constants)""",
+        f"""struct(xxhash64(fields, n_constants) AS shape, fields AS fields,
+                   greatest(size(tokens), int({unspaced} DIV 2)) AS n_words, n_constants AS n_constants)""",
         n_leading=f"least({tree.depth}, size(tokens) - 1)",
         width=f"least({tree.max_fields}, size(tokens) - n_leading)",
         leaf="xxhash64(size(tokens), slice(tokens, 1, n_leading))",
         cuts="transform(sequence(0L, width), i -> int(n_leading + i * (size(tokens) - n_leading) DIV width))",
-        fields="""transform(sequence(1, width),
-                            i -> xxhash64(leaf, i, slice(tokens, cuts[i - 1] + 1, cuts[i] - cuts[i - 1])))""",
+        runs="""transform(sequence(1, width),
+                          i -> concat_ws(' ', slice(tokens, cuts[i - 1] + 1, cuts[i] - cuts[i - 1])))""",
+        fields="transform(runs, (run, i) -> xxhash64(leaf, i, run))",
+        longest="sort_array(transform(runs, run -> octet_length(run)), false)",
+        most_free=f"least(n_leading + width - int(ceil({tree.similarity}BD * (n_leading + width))), width - 1)",
+        n_constants=f"width - array_max({may_vary})",
     )
-    is_eligible = r"exists(tokens, token -> token RLIKE r'\p{L}')"
-    parsed = let(f"IF({is_eligible}, array({parse}), NULL)", tokens="split(line, ' ')")
-    return lines.withColumn("line", _masked(F.col("line"), tree)).select("key", "line_no", F.inline(F.expr(parsed)))
+    is_eligible = r"tidy.text RLIKE r'\p{L}'"
+    parsed = let(f"IF({is_eligible}, array({parse}), NULL)", tidy=_masked_sql(tree), tokens="split(tidy.text, ' ')")
+    return lines.select("key", "line_no", F.inline(F.expr(parsed)))
 
 
 def _templates(lines: DataFrame, required: Column) -> DataFrame:
@@ -142,54 +157,69 @@ def _shingles(text: str) -> str:
     return let(f"array_distinct({hashes})", words=rf"array_remove(split(lower({text}), r'\s'), '')")
 
 
-def _near_copies(docs: DataFrame, lines: DataFrame, found: DataFrame) -> DataFrame:
-    """The pairs of ``text_hash`` and ``first_text`` in ``found`` where the text resembles that first text.
+def _near_copies(docs: DataFrame, lines: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of ``text_hash`` and ``first_text`` in ``found`` whose shingles reach the Jaccard ``threshold``.
 
-    Shingles are compared, not lines, because a near copy may have an edit in almost every line.
+    Shingles are compared, not lines, because a near copy may have an edit in almost every line. Texts that differ
+    in words by over a factor of two are taken to be unlike.
     """
     # Rows that repeat both id and text share a key, and their lines must count once.
     sizes = lines.groupBy("key").agg(F.expr("round(avg(n_words) * size(collect_set(line_no))) AS size"))
-    sizes = stored_for_join(sizes.groupBy("key.text_hash").agg(F.max("size").alias("size")), "text-sizes")
+    holders = sizes.groupBy("key.text_hash").agg(F.max("size").alias("size"), F.min("key").alias("key"))
+    holders = stored_for_join(holders, "text-holders")
     pairs = stored_for_join(found.select("text_hash", "first_text").distinct(), "line-sharers")
-    pairs = pairs.join(sizes, "text_hash").join(sizes.toDF("first_text", "first_size"), "first_text")
-    pairs = pairs.where("greatest(size, first_size) <= 2 * least(size, first_size)").select("text_hash", "first_text")
+    pairs = pairs.join(holders, "text_hash").join(holders.toDF("first_text", "first_size", "first_key"), "first_text")
+    pairs = pairs.where("greatest(size, first_size) <= 2 * least(size, first_size)").select("key", "first_key")
     pairs = stored_for_join(pairs.hint("rebalance"), "copy-candidates")
-    wanted = pairs.selectExpr("explode(array(text_hash, first_text)) AS text_hash").distinct()
-    # Folding exact copies ahead of the join keeps a large group of them out of a single task.
-    texts = docs.select(row_key()["text_hash"].alias("text_hash"), whole_text().alias("copy"))
-    texts = texts.dropDuplicates(["text_hash"]).join(stored_for_join(wanted, "wanted-texts"), "text_hash", "left_semi")
+    # Each text is fetched from its first holder alone, so a large group of exact copies is no hot key.
+    wanted = stored_for_join(pairs.selectExpr("explode(array(key, first_key)) AS key").distinct(), "wanted-texts")
+    texts = docs.select(row_key().alias("key"), whole_text().alias("copy"))
+    texts = texts.join(broadcast_if_small(wanted, wanted.count()), "key", "left_semi").dropDuplicates(["key"])
     texts = stored_for_join(texts, "compared-texts")
-    compared = pairs.join(texts.toDF("first_text", "original"), "first_text")
+    compared = pairs.join(texts.toDF("first_key", "original"), "first_key")
     # Comparing costs far more than the size of the rows suggests, so the number of tasks is given.
-    compared = compared.repartition(task_count(docs.sparkSession), "text_hash").join(texts, "text_hash")
-    is_alike = let(f"2 * size(array_intersect(own, {_shingles('original')})) > size(own)", own=_shingles("copy"))
-    compared = compared.select("text_hash", "first_text", once(F.expr(is_alike)).alias("is_alike"))
-    return stored_for_join(compared.where("is_alike").drop("is_alike"), "near-copies")
+    compared = compared.repartition(task_count(docs.sparkSession), "key").join(texts, "key")
+    is_alike = let(
+        f"shared >= {threshold}BD * (size(own) + size(theirs) - shared)",
+        own=_shingles("copy"), theirs=_shingles("original"), shared="size(array_intersect(own, theirs))",
+    )
+    alike = compared.select("key", "first_key", once(F.expr(is_alike)).alias("is_alike")).where("is_alike")
+    return stored_for_join(alike.selectExpr("key.text_hash", "first_key.text_hash AS first_text"), "near-copies")
+
+
+def _holder_counts(matched: DataFrame) -> DataFrame:
+    """Each template's ``n_texts`` and ``first_text``. Subtotals keep a common one from meeting in one task."""
+    texts = matched.groupBy("template", "n_words", "key.text_hash").agg(F.min("key").alias("first"))
+    texts = texts.withColumn("lane", F.expr(f"spark_partition_id() DIV {_PARTITIONS_PER_SUBTOTAL}"))
+    lanes = texts.groupBy("template", "n_words", "lane").agg(F.count("*").alias("n"), F.min("first").alias("first"))
+    return lanes.groupBy("template", "n_words").agg(
+        F.sum("n").alias("n_texts"), F.min("first")["text_hash"].alias("first_text")
+    )
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The lines to drop: the document's ``key``, ``line_no`` from 0, the ``template`` hash and its ``n_texts``."""
-    lines = scratch_table(_parsed_lines(docs, tree), "parsed-lines")
-    required = _required_texts(tree, lines.select("key.text_hash").distinct().count())
+    lines, required = scratch_table(_parsed_lines(docs, tree), "parsed-lines"), _required_texts(tree)
     matched = lines.join(_templates(lines, required), "shape").select("key", "line_no", "template", "n_words")
     # The join leaves the lines of a very common template side by side, so they are dealt out again.
     matched = scratch_table(matched.hint("rebalance"), "templated-lines", release_shuffles=True)
-    recurring = matched.groupBy("template", "n_words").agg(
-        F.count_distinct("key.text_hash").alias("n_texts"), F.min("key")["text_hash"].alias("first_text")
-    )
-    recurring = stored_for_join(recurring.where(F.col("n_texts") >= required).drop("n_words"), "recurring-templates")
-    found = matched.drop("n_words").join(recurring, "template")
-    if tree.keep_first:
-        found = found.withColumn("text_hash", F.col("key.text_hash")).where("text_hash != first_text")
+    recurring = _holder_counts(matched).where(F.col("n_texts") >= required).drop("n_words")
+    found = matched.join(stored_for_join(recurring, "recurring-templates"), "template")
+    first_keeps = F.lit(tree.keep_first) | (required < tree.min_documents)
+    found = found.withColumn("text_hash", F.col("key.text_hash"))
+    found = found.where(~first_keeps | (F.col("text_hash") != F.col("first_text")))
     if tree.spare_near_copies:
-        found = found.join(_near_copies(docs, lines, found), ["text_hash", "first_text"], "left_anti")
-    return found.drop("text_hash", "first_text")
+        spared = _near_copies(docs, lines, found, tree.spare_near_copies)
+        found = found.join(spared, ["text_hash", "first_text"], "left_anti")
+    return found.select("key", "line_no", "template", "n_texts")
 
 
 def _beside_drops(docs: DataFrame, name: str, tree: TemplateTree) -> DataFrame:
     """Add the column ``name``, a struct whose ``line_nos`` are to go; null where none is."""
-    drops = recurring_lines(docs, tree).groupBy("key").agg(F.collect_set("line_no").alias("line_nos"))
-    drops = stored_for_join(drops, "dropped-lines").select(F.struct("key", "line_nos").alias(name))
+    def by_document() -> DataFrame:
+        return recurring_lines(docs, tree).groupBy("key").agg(F.collect_set("line_no").alias("line_nos"))
+
+    drops = stored_step(by_document, "dropped-lines", release_shuffles=True).select(F.struct("*").alias(name))
     # Hashing the small side spares the texts a sort.
     return docs.join(drops.hint("shuffle_hash"), row_key() == F.col(name)["key"], "left")
 
@@ -204,7 +234,8 @@ def dedup_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFra
     """Take the recurring lines out of ``text``, and add ``n_lines`` (before) and ``n_dropped_lines``.
 
     Every row stays. Lines end at line feeds, and the others keep their order and spelling. A null text
-    has no lines and stays null; a text that loses all its lines becomes empty.
+    has no lines and stays null; a text that loses all its lines becomes empty. Equal texts lose the same lines,
+    and among texts with one id a hash decides which comes first.
     """
     name = unused_name(docs, "drops")
     result = F.struct(

@@ -1,8 +1,12 @@
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from cohortscope.llm import queries
 from cohortscope.llm.line_dedup import TemplateTree, dedup_lines, drop_recurring_lines
-from tests.llm.corpus import by_id, documents, prose, rows_of, with_clashing_columns, words_of
+from tests.llm.corpus import by_id, documents, prose, rows_of, with_clashing_columns
+from tests.llm.plain_templates import deduplicated
 
 THREE_TEXTS = TemplateTree(min_documents=3)
 FOOTER = "All rights reserved by the owner"
@@ -37,56 +41,56 @@ def test_the_first_text_may_keep_its_lines_and_emptied_documents_go(spark):
 
 
 @pytest.mark.parametrize("n_words, n_texts", [(150, 2), (51, 2), (50, 3), (25, 5), (10, 10)])
-def test_the_longer_a_line_the_fewer_texts_must_hold_it(spark, n_words, n_texts):
+def test_a_long_line_needs_fewer_texts_and_stays_in_the_first(spark, n_words, n_texts):
     enough = [f"{prose(number)}\n{prose(100, n_words)}" for number in range(n_texts)]
     too_few = [f"{prose(number + 20)}\n{prose(101, n_words)}" for number in range(n_texts - 1)] * 2
     result = by_id(dedup_lines(documents(spark, enough + too_few)))
-    assert [result[key]["text"] for key in sorted(result)] == [*map(prose, range(n_texts)), *too_few]
+    first = enough[0] if n_texts < 10 else prose(0)
+    assert [result[key]["text"] for key in sorted(result)] == [first, *map(prose, range(1, n_texts)), *too_few]
+
+
+def test_no_content_is_lost_to_wildcards_or_to_near_copies(spark):
+    # Made-up sentences without spaces, each with a digit in it, and rows of made-up figures.
+    draw, letters = random.Random(0), list(map(chr, range(0x4E00, 0x5000)))
+    sentences = ["".join(draw.choices(letters, k=120)) + "3" + "".join(draw.choices(letters, k=124)) for _ in range(12)]
+    texts = [
+        *(f"记者 {sentence[:200]} 1{sentence[200:]}" for sentence in sentences),
+        *(f"The reporter wrote this : {sentence}" for sentence in sentences),
+        *(f"Sum {draw.random()} {draw.random()} {draw.random()}" for _ in range(12)),
+        prose(1, 400),
+    ]
+    copies = [prose(1, 400) + "\n" * count for count in range(1, 13)]
+    result = by_id(dedup_lines(documents(spark, texts + copies)))
+    assert [result[key]["text"].strip() for key in sorted(result)] == texts + [""] * 12
 
 
-def test_widespread_short_lines_go_and_those_that_repeat_by_chance_stay(spark):
+@pytest.mark.parametrize("n_texts", [500, 25_000])
+def test_widespread_short_lines_go_and_chance_repeats_stay_in_a_corpus_of_any_size(spark, n_texts):
     # Made-up banners, two of them in a script without spaces.
-    banners = ["Advertisement"] * 30 + ["Privacy Policy"] * 20 + ["版权所有2024未经许可不得转载", "このサイトについて"] * 10
-    natural = ["Yes."] * 29 + ["Thank you."] * 19 + ["}"] * 100 + [f"Chapter {number}" for number in range(100)]
-    bodies = [prose(number, 8) for number in range(3000)]
+    banners = ["Advertisement"] * 100 + ["Privacy Policy"] * 20
+    banners += ["版权所有2024未经许可不得转载", "このサイトについて"] * 10
+    natural = ["Yes."] * 99 + ["Thank you."] * 19 + ["}"] * 100 + [f"Chapter {number}" for number in range(100)]
+    bodies = [prose(number, 8) for number in range(n_texts)]
     texts = [f"{body}\n{line}" for body, line in zip(bodies, banners + natural)] + bodies[len(banners + natural):]
     result = by_id(dedup_lines(documents(spark, texts)))
     assert [result[key]["text"] for key in sorted(result)] == bodies[:len(banners)] + texts[len(banners):]
 
 
-def repeated_paragraphs(holders):
-    """The lines of twelve or more words that enough texts hold for their length, but for a few replaced words."""
-    leaves, repeated = {}, set()
-    for line in holders:
-        if len(words := words_of(line)) >= 12:
-            leaves.setdefault((len(words), *words[:2]), {})[line] = words[2:]
-    for (n_words, *_), leaf in leaves.items():
-        eighths = [slice(i * (n_words - 2) // 8, (i + 1) * (n_words - 2) // 8) for i in range(8)]
-        for line, words in leaf.items():
-            alike = [other for other in leaf if sum(words[part] == leaf[other][part] for part in eighths) >= 5]
-            n_texts = len(set().union(*map(holders.get, alike)))
-            if n_texts > 1 and n_texts * n_words > 100:
-                repeated.add(line)
-    return repeated
-
-
-def test_every_frequent_line_goes_and_rare_lines_stay(spark, corpus_dir, texts):
-    holders = {}
-    for text in filter(None, texts.values()):
-        for line in text.split("\n"):
-            holders.setdefault(line, set()).add(text)
-    frequent = {line for line, own in holders.items() if len(own) >= 10 and len(words_of(line)) >= 3}
-    frequent |= {line for line, own in holders.items() if len(own) > 1 and len(own) * len(words_of(line)) > 100}
-    frequent |= {line for line, own in holders.items() if len(own) >= 20 and any(map(str.isalpha, line))}
-    recurring = frequent | repeated_paragraphs(holders)
-    result = by_id(queries.deduplicated_lines(spark, corpus_dir))
-    assert frequent and result.keys() == texts.keys()
-    changed_further = 0
-    for doc_id, text in texts.items():
-        assert not frequent & set((result[doc_id]["text"] or "").split("\n"))
-        expected = text and "\n".join(line for line in text.split("\n") if line not in recurring)
-        changed_further += result[doc_id]["text"] != expected
-    assert changed_further < 0.02 * len(texts)
+def test_every_document_equals_a_plain_template_tree(spark, corpus_dir, texts):
+    found, expected = by_id(queries.deduplicated_lines(spark, corpus_dir)), deduplicated(texts)
+    assert {doc_id: row["text"] for doc_id, row in found.items()} == expected != texts
+
+
+def test_jumbled_lines_under_clashing_columns_equal_a_plain_template_tree(spark):
+    draw, tokens = random.Random(0), ["a"] * 9 + ["bb", "7", "x@y", "é1", "\t", "", "long" * 5, "語" * 9]
+    texts = [
+        "\n".join(" ".join(draw.choices(tokens, k=draw.randint(0, 14))) for _ in range(6)) for _ in range(1500)
+    ]
+    docs = with_clashing_columns(documents(spark, texts))
+    docs = docs.withColumns(dict.fromkeys(("line", "n_lines", "tidy", "tokens"), F.lit("extra")))
+    found = by_id(dedup_lines(docs))
+    assert {doc_id: row["text"] for doc_id, row in found.items()} == deduplicated(dict(enumerate(texts)))
+    assert (found[0]["drops"], found[0]["line"], found[0]["n_lines"]) == ("extra", "extra", 6)
 
 
 def test_an_empty_table_stays_empty(spark):
