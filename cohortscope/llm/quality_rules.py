@@ -1,31 +1,36 @@
 """Quality rules whose cutoffs come with a guarantee on false rejection.
 
-Each rule rejects a document when one of its measures exceeds a cutoff, and offers a fixed ladder of
-cutoffs. Labelled documents, which play no part in making the ladders, decide how far down a ladder each
-stratum may go ("Learn then Test", Angelopoulos et al. 2021). Everything runs as Spark SQL expressions.
+Each rule rejects a document when one of its measures exceeds a cutoff, and offers a fixed ladder of cutoffs.
+A policy is a set of rules, all on the same rung. A stratum's own labelled documents, which play no part in making
+the ladders, decide which policies are safe for it ("Learn then Test", Angelopoulos et al. 2021). Everything runs
+as Spark SQL expressions.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.functions.columns import column, double_sql
-from cohortscope.llm.frames import TEXT_SQL, agreed_labels, let, row_key, stored_for_join, unused_name, with_fields
-from cohortscope.storage import scratch_table
+from cohortscope.functions.columns import column, double_sql, named
+from cohortscope.llm.frames import TEXT_SQL, agreed_labels, let, once, unused_name, with_fields
+from cohortscope.operators.reshape import MAX_BROADCAST_ROWS, broadcast_if_small
+from cohortscope.storage import scratch_table, stored_step
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
+# Every set of rules is tested.
+MAX_RULES = 8
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Rejects where the measure ``part`` exceeds a cutoff's share of the measure ``whole``."""
+    """Rejects where the measure ``part`` exceeds a cutoff's share of the measure ``whole``. Cutoffs fall."""
 
     name: str
     part: str
@@ -49,27 +54,33 @@ class RiskControl:
     """With probability ``confidence``, the rules together reject at most ``max_false_rejection`` of the
     good documents in every stratum, provided that the labelled documents are a fair sample of it.
 
-    A stratum is a value of the column ``stratum``. Those with fewer than ``min_stratum_labels`` good
-    labelled documents, those beyond the ``max_strata`` best labelled and null form one pooled stratum.
+    A stratum is a value of the column ``stratum``, null included. Each is certified on its own labels only, so
+    one with too few of them (about a hundred good documents, by default) meets no rule at all.
     """
 
     stratum: str = "lang"
     rules: Sequence[Rule] = RULES
     max_false_rejection: float = 0.05
     confidence: float = 0.9
-    min_stratum_labels: int = 1000
-    max_strata: int = 256
 
     def __post_init__(self) -> None:
-        if not (0 < self.max_false_rejection < 1 and 0.5 < self.confidence < 1 and self.rules):
-            raise ValueError("Give at least one rule, a max_false_rejection in (0, 1) and a confidence in (0.5, 1)")
+        if not (0 < self.max_false_rejection < 1 and 0.5 < self.confidence < 1):
+            raise ValueError("Give a max_false_rejection in (0, 1) and a confidence in (0.5, 1)")
+        ladders = [list(rule.cutoffs) for rule in self.rules]
+        if not 0 < len(ladders) <= MAX_RULES or not all(own and own == sorted(own)[::-1] for own in ladders):
+            raise ValueError(f"Give between 1 and {MAX_RULES} rules, each with falling cutoffs")
 
     def stratum_value(self) -> Column:
         return column(self.stratum).cast("string")
 
-
-# For each stratum, None being the pooled one, the cutoffs of the rules that could be certified there.
-Cutoffs = Mapping[str | None, Mapping[str, float]]
+    def policies(self) -> list[list[float]]:
+        """A cutoff per rule, infinite where it is off, mildest rung first. A short ladder stays on its last rung."""
+        rule_sets = list(product((True, False), repeat=len(self.rules)))[:-1]
+        return [
+            [float(rule.cutoffs[: rung + 1][-1]) if is_on else math.inf for rule, is_on in zip(self.rules, rule_set)]
+            for rung in range(max(len(rule.cutoffs) for rule in self.rules))
+            for rule_set in rule_sets
+        ]
 
 
 def _repeated_words_sql(words: str) -> str:
@@ -131,63 +142,62 @@ def log_binomial_cdf_sql(k: str, n: str, rate: float) -> str:
     ).total"""
 
 
-def cutoff_evidence(holdout: DataFrame, strata: Sequence[str], risk: RiskControl) -> DataFrame:
-    """One row per stratum, rule and cutoff: what it rejects in the holdout, and whether it is ``certified``.
+def policy_evidence(holdout: DataFrame, risk: RiskControl) -> DataFrame:
+    """Per stratum and policy: its ``cutoffs``, what they reject in the holdout, and whether it is ``certified``.
 
-    ``holdout`` has the columns ``stratum``, ``measures`` and ``label``; values outside ``strata`` are pooled
-    under null. The allowed rate is split evenly over the rules, and the allowed error over strata and rules
-    (Bonferroni). A ladder costs nothing more: its p-values rise as it tightens, so it is a fixed-sequence test.
+    ``holdout`` has the columns ``stratum``, ``measures`` and ``label``. The allowed error is split over the sets of
+    rules and over the strata that have enough labels to pass a test at all (Bonferroni, as sharpened by Tarone). The
+    rungs cost nothing more: p-values rise as they tighten, so they form a fixed-sequence test.
     """
-    rate = risk.max_false_rejection / len(risk.rules)
-    level = (1 - risk.confidence) / ((len(strata) + 1) * len(risk.rules))
-    shares = F.array(*(
-        F.struct(F.lit(rule.name), rule.share(F.col("measures")), F.lit(list(map(float, rule.cutoffs))))
+    rate, level = risk.max_false_rejection, (1 - risk.confidence) / (2 ** len(risk.rules) - 1)
+    # Documents that exceed the same cutoffs are counted together, before they meet the policies.
+    exceeded = (
+        F.coalesce(*(F.when(rule.share(F.col("measures")) > cutoff, float(cutoff)) for cutoff in rule.cutoffs))
         for rule in risk.rules
-    ))
-    stratum = F.when(F.col("stratum").isin(list(strata)), F.col("stratum")).alias("stratum")
-    trials = holdout.select(stratum, "label", F.inline(shares).alias("rule", "share", "ladder"))
-    counts = trials.withColumn("cutoff", F.explode("ladder")).groupBy("stratum", "rule", "cutoff").agg(
-        F.expr("count_if(label = 1) AS n_good"),
-        F.expr("count_if(label = 1 AND share > cutoff) AS good_rejected"),
-        F.expr("count_if(label = 0 AND share > cutoff) AS bad_rejected"),
     )
-    tested = counts.withColumn("p_value", F.exp(F.expr(log_binomial_cdf_sql("good_rejected", "n_good", rate))))
-    return tested.withColumn("certified", F.col("p_value") <= level)
-
-
-def select_cutoffs(holdout: DataFrame, risk: RiskControl) -> Cutoffs:
-    """Of a rule's certified cutoffs, the one that rejects most bad documents net of good ones; on a tie, the milder."""
-    sizes = holdout.where("label = 1 AND stratum IS NOT NULL").groupBy("stratum").count()
-    largest = sizes.where(F.col("count") >= risk.min_stratum_labels).orderBy(F.desc("count"), "stratum")
-    strata = [row.stratum for row in largest.limit(risk.max_strata).collect()]
-    useful = cutoff_evidence(holdout, strata, risk).where("certified AND bad_rejected >= good_rejected")
-    best = useful.groupBy("stratum", "rule").agg(F.expr("max_by(cutoff, (bad_rejected - good_rejected, cutoff))"))
-    cutoffs = {stratum: {} for stratum in [*strata, None]}
-    for stratum, rule, cutoff in best.collect():
-        cutoffs[stratum][rule] = cutoff
-    return cutoffs
-
-
-def verdict(measures: Column, cutoffs: Cutoffs, risk: RiskControl) -> Column:
-    """A struct of ``base_failed``, ``kept`` and the names of the ``failed_rules``."""
-    def failure(rule: Rule) -> Column:
-        by_stratum = {stratum: F.lit(chosen.get(rule.name, math.inf)) for stratum, chosen in cutoffs.items()}
-        cutoff = by_stratum.pop(None)
-        if by_stratum:
-            table = F.map_from_arrays(F.lit(list(by_stratum)), F.array(*by_stratum.values()))
-            cutoff = F.coalesce(table[risk.stratum_value()], cutoff)
-        return F.when(rule.share(measures) > cutoff, F.lit(rule.name))
-
-    base_failed, failed_rules = _fails_base(measures), F.array_compact(F.array(*map(failure, risk.rules)))
-    kept = ~base_failed & (F.size(failed_rules) == 0)
-    return F.struct(base_failed.alias("base_failed"), kept.alias("kept"), failed_rules.alias("failed_rules"))
+    cells = holdout.groupBy("stratum", F.array(*exceeded).alias("exceeded"))
+    cells = scratch_table(cells.agg(*named(good="count_if(label = 1)", bad="count_if(label = 0)")), "holdout-cells")
+    sizes = cells.groupBy("stratum").agg(F.sum("good").alias("n_good"))
+    n_tested = max(sizes.where(F.pow(1 - rate, "n_good") <= level).count(), 1)
+
+    policies = ", ".join(f"array({', '.join(map(double_sql, policy))})" for policy in risk.policies())
+    rejects = "array_contains(zip_with(exceeded, cutoffs, (highest, cutoff) -> highest >= cutoff), true)"
+    trials = cells.selectExpr("*", f"posexplode(array({policies})) AS (policy_no, cutoffs)")
+    counts = trials.groupBy("stratum", "policy_no", "cutoffs").agg(*named(
+        n_good="sum(good)", good_rejected=f"sum(IF({rejects}, good, 0))", bad_rejected=f"sum(IF({rejects}, bad, 0))"
+    ))
+    p_value = f"exp({log_binomial_cdf_sql('good_rejected', 'n_good', rate)})"
+    is_safe = f"good_rejected < {double_sql(rate)} * n_good AND {p_value} <= {double_sql(level / n_tested)}"
+    return counts.withColumn("certified", F.expr(is_safe))
+
+
+def select_cutoffs(holdout: DataFrame, risk: RiskControl) -> DataFrame:
+    """Per ``stratum``, the ``cutoffs`` of the certified policy that rejects most bad documents net of good ones.
+
+    On a tie it is the first of ``risk.policies``. A stratum in which no policy gains anything has no row.
+    """
+    useful = policy_evidence(holdout, risk).where("certified AND bad_rejected > good_rejected")
+    return useful.groupBy("stratum").agg(*named(cutoffs="min_by(cutoffs, (good_rejected - bad_rejected, policy_no))"))
 
 
-def _calibrated_verdict(measured: DataFrame, measures: str, labels: DataFrame, label: str, risk: RiskControl) -> Column:
+def _certified_cutoffs(measured: DataFrame, measures: str, agreed: DataFrame, risk: RiskControl) -> DataFrame:
     eligible = measured.where(~_fails_base(F.col(measures)))
     holdout = eligible.select("doc_id", risk.stratum_value().alias("stratum"), F.col(measures).alias("measures"))
-    holdout = scratch_table(holdout.distinct().join(agreed_labels(labels, label), "doc_id"), "holdout")
-    return verdict(F.col(measures), select_cutoffs(holdout, risk), risk)
+    return select_cutoffs(holdout.distinct().join(agreed, "doc_id"), risk)
+
+
+def _with_verdict(measured: DataFrame, measures: str, name: str, cutoffs: DataFrame, risk: RiskControl) -> DataFrame:
+    """Add the struct ``name``, of ``base_failed``, ``kept`` and the names of the ``failed_rules``."""
+    policies = broadcast_if_small(cutoffs.select(F.struct("*").alias(name)), cutoffs.count())
+    rows = measured.join(policies, risk.stratum_value().eqNullSafe(F.col(name)["stratum"]), "left")
+    failures = (
+        F.when(rule.share(F.col(measures)) > F.col(name)["cutoffs"][position], rule.name)
+        for position, rule in enumerate(risk.rules)
+    )
+    base_failed, failed_rules = _fails_base(F.col(measures)), F.array_compact(F.array(*failures))
+    kept = ~base_failed & (F.size(failed_rules) == 0)
+    verdict = F.struct(base_failed.alias("base_failed"), kept.alias("kept"), failed_rules.alias("failed_rules"))
+    return rows.withColumn(name, verdict)
 
 
 def judge_documents(
@@ -198,20 +208,28 @@ def judge_documents(
     The base rule rejects texts of under ten words, so null and empty ones too, and texts with over a fifth
     of their words in repeated five-word windows. The guarantee of ``risk`` concerns the documents that pass
     it. A repeated row counts once in the holdout, and missing or conflicting labels not at all. Where the
-    labels are too few to certify a cutoff, as when there are none, the rule rejects nothing.
+    labels of a stratum are too few to certify a policy, as when there are none, only the base rule applies.
     """
-    name = unused_name(docs, "measures")
-    measured = scratch_table(docs.withColumn(name, text_measures()).drop("text"), "measures")
-    judged = with_fields(measured, _calibrated_verdict(measured, name, labels, label, risk))
-    return with_fields(judged, F.col(name)).drop(name)
+    measures, verdict = unused_name(docs, "measures"), unused_name(docs, "verdict")
+    measured = scratch_table(docs.withColumn(measures, text_measures()).drop("text"), "measures")
+    cutoffs = stored_step(lambda: _certified_cutoffs(measured, measures, agreed_labels(labels, label), risk), "cutoffs")
+    judged = _with_verdict(measured, measures, verdict, cutoffs, risk)
+    return with_fields(with_fields(judged, F.col(verdict)), F.col(measures)).drop(measures, verdict)
 
 
 def drop_rejected(
     docs: DataFrame, labels: DataFrame, label: str = "quality", risk: RiskControl = RiskControl()
 ) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, unchanged. Only their measures are stored on the way."""
-    name, key = unused_name(docs, "key"), F.struct(row_key(), risk.stratum_value())
-    judged = judge_documents(docs.select("doc_id", "text", key.alias(name), column(risk.stratum)), labels, label, risk)
-    rejected = stored_for_join(judged.where("NOT kept").select(name).distinct(), "rejected")
-    # Hashing the small side spares the texts a sort.
-    return docs.join(rejected.hint("shuffle_hash"), key == F.col(name), "left_anti")
+    """The rows that ``judge_documents`` keeps, unchanged. The cutoffs act as a plain filter: no text is moved."""
+    measures, verdict = unused_name(docs, "measures"), unused_name(docs, "verdict")
+
+    def certified() -> DataFrame:
+        agreed, labelled = scratch_table(agreed_labels(labels, label), "labels"), docs
+        # With more labels, measuring all texts costs less than shuffling them to find the labelled ones.
+        if agreed.count() <= MAX_BROADCAST_ROWS:
+            labelled = docs.join(F.broadcast(agreed.select("doc_id")), "doc_id", "left_semi")
+        return _certified_cutoffs(labelled.withColumn(measures, once(text_measures())), measures, agreed, risk)
+
+    cutoffs = stored_step(certified, "cutoffs", release_shuffles=True)
+    judged = _with_verdict(docs.withColumn(measures, once(text_measures())), measures, verdict, cutoffs, risk)
+    return judged.where(F.col(verdict)["kept"]).drop(measures, verdict)
