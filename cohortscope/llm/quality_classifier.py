@@ -2,17 +2,20 @@
 
 Every word has a sparse random index vector. Its word vector is the sum of the index vectors of its
 neighbours over the whole corpus (Kanerva et al. 2000), so words that keep the same company come out
-alike, without any label. Words are hashed into a table of fixed size, so the model does not grow with
-the corpus. The table has a section for each word shape, which keeps rare junk apart from rare words.
+alike, without any label. The most frequent words have a row each in the table of vectors. The rest, whose
+own neighbours would be too few to tell much, are hashed into shared rows, so the model does not grow with the
+corpus. Those rows have a section for each word shape, which keeps rare junk apart from rare words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +23,17 @@ from cohortscope.llm.batches import Words, broadcast, mix, run_bounds, sliced_ud
 from cohortscope.llm.frames import agreed_labels, whole_text, with_fields
 from cohortscope.llm.network import Network, fit_network
 from cohortscope.operators.arrays import to_matrix
+from cohortscope.storage import scratch_table
 
 DIMENSIONS = 32
 NONZEROS = 4
-TABLE_ROWS = 1 << 16
+OWN_ROWS = SHARED_ROWS = 1 << 16
 MAX_TRAINING_ROWS = 50_000
 N_FEATURES = 2 * DIMENSIONS + 3
 
 _POOLED_WORDS_AT_ONCE = 1 << 14
 _N_SHAPES = 16
+_COUNTED_SLICES_AT_ONCE = 8
 # A byte is a small or non-ASCII letter (0), a capital (1), a digit (2) or a sign (3).
 _BYTE_KINDS = np.array(
     [0 if byte > 127 or chr(byte).islower() else 1 if chr(byte).isupper() else 2 if chr(byte).isdigit() else 3
@@ -36,55 +41,89 @@ _BYTE_KINDS = np.array(
 )
 
 
-def _table_rows(words: Words, hashes: np.ndarray) -> np.ndarray:
-    """Each word's row. Its shape is the kinds of its first byte and its last but one, which ignores a comma."""
+def word_keys(words: Words) -> np.ndarray:
+    """Each word's hash, with its shape in the low bits: the kinds of its first byte and of its last but one."""
     inner_end = np.maximum(words.ends - 2, words.starts)
     shapes = 4 * _BYTE_KINDS[words.data[words.starts]] + _BYTE_KINDS[words.data[inner_end]]
-    return (hashes.view(np.int64) & TABLE_ROWS - _N_SHAPES) | shapes
+    return (words.hashes().view(np.int64) & -_N_SHAPES) | shapes
 
 
-def _index_vectors(seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and signs of each row's nonzeros. Words of one shape share the first of them."""
-    keys = np.tile(np.arange(TABLE_ROWS, dtype=np.uint64), (NONZEROS, 1))
-    keys[0] %= _N_SHAPES
-    drawn = mix(mix(keys) + np.arange(NONZEROS, dtype=np.uint64)[:, None] + np.uint64(seed * NONZEROS % 2**63))
-    return (drawn % DIMENSIONS).astype(np.uint8), np.where(drawn >> 63, 1, -1)
+def _sliced_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    return (Words.split(batch[0][part]) for batch in batches for part in slices(batch[0]))
 
 
-def word_vectors(docs: DataFrame, seed: int = 0) -> np.ndarray:
-    """The table of unit word vectors, from every pair of adjacent words in ``docs``.
+@dataclass(frozen=True)
+class WordTable:
+    """Which row of the vectors a word uses: one of ``n_shared``, or after those its own if it is ``frequent``."""
+
+    n_shared: int
+    frequent: np.ndarray
+
+    def __len__(self) -> int:
+        return self.n_shared + len(self.frequent)
+
+    def rows(self, keys: np.ndarray) -> np.ndarray:
+        own = pc.index_in(keys, pa.array(self.frequent)).fill_null(-1).to_numpy()
+        return np.where(own < 0, keys % self.n_shared, self.n_shared + own)
+
+    def index_vectors(self, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places and signs of each row's nonzeros. Words of one shape share the first of them."""
+        keys = np.tile(np.append(np.arange(self.n_shared), self.frequent).view(np.uint64), (NONZEROS, 1))
+        keys[0] %= _N_SHAPES
+        drawn = mix(mix(keys) + np.arange(NONZEROS, dtype=np.uint64)[:, None] + np.uint64(seed * NONZEROS % 2**63))
+        return (drawn % DIMENSIONS).astype(np.uint8), np.where(drawn >> 63, 1, -1)
+
+
+def word_table(docs: DataFrame, own_rows: int = OWN_ROWS, shared_rows: int = SHARED_ROWS) -> WordTable:
+    """From exact counts of all words. Those with equal counts get rows of their own together or not at all."""
+    if own_rows < 0 or shared_rows < 1 or shared_rows % _N_SHAPES:
+        raise ValueError(f"own_rows must not be negative, and shared_rows a positive multiple of {_N_SHAPES}")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys in batched(map(word_keys, _sliced_words(batches)), _COUNTED_SLICES_AT_ONCE):
+            yield pa.record_batch(pa.chunked_array(keys).value_counts().flatten(), ["key", "n"])
+
+    partial = docs.select(whole_text()).mapInArrow(count, "key bigint, n bigint")
+    counts = scratch_table(partial.groupBy("key").agg(F.sum("n").alias("n")), "word-counts", release_shuffles=True)
+    # n words have at most sqrt(2n) different counts, so this window sees few rows.
+    classes = counts.groupBy("n").count().withColumn("needed", F.expr("sum(count) OVER (ORDER BY n DESC)"))
+    cutoff = classes.where(F.col("needed") <= own_rows).select(F.min("n")).scalar()
+    return WordTable(shared_rows, np.sort(counts.where(F.col("n") >= cutoff).toArrow()["key"].to_numpy()))
+
+
+def word_vectors(docs: DataFrame, table: WordTable, seed: int = 0) -> np.ndarray:
+    """A unit vector for each row of ``table``, from every pair of adjacent words in ``docs``.
 
     Each task adds up a table of its own. The sums are integers, so the result does not depend on partitioning.
     """
     names = [f"d{dimension}" for dimension in range(DIMENSIONS)]
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, index_vectors = np.zeros(TABLE_ROWS * DIMENSIONS, np.int64), _index_vectors(seed)
-        for texts in (batch[0][part] for batch in batches for part in slices(batch[0])):
-            words = Words.split(texts)
-            rows, follows = _table_rows(words, words.hashes()), np.ones(len(words.starts) + 1, bool)
+        sums, index_vectors = np.zeros(len(table) * DIMENSIONS, np.int64), table.index_vectors(seed)
+        for words in _sliced_words(batches):
+            rows, follows = table.rows(word_keys(words)), np.ones(len(words.starts) + 1, bool)
             follows[words.bounds] = False
             left, right = rows[follows[1:]], rows[follows[:-1]]
             for cells, neighbours in ((left * DIMENSIONS, right), (right * DIMENSIONS, left)):
                 for places, signs in zip(*index_vectors):
                     np.add.at(sums, cells + places[neighbours], signs[neighbours])
-        table = sums.reshape(TABLE_ROWS, DIMENSIONS)
-        seen = np.flatnonzero(table.any(axis=1))
-        yield pa.record_batch([seen, *table[seen].T.copy()], ["row", *names])
+        by_row = sums.reshape(-1, DIMENSIONS)
+        seen = np.flatnonzero(by_row.any(axis=1))
+        yield pa.record_batch([seen, *by_row[seen].T.copy()], ["row", *names])
 
     partial = docs.select(whole_text()).mapInArrow(accumulate, ", ".join(f"{name} bigint" for name in ["row", *names]))
     totals = partial.groupBy("row").sum(*names).toArrow()
-    vectors = np.zeros((TABLE_ROWS, DIMENSIONS))
+    vectors = np.zeros((len(table), DIMENSIONS))
     vectors[totals["row"].to_numpy()] = to_matrix(totals.columns[1:])
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.float32)
 
 
-def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+def pool(texts: pa.Array, table: WordTable, vectors: np.ndarray) -> np.ndarray:
     """A row of features per text: the mean and spread of its word vectors, how much they move from word to
     word, its share of distinct words and its length. The mean alone could not see repetition."""
     words = Words.split(texts)
-    hashes = words.hashes()
-    rows = _table_rows(words, hashes)
+    keys = word_keys(words)
+    rows = table.rows(keys)
     features = np.zeros((len(texts), N_FEATURES), np.float32)
     for text in np.flatnonzero(words.counts):
         first, end = words.bounds[text:text + 2]
@@ -94,7 +133,7 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
             features[text, :DIMENSIONS] += np.einsum("wd->d", own)
             features[text, DIMENSIONS:-3] += np.einsum("wd,wd->d", own, own)
             features[text, -3] += np.vdot(block[1:], block[:-1])
-        features[text, -2] = len(run_bounds(np.sort(hashes[first:end]))) - 1
+        features[text, -2] = len(run_bounds(np.sort(keys[first:end]))) - 1
     features /= np.maximum(words.counts, 1)[:, None]
     features[:, DIMENSIONS:-3] = np.sqrt(np.maximum(features[:, DIMENSIONS:-3] - features[:, :DIMENSIONS] ** 2, 0))
     features[:, -1] = np.log1p(words.counts)
@@ -103,11 +142,12 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
+    table: WordTable
     vectors: np.ndarray
     network: Network
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return self.network.probabilities(pool(texts, self.vectors))
+        return self.network.probabilities(pool(texts, self.table, self.vectors))
 
 
 def fit_quality_model(
@@ -116,16 +156,22 @@ def fit_quality_model(
     label: str = "quality",
     max_training_rows: int = MAX_TRAINING_ROWS,
     seed: int = 0,
+    own_rows: int = OWN_ROWS,
+    shared_rows: int = SHARED_ROWS,
 ) -> QualityModel:
     """Learn word vectors from all texts, and the network from at most ``max_training_rows`` labelled documents.
 
     That sample is drawn by a hash of the id, and only its pooled vectors are collected. Null, unknown and
     conflicting labels are ignored, and a repeated id counts once. Without examples of both classes, every
     document gets the smoothed share of label 1: one half if there are no labels at all.
+
+    Up to ``own_rows`` words get a vector each, and the others share ``shared_rows``. A row takes 256 bytes in
+    every task and half as much in the model.
     """
-    vectors = word_vectors(docs, seed)
-    shipped = broadcast(docs.sparkSession, vectors)
-    pooled = sliced_udf(lambda texts: [[row.tobytes() for row in pool(texts, shipped.value)]], "features binary")
+    words = word_table(docs, own_rows, shared_rows)
+    vectors = word_vectors(docs, words, seed)
+    shipped = broadcast(docs.sparkSession, (words, vectors))
+    pooled = sliced_udf(lambda texts: [[row.tobytes() for row in pool(texts, *shipped.value)]], "features binary")
 
     draw = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
     sample = agreed_labels(labels, label).join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -133,7 +179,7 @@ def fit_quality_model(
     examples = labelled.select("doc_id", "label", pooled(whole_text())["features"].alias("features"))
     table = examples.groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
     features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(-1, N_FEATURES)
-    return QualityModel(vectors, fit_network(features, table["label"].to_numpy(), seed))
+    return QualityModel(words, vectors, fit_network(features, table["label"].to_numpy(), seed))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -1,12 +1,24 @@
 import zlib
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from cohortscope.llm import quality_classifier, queries
+from cohortscope.llm.batches import Words
 from cohortscope.llm.network import fit_network, fit_temperature
-from cohortscope.llm.quality_classifier import DIMENSIONS, fit_quality_model, pool, score_quality, word_vectors
+from cohortscope.llm.quality_classifier import (
+    DIMENSIONS,
+    WordTable,
+    fit_quality_model,
+    pool,
+    score_quality,
+    word_keys,
+    word_table,
+    word_vectors,
+)
 from tests.helpers import auc, log_loss, sigmoid
 from tests.llm.corpus import by_id, documents, labels, prose, rows_of, stored, with_clashing_columns
 
@@ -24,17 +36,46 @@ def test_held_out_documents_are_classified(spark, corpus_dir, texts):
 
 def test_words_in_the_same_company_get_the_same_vector_however_rows_are_split(spark):
     docs = documents(spark, ["the cat sat", "the dog sat", "red car stops", "cat", "car"])
-    vectors = word_vectors(docs.coalesce(1))
-    cat, dog, car = pool(pa.array(["cat", "dog", "car"]), vectors)[:, :DIMENSIONS]
+    table = word_table(docs)
+    vectors = word_vectors(docs.coalesce(1), table)
+    cat, dog, car = pool(pa.array(["cat", "dog", "car"]), table, vectors)[:, :DIMENSIONS]
     assert cat @ dog == pytest.approx(1) and cat @ car < 0.8
-    assert np.array_equal(vectors, word_vectors(docs.repartition(3)))
+    assert np.array_equal(vectors, word_vectors(docs.repartition(3), table))
+
+
+@pytest.mark.parametrize("own_rows", [100, 10_000], ids=["rare words share rows", "a row for every word"])
+def test_vectors_and_scores_equal_a_plain_dictionary_version(spark, own_rows):
+    texts = [prose(seed, 30).upper() if seed % 3 else prose(seed, 30) for seed in range(60)]
+    docs, counts = documents(spark, texts), Counter(" ".join(texts).split())
+    marks = labels(spark, ((key, int(key % 3 == 0)) for key in range(60)))
+    model = fit_quality_model(docs, marks, own_rows=own_rows, shared_rows=64)
+
+    row_of = dict(zip(counts, model.table.rows(word_keys(Words.split(pa.array(list(counts)))))))
+    frequent = {word for word, n in counts.items() if sum(other >= n for other in counts.values()) <= own_rows}
+    assert {word for word, row in row_of.items() if row >= 64} == frequent and len(model.table) == 64 + len(frequent)
+    (places, signs), sums = model.table.index_vectors(seed=0), defaultdict(int)
+    for pair in (pair for text in texts for pair in pairwise(map(row_of.get, text.split()))):
+        for own, neighbour in (pair, pair[::-1]):
+            sums[own] += np.bincount(places[:, neighbour], signs[:, neighbour], DIMENSIONS)
+    vectors = {word: sums[row] / np.linalg.norm(sums[row]) for word, row in row_of.items()}
+    np.testing.assert_allclose(model.vectors[list(row_of.values())], list(vectors.values()), atol=1e-6)
+
+    net = model.network
+    for doc_id, row in by_id(score_quality(docs, model)).items():
+        words = texts[doc_id].split()
+        x = np.array([vectors[word] for word in words])
+        pooled = [*x.mean(axis=0), *x.std(axis=0), (x[1:] * x[:-1]).sum() / 30, len(set(words)) / 30, np.log(31)]
+        hidden = np.maximum((pooled - net.centre) / net.scale @ net.hidden_weights + net.hidden_bias, 0)
+        log_odds = (hidden @ net.output_weights + net.output_bias[0]) / net.temperature
+        assert row["score"] == pytest.approx(sigmoid(log_odds), abs=1e-4)
 
 
 def test_a_long_text_is_pooled_whole(monkeypatch):
-    vectors = np.random.default_rng(0).normal(size=(quality_classifier.TABLE_ROWS, DIMENSIONS)).astype(np.float32)
-    at_once = pool(pa.array([prose(1, 1000), ""]), vectors)
+    table, texts = WordTable(256, np.empty(0, np.int64)), pa.array([prose(1, 1000), ""])
+    vectors = np.random.default_rng(0).normal(size=(len(table), DIMENSIONS)).astype(np.float32)
+    at_once = pool(texts, table, vectors)
     monkeypatch.setattr(quality_classifier, "_POOLED_WORDS_AT_ONCE", 64)
-    np.testing.assert_allclose(pool(pa.array([prose(1, 1000), ""]), vectors), at_once, atol=1e-4)
+    np.testing.assert_allclose(pool(texts, table, vectors), at_once, atol=1e-4)
     assert not at_once[1].any()
 
 
