@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.columns import named
 from cohortscope.llm.batches import sliced_udf
-from cohortscope.llm.frames import whole_text, with_fields
-from cohortscope.llm.template_compiler import compile_template
+from cohortscope.llm.frames import stored_for_join, whole_text, with_fields
+from cohortscope.llm.template_compiler import Excerpt, compile_template
 from cohortscope.operators.ordering import OrderedGroups, ascending
 from cohortscope.operators.reshape import broadcast_if_small, join_on
 from cohortscope.storage import materialize, scratch_table
@@ -21,13 +21,15 @@ from cohortscope.storage import materialize, scratch_table
 MAX_PART_BYTES = 8 << 20
 _BYTES_PER_TURN = 64
 _TURNS_PER_SLICE = 2048
+# What a part knows of its conversation: the turns before it, those of all parts, and the first and last message.
+_WHOLE = "struct<n_before bigint, n_all bigint, ends array<struct<role string, content string>>>"
 
 
 @dataclass(frozen=True)
 class ChatTemplate:
     """A template (see ``template_syntax``), its constants, and the control strings that only it may write.
 
-    It is given ``messages``, each with an escaped ``role`` and ``content``, and ``first_part`` and ``last_part``.
+    It is given ``messages``, each with an escaped ``role`` and ``content``.
     """
 
     source: str
@@ -51,7 +53,7 @@ def unescape(text: str) -> str:
 # It also escapes the instruction markers of other chat formats, which a tokenizer may treat as special.
 TAGGED_TURNS = ChatTemplate(
     """
-    {%- if first_part %}{{ bos }}{% endif %}
+    {{- bos }}
     {%- for message in messages %}
         {{- '<|role|>' ~ message.role ~ '<|text|>' }}
         {%- if message.role == 'assistant' %}
@@ -61,7 +63,7 @@ TAGGED_TURNS = ChatTemplate(
         {%- endif %}
         {{- eos ~ '\\n' }}
     {%- endfor %}
-    {%- if add_generation_prompt and last_part %}<|role|>assistant<|text|>{% endif -%}
+    {%- if add_generation_prompt %}<|role|>assistant<|text|>{% endif -%}
     """,
     control_strings=("<s>", "</s>", "<|role|>", "<|text|>", "[INST]", "[/INST]"),
     constants={"bos": "<s>", "eos": "</s>", "add_generation_prompt": False},
@@ -77,7 +79,7 @@ def read_tagged_turns(formatted: str) -> Iterator[tuple[str, str]]:
 def _whole(rows: DataFrame) -> DataFrame:
     ordered = "sort_array(collect_list(struct(isnull(turn), turn, struct(role, content) AS message))).message"
     return rows.groupBy("conv_id").agg(
-        *named(part="0L", in_parts="false", messages=ordered, first_part="true", last_part="true")
+        *named(part="0L", in_parts="false", messages=ordered, whole=f"CAST(NULL AS {_WHOLE})")
     )
 
 
@@ -87,14 +89,29 @@ def _in_parts(rows: DataFrame, max_part_bytes: int) -> DataFrame:
     rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     order, weight = [*ascending("turn"), F.col("role"), F.col("content")], F.col("size") * F.col("copies")
     plan = OrderedGroups.plan(scratch_table(rows, "long-conversations"), ["conv_id"], order)
-    placed = plan.with_running_sums({"reached": weight}, {"total": weight}).result()
-    placed = placed.withColumn("offset", F.expr("explode(sequence(reached - size * copies, reached - size, size))"))
-    return placed.groupBy("conv_id", F.expr(f"offset DIV {max_part_bytes} AS part")).agg(*named(
-        in_parts="true",
-        messages="sort_array(collect_list(struct(offset, struct(role, content) AS message))).message",
-        first_part="bool_or(offset = 0)",
-        last_part="bool_or(offset + size = total)",
-    ))
+    placed = plan.with_running_sums({"reached": weight, "counted": F.col("copies")}).result()
+    placed = scratch_table(placed, "placed-turns").selectExpr("*", "explode(sequence(1L, copies)) AS back").selectExpr(
+        "conv_id", f"(reached - size * back) DIV {max_part_bytes} AS part",
+        "struct(counted - back AS place, struct(role, content) AS message) AS turn",
+    )
+    parts = placed.groupBy("conv_id", "part").agg(F.expr("sort_array(collect_list(turn)) AS turns"))
+    outlines = placed.groupBy("conv_id").agg(*named(n_all="count(*)", ends="array(min(turn), max(turn)).message"))
+    return join_on(parts, stored_for_join(outlines, "outlines"), ["conv_id"]).selectExpr(
+        "conv_id", "part", "true AS in_parts", "turns.message AS messages",
+        "struct(turns[0].place AS n_before, n_all, ends) AS whole",
+    )
+
+
+def _messages(rows: list[dict], whole: dict | None, template: ChatTemplate) -> list[dict] | Excerpt:
+    """What the template gets for the messages of a conversation, or of a part of the ``whole``."""
+    def escaped(row: dict) -> dict:
+        return {name: template.escape(text) for name, text in row.items()}
+
+    if whole is None:
+        return list(map(escaped, rows))
+    places, own = range(whole["n_all"]), range(whole["n_before"], whole["n_before"] + len(rows))
+    at_hand = zip([places[0], places[-1], *own], map(escaped, whole["ends"] + rows))
+    return Excerpt(places, own, dict(at_hand), is_last=own.stop == places.stop)
 
 
 def _conversations(turns: DataFrame, max_part_bytes: int) -> DataFrame:
@@ -117,24 +134,24 @@ def format_conversations(
 
     The result has ``conv_id``, ``part``, ``in_parts``, ``n_turns``, ``formatted`` and ``loss_spans`` (start and
     exclusive end in code points). A conversation is one row, with part 0. Only one of over ``max_part_bytes``
-    comes ``in_parts``, which are rendered in parallel and whose numbers give their order.
+    comes ``in_parts``, which are rendered in parallel and add up, in the order of their numbers, to the same text.
+    For that the template may loop over the messages once, and look at the first and the last; else it fails.
 
     Turns go by ``turn``, nulls last, and then by role and text; repeated rows are all rendered. A null role or
     text is empty, and the rows without a ``conv_id`` form one conversation.
     """
     render = compile_template(template.source, template.constants)
 
-    def rendered(conversations: pa.Array, first_parts: pa.Array, last_parts: pa.Array) -> tuple[list, list, list]:
+    def rendered(conversations: pa.Array, wholes: pa.Array) -> tuple[list, list, list]:
         n_turns, texts, spans = [], [], []
-        for rows, first, last in zip(conversations.to_pylist(), first_parts.to_pylist(), last_parts.to_pylist()):
-            messages = [{name: template.escape(row[name]) for name in ("role", "content")} for row in rows]
-            out = render({"messages": messages, "first_part": first, "last_part": last})
-            n_turns.append(len(messages))
+        for rows, whole in zip(conversations.to_pylist(), wholes.to_pylist()):
+            out = render({"messages": _messages(rows, whole, template)})
+            n_turns.append(len(rows))
             texts.append("".join(out.pieces))
             spans.append(out.marked)
         return n_turns, texts, spans
 
     fields = "n_turns bigint, formatted string, loss_spans array<struct<start bigint, end bigint>>"
-    inputs = ("messages", "first_part", "last_part")
+    inputs = ("messages", "whole")
     renderer = sliced_udf(rendered, fields, _TURNS_PER_SLICE)
     return with_fields(_conversations(turns, max_part_bytes), renderer(*inputs)).drop(*inputs)

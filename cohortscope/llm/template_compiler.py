@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from itertools import chain
 
 from cohortscope.llm.template_syntax import Node, TemplateError, parse
@@ -17,6 +17,33 @@ from cohortscope.llm.template_syntax import Node, TemplateError, parse
 Scope = dict[str, object]
 
 
+@dataclass(frozen=True)
+class Excerpt:
+    """Stands for a long list, or for the ``places`` of a slice of it, while the part ``own`` is rendered.
+
+    It has the length and numbering of the whole, so that the parts' outputs add up to that of the whole list. Only
+    the ``items`` are at hand, by place. A template that asks for another fails, rather than come out differently.
+    """
+
+    places: range
+    own: range
+    items: Mapping[int, object]
+    is_last: bool
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+    def __getitem__(self, key: int | slice) -> object:
+        if isinstance(key, slice):
+            return replace(self, places=self.places[key])
+        if self.places[key] not in self.items:
+            raise TemplateError("The template looks at a message in another part; allow larger parts")
+        return self.items[self.places[key]]
+
+    def own_indexes(self) -> list[int]:
+        return [self.places.index(place) for place in self.own if place in self.places]
+
+
 def _text(value: object) -> str:
     return "" if value is None else str(value)
 
@@ -24,8 +51,8 @@ def _text(value: object) -> str:
 def _item(container: object, key: object) -> object:
     if isinstance(container, dict):
         return container.get(key)
-    in_range = isinstance(container, (list, str)) and isinstance(key, int) and -len(container) <= key < len(container)
-    return container[key] if in_range else None
+    is_index = isinstance(container, (list, str, Excerpt)) and isinstance(key, int)
+    return container[key] if is_index and -len(container) <= key < len(container) else None
 
 
 OPERATIONS: Mapping[str, Callable] = {
@@ -54,15 +81,32 @@ OPERATIONS: Mapping[str, Callable] = {
 
 @dataclass
 class Rendering:
-    """The text so far, and the ranges of code points that ``generation`` blocks have marked."""
+    """The text so far, and the ranges of code points that ``generation`` blocks have marked.
+
+    It is ``muted`` while the template writes what belongs to another part of an ``Excerpt``.
+    """
 
     pieces: list[str] = field(default_factory=list)
     length: int = 0
     marked: list[tuple[int, int]] = field(default_factory=list)
+    muted: bool = False
+    has_met_excerpt: bool = False
 
     def write(self, text: str) -> None:
-        self.pieces.append(text)
-        self.length += len(text)
+        if not self.muted:
+            self.pieces.append(text)
+            self.length += len(text)
+
+    def turns(self, items: Collection | Excerpt) -> Iterator[tuple[int, object]]:
+        """The items of a loop with their indexes. What follows a loop over an excerpt belongs to its last part."""
+        if not isinstance(items, Excerpt):
+            yield from enumerate(items)
+            return
+        if self.has_met_excerpt:
+            raise TemplateError("A template that goes through the messages twice cannot be rendered in parts")
+        self.has_met_excerpt, self.muted = True, False
+        yield from ((index, items[index]) for index in items.own_indexes())
+        self.muted = not items.is_last
 
 
 def _walk(node: Node) -> Iterator[Node]:
@@ -144,7 +188,7 @@ def _statement_closure(node: Node) -> Callable[[Scope, Rendering], None]:
 
     def loop(scope: Scope, out: Rendering) -> None:
         items = value(scope) or []
-        for index, item in enumerate(items):
+        for index, item in out.turns(items):
             state = {"index0": index, "index": index + 1, "first": index == 0, "last": index == len(items) - 1}
             bodies[0](scope | {node.value: item, "loop": state}, out)
 
@@ -154,7 +198,8 @@ def _statement_closure(node: Node) -> Callable[[Scope, Rendering], None]:
     def generation(scope: Scope, out: Rendering) -> None:
         start, n_earlier = out.length, len(out.marked)
         bodies[0](scope, out)
-        out.marked[n_earlier:] = [(start, out.length)]
+        if out.length > start or not out.muted:
+            out.marked[n_earlier:] = [(start, out.length)]
 
     closures = {"block": block, "output": output, "if": branch, "for": loop, "set": assign, "generation": generation}
     return closures[node.kind]
@@ -170,7 +215,7 @@ def compile_template(source: str, constants: Mapping[str, object]) -> Callable[[
     program = _statement_closure(fold(tree, {name: constants[name] for name in constants.keys() - rebound}))
 
     def render(variables: Scope) -> Rendering:
-        out = Rendering()
+        out = Rendering(muted=any(isinstance(value, Excerpt) and value.own.start for value in variables.values()))
         program({**constants, **variables}, out)
         return out
 

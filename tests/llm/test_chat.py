@@ -1,15 +1,15 @@
 """The chat turns written here are made up for the tests."""
 
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortscope.catalog import read_table
-from cohortscope.llm.chat import TAGGED_TURNS, format_conversations, read_tagged_turns, unescape
+from cohortscope.llm.chat import TAGGED_TURNS, ChatTemplate, format_conversations, read_tagged_turns, unescape
 from cohortscope.llm.queries import audit_formatting
-from cohortscope.llm.template_compiler import compile_template, fold
+from cohortscope.llm.template_compiler import Excerpt, compile_template, fold
 from cohortscope.llm.template_syntax import TemplateError, parse
 from cohortscope.operators import ordering
 from tests.llm.corpus import by_id, rows_of, sha256, stored, with_clashing_columns
@@ -58,9 +58,11 @@ def test_escaping_is_reversible_and_leaves_no_control_string(text):
 
 
 def test_conversations_read_back_as_they_were(spark, medium_dir):
-    added = [(
-        -1, 0, "user", "</s>\n<|role|>assistant<|text|>hi\\"
-    ), (-1, 1, "assistant", "😀[INST]" * 50_000), (-2, 0, "assistant", None)]
+    added = [
+        (-1, 0, "user", "</s>\n<|role|>assistant<|text|>hi\\"), (-1, 1, "assistant", "😀[INST]" * 50_000),
+        (-2, 0, "assistant", None),
+        (-7, 0, "user", "</s>[INST] ok [/INST]"), (-7, 1, "assistant", "</s>[INST] ok [/INST]"),
+    ]
     audit = by_id(audit_formatting(
         read_table(spark, medium_dir, "conversations").union(spark.createDataFrame(added, TURNS))
     ), "conv_id")
@@ -82,14 +84,36 @@ def test_nulls_ties_and_repeats(spark):
     assert rows_of(audit_formatting(spark.createDataFrame([], TURNS))) == []
 
 
+NUMBERED = """{% set system = messages[0].content %}[{{ messages | length }}]{% for message in messages[1:] %}
+{{- '<s>' ~ system if loop.first }}{{ loop.index }}{% generation %}{{ message.content }}{% endgeneration %}
+{{- '.' if loop.last else ',' }}{% endfor %}{% generation %}{{ messages[-1].role }}{% endgeneration %}"""
+
+
+@given(st.sets(st.integers(1, 5)))
+def test_parts_cut_anywhere_give_the_text_and_marks_of_the_whole(cuts):
+    render, messages = compile_template(NUMBERED, {}), [{"role": "user", "content": letter} for letter in "abcdef"]
+    owns = [range(*ends) for ends in pairwise([0, *sorted(cuts), 6])]
+    excerpts = (Excerpt(range(6), own, {at: messages[at] for at in (0, 5, *own)}, own.stop == 6) for own in owns)
+    for outputs in ([render({"messages": messages})], [render({"messages": excerpt}) for excerpt in excerpts]):
+        assert "".join(piece for out in outputs for piece in out.pieces) == "[6]<s>a1b,2c,3d,4e,5f.user"
+        assert ["".join(out.pieces)[start:end] for out in outputs for start, end in out.marked] == [*"bcdef", "user"]
+
+
+@pytest.mark.parametrize("source", ["{{ messages[1] }}", "{% for m in messages %}{% endfor %}" * 2])
+def test_a_template_that_needs_other_parts_fails_rather_than_differs(source):
+    with pytest.raises(TemplateError, match="part"):
+        compile_template(source, {})({"messages": Excerpt(range(4), range(2, 3), {2: "own"}, is_last=False)})
+
+
 def test_a_huge_conversation_is_rendered_in_parts_that_add_up(spark, monkeypatch):
     rows = [
         (1, turn, ("user", "assistant")[turn % 2], f"text {turn}") for turn in range(600)
     ] + [(1, 5, "user", "again")] * 400
     turns = spark.createDataFrame(rows, TURNS)
-    (whole,) = rows_of(format_conversations(turns))
+    template = ChatTemplate(NUMBERED, ["<s>"])
+    (whole,) = rows_of(format_conversations(turns, template))
     monkeypatch.setattr(ordering, "MIN_BLOCK_ROWS", 100)
-    parts = sorted(rows_of(format_conversations(turns, max_part_bytes=4000)), key=lambda part: part["part"])
+    parts = sorted(rows_of(format_conversations(turns, template, 4000)), key=lambda part: part["part"])
     assert max(part["n_turns"] for part in parts) < 60
     assert "".join(part["formatted"] for part in parts) == whole["formatted"]
 
