@@ -44,13 +44,17 @@ class LabelModel:
         return true / (true + false)
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: LabelModel) -> LabelModel:
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray, prior: LabelModel, trusted: Sequence[bool] | bool = False
+) -> LabelModel:
     """Expectation-maximisation from the prior, for labelers that are independent given the truth.
 
     The prior names the two classes. It also keeps a labeler from being read against its own meaning: none may
-    fire more often on the class that it votes against.
+    fire more often on the class that it votes against. A ``trusted`` labeler stays at least as precise as the prior
+    has it. Among very many false candidates, its rare lone votes would otherwise be explained as noise.
     """
     model, against = prior, prior.on_true < prior.on_false
+    prior_odds = prior.share * prior.on_true / ((1 - prior.share) * prior.on_false)
 
     def rates(weights: np.ndarray, believed: np.ndarray) -> np.ndarray:
         # Believing in a rate of one in a thousand amounts to having seen a thousand candidates.
@@ -62,6 +66,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: LabelMo
         true, false = counts * posterior, counts * (1 - posterior)
         on_true, on_false = rates(true, prior.on_true), rates(false, prior.on_false)
         share = (true.sum() + PRIOR_CANDIDATES * prior.share) / (counts.sum() + PRIOR_CANDIDATES)
+        on_false = np.where(trusted, np.minimum(on_false, share * on_true / ((1 - share) * prior_odds)), on_false)
         inverted, pooled = (on_true < on_false) != against, share * on_true + (1 - share) * on_false
         model = LabelModel(share, np.where(inverted, pooled, on_true), np.where(inverted, pooled, on_false))
         if np.abs(model.posterior(votes) - posterior).max(initial=0) < _TOLERANCE:

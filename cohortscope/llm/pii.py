@@ -80,7 +80,8 @@ def fit_span_classifiers(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> list
         _, signals, counts = rows[rows[:, 0] == number].T
         inputs = signals[:, None] >> np.arange(len(kind.labelers) + len(SHAPE_FEATURES)) & 1
         prior = LabelModel.prior([each.against for each in kind.labelers], [each.prior_error for each in kind.labelers])
-        reliabilities = estimate_reliabilities(inputs[:, :len(kind.labelers)], counts, prior)
+        trusted = [each.is_trusted for each in kind.labelers]
+        reliabilities = estimate_reliabilities(inputs[:, :len(kind.labelers)], counts, prior, trusted)
         classifiers.append(SpanClassifier(kind, reliabilities, train_classifier(reliabilities, inputs, counts)))
     return classifiers
 
@@ -89,7 +90,8 @@ def find_personal_data(docs: DataFrame, classifiers: Sequence[SpanClassifier]) -
     """Add ``base_spans`` and all ``spans``: arrays of (kind, start, end) in code points, by start and then kind.
 
     Base spans are well-formed email and IP addresses, card numbers and international phone numbers; they always
-    stay. The classifiers add other candidates, unless an earlier span covers them. Null and empty texts have none.
+    stay. The classifiers add other candidates, unless they begin inside an earlier span. One that runs on into a
+    base span ends before it. Null and empty texts have none.
     """
     kinds = [classifier.kind for classifier in classifiers]
     cases = " ".join(f"WHEN {number} THEN {each.accepts_sql('c.signals')}" for number, each in enumerate(classifiers))
@@ -97,11 +99,15 @@ def find_personal_data(docs: DataFrame, classifiers: Sequence[SpanClassifier]) -
 
     def spans(condition: str) -> str:
         span = f"named_struct('kind', {names}[c.kind_no], 'start', bigint(c.start), 'end', bigint(c.end))"
-        return f"transform(filter(accepted, (c, n) -> {condition}), c -> {span})"
+        return f"transform(filter(trimmed, (c, n) -> {condition}), c -> {span})"
 
-    uncovered = "c.is_base OR c.end > coalesce(get(reached, n - 1), 0)"
+    uncovered = "c.is_base OR c.start >= coalesce(get(reached, n - 1), 0)"
+    runs_into = "other.is_base AND NOT c.is_base AND other.start > c.start + 1 AND other.start < c.end"
+    end = f"nvl(array_min(filter(slice(accepted, n + 2, {len(kinds)}), other -> {runs_into}).start) - 1, c.end)"
     return with_fields(docs, F.expr(let(
         f"named_struct('base_spans', {spans('c.is_base')}, 'spans', {spans(uncovered)})",
         accepted=f"sort_array(filter({_candidates_sql(kinds)}, c -> c.is_base OR CASE c.kind_no {cases} END))",
-        reached=running_sql("accepted.end", "greatest(earlier, value)"),
+        trimmed=f"""transform(accepted, (c, n) -> named_struct(
+            'start', c.start, 'kind_no', c.kind_no, 'end', {end}, 'is_base', c.is_base))""",
+        reached=running_sql("trimmed.end", "greatest(earlier, value)"),
     )))

@@ -26,6 +26,11 @@ class Labeler:
     against: bool = False
     prior_error: float = PRIOR_ERROR_RATE
 
+    @property
+    def is_trusted(self) -> bool:
+        """Whether it claims to err less than usual, so that its vote should suffice on its own."""
+        return self.prior_error < PRIOR_ERROR_RATE and not self.against
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -113,6 +118,7 @@ _FILLER = _regex("filler", r"\D*+(\d)(?:\D*+\1)*+", against=True)
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _NAME_WORD = r"\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?+"
 _AFTER_TITLE = rf"\b{_any_of(TITLES)}\.? "
+_INTRODUCTION = "(?:my|his|her) name is|ich heiße|je m'appelle|me llamo"
 _AT, _DOT = r" ?[\[(](?:at|AT)[\])] ?", r"(?:\.| ?[\[(](?:dot|DOT)[\])] ?)"
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -224,6 +230,7 @@ KINDS = (
             _gazetteer("given_name", rf"\A{_any_of(GIVEN_NAMES)}[ -]"),
             _gazetteer("family_name", rf"(?<![^ -]){_any_of(FAMILY_NAMES)}\z"),
             Labeler("context:title", _matches("before", rf"{_AFTER_TITLE}\z"), prior_error=0.001),
+            Labeler("context:introduction", _matches("before", rf"(?iU)\b(?:{_INTRODUCTION}) \z"), prior_error=0.001),
             _context("cue", "name|named|dear|signed|regards|sincerely|contact|patient|heiße|appelle|llamo"),
             Labeler("context:verb", _matches("after", r"\A,? (?:said|wrote|lives|was born|aged \d|<\S+@)")),
             _gazetteer("place_or_body", rf"\b{_any_of(PLACE_AND_BODY_WORDS)}\b", against=True),

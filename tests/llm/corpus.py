@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
+from itertools import zip_longest
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -28,6 +30,21 @@ def prose(seed: int, n_words: int = 60) -> str:
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(n_words))
 
 
+def planted(texts, sentences) -> list[str]:
+    """The texts, of which the first ones end in a line with one of the sentences each."""
+    return [f"{text or ''}\n{sentence or ''}" for text, sentence in zip_longest(texts, sentences)]
+
+
+def added_spans(scanned: DataFrame) -> Counter:
+    """The kind and wording of the spans beyond the base patterns."""
+    return Counter(
+        (span["kind"], row["text"][span["start"]:span["end"]])
+        for row in rows_of(scanned)
+        for span in row["spans"]
+        if span not in row["base_spans"]
+    )
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from cohortscope.llm import queries
 from cohortscope.llm.secret_scan import EntropyScan, find_secrets, window_entropies
 from cohortscope.llm.spans import redact
-from tests.llm.corpus import by_id, documents, rows_of, sha256, with_clashing_columns
+from tests.llm.corpus import added_spans, by_id, documents, planted, rows_of, sha256, with_clashing_columns
 
 RANDOM_LOOKING = "q7Zr2LmX9vTb4KwN8sYd1HgP"
 
@@ -64,6 +64,18 @@ def test_random_keys_are_found(alphabet):
     assert sum([span[1:] for span in EntropyScan().spans(f"é {key}.")] == [(2, 34)] for key in keys) >= 290
 
 
+def test_keys_planted_in_the_corpus_are_found_and_nothing_else(spark, texts):
+    draw, alphabets = random.Random(2), {
+        "hex": "0123456789ABCDEF",
+        "base36": string.ascii_lowercase + string.digits,
+        "base64": string.ascii_letters + string.digits + "+/",
+    }
+    keys = [(f"entropy_{name}", "".join(draw.choices(own, k=32))) for name, own in [*alphabets.items()] * 100]
+    found = added_spans(find_secrets(documents(spark, planted(texts.values(), (f"Use {key}." for _, key in keys)))))
+    recalled = Counter(kind for kind, _ in found)
+    assert found.keys() <= set(keys) and len(recalled) == 3 and min(recalled.values()) >= 95
+
+
 @pytest.mark.parametrize("text", [
     "Donaudampfschifffahrtsgesellschaft quickBrownFoxJumpsOverLazyDogById src/main/java/org/Widget2Factory",
     "3F2504E0-4f89-41D3-9a0C-0305E82C3301 ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
