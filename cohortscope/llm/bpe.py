@@ -110,11 +110,13 @@ def encode_and_decode(
 
     Both steps share one Python worker and stream their output, which takes far less memory than chaining them.
     With ``packed``, ``token_ids`` is binary: little-endian unsigned 32-bit integers, as training loaders read them.
+    A null text is empty, and results replace kept columns of the same name.
     """
     codec = broadcast(docs.sparkSession, (Encoder(vocabulary), vocabulary.tokens_by_id()))
-    rows = docs.select(whole_text(), *map(column, keep))
-    added = f"n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}, decoded string, round_trip boolean"
-    schema = StructType(rows.schema.fields[1:] + StructType.fromDDL(added).fields)
+    ids_type = "binary" if packed else "array<int>"
+    added = StructType.fromDDL(f"n_tokens bigint, token_ids {ids_type}, decoded string, round_trip boolean")
+    rows = docs.select(whole_text(), *(column(name) for name in keep if name.lower() not in added.names))
+    schema = StructType(rows.schema.fields[1:] + added.fields)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, tokens_by_id = codec.value

@@ -1,8 +1,9 @@
 """Finding benchmark passages in training text, and removing them or the documents that hold them.
 
 The benchmark's word windows are broadcast as a hash set. Each task hashes every window of its documents,
-looks it up, and compares the words of a match byte by byte, so a hash collision cannot cause a hit. The
-documents are never shuffled. A benchmark too large for one broadcast is taken in blocks, one scan each.
+looks it up, and compares the words of a match byte by byte, so a hash collision cannot cause a hit. That
+takes no shuffle. A benchmark too large for one broadcast is taken in blocks, one scan each. Those store only their
+hits, which are joined to the documents once, ahead of the last scan.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from cohortscope.llm.batches import Words, broadcast, ranges, run_sums, sliced_udf, window_hashes
 from cohortscope.llm.frames import once, unused_name, whole_text, with_fields
 from cohortscope.llm.spans import replace_spans_sql
-from cohortscope.storage import scratch_table
+from cohortscope.operators.reshape import stack
+from cohortscope.storage import scratch_table, stored_step
 
 WINDOW_WORDS = 10
 # Benchmark text per broadcast. Its index takes about ten times as much memory in each Python worker.
@@ -88,8 +90,8 @@ class BenchmarkIndex:
         slots = words.bounds + np.arange(len(texts) + 1)
         item_ids = [set() for _ in range(len(texts))]
         for text, found in enumerate([] if earlier is None else earlier.to_pylist()):
-            item_ids[text].update(found["item_ids"])
-            for span in found["spans"]:
+            item_ids[text].update(found["item_ids"] if found else ())
+            for span in found["spans"] if found else ():
                 steps[slots[text] + [span["first_word"], span["end_word"]]] += (1, -1)
 
         for width, hashes in window_hashes(words.hashes(), max(self.by_width, default=1)):
@@ -150,12 +152,23 @@ def _scan(block: DataFrame, window_words: int, *earlier: Column) -> Column:
 def _beside_findings(docs: DataFrame, name: str, benchmark: DataFrame, window_words: int, max_bytes: int) -> DataFrame:
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    first, *further = _blocks(benchmark, max_bytes)
-    scanned = docs.withColumn(name, once(_scan(first, window_words)))
-    for block in further:
+    *others, last = _blocks(benchmark, max_bytes)
+    if not others:
+        return docs.withColumn(name, once(_scan(last, window_words)))
+    digest = F.sha2(whole_text(), 256).alias("digest")
+
+    def stored_hits(block: DataFrame) -> DataFrame:
         # Writing the table ends the job, so that workers hold one block at a time.
-        scanned = scratch_table(scanned, "scanned").withColumn(name, once(_scan(block, window_words, F.col(name))))
-    return scanned
+        found = docs.select(digest, once(_scan(block, window_words)).alias("found")).where("found.n_hit > 0")
+        return scratch_table(found.select("digest", "found.item_ids", "found.spans").distinct(), "block-hits")
+
+    def all_hits() -> DataFrame:
+        merged = (F.flatten(F.collect_list(field)).alias(field) for field in ("item_ids", "spans"))
+        return stack(map(stored_hits, others)).groupBy("digest").agg(*merged)
+
+    earlier = stored_step(all_hits, "hits").select(F.struct("*").alias(name))
+    beside = docs.join(earlier, digest == F.col(name)["digest"], "left")
+    return beside.withColumn(name, once(_scan(last, window_words, F.col(name))))
 
 
 def find_contamination(

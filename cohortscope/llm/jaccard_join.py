@@ -22,7 +22,7 @@ from cohortscope.llm.components import connected_components
 from cohortscope.llm.frames import row_key, stored_for_join, unused_name
 from cohortscope.llm.prefix_signatures import PrefixScheme
 from cohortscope.llm.shingles import SharedShingles, describe_sets, map_shared_shingles
-from cohortscope.storage import scratch_table
+from cohortscope.storage import scratch_table, stored_step
 
 # After a first pass with one pivot, the number of pivots in a bucket grows by this factor with every pass.
 PIVOT_GROWTH = 32
@@ -168,7 +168,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group: that with the lowest id, nulls last. Of rows equal in id and text, any one."""
     key = unused_name(docs, "key")
-    firsts = _grouped_rows(docs, similarity).where("key = first").select(F.col("key").alias(key)).distinct()
+
+    def first_keys() -> DataFrame:
+        return _grouped_rows(docs, similarity).where("key = first").select(F.col("key").alias(key)).distinct()
+
+    firsts = stored_step(first_keys, "group-firsts", release_shuffles=True)
     # Both steps use one shuffle of the texts, ahead of which each task has already folded its repeated rows.
     distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
     return distinct.join(firsts.hint("shuffle_hash"), key, "left_semi").drop(key)

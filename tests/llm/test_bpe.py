@@ -102,6 +102,10 @@ def test_odd_rows_and_ids(spark, vocabulary):
     assert [row["decoded"] for row in rows_of(bpe.decode(bpe.encode(docs, vocabulary), vocabulary))] == [
         "<|endoftext|>", "<|endoftext|>", ""
     ]
+    both = bpe.encode_and_decode(docs, vocabulary, keep=["kept", "token_ids"])
+    assert [(row.kept, bool(row.token_ids)) for row in both.select("kept", "token_ids").collect()] == [
+        ("extra", True), ("extra", True), ("extra", False)
+    ]
     letter, half = vocabulary.ranks[b"a"], vocabulary.ranks[b"\xc3"]
     ids = spark.createDataFrame([(None,), ([letter, -1, None, 10**6, half],)], "token_ids array<int>")
     assert [row["decoded"] for row in rows_of(bpe.decode(ids, vocabulary))] == ["", "a" + "\ufffd" * 4]

@@ -1,10 +1,14 @@
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from cohortscope.catalog import read_table
 from cohortscope.llm import queries
 from cohortscope.llm.kneser_ney import Alphabet, CharacterModel, Lookups
 from cohortscope.llm.language_id import fit_language_models, identify_language
@@ -50,6 +54,45 @@ def test_an_unseen_context_favours_the_character_that_follows_many_others():
     assert (frequent, versatile) == pytest.approx([(1 - 0.75) / 4, (3 - 0.75) / 4], abs=1e-4)
 
 
+def four_grams(text):
+    symbols = "   " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+    return [symbols[end - 4:end] for end in range(4, len(symbols) + 1)]
+
+
+def plain_cross_entropy(training_texts, text):
+    """Interpolated Kneser-Ney, straight from its definition."""
+    orders = [Counter(gram for own in training_texts for gram in four_grams(own))]
+    while len(orders) < 4:
+        orders.insert(0, Counter(gram[1:] for gram in orders[0]))
+
+    def probability(gram):
+        if not gram:
+            return 2.0**-16
+        counts = orders[len(gram) - 1]
+        once, twice = (list(counts.values()).count(n) for n in (1, 2))
+        discount = once / (once + 2 * twice) if once and twice else 0.75
+        seen, shorter = [n for other, n in counts.items() if other[:-1] == gram[:-1]], probability(gram[1:])
+        return (max(counts[gram] - discount, 0) + discount * len(seen) * shorter) / sum(seen) if seen else shorter
+
+    return np.mean([-math.log2(probability(gram)) for gram in four_grams(text)])
+
+
+def test_cross_entropies_equal_a_plain_dictionary_version(spark):
+    training = {"aa": [prose(1, 150), prose(2, 40)], "bb": [prose(3, 150)[::-1], "Ça va, ÉTÉ 2024?"]}
+    docs = documents(spark, [*training["aa"], *training["bb"]], langs=["aa", "aa", "bb", "bb"])
+    texts = [prose(4, 10), prose(5, 10)[::-1], "été ça", "한국어 qqq"]
+    for doc_id, row in by_id(identify_language(documents(spark, texts), fit_language_models(docs))).items():
+        bits, language = min((plain_cross_entropy(own, texts[doc_id]), name) for name, own in training.items())
+        assert (row["lang_pred"], row["cross_entropy"]) == (language, pytest.approx(bits, abs=1e-5))
+
+
+def test_pruning_to_a_small_budget_changes_next_to_no_prediction(spark, corpus_dir, texts):
+    docs, cells = read_table(spark, corpus_dir, "documents"), pa.array([text or "" for text in texts.values()])
+    whole, pruned = (fit_language_models(docs, max_ngrams=budget) for budget in (10**6, 2000))
+    assert sum(len(model.shares[-1].hashes) for model in whole.models) > 10 * 2000
+    assert np.mean(whole.identify(cells)[0] == pruned.identify(cells)[0]) > 0.98
+
+
 def test_an_unknown_language_is_rejected_and_known_ones_rarely_are(spark):
     def speak(language, seed):
         text = prose(seed, random.Random(seed).randint(10, 100))

@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -40,6 +42,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert all(row["round_trip"] and row["n_tokens"] == len(row["token_ids"]) for row in outputs["bpe_encoding"])
 
 
+@pytest.mark.parametrize("name, kept", [
+    ("quality_rules", [3, 3, 3, None]),
+    ("line_dedup", [3, 3, 3, None]),
+    ("jaccard_join", [1, 2, 3, 3, None]),
+    ("decontamination", [1, 2, 3, 3, 3, None]),
+    ("bpe_encoding", [1, 2, 3, 3, 3, None]),
+])
+def test_a_stage_alone_takes_null_empty_long_tied_and_repeated_rows(spark, folder, name, kept):
+    texts = [None, "", prose(1), prose(1), prose(2), prose(3, 30_000)]
+    docs = with_clashing_columns(documents(spark, texts, [1, 2, 3, 3, 3, None], langs=[None] * 6))
+    output = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert Counter(row["doc_id"] for row in rows_of(output)) == Counter(kept)
+    assert name == "bpe_encoding" or output.columns == docs.columns
+
+
 def deduplicated(spark, texts, folder):
     docs = documents(spark, texts)
     for name, stage in corpus_pipeline.STAGES[1:3]:
@@ -49,10 +66,11 @@ def deduplicated(spark, texts, folder):
     return {row["doc_id"]: row["text"] for row in rows}
 
 
-def test_a_repeated_paragraph_stays_once_and_still_links_near_copies(spark, folder):
+def test_a_repeated_paragraph_stays_once_leaves_no_stub_and_still_links_near_copies(spark, folder):
     quoted, body = prose(1, 150), prose(2, 300)
     texts = [f"{prose(3)}\n{quoted}", f"{quoted}\n{prose(4)}", f"{body}\n{prose(5, 9)}", f"{body}\n{prose(6, 9)}"]
-    assert deduplicated(spark, texts, folder) == {0: texts[0], 1: prose(4), 2: texts[2]}
+    stub = f"{quoted}\n{prose(7, 9)}"
+    assert deduplicated(spark, [*texts, stub], folder) == {0: texts[0], 1: prose(4), 2: texts[2]}
 
 
 def one_word_variants(seed, count):
@@ -78,9 +96,12 @@ def test_near_copies_that_share_one_line_stay_linked_and_still_lose_boilerplate(
     assert deduplicated(spark, texts, folder) == {0: texts[0], 1: copies[0]}
 
 
-def test_an_empty_corpus_gives_no_tokens(spark, folder):
+def test_an_empty_corpus_gives_no_tokens_and_only_the_last_table_stays(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     assert rows_of(corpus_pipeline.run(spark, folder)) == []
+    assert [path.name.split("-")[0] for path in set(shared.iterdir()) - before] == ["bpe_encoding"]
 
 
 @pytest.mark.parametrize(
