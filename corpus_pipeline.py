@@ -3,8 +3,8 @@
 A corpus folder holds ``documents``, their quality ``labels`` and the ``benchmark`` to keep out. Each stage
 takes the documents that the one before has kept. All but the last return the columns that they were given,
 extra ones included, and an empty table stays empty. Cheap filters come first, and boilerplate goes before
-the similarity join, where it would make unrelated documents look alike. Paragraphs that only a few texts
-share go after the join, because they are what links near copies.
+the similarity join, where it would make unrelated documents look alike. Every stage reads each text whole,
+however long it is.
 """
 
 from __future__ import annotations
@@ -15,50 +15,57 @@ from pyspark.sql import functions as F
 from cohortscope.catalog import read_table
 from cohortscope.llm import bpe
 from cohortscope.llm.decontamination import decontaminate
-from cohortscope.llm.jaccard_join import drop_near_duplicates
+from cohortscope.llm.jaccard_join import Similarity, drop_near_duplicates
 from cohortscope.llm.line_dedup import TemplateTree, drop_recurring_lines
-from cohortscope.llm.quality_rules import drop_rejected
+from cohortscope.llm.quality_rules import MIN_WORDS, drop_rejected
 from cohortscope.llm.tables import read_documents
-from cohortscope.storage import scratch_table
+from cohortscope.storage import stored_step
 
+NEAR_COPIES = Similarity()
 
-def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. Repeated rows share one verdict."""
-    return drop_rejected(docs, read_table(spark, sf_dir, "labels"))
 
+def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop what the quality rules reject, null and empty texts included.
 
-def _without_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    cleaned = drop_recurring_lines(docs, tree)
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    Repeated rows share one verdict, and a measure exactly on its cutoff passes.
+    """
+    return drop_rejected(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out recurring lines, drop the documents that this empties, and bring ``n_chars`` up to date.
+    """Take out recurring lines, drop the rows that are left with under ten words, and bring ``n_chars`` up to date.
 
-    The first text that holds a template keeps it, and so do its near copies, so that the join finds a group
-    of any size. Null and empty texts pass as they are.
+    The first text that holds a template keeps it, and so do its near copies, which the join then removes whole.
+    Null and empty texts go. Repeated rows stay and lose the same lines; between texts with one id, a hash decides.
     """
-    return _without_lines(docs, TemplateTree(keep_first=True, paragraph_words=None, spare_near_copies=True))
+    cleaned = drop_recurring_lines(docs, TemplateTree(keep_first=True, spare_near_copies=NEAR_COPIES.threshold))
+    cleaned = cleaned.where(F.col("text").rlike(rf"\A\s*+(?:\S++\s++){{{MIN_WORDS - 1}}}\S"))
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact copies, near copies and repeated rows, keep the one with the lowest id. Blank texts join no group.
+    """Of exact copies, near copies and repeated rows, keep the one with the lowest id; on a tie, any one.
 
-    Paragraphs and lines that still recur among the kept documents then stay in their first text only.
+    Null and blank texts join no group.
     """
-    kept = scratch_table(drop_near_duplicates(docs), "group-firsts", release_shuffles=True)
-    return _without_lines(kept, TemplateTree(keep_first=True))
+    return drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a window of a benchmark item. Null and empty texts hold none."""
+    """Drop every row that holds a window of a benchmark item. Null and empty texts hold none.
+
+    Each row is judged alone, so repeated rows stay or go together and equal ids play no part.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``token_ids`` and whether decoding gives the text back; null is empty."""
+    """Per row: ``doc_id``, ``n_tokens``, ``token_ids`` and whether decoding gives the text back.
+
+    Null and empty texts have no tokens. Repeated rows and equal ids each keep their row.
+    """
     return bpe.encode_and_decode(docs, bpe.Vocabulary.read()).drop("decoded")
 
 
@@ -72,8 +79,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn. Each result is written as Parquet in the shared folder and read back."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name, release_shuffles=True)
-    return docs
+    """Apply the stages in turn. Each result is written as Parquet in the shared folder and read back.
+
+    Once it is stored, the stage's input and working tables are removed.
+    """
+    def output_of(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_documents(spark, sf_dir)
+        name, stage = STAGES[n_stages - 1]
+        return stored_step(lambda: stage(spark, output_of(n_stages - 1), sf_dir), name, release_shuffles=True)
+
+    return output_of(len(STAGES))
