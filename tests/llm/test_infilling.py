@@ -64,13 +64,14 @@ def test_odd_texts_match_plain_slicing_and_are_restored(spark, infilling):
     filled = fill_in_middle(docs, infilling).withColumn("restored", restore(F.col("output"), F.col("form"), infilling))
     names = ("doc_id", "Cuts", "restored", "n_units", "form", "output", "prefix_chars", "middle_chars")
     assert Counter(tuple(row[name] for name in names) for row in rows_of(filled)) == Counter(
-        (key, "extra", text or "", *rearranged(key, text or "", infilling)) for key, text in zip(ids, texts, strict=True)
+        (key, "extra", text or "", *rearranged(key, text or "", infilling)) for key, text in zip(ids, texts)
     )
 
 
 def test_an_empty_table_stays_empty_and_nothing_is_shuffled(spark):
     filled = fill_in_middle(documents(spark, [None, ""]))
-    assert [row["output"] for row in rows_of(filled)] == ["", ""] and rows_of(fill_in_middle(documents(spark, []))) == []
+    assert [row["output"] for row in rows_of(filled)] == ["", ""]
+    assert rows_of(fill_in_middle(documents(spark, []))) == []
     plan = filled._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 

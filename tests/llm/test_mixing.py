@@ -1,9 +1,11 @@
 import math
 import random
+import struct
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cohortscope.llm import queries
@@ -69,6 +71,49 @@ def test_every_document_wins_as_often_as_its_fraction_says_whatever_its_size(spa
     assert [wins[kind] / 4000 for kind in range(6)] == pytest.approx([0.1, 0.75] * 3, abs=0.025)
 
 
+def spark_hash(layout, *numbers):
+    """Spark's ``xxhash64`` of longs (q) and ints (i), unsigned."""
+    state = 42
+    for code, number in zip(layout, numbers, strict=True):
+        state = xxhash.xxh64_intdigest(struct.pack(f"<{code}", number), state)
+    return state
+
+
+def played_out(entrants, seed, fan_in):
+    """The keys of the winners among one source's (key, size, mass), from every duel in turn."""
+    winners, groups, n_groups, level = set(), defaultdict(list), math.ceil(len(entrants) / fan_in), 0
+    for key, size, mass in entrants:
+        lot = (spark_hash("iq", seed, key) + 2**63) % 2**64 - 2**63
+        groups[lot % n_groups].append({"lot": lot, "key": key, "size": size, "mass": mass})
+    while True:
+        survivors = defaultdict(list)
+        for group, members in groups.items():
+            holder, *rivals = sorted(members, key=lambda member: member["lot"])
+            for rival in rivals:
+                gain = min(holder["size"] - holder["mass"], rival["mass"])
+                loss = min(holder["mass"], rival["size"] - rival["mass"])
+                gains = (spark_hash("qiq", seed, level, rival["lot"]) >> 11) / 2**53 < loss / (gain + loss)
+                taker, giver, moved = (holder, rival, gain) if gains else (rival, holder, loss)
+                if is_filled := moved == taker["size"] - taker["mass"]:
+                    winners.add(taker["key"])
+                taker["mass"], giver["mass"] = taker["mass"] + moved, giver["mass"] - moved
+                holder = giver if is_filled else taker
+            survivors[group // fan_in].append(holder)
+        if n_groups == 1:
+            return winners | ({holder["key"]} if 2 * holder["mass"] >= holder["size"] else set())
+        groups, n_groups, level = survivors, math.ceil(n_groups / fan_in), level + 1
+
+
+def test_the_winners_are_those_of_playing_out_every_duel(spark):
+    draw = random.Random(1)
+    entrants = [(key, size := draw.randint(1, 500), size * draw.random()) for key in range(700)]
+    rows = spark.createDataFrame(entrants, "key long, size long, mass double").selectExpr(
+        "struct(key, string(NULL) AS source) AS document", "700L AS n_entrants", "size", "mass"
+    )
+    winners = sorted(row["document"]["key"] for row in rows_of(pivotal_winners(rows, seed=5, fan_in=10)))
+    assert winners == sorted(played_out(entrants, seed=5, fan_in=10))
+
+
 def test_the_mix_holds_the_planned_copies_of_odd_rows(spark):
     rows = [(1, "a b c", "web")] * 1500 + [
         (1, "other words", "web"), (None, "no id", "web"), (2, None, "web"), (3, " ", "blank"),
