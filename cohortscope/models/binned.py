@@ -65,12 +65,20 @@ class Bins:
         splits = [[-math.inf, *own, math.inf] for own in inner]
         return Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=list(codes)).transform(rows)
 
+    @property
+    def counts(self) -> list[int]:
+        return (np.isfinite(self.edges).sum(axis=1) + 1).tolist()
+
+    @property
+    def n_combinations(self) -> int:
+        return math.prod(self.counts)
+
     @property
     def attributes(self) -> dict:
         """Marks the features with two bins. MLlib reads other thresholds off a sample, which can miss a rare flag."""
         kinds: dict[str, list] = {}
-        for position, n_edges in enumerate(np.isfinite(self.edges).sum(axis=1)):
-            kinds.setdefault("binary" if n_edges == 1 else "numeric", []).append({"idx": position})
+        for position, count in enumerate(self.counts):
+            kinds.setdefault("binary" if count == 2 else "numeric", []).append({"idx": position})
         return {"ml_attr": {"num_attrs": len(self.edges), "attrs": kinds}}
 
     def with_real_thresholds(self, nodes: np.ndarray) -> np.ndarray:

@@ -32,7 +32,7 @@ from cohortscope.storage import scratch_folder, stored_step
 
 # On few rows a fit is mostly overhead, so its grove is large. Beyond them, more groves keep more cores busy.
 FEW_ROWS, LARGE_GROVE, SMALL_GROVE = 16_384, 50, 10
-MAX_GROVE_NODES = 2_000_000
+MAX_GROVE_NODES = 1_000_000
 # What MLlib needs on the driver to assemble and write one node.
 _DRIVER_BYTES_PER_NODE = 450
 # Every running task holds this much in node histograms, outside the memory that Spark manages.
@@ -70,15 +70,16 @@ def _bootstrap_rows(train: TrainingSet, examples: Examples, held_out: int) -> in
     return min(examples.count(held_out), train.limits.tree_rows or examples.count())
 
 
-def _tree_nodes(n_rows: int, depth: int) -> int:
-    """A generous estimate: even on pure noise, a fully grown tree has about a node for every third row."""
-    return min(2 ** (depth + 1), n_rows // 2 + 1)
+def _tree_nodes(examples: Examples, n_rows: int, depth: int) -> int:
+    """A generous estimate: even on pure noise, a fully grown tree has fewer nodes than half its rows."""
+    return min(2 ** (depth + 1), 2 * examples.bins.n_combinations, n_rows // 2 + 1)
 
 
 def forest_groves(train: TrainingSet, examples: Examples, held_out: int, n_trees: int, depth: int) -> list[Grove]:
     """The groves of a forest. They do not depend on the cluster, and a larger forest begins with the same ones."""
     n_rows = _bootstrap_rows(train, examples, held_out)
-    size = min(LARGE_GROVE if n_rows <= FEW_ROWS else SMALL_GROVE, MAX_GROVE_NODES // _tree_nodes(n_rows, depth) or 1)
+    most = MAX_GROVE_NODES // _tree_nodes(examples, n_rows, depth) or 1
+    size = min(LARGE_GROVE if n_rows <= FEW_ROWS else SMALL_GROVE, most)
     return [Grove(held_out, depth, min(size, n_trees - first), first) for first in range(0, n_trees, size)]
 
 
@@ -86,7 +87,7 @@ def _fits_at_once(train: TrainingSet, examples: Examples, groves: Sequence[Grove
     """How many of these groves fit into half of the driver's heap together."""
     def needed_bytes(grove: Grove) -> int:
         n_rows = examples.count(grove.held_out) if grove.rate else _bootstrap_rows(train, examples, grove.held_out)
-        return grove.n_trees * _tree_nodes(n_rows, grove.depth) * _DRIVER_BYTES_PER_NODE
+        return grove.n_trees * _tree_nodes(examples, n_rows, grove.depth) * _DRIVER_BYTES_PER_NODE
 
     needed, room = max(map(needed_bytes, groves)), driver_heap_bytes(examples.rows.sparkSession) // 2
     if needed > room:

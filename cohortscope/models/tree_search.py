@@ -34,7 +34,7 @@ from cohortscope.session import run_together
 def _sums_and_seconds(
     users: Mapping[int, list[int]], depths: np.ndarray, members: Mapping[int, np.ndarray], x: np.ndarray
 ) -> np.ndarray:
-    """Per row: each setting's sum over the trees that it ``users``, and then the row's part of the time that took."""
+    """Per row: each setting's sum over its trees, then the row's part of that time. ``users`` go by tree."""
     codes, totals = np.ascontiguousarray(x.T, np.uint8), np.zeros((2, len(depths), len(x)))
     for settings, tree_nos in groupby(members, users.get):
         cuts, cut_of = np.unique(depths[settings], return_inverse=True)
@@ -104,7 +104,8 @@ def cross_validate_forests(train: TrainingSet, configs: Sequence[Mapping]) -> np
     """Every trial is the MLlib forest that ``fit_forest`` grows from the same rows.
 
     A search on all rows fits each depth on its own. One that is bounded by ``search_rows`` fits only the deepest
-    and cuts it short, which gives the same trees but charges every depth the time of the deepest.
+    and cuts it short, which charges every depth the time of the deepest. That gives the very same trees as long
+    as MLlib can take a whole level in one pass, and beyond that differs only in the random draws.
     """
     examples, deepest = search_examples(train), max(map(depth_of, configs))
 

@@ -74,6 +74,7 @@ def run_together(jobs: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_
     The jobs inherit the caller's pool and job group, so cancelling it cancels them too. After a failure, those
     that are still waiting never start.
     """
-    inherit = inheritable_thread_target(SparkSession.active())
+    # Each wrapper holds one copy of the caller's properties, which its thread then changes.
+    wrapped = [inheritable_thread_target(SparkSession.active())(job) for job in jobs]
     with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(lambda job: job(), [inherit(job) for job in jobs]))
+        return list(pool.map(lambda job: job(), wrapped))

@@ -14,18 +14,17 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager, nullcontext
-from functools import partial
 from itertools import chain, cycle
 from threading import get_ident
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope.session import run_together
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_LISTING_THREADS = 8
 _VERSION_NAME = re.compile(r"v(\d{5,})")
 _STARTED, _REPLACES, _APPENDS = "_STARTED", "_PUBLISHED", "_APPENDED"
 
@@ -78,10 +77,11 @@ def file_sizes(spark: SparkSession, root: str) -> dict[str, int]:
         return [(entry.getPath(), entry.getLen() if entry.isFile() else None) for entry in files.listStatus(folder)]
 
     sizes, folders = {}, [location]
-    while folders:
-        level = list(chain.from_iterable(run_together(partial(entries, folder) for folder in folders)))
-        sizes |= {path.toString(): size for path, size in level if size is not None}
-        folders = [path for path, size in level if size is None]
+    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+        while folders:
+            level = list(chain.from_iterable(pool.map(entries, folders)))
+            sizes |= {path.toString(): size for path, size in level if size is not None}
+            folders = [path for path, size in level if size is None]
     return sizes
 
 

@@ -17,7 +17,7 @@ from cohortscope.models.training_set import Limits, SingleClassError, training_s
 from cohortscope.models.tuning import FAMILIES, Search, configurations, fit_classifier, grid_search
 from cohortscope.queries import fitting
 from tests.helpers import RING_FEATURES as FEATURES
-from tests.helpers import auc, balanced_weights, frame, log_loss, median_filled, table_of
+from tests.helpers import auc, balanced_weights, frame, in_memory, log_loss, median_filled, table_of
 
 
 @pytest.fixture(scope="module", params=[4, 3], ids=["all dealt", "some packed in place"])
@@ -103,7 +103,7 @@ def test_kernel_model_is_close_to_an_exact_support_vector_machine(spark, rings):
 def test_fits_do_not_depend_on_how_rows_are_stored(spark, rings):
     def fitted(rows):
         with training_set(rows, "id", FEATURES, "y") as train:
-            return fit_classifier(train, "rf", {"n_estimators": 5, "max_depth": 4}).model.nodes
+            return in_memory(fit_classifier(train, "rf", {"n_estimators": 5, "max_depth": 4}).model).nodes
 
     assert (fitted(spark.createDataFrame(rings)) == fitted(spark.createDataFrame(rings[::-1]).repartition(3))).all()
 

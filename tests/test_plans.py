@@ -15,12 +15,13 @@ from cohortscope.catalog import ANALYTES, SCREENING_NUMERIC, read_table
 from cohortscope.models.store import Classifier
 from cohortscope.models.tuning import FAMILIES
 from cohortscope.operators import quantiles
-from cohortscope.plans import workflow
+from cohortscope.plans import benchmark, workflow
 from cohortscope.plans.profile import run_profile
 from cohortscope.plans.report import export_cv_results, export_run_comparisons, run_report
 from cohortscope.plans.study import run_study
 from cohortscope.plans.training import TrainingOptions, run_training
 from cohortscope.queries import training
+from cohortscope.session import run_together
 from cohortscope.sources.cohort import CohortSource
 from cohortscope.storage import current_versions, latest
 from tests.helpers import auc, frame, in_memory, log_loss, median_filled, table_of
@@ -92,6 +93,19 @@ def test_the_benchmark_publishes_diagnostics_for_all_models(study):
         assert pd.read_parquet(f"{study[1]['benchmark']}/{name}").model.nunique() == 4
 
 
+def test_each_family_submits_all_its_jobs_to_a_pool_of_its_own(spark, small_dir, out, monkeypatch):
+    pools = {}
+
+    def note_pool(_, family):
+        (pools[family],) = run_together([lambda: spark.sparkContext.getLocalProperty("spark.scheduler.pool")])
+        raise InterruptedError
+
+    monkeypatch.setattr(benchmark, "tune", note_pool)
+    with pytest.raises(InterruptedError):
+        benchmark.run_benchmark(spark, training.panel_source(small_dir), out)
+    assert pools == {family: family for family in FAMILIES}
+
+
 def test_the_report_carries_the_date_and_previews_of_the_profile(study):
     headline, versions = study
     assert abs(date.fromisoformat(json_record(f"{versions['report']}/headline")["run_date"]) - date.today()).days <= 1
@@ -307,6 +321,8 @@ def test_the_command_line_trains_on_a_csv_and_scores_with_the_saved_model(spark,
         ["train", *shared, "--target", "Case", "--grids", grids, "--search-rows=500", "--output", f"{tmp_path}/model"]
     )
     assert "XGB" in capsys.readouterr().out
+    cli.main(["search", "--data", path, "--target", "Case", "--grid", '{"C": [1]}', "--output", f"{tmp_path}/search"])
+    assert len(csv_table(f"{latest(spark, f'{tmp_path}/search')}/fits")) == 5
     cli.main(["score", *shared, "--trained", f"{tmp_path}/model", "--output", f"{tmp_path}/new"])
     scores = pd.read_parquet(f"{latest(spark, f'{tmp_path}/new')}/scores")
     assert len(scores) == len(cohort) and scores.y_prob.between(0, 1).all()
