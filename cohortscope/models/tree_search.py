@@ -29,6 +29,7 @@ from cohortscope.models.mllib_trees import Grove, Grown, depth_of
 from cohortscope.models.training_set import TrainingSet
 from cohortscope.models.tree_table import TOTALS, TreeTable
 from cohortscope.session import run_together
+from cohortscope.storage import releasing_scratch
 
 
 def _sums_and_seconds(
@@ -87,17 +88,21 @@ def _cross_validate(
     """``FOLD_MEASURES`` by configuration and fold."""
     plans = [[groves_of(config, fold) for config in configs] for fold in range(len(train.folds))]
     groves = list(dict.fromkeys(grove for plan in plans for own in reversed(plan) for grove in own))
-    grown, starts = grow(search_examples(train), groves), dict(zip(groves, mllib_trees.first_tree_numbers(groves)))
+    spark, starts = train.rows.sparkSession, dict(zip(groves, mllib_trees.first_tree_numbers(groves)))
 
-    def measure(held_out: int) -> np.ndarray:
+    def measure(grown: Grown, held_out: int) -> np.ndarray:
         own_trees = [
             [starts[grove] + place for grove in own for place in range(grove.n_trees)][: config["n_estimators"]]
             for config, own in zip(configs, plans[held_out])
         ]
-        validated = _validate(train, grown.table, held_out, own_trees, list(map(depth_of, configs)))
+        with releasing_scratch(spark):
+            validated = _validate(train, grown.table, held_out, own_trees, list(map(depth_of, configs)))
         return np.column_stack([validated, [grown.seconds[tree_nos].sum() for tree_nos in own_trees]])
 
-    return np.stack(run_together(partial(measure, fold) for fold in range(len(plans))), axis=1)
+    examples = search_examples(train)
+    with releasing_scratch(spark):
+        trials = grow(examples, groves)
+        return np.stack(run_together(partial(measure, trials, fold) for fold in range(len(plans))), axis=1)
 
 
 def cross_validate_forests(train: TrainingSet, configs: Sequence[Mapping]) -> np.ndarray:

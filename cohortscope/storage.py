@@ -28,8 +28,8 @@ _LISTING_THREADS = 8
 _VERSION_NAME = re.compile(r"v(\d{5,})")
 _STARTED, _REPLACES, _APPENDS = "_STARTED", "_PUBLISHED", "_APPENDED"
 
-# By thread, the scratch folders that each of its open ``stored_step`` calls has made so far, innermost last.
-_open_steps: dict[int, list[list[str]]] = {}
+# By thread, the scratch folders that each of its ``releasing_scratch`` blocks has made so far, innermost last.
+_open_scopes: dict[int, list[list[str]]] = {}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -191,8 +191,8 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Yield a ``new_folder`` to write, and have it removed when the application ends."""
     path = new_folder(spark, label)
-    if steps := _open_steps.get(get_ident()):
-        steps[-1].append(path)
+    if scopes := _open_scopes.get(get_ident()):
+        scopes[-1].append(path)
     try:
         yield path
     finally:
@@ -213,19 +213,26 @@ def scratch_table(
         return save_table(df, path, partition_by)
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the scratch folders that this thread made within it."""
+    scopes = _open_scopes.setdefault(get_ident(), [])
+    scopes.append([])
+    try:
+        yield
+    finally:
+        for path in scopes.pop():
+            files, location = _locate(spark, path)
+            files.delete(location, True)
+
+
 def stored_step(step: Callable[[], DataFrame], label: str, release_shuffles: bool = False) -> DataFrame:
     """The result of ``step`` as a ``scratch_table``. The scratch folders that it made on the way are then removed."""
-    steps = _open_steps.setdefault(get_ident(), [])
-    steps.append([])
-    try:
+    spark = SparkSession.active()
+    with scratch_folder(spark, label) as path, releasing_scratch(spark):
         result = step()
-    finally:
-        made = steps.pop()
-    stored = scratch_table(result, label, release_shuffles=release_shuffles)
-    for path in made:
-        files, location = _locate(stored.sparkSession, path)
-        files.delete(location, True)
-    return stored
+        with _releasing_shuffles(spark) if release_shuffles else nullcontext():
+            return save_table(result, path)
 
 
 def _version_numbers(spark: SparkSession, folder: str) -> list[int]:

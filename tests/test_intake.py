@@ -280,6 +280,15 @@ def test_every_csv_of_a_tree_is_read_whatever_lies_beside_it(spark, tmp_path, mo
     ]
 
 
+def test_a_file_gives_the_same_table_whether_it_counts_as_small_or_large(spark, medium_dir, tmp_path, monkeypatch):
+    blocks = table_of(medium_dir, "cohort_csv")
+    (tmp_path / "cohort.csv").write_bytes((blocks.header[0] + "".join(blocks.records)).encode())
+    as_small = csv_tree.read_csv_tree(spark, [str(tmp_path)], "row_id").toArrow()
+    monkeypatch.setattr(csv_tree, "SMALL_FILE_BYTES", 0)
+    as_large = csv_tree.read_csv_tree(spark, [str(tmp_path)], "row_id").toArrow()
+    assert as_large.sort_by("row_id").to_pylist() == as_small.sort_by("row_id").to_pylist()
+
+
 def test_a_folder_of_two_other_formats_is_refused(spark, tmp_path):
     for name in ("a.parquet", "b.csv.gz"):
         (tmp_path / name).touch()

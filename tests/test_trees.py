@@ -122,6 +122,15 @@ def test_groups_of_trees_give_the_scores_and_attributions_of_the_whole_forest(sp
     pd.testing.assert_frame_equal(found, expected.drop(columns="model_id"), atol=1e-12)
 
 
+def test_a_forest_of_one_group_scores_a_stream(spark, train, rings, out):
+    fitted, rows = fit_classifier(train, "rf", {"n_estimators": 2, "max_depth": 2}), spark.createDataFrame(rings[:50])
+    rows.coalesce(1).write.parquet(f"{out}/inbox")
+    scored = fitted.score(spark.readStream.schema(rows.schema).parquet(f"{out}/inbox"), ["id"])
+    sink = scored.writeStream.trigger(availableNow=True).start(f"{out}/scores", checkpointLocation=f"{out}/progress")
+    sink.awaitTermination()
+    assert sorted(spark.read.parquet(f"{out}/scores").collect()) == sorted(fitted.score(rows, ["id"]).collect())
+
+
 def test_both_families_share_one_binned_table_in_several_tasks(spark, rings, monkeypatch):
     built, bins_of = [], Bins.of
     monkeypatch.setattr(Bins, "of", lambda *arguments: built.append(True) or bins_of(*arguments))
