@@ -21,7 +21,7 @@ from cohortscope.functions.columns import column, double_sql, named
 from cohortscope.llm.frames import let, row_key, stored_for_join, unused_name, whole_text
 from cohortscope.operators.ordering import ascending, with_row_number
 from cohortscope.operators.reshape import join_on, stack
-from cohortscope.storage import scratch_table
+from cohortscope.storage import scratch_table, stored_step
 
 # From a table with a row per ``source`` and its ``source_size`` to the same table with a ``weight``.
 Weigher = Callable[[DataFrame], DataFrame]
@@ -34,6 +34,8 @@ class Mixture:
     """The sources share ``budget`` times the words of the corpus, and none is taken over ``max_epochs`` times.
 
     A source is a value of the column ``source``, null included. About ``fan_in`` documents meet in a group.
+    To mix by tokens or any other unit than words, name the column that counts it as ``size``. A null, negative or
+    unreadable size is 0.
     """
 
     budget: float = 1.0
@@ -41,13 +43,21 @@ class Mixture:
     source: str = "source"
     seed: int = 0
     fan_in: int = 64
+    size: str | None = None
 
     def __post_init__(self) -> None:
         if not (self.budget >= 0 and self.max_epochs > 0 and self.fan_in >= 2):
             raise ValueError("budget must not be negative, max_epochs must be positive and fan_in at least 2")
 
+    def measure(self) -> Column:
+        if self.size is None:
+            return F.regexp_count(whole_text(), F.lit(r"\S+")).cast("bigint").alias("size")
+        return F.greatest(column(self.size).try_cast("bigint"), F.lit(0)).alias("size")
+
     def document(self) -> Column:
-        return F.struct(row_key().alias("key"), column(self.source).cast("string").alias("source"))
+        """What makes rows copies of each other. Unlike the words, a given size does not follow from the text."""
+        given_size = [] if self.size is None else [self.measure()]
+        return F.struct(row_key().alias("key"), column(self.source).cast("string").alias("source"), *given_size)
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Weigher:
@@ -142,8 +152,7 @@ def pivotal_winners(entrants: DataFrame, seed: int, fan_in: int) -> DataFrame:
 
 def _copies(docs: DataFrame, weigh: Weigher, mixture: Mixture) -> DataFrame:
     """Per distinct ``document``: its ``size``, ``n_rows``, the ``copies`` of them all, and its source's figures."""
-    size = F.regexp_count(whole_text(), F.lit(r"\S+")).cast("bigint")
-    sizes = docs.select(mixture.document().alias("document"), size.alias("size"))
+    sizes = docs.select(mixture.document().alias("document"), mixture.measure())
     documents = stored_for_join(sizes.groupBy("document", "size").agg(F.count("*").alias("n_rows")), "document-sizes")
     documents = documents.withColumn("source", F.col("document.source"))
     sources = documents.groupBy("source").agg(*named(source_size="sum(size * n_rows)", n_entrants="count(*)"))
@@ -183,9 +192,15 @@ def plan_mix(docs: DataFrame, weigh: Weigher, mixture: Mixture = Mixture()) -> D
 def mix_sources(docs: DataFrame, weigh: Weigher, mixture: Mixture = Mixture()) -> DataFrame:
     """The mix that ``plan_mix`` describes: a row per copy, with ``copy_no`` counting a document's copies from 0.
 
-    Of rows equal in id, text and source, any one stands for all. The texts are shuffled but never compared.
+    Of rows equal in id, text and source, any one stands for all. The texts are shuffled once and never compared.
+    Only those with very many copies are dealt out again.
     """
     document, copies = unused_name(docs, "document"), unused_name(docs, "copies")
-    counts = _copies(docs, weigh, mixture).where("copies > 0").select("document", "copies").toDF(document, copies)
+    counts = stored_step(lambda: _copies(docs, weigh, mixture).where("copies > 0").select("document", "copies"), "mix")
+    counts, has_many = counts.toDF(document, copies), F.col(copies) > _COPIES_PER_RUN
     distinct = docs.withColumn(document, mixture.document()).dropDuplicates([document])
-    return _repeated(distinct.join(counts.hint("shuffle_hash"), document), copies, "copy_no").drop(document, copies)
+    taken = distinct.join(counts.hint("shuffle_hash"), document)
+    mix = taken.where(~has_many).withColumn("copy_no", F.explode(F.expr(f"sequence(0L, {copies} - 1)")))
+    if not counts.where(has_many).isEmpty():
+        mix = mix.union(_repeated(taken.where(has_many), copies, "copy_no"))
+    return mix.drop(document, copies)

@@ -133,6 +133,23 @@ def test_the_mix_holds_the_planned_copies_of_odd_rows(spark):
     assert found == Counter((*key, number, "extra") for key, copies in planned.items() for number in range(copies))
 
 
+def test_a_column_of_token_counts_takes_the_place_of_the_words(spark):
+    draw = random.Random(2)
+    rows = [(key % 150, "one", ("web", "code")[key % 2], str(draw.randint(1, 900))) for key in range(200)]
+    rows += [(200, "two words", "web", None), (201, "two words", "web", "-5"), (202, None, "code", "many")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, `n.tokens` string").coalesce(2)
+    weights, mixture = {"web": 1, "code": 3}, Mixture(size="n.tokens")
+    plan = rows_of(plan_mix(docs, named_weights(weights), mixture))
+    assert Counter(row["size"] for row in plan) == Counter([*(int(row[3]) for row in rows[:200]), 0, 0, 0])
+    assert_sound_plan(plan, weights, 1, 2)
+
+    mix = mix_sources(docs, named_weights(weights), mixture)
+    assert "REBALANCE" not in mix._jdf.queryExecution().executedPlan().toString()
+    assert Counter((row["doc_id"], int(row["n.tokens"])) for row in rows_of(mix)) == Counter(
+        (row["doc_id"], row["size"]) for row in plan for _ in range(row["copies"])
+    )
+
+
 def test_a_budget_beyond_all_ceilings_takes_everything_as_often_as_allowed(spark):
     docs = sourced(spark, [(1, "a", "x"), (2, "b c", "y")])
     plan = rows_of(plan_mix(docs, cyclic_weights([1, 9]), Mixture(budget=10, max_epochs=3)))
