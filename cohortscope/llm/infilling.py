@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.functions.columns import text_sql
+from cohortscope.functions.columns import quoted, text_sql
 from cohortscope.llm.batches import WHITE_SPACE, sliced_udf, text_bytes
 from cohortscope.llm.boundary_set import BoundarySet
 from cohortscope.llm.frames import TEXT_SQL, let, once, unused_name, whole_text, with_fields
@@ -42,7 +42,10 @@ UNITS = {"code_point": _code_point_starts, "word": _word_starts, "line": _line_s
 
 @dataclass(frozen=True)
 class Infilling:
-    """``percent`` of the texts are rearranged, and ``spm_percent`` of those put the suffix before the prefix."""
+    """``percent`` of the texts are rearranged, and ``spm_percent`` of those put the suffix before the prefix.
+
+    The draws follow from the ``seed`` and the columns in ``key``. Add a mix's ``copy_no`` to cut each copy anew.
+    """
 
     unit: str = "code_point"
     percent: int = 90
@@ -51,12 +54,15 @@ class Infilling:
     prefix_marker: str = "<P>"
     suffix_marker: str = "<S>"
     middle_marker: str = "<M>"
+    key: tuple[str, ...] = ("doc_id",)
 
     def __post_init__(self) -> None:
         if self.unit not in UNITS:
             raise ValueError(f"unit must be one of {', '.join(UNITS)}, not {self.unit!r}")
         if not (0 <= self.percent <= 100 and 0 <= self.spm_percent <= 100):
             raise ValueError("percent and spm_percent must lie between 0 and 100")
+        if isinstance(self.key, str) or not self.key:
+            raise ValueError("key must be a tuple of at least one column name")
         for (one, first), (other, second) in product(enumerate(self.markers), repeat=2):
             overlaps = any(second.startswith(first[start:]) for start in range(1, len(first)))
             if overlaps or (one != other and first in second):
@@ -80,11 +86,12 @@ def cut_offsets(unit: str, texts: pa.Array, *draws: pa.Array) -> tuple[np.ndarra
     return n_units, low, high
 
 
-def _draws(seed: int) -> Column:
-    """Four unsigned 32-bit numbers from the SHA-256 of the seed and the id."""
+def _draws(seed: int, key: tuple[str, ...]) -> Column:
+    """Four unsigned 32-bit numbers from the SHA-256 of the seed and the key's values, joined by colons."""
+    values = " || ':' || ".join(f"nvl(string({quoted(name)}), '')" for name in key)
     return F.expr(let(
         "transform(sequence(1, 25, 8), start -> bigint(conv(substr(digest, start, 8), 16, 10)))",
-        digest=f"sha2('{seed:d}:' || nvl(string(doc_id), ''), 256)",
+        digest=f"sha2('{seed:d}:' || {values}, 256)",
     ))
 
 
@@ -93,12 +100,12 @@ def fill_in_middle(docs: DataFrame, infilling: Infilling = Infilling()) -> DataF
 
     The form lists the order of prefix, suffix and middle in the output, where each follows its marker. A plain
     output is the text, and has null lengths. Null and empty texts are plain and give an empty output; a text that
-    holds a marker is plain too, so that ``restore`` is always exact. Cuts and form follow from the seed and the id
+    holds a marker is plain too, so that ``restore`` is always exact. Cuts and form follow from the seed and the key
     alone: repeated rows agree, and all null ids share one draw. Cuts that coincide leave an empty middle.
     """
     draws, cuts = unused_name(docs, "draws"), unused_name(docs, "cuts")
     locate = sliced_udf(partial(cut_offsets, infilling.unit), "n_units bigint, low int, high int")
-    drawn = docs.withColumn(draws, once(_draws(infilling.seed)))
+    drawn = docs.withColumn(draws, once(_draws(infilling.seed, infilling.key)))
     located = drawn.withColumn(cuts, once(locate(whole_text(), F.col(draws)[0], F.col(draws)[1])))
 
     markers = before_prefix, before_suffix, before_middle = list(map(text_sql, infilling.markers))

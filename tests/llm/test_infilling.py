@@ -68,6 +68,15 @@ def test_odd_texts_match_plain_slicing_and_are_restored(spark, infilling):
     )
 
 
+def test_copies_of_a_document_are_cut_anew_if_their_number_is_in_the_key(spark):
+    text, infilling = "a text to cut, é😀 " * 20, Infilling(key=("doc_id", "copy.no"))
+    copies = documents(spark, [text], [7]).withColumn("copy.no", F.explode(F.lit(list(range(20)))))
+    names = ("n_units", "form", "output", "prefix_chars", "middle_chars")
+    found = {row["copy.no"]: tuple(row[name] for name in names) for row in rows_of(fill_in_middle(copies, infilling))}
+    assert found == {number: rearranged(f"7:{number}", text, infilling) for number in range(20)}
+    assert len(set(found.values())) > 10
+
+
 def test_an_empty_table_stays_empty_and_nothing_is_shuffled(spark):
     filled = fill_in_middle(documents(spark, [None, ""]))
     assert [row["output"] for row in rows_of(filled)] == ["", ""]
@@ -76,9 +85,9 @@ def test_an_empty_table_stays_empty_and_nothing_is_shuffled(spark):
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize(
-    "settings", [{"unit": "page"}, {"percent": 101}, {"prefix_marker": "<S>"}, {"middle_marker": "##"}]
-)
+@pytest.mark.parametrize("settings", [
+    {"unit": "page"}, {"percent": 101}, {"prefix_marker": "<S>"}, {"middle_marker": "##"}, {"key": ()}, {"key": "id"}
+])
 def test_unusable_settings_are_refused(settings):
     with pytest.raises(ValueError):
         Infilling(**settings)
