@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.functions.columns import quoted, text_sql
+from cohortscope.functions.columns import double_sql, quoted, text_sql
 from cohortscope.llm.frames import TEXT_SQL, let, stored_for_join, whole_text, with_fields
 from cohortscope.operators.reshape import join_on
 from cohortscope.storage import scratch_table
@@ -125,3 +125,19 @@ def audit_filter_orders(
         *(f"lost{number} AS {quoted(name)}" for number, name in enumerate(tracked)),
         "sum(removed) OVER (PARTITION BY part, `filter`) AS shapley",
     )
+
+
+def rank_filter_orders(report: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per ``part`` and ``filter_order`` of an audit: the ``cost`` of running that order, and its ``place`` from 1.
+
+    All orders keep the same rows, but a filter is paid only for those that reach it, at its ``costs`` per row. Of
+    equal orders the first in the alphabet leads. A filter without a cost fails the query.
+    """
+    if not costs or not all(cost >= 0 for cost in costs.values()):
+        raise ValueError("Give each filter a cost that is a number and not negative")
+    cases = " ".join(f"WHEN {text_sql(letter)} THEN {double_sql(cost)}" for letter, cost in costs.items())
+    per_row = f"CASE `filter` {cases} ELSE raise_error('No cost is given for filter ' || `filter`) END"
+    # Added up in sorted order, equal costs stay equal however the steps are arranged or partitioned.
+    total = f"aggregate(sort_array(collect_list((kept + removed) * {per_row})), 0D, (so_far, own) -> so_far + own)"
+    orders = report.groupBy("part", "filter_order").agg(F.expr(total).alias("cost"))
+    return orders.withColumn("place", F.expr("row_number() OVER (PARTITION BY part ORDER BY cost, filter_order)"))
