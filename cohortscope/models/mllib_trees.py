@@ -33,6 +33,8 @@ from cohortscope.storage import scratch_folder, stored_step
 # On few rows a fit is mostly overhead, so its grove is large. Beyond them, more groves keep more cores busy.
 FEW_ROWS, LARGE_GROVE, SMALL_GROVE = 16_384, 50, 10
 MAX_GROVE_NODES = 1_000_000
+# Groves double in size while their bootstraps hold no more rows than this between them.
+_DOUBLING_ROWS = 500_000
 # What MLlib needs on the driver to assemble and write one node.
 _DRIVER_BYTES_PER_NODE = 450
 # Every running task holds this much in node histograms, outside the memory that Spark manages.
@@ -79,8 +81,13 @@ def forest_groves(train: TrainingSet, examples: Examples, held_out: int, n_trees
     """The groves of a forest. They do not depend on the cluster, and a larger forest begins with the same ones."""
     n_rows = _bootstrap_rows(train, examples, held_out)
     most = MAX_GROVE_NODES // _tree_nodes(examples, n_rows, depth) or 1
-    size = min(LARGE_GROVE if n_rows <= FEW_ROWS else SMALL_GROVE, most)
-    return [Grove(held_out, depth, min(size, n_trees - first), first) for first in range(0, n_trees, size)]
+    groves, first, size = [], 0, min(LARGE_GROVE if n_rows <= FEW_ROWS else SMALL_GROVE, most)
+    while first < n_trees:
+        if size < first <= most and first * n_rows <= _DOUBLING_ROWS:
+            size = first
+        groves.append(Grove(held_out, depth, min(size, n_trees - first), first))
+        first += size
+    return groves
 
 
 def _fits_at_once(train: TrainingSet, examples: Examples, groves: Sequence[Grove]) -> int:
@@ -159,8 +166,8 @@ def grow(
 
     def fitted_trees() -> DataFrame:
         with scratch_folder(spark, "groves") as folder:
-            fits = (partial(fit, folder, part) for part in range(len(groves)))
-            run_together(fits, _fits_at_once(train, examples, groves))
+            largest_first = sorted(range(len(groves)), key=lambda part: -groves[part].n_trees * groves[part].depth)
+            run_together((partial(fit, folder, part) for part in largest_first), _fits_at_once(train, examples, groves))
         return packed_trees(_saved_nodes(spark, folder, groves), len(groves), finish)
 
     table, sizes = TreeTable.of(boosted, stored_step(fitted_trees, "trees")), [grove.n_trees for grove in groves]

@@ -99,6 +99,17 @@ def test_only_depth_limits_a_tree_and_its_bootstrap_is_a_setting(train, rings):
     assert whole["cover"].min() == approx(len(rings) / (2 * (rings.y == 0).sum()), abs=1e-4)
 
 
+def test_groves_double_on_few_rows_and_a_larger_forest_begins_with_the_same_ones(train, monkeypatch):
+    def groves(n_trees):
+        return mllib_trees.forest_groves(train, all_examples(train), NO_FOLD, n_trees, depth=5)
+
+    assert [grove.n_trees for grove in groves(830)] == [50, 50, 100, 200, 200, 200, 30]
+    assert [grove.first_tree for grove in groves(830)] == mllib_trees.first_tree_numbers(groves(830))
+    assert [groves(n_trees) for n_trees in (50, 100, 200, 400)] == [groves(830)[:n] for n in (1, 2, 3, 4)]
+    monkeypatch.setattr(mllib_trees, "MAX_GROVE_NODES", 64 * 70)
+    assert [grove.n_trees for grove in groves(200)] == [50] * 4
+
+
 def test_a_forest_too_large_for_the_driver_is_refused_rather_than_shrunk(train, monkeypatch):
     monkeypatch.setattr(mllib_trees, "driver_heap_bytes", lambda spark: 2**20)
     with pytest.raises(ValueError, match="tree_rows"):
