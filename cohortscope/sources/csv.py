@@ -10,7 +10,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortscope.functions.columns import column, quoted, text_sql, to_number_sql
 from cohortscope.operators.ordering import with_row_number
-from cohortscope.storage import materialize
+from cohortscope.sources.csv_records import CLOSED_LINE, LOCATION_SQL, split_records
+from cohortscope.storage import materialize, stored_step
 
 # The cell texts that mean a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None")
@@ -23,8 +24,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A line that does not end inside quotes. A quote opens a field only at the field's start.
-_WHOLE_RECORD = r'''\A(?:[^"]++|(?<![^,])"(?:[^"]++|"")*+"|(?<=[^,])")*+\z'''
+# Up to this size, a file with line breaks in its fields is left to one task of Spark's CSV source.
+WHOLE_FILE_BYTES = 128 << 20
 
 
 def present_sql(cell: str) -> str:
@@ -48,28 +49,36 @@ def read_text_cells(spark: SparkSession, path: str, multiline: bool = True) -> D
 
 def has_multiline_fields(spark: SparkSession, paths: Sequence[str]) -> bool:
     """Whether a quoted field holds a line break, by a parallel scan. If none does, Spark can split the files."""
-    return not spark.read.text(list(paths)).where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+    return not spark.read.text(list(paths)).where(~F.col("value").rlike(CLOSED_LINE)).isEmpty()
+
+
+def _has_huge_file(spark: SparkSession, paths: Sequence[str]) -> bool:
+    return not spark.read.text(list(paths)).where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).isEmpty()
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], n_fields: int, multiline: bool) -> DataFrame:
-    """Every record of the files, headers included: its first ``n_fields`` as ``fields``, and where it stands.
+    """Every record of the files, headers included: up to ``n_fields`` of its ``fields``, and where it stands.
 
-    That is its ``location``, the ``start`` of its split, and a ``position`` that counts on within the split.
+    That is its ``location``, the ``start`` of a part of that file, and a ``position`` that counts on within the part.
     """
+    if multiline and _has_huge_file(spark, paths):
+        fields = f"slice(fields, 1, {n_fields}) AS fields"
+        return split_records(spark, paths).selectExpr("location", "0L AS start", "position", fields)
     names = [f"_c{position}" for position in range(max(n_fields, 2))]
     reader = spark.read.options(**_DIALECT | {"header": False}, multiLine=multiline, lineSep="\n")
     # Naming the line separator keeps the parser from rewriting line ends in fields, but leaves the CR of a CRLF.
     cells = reader.schema(", ".join(f"{name} string" for name in names)).csv(list(paths))
     return cells.where(r"NOT (_c0 <=> '\r' AND _c1 IS NULL)").selectExpr(
-        "replace(url_decode(replace(_metadata.file_path, '+', '%2B')), ':///', ':/') AS location",
+        f"{LOCATION_SQL} AS location",
         "_metadata.file_block_start AS start",
         "monotonically_increasing_id() AS position",
         rf"transform(array({', '.join(names)}), cell -> regexp_replace(cell, r'\r\z', '')) AS fields",
     )
 
 
-def _present_cells(cells: DataFrame) -> DataFrame:
-    return cells.selectExpr(*(f"{present_sql(quoted(name))} AS {quoted(name)}" for name in cells.columns))
+def _present_cells(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+    present = {name: f"{present_sql(quoted(name))} AS {quoted(name)}" for name in names}
+    return cells.selectExpr(*(present.get(name, quoted(name)) for name in cells.columns))
 
 
 def _narrowest_type_sql(name: str) -> str:
@@ -90,10 +99,38 @@ def with_inferred_types(cells: DataFrame, names: Sequence[str]) -> DataFrame:
     return cells.select(*(column(name).cast(types[name]) if name in types else column(name) for name in cells.columns))
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """A CSV file, compressed or not, or a folder of such files with one header, typed from all its cells."""
-    cells = _present_cells(read_text_cells(spark, path, multiline and has_multiline_fields(spark, [path])))
-    return with_inferred_types(cells, cells.columns)
+def require_unused(row_id: str, columns: Sequence[str]) -> None:
+    if row_id in map(str.lower, columns):
+        raise ValueError(f"The table already has a column '{row_id}'; name it as the id_column")
+
+
+def _split_text_cells(spark: SparkSession, path: str, names: Sequence[str], row_id: str | None) -> DataFrame:
+    records = stored_step(lambda: split_records(spark, [path]), "csv-records")
+    if records.where("position = 0").select("fields").distinct().count() > 1:
+        raise ValueError(f"The CSV files in {path} have different headers")
+    records = records.where("position > 0")
+    cells = [F.get("fields", place).alias(name) for place, name in enumerate(names)]
+    if not row_id:
+        return records.select(*cells)
+    numbered = with_row_number(records, [], [F.col("location"), F.col("position")], "number")
+    return numbered.select(*cells, F.col("number").alias(row_id))
+
+
+def read_csv(spark: SparkSession, path: str, multiline: bool = True, row_id: str | None = None) -> DataFrame:
+    """A CSV file, compressed or not, or a folder of such files with one header, typed from all its cells.
+
+    ``row_id`` names a column to count the records in.
+    """
+    multiline = multiline and has_multiline_fields(spark, [path])
+    cells = read_text_cells(spark, path, multiline)
+    names = cells.columns
+    if row_id:
+        require_unused(row_id, names)
+    if multiline and _has_huge_file(spark, [path]):
+        cells = _split_text_cells(spark, path, names, row_id)
+    elif row_id:
+        cells = with_line_numbers(cells, row_id)
+    return with_inferred_types(_present_cells(cells, names), names)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -101,7 +138,7 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     as_text = StructType([StructField(field.name, StringType()) for field in schema])
     # Naming the line separator stops the parser from rewriting carriage returns inside fields.
     cells = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n").schema(as_text).csv(path)
-    return _present_cells(cells).select(*(column(field.name).cast(field.dataType) for field in schema))
+    return _present_cells(cells, schema.names).select(*(column(field.name).cast(field.dataType) for field in schema))
 
 
 def with_line_numbers(cells: DataFrame, name: str) -> DataFrame:

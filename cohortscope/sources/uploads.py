@@ -16,13 +16,7 @@ from pyspark.sql import functions as F
 from cohortscope.functions.columns import column, named, quoted, text_sql, to_number_sql
 from cohortscope.functions.statistics import binary_entropy
 from cohortscope.sources.csv import present_sql
-
-# Every quantifier is possessive, so a field of any length matches without backtracking or recursion.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_PLAIN_RECORD = r'[^"\r\n]++(?=\r?\n|\z)'
-_RECORD = rf"{_PLAIN_RECORD}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+from cohortscope.sources.csv_records import RECORD, fields_sql
 
 _TEXT = "IF(startswith(body, '\\uFEFF'), substr(body, 2), nvl(body, ''))"
 
@@ -30,13 +24,6 @@ _TEXT = "IF(startswith(body, '\\uFEFF'), substr(body, 2), nvl(body, ''))"
 _RECORDS_PER_RUN = 1024
 
 
-def _fields_sql(record: str) -> str:
-    inside, after = (f"regexp_extract(field, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
-    unquoted = f"""IF(startswith(field, '"'), replace({inside}, '""', '"') || {after}, field)"""
-    with_quotes = f"transform(regexp_extract_all(',' || {record}, r',({_FIELD})', 1), field -> {unquoted})"
-    return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
-
-
 def csv_uploads(uploads: DataFrame) -> DataFrame:
     """The uploads whose path ends in .csv, in any case."""
     return uploads.where(F.col("file_path").rlike(r"(?i)\.csv\z"))
@@ -44,8 +31,8 @@ def csv_uploads(uploads: DataFrame) -> DataFrame:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``, the fields of a file's first record; it is empty if there is none."""
-    first = files.withColumn("_first", F.expr(f"regexp_extract({_TEXT}, r'{_RECORD}', 0)"))
-    header = f"IF(_first = '', array(), {_fields_sql('_first')})"
+    first = files.withColumn("_first", F.expr(f"regexp_extract({_TEXT}, r'{RECORD}', 0)"))
+    header = f"IF(_first = '', array(), {fields_sql('_first')})"
     # Generating the header once keeps the optimiser from copying its expression into every use.
     return first.withColumn("header", F.explode(F.expr(f"array({header})"))).drop("_first")
 
@@ -60,7 +47,7 @@ def file_shapes(files: DataFrame, target: str) -> DataFrame:
     return with_header(files).select("*", *named(
         n_bytes="bigint(nvl(octet_length(body), 0))",
         n_columns="size(header)",
-        n_records=f"bigint(greatest(regexp_count({_TEXT}, r'{_RECORD}') - 1, 0))",
+        n_records=f"bigint(greatest(regexp_count({_TEXT}, r'{RECORD}') - 1, 0))",
         has_target=f"{_position_sql(target)} >= 0",
     )).drop("body", "header")
 
@@ -71,9 +58,9 @@ def _records(files: DataFrame, keep: Sequence[str], deal: bool = True) -> DataFr
     Only finding the record ends happens per file. With ``deal`` the records are then spread out, so that a
     very large upload is parsed by many tasks.
     """
-    lines = files.selectExpr(*keep, f"posexplode(regexp_extract_all({_TEXT}, r'{_RECORD}', 0)) AS (record_no, record)")
+    lines = files.selectExpr(*keep, f"posexplode(regexp_extract_all({_TEXT}, r'{RECORD}', 0)) AS (record_no, record)")
     dealt = lines.repartition("upload_id", F.expr(f"record_no div {_RECORDS_PER_RUN}")) if deal else lines
-    return dealt.selectExpr(*keep, "bigint(record_no) AS record_no", f"{_fields_sql('record')} AS fields")
+    return dealt.selectExpr(*keep, "bigint(record_no) AS record_no", f"{fields_sql('record')} AS fields")
 
 
 def text_cells(files: DataFrame, names: Sequence[str], keep: Sequence[str], deal: bool = True) -> DataFrame:

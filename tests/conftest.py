@@ -1,6 +1,7 @@
 """The Spark session and the tables that the tests share."""
 
 import os
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -71,3 +72,18 @@ def rings():
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "600")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.fixture
+def mount(spark, tmp_path):
+    """``tmp_path`` under a scheme that only Hadoop's file systems can open."""
+    store = f"store{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./data", tmp_path.as_uri())
+    return f"viewfs://{store}/data"

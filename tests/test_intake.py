@@ -6,7 +6,6 @@ import io
 import math
 import random
 import re
-import uuid
 from collections import Counter
 from pathlib import Path
 
@@ -220,13 +219,6 @@ def test_a_folder_tree_is_one_cohort(spark, tmp_path):
     )
 
 
-@pytest.fixture
-def small_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "600")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 @pytest.mark.parametrize("multiline", [True, False])
 def test_a_large_file_is_split_unless_fields_hold_line_breaks(spark, tmp_path, monkeypatch, small_splits, multiline):
     monkeypatch.setattr(csv_tree, "SMALL_FILE_BYTES", 23)
@@ -246,14 +238,6 @@ def test_a_large_file_is_split_unless_fields_hold_line_breaks(spark, tmp_path, m
     assert csv_tree.csv_file_shapes(spark, [str(tmp_path)], "b").first()[1:] == (len(text.encode()) + 3, 3, 300, True)
 
 
-@pytest.fixture
-def mount(spark, tmp_path):
-    """``tmp_path`` under a scheme that only Hadoop's file systems can open."""
-    store = f"store{uuid.uuid4().hex}"
-    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./data", tmp_path.as_uri())
-    return f"viewfs://{store}/data"
-
-
 @pytest.mark.parametrize("name", ["cohort [1].csv", "cohort.csv.gz", "export.txt", "zipped/part.csv.gz"])
 def test_any_csv_that_spark_can_read_is_a_cohort(spark, tmp_path, mount, name):
     (tmp_path / name).parent.mkdir(exist_ok=True)
