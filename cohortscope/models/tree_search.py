@@ -6,7 +6,7 @@ fold then walks each tree once and credits it to all the settings that use it. E
 of its held-out fold.
 
 Times are measured, not derived from a total: a setting's fit time is that of its own trees, and its score time is
-what the tasks took to walk those trees to its depth.
+the processor time that the tasks took to walk those trees to its depth, which waiting for a core does not blur.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import groupby
-from time import perf_counter
+from time import thread_time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -41,10 +41,10 @@ def _sums_and_seconds(
         cuts, cut_of = np.unique(depths[settings], return_inverse=True)
         sums, seconds = np.zeros((len(cuts), len(x))), np.zeros((len(cuts), 1))
         for tree in map(members.get, tree_nos):
-            started = perf_counter()
+            started = thread_time()
             for cut, node in enumerate(trees.nodes_at(tree, codes, cuts.tolist())):
                 sums[cut] += tree["value"].take(node)
-                seconds[cut] += perf_counter() - started
+                seconds[cut] += thread_time() - started
         totals[0, settings] += sums[cut_of]
         totals[1, settings] += seconds[cut_of] / len(x)
     return np.vstack(totals).T
