@@ -13,10 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from cohortscope.llm.batches import bounds_of, find, mix
+from cohortscope.llm.batches import bounds_of, find, mix, run_sums
 
 ORDER = 4
 BITS = 16
+ALL_CONTEXTS = range(1 << BITS * (ORDER - 1))
 _GAP = ord(" ")
 _FIRST_SURROGATE, _N_SURROGATES = 0xD800, 0x800
 
@@ -81,6 +82,11 @@ def _suffix(ngrams: np.ndarray, order: int) -> np.ndarray:
     return ngrams & (1 << BITS * order) - 1
 
 
+def context_keys(ngrams: np.ndarray) -> np.ndarray:
+    """Each four-gram's context, read backwards. In the order of these keys, contexts that end alike lie together."""
+    return sum(_suffix(ngrams >> BITS * place, 1) << BITS * (ORDER - 1 - place) for place in range(1, ORDER))
+
+
 @dataclass(frozen=True)
 class OrderCounts:
     """Some or all n-grams of one order, with their counts and the totals of their contexts.
@@ -94,6 +100,12 @@ class OrderCounts:
     once: int
     twice: int
 
+    @classmethod
+    def whole(cls, ngrams: np.ndarray, counts: np.ndarray, once: int, twice: int) -> OrderCounts:
+        """Of n-grams among which every context has all of its own."""
+        _, context_of = np.unique(ngrams >> BITS, return_inverse=True)
+        return cls(ngrams, counts, np.bincount(context_of, counts)[context_of], once, twice)
+
     @property
     def discount(self) -> float:
         return self.once / (self.once + 2 * self.twice) if self.once and self.twice else 0.75
@@ -111,9 +123,7 @@ class CharacterModel:
         """From distinct four-grams and their counts. A shorter n-gram counts the characters that it can follow."""
         orders = []
         for order in range(ORDER, 0, -1):
-            _, context_of = np.unique(ngrams >> BITS, return_inverse=True)
-            totals = np.bincount(context_of, counts)[context_of]
-            orders.insert(0, OrderCounts(ngrams, counts, totals, np.sum(counts == 1), np.sum(counts == 2)))
+            orders.insert(0, OrderCounts.whole(ngrams, counts, np.sum(counts == 1), np.sum(counts == 2)))
             ngrams, counts = np.unique(_suffix(ngrams, order - 1), return_counts=True)
         return cls.of(orders)
 
@@ -153,3 +163,19 @@ class Lookups:
             passed_down = backoffs.get(contexts)[context_of].astype(float)
             probabilities = shares.get(ngrams)[ngram_of] + passed_down * probabilities
         return probabilities
+
+
+def text_bits(
+    alphabet: Alphabet, models: list[CharacterModel], contexts: range, texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """By text and model, the bits of the symbols whose context keys lie in ``contexts``; and the texts' lengths."""
+    ngrams, bounds = alphabet.ngrams(texts)
+    encoded = pa.array(ngrams).dictionary_encode()
+    distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+    keys = context_keys(distinct)
+    within = np.flatnonzero((keys >= contexts.start) & (keys < contexts.stop))
+    lookups, bits, sums = Lookups.of(distinct[within]), np.zeros(len(distinct)), []
+    for model in models:
+        bits[within] = -np.log2(lookups.probabilities(model))
+        sums.append(run_sums(bits.take(which), bounds))
+    return np.column_stack(sums), np.diff(bounds)

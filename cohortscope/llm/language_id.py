@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,15 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.columns import column
-from cohortscope.llm.batches import broadcast, run_sums, sliced_udf, slices
-from cohortscope.llm.frames import whole_text, with_fields
-from cohortscope.llm.kneser_ney import BITS, ORDER, Alphabet, CharacterModel, Lookups, OrderCounts
+from cohortscope.llm.batches import broadcast, sliced_udf, slices
+from cohortscope.llm.frames import unused_name, whole_text, with_fields
+from cohortscope.llm.kneser_ney import ALL_CONTEXTS, BITS, Alphabet, CharacterModel, OrderCounts, text_bits
+from cohortscope.llm.model_blocks import ModelBlocks, counted_orders, ngram_counts, suffix
 from cohortscope.llm.network import fit_temperature, softmax
 from cohortscope.storage import scratch_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
-MAX_NGRAMS = 4_000_000
+BLOCK_NGRAMS = 4_000_000
 MAX_CALIBRATION_ROWS = 10_000
 
 # A language sets a tenth of its texts aside for calibration, once it has this many different ones.
@@ -32,7 +33,11 @@ _SETTLED_LENGTH = 400
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A model per language, with the entropy that is ``usual`` for its own texts and the calibrated constants."""
+    """A model per language, with the entropy that is ``usual`` for its own texts and the calibrated constants.
+
+    Large models are in memory only for some ``contexts``, and ``stored`` for the rest. Their methods then need the
+    ``stored_bits`` of the texts, which ``identify_language`` supplies.
+    """
 
     alphabet: Alphabet
     languages: list[str]
@@ -40,24 +45,27 @@ class LanguageModels:
     usual: np.ndarray
     temperature: float = 1.0
     max_excess: float = math.inf
+    contexts: range = ALL_CONTEXTS
+    stored: ModelBlocks | None = None
 
-    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def cross_entropies(self, texts: pa.Array, stored_bits: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Bits per symbol of each text under each model, and the texts' numbers of symbols."""
-        ngrams, bounds = self.alphabet.ngrams(texts)
-        distinct, lengths = pa.array(ngrams).dictionary_encode(), np.diff(bounds)
-        lookups, which = Lookups.of(distinct.dictionary.to_numpy()), distinct.indices.to_numpy().astype(np.intp)
-        bits = [run_sums((-np.log2(lookups.probabilities(model))).take(which), bounds) for model in self.models]
-        return np.column_stack(bits) / np.maximum(lengths, 1)[:, None], lengths
+        bits, lengths = text_bits(self.alphabet, self.models, self.contexts, texts)
+        if stored_bits is not None:
+            bits += stored_bits.flatten().to_numpy().reshape(bits.shape)
+        elif self.contexts != ALL_CONTEXTS:
+            raise ValueError("These models are stored in blocks, so apply them with identify_language")
+        return bits / np.maximum(lengths, 1)[:, None], lengths
 
     def excess(self, entropies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How much worse than usual each text fits its best model, on a scale that allows for its length."""
         above = entropies.min(axis=1) - self.usual[entropies.argmin(axis=1)]
         return above / np.sqrt(1 / np.maximum(lengths, 1) + 1 / _SETTLED_LENGTH)
 
-    def identify(self, texts: pa.Array) -> tuple:
+    def identify(self, texts: pa.Array, stored_bits: pa.Array | None = None) -> tuple:
         if not self.languages:
             return [UNDETERMINED] * len(texts), [0.0] * len(texts), [None] * len(texts), [True] * len(texts)
-        entropies, lengths = self.cross_entropies(texts)
+        entropies, lengths = self.cross_entropies(texts, stored_bits)
         no_letter = np.array([not any(map(str.isalpha, text)) for text in texts.to_pylist()], bool)
         return (
             np.where(no_letter, UNDETERMINED, np.array(self.languages, object)[entropies.argmin(axis=1)]),
@@ -88,10 +96,6 @@ def _by_language(rows: DataFrame) -> dict[str, pa.Table]:
     return {name: table.filter(pc.equal(table["language"], name)) for name in table["language"].unique().to_pylist()}
 
 
-def _ngram_counts(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return part["ngram"].to_numpy().view(np.uint64), part["n"].to_numpy()
-
-
 def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
     """As many four-grams as fit, by their share of their language. Those with equal shares stay or go together."""
     # A language of n symbols has at most sqrt(2n) different counts, so these windows see few rows.
@@ -105,23 +109,18 @@ def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
 def _pruned_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
     """Models of the most frequent four-grams and their suffixes, with every statistic taken from all ``counts``."""
     kept, orders = scratch_table(_most_frequent(counts, max_ngrams), "kept-ngrams"), {}
-    for order in range(ORDER, 0, -1):
-        rare = counts.groupBy("language").agg(F.expr("count_if(n = 1)"), F.expr("count_if(n = 2)"))
-        rare = {language: (once, twice) for language, once, twice in rare.collect()}
-        rows = counts.withColumn("context", F.shiftrightunsigned("ngram", BITS))
+    for order, counted, rare in counted_orders(counts):
+        rows = counted.withColumn("context", F.shiftrightunsigned("ngram", BITS))
         totals = rows.groupBy("language", "context").agg(F.sum("n").alias("total"))
         rows = rows.join(kept, ["language", "ngram"], "left_semi").join(totals, ["language", "context"])
         for language, part in _by_language(rows.drop("context")).items():
-            listed = OrderCounts(*_ngram_counts(part), part["total"].to_numpy(), *rare[language])
+            listed = OrderCounts(*ngram_counts(part), part["total"].to_numpy(), *rare[language])
             orders.setdefault(language, []).insert(0, listed)
-        if order > 1:
-            suffix = F.col("ngram").bitwiseAND((1 << BITS * (order - 1)) - 1).alias("ngram")
-            counts = scratch_table(counts.groupBy("language", suffix).agg(F.count("*").alias("n")), "continuations")
-            kept = kept.select("language", suffix).distinct()
+        kept = kept.select("language", suffix(order - 1)).distinct()
     return {language: CharacterModel.of(own) for language, own in orders.items()}
 
 
-def _estimate(examples: DataFrame, max_ngrams: int) -> LanguageModels:
+def _estimate(examples: DataFrame, max_ngrams: int | None, block_ngrams: int) -> LanguageModels:
     alphabet = Alphabet.build()
     shipped = broadcast(examples.sparkSession, alphabet)
 
@@ -138,25 +137,39 @@ def _estimate(examples: DataFrame, max_ngrams: int) -> LanguageModels:
 
     partial = examples.mapInArrow(count, "language string, ngram bigint, n bigint")
     counts = scratch_table(partial.groupBy("language", "ngram").agg(F.sum("n").alias("n")), "ngram-counts")
-    if counts.count() <= max_ngrams:
-        fitted = {name: CharacterModel.estimate(*_ngram_counts(part)) for name, part in _by_language(counts).items()}
-    else:
+    n_ngrams, contexts, stored = counts.count(), ALL_CONTEXTS, None
+    if max_ngrams is not None and n_ngrams > max_ngrams:
         fitted = _pruned_models(counts, max_ngrams)
+    elif n_ngrams <= block_ngrams:
+        fitted = {name: CharacterModel.estimate(*ngram_counts(part)) for name, part in _by_language(counts).items()}
+    else:
+        whole = ModelBlocks.cut(counts, block_ngrams)
+        contexts, *others = whole.blocks
+        fitted = dict(zip(whole.languages, whole.models(contexts)))
+        stored = replace(whole, blocks=others) if others else None
     languages = sorted(fitted)
-    models = [fitted[language] for language in languages]
-    return LanguageModels(alphabet, languages, models, usual=np.full(len(languages), math.inf))
+    models, usual = [fitted[language] for language in languages], np.full(len(languages), math.inf)
+    return LanguageModels(alphabet, languages, models, usual, contexts=contexts, stored=stored)
+
+
+def _applied(docs: DataFrame, models: LanguageModels, method: Callable[..., tuple], fields: str) -> DataFrame:
+    """Add the ``fields`` that ``method`` returns for the models, the texts and any stored bits."""
+    shipped = broadcast(docs.sparkSession, replace(models, stored=None))
+    compute = sliced_udf(lambda *columns: method(shipped.value, *columns), fields)
+    if models.stored is None:
+        return with_fields(docs, compute(whole_text()))
+    name = unused_name(docs, "stored_bits")
+    return with_fields(models.stored.beside_bits(docs, models.alphabet, name), compute(whole_text(), name)).drop(name)
 
 
 def _calibrate(models: LanguageModels, holdout: DataFrame, false_rejection: float) -> LanguageModels:
     """Set the temperature, and the rejection cutoff as a split-conformal quantile of the holdout's excess."""
-    shipped = broadcast(holdout.sparkSession, models)
-
-    def measure(texts: pa.Array) -> tuple:
-        entropies, lengths = shipped.value.cross_entropies(texts)
+    def measure(own: LanguageModels, *columns: pa.Array) -> tuple:
+        entropies, lengths = own.cross_entropies(*columns)
         return list(entropies), lengths
 
     holdout = holdout.where(F.col("language").isin(models.languages)).distinct()
-    measured = with_fields(holdout, sliced_udf(measure, "entropies array<double>, length bigint")("text"))
+    measured = _applied(holdout, models, measure, "entropies array<double>, length bigint")
     table = measured.where("length > 0").drop("text").toArrow()
     if not len(table):
         return models
@@ -172,22 +185,29 @@ def fit_language_models(
     docs: DataFrame,
     language: str = "lang",
     false_rejection: float = 0.01,
-    max_ngrams: int = MAX_NGRAMS,
+    max_ngrams: int | None = None,
     calibration_rows: int = MAX_CALIBRATION_ROWS,
+    block_ngrams: int = BLOCK_NGRAMS,
 ) -> LanguageModels:
     """Learn a model for each value of the column ``language`` from the rows where it is not null.
 
-    About ``calibration_rows`` texts at most are set aside, and the four-grams of all others are counted. The
-    models hold them all while they fit ``max_ngrams``. Beyond that the rarest are scored by their shorter
-    suffixes. The texts set aside fix a cutoff that rejects about ``false_rejection`` of texts in a known
-    language. A language with too few texts for that is learned but never rejected.
+    About ``calibration_rows`` texts at most are set aside, and the models hold every four-gram of all others. The
+    texts set aside fix a cutoff that rejects about ``false_rejection`` of texts in a known language. A language
+    with too few texts for that is learned but never rejected.
+
+    ``block_ngrams`` bounds what is broadcast at once and changes no result: larger models are stored as a table
+    and take a scan per block. To trade exactness for a single scan, give ``max_ngrams``; the rarest four-grams
+    beyond that number are then scored by their shorter suffixes.
     """
     if not 0 < false_rejection < 1:
         raise ValueError("false_rejection must lie in (0, 1)")
+    if block_ngrams < 1 or not 0 <= (max_ngrams or 0) <= block_ngrams:
+        raise ValueError("block_ngrams must be positive, and max_ngrams must fit into one block")
     examples = docs.select(column(language).cast("string").alias("language"), whole_text().alias("text"))
     examples = examples.where("language IS NOT NULL")
     set_aside = _calibration_rule(examples, calibration_rows)
-    return _calibrate(_estimate(examples.where(~set_aside), max_ngrams), examples.where(set_aside), false_rejection)
+    models = _estimate(examples.where(~set_aside), max_ngrams, block_ngrams)
+    return _calibrate(models, examples.where(set_aside), false_rejection)
 
 
 def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -197,6 +217,5 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     rejected if even that model fits too badly. A text without letters, and every text if no language was
     learned, is ``und`` with score 0, no entropy and rejected.
     """
-    shipped = broadcast(docs.sparkSession, models)
     fields = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return with_fields(docs, sliced_udf(lambda texts: shipped.value.identify(texts), fields)(whole_text()))
+    return _applied(docs, models, LanguageModels.identify, fields)

@@ -10,9 +10,10 @@ import pytest
 
 from cohortscope.catalog import read_table
 from cohortscope.llm import queries
-from cohortscope.llm.kneser_ney import Alphabet, CharacterModel, Lookups
+from cohortscope.llm.kneser_ney import ALL_CONTEXTS, Alphabet, CharacterModel, Lookups, text_bits
 from cohortscope.llm.language_id import fit_language_models, identify_language
-from tests.llm.corpus import by_id, documents, prose, rows_of, stored, with_clashing_columns
+from cohortscope.llm.model_blocks import ModelBlocks
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, rows_of, stored, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +123,46 @@ def test_four_grams_go_only_beyond_the_budget_and_the_rest_keep_their_shares(spa
         assert Lookups.of(continuations).probabilities(model).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_blocks_stay_within_their_bound_and_add_up_to_the_whole_model(spark, alphabet):
+    # One four-gram in three follows a gap, and the Korean ones have their highest bit set.
+    training = {"aa": prose(1, 300), "bb": " ".join(a + b for a in "abcdefg한국" for b in "abcdefg한국")}
+    counted = {
+        name: np.unique(alphabet.ngrams(pa.array([own]))[0], return_counts=True) for name, own in training.items()
+    }
+    counts = pa.concat_tables(
+        pa.table({"language": [name] * len(n), "ngram": ngrams.view(np.int64), "n": n})
+        for name, (ngrams, n) in counted.items()
+    )
+    stored_models, total = ModelBlocks.cut(spark.createDataFrame(counts), block_ngrams=120), 0
+    texts = pa.array([*training.values(), prose(2, 200), "zzz 한글 qq ba", ""])
+    assert len(stored_models.blocks) > 8
+    for contexts in stored_models.blocks:
+        models = stored_models.models(contexts)
+        n_symbols = sum(len(model.shares[0].hashes) for model in models)
+        assert sum(len(shares.hashes) for model in models for shares in model.shares) <= 120 + 4 * n_symbols
+        total += text_bits(alphabet, models, contexts, texts)[0]
+    whole = [CharacterModel.estimate(*own) for own in counted.values()]
+    np.testing.assert_allclose(total, text_bits(alphabet, whole, ALL_CONTEXTS, texts)[0], rtol=1e-7)
+
+
+def test_models_in_blocks_give_the_same_calibration_and_results_on_odd_rows(spark):
+    training = [prose(seed, 20)[:: 1 if seed % 2 else -1] for seed in range(200)]
+    docs = documents(spark, training, langs=["aa", "bb"] * 100)
+    whole, in_blocks = (fit_language_models(docs, false_rejection=0.2, block_ngrams=size) for size in (10**6, 1200))
+    assert whole.stored is None and len(in_blocks.stored.blocks) > 1
+    assert (in_blocks.temperature, in_blocks.max_excess) == pytest.approx((whole.temperature, whole.max_excess))
+
+    texts = [*ODD_TEXTS, prose(500), prose(500), prose(501)[::-1]]
+    probes = with_clashing_columns(documents(spark, texts))
+    probes = probes.selectExpr("*", "1 AS digest", "2 AS bits", "3 AS stored_bits")
+    expected = by_id(identify_language(probes, whole))
+    found = rows_of(identify_language(probes.union(probes), in_blocks))
+    assert len(found) == 2 * len(texts) and all(row == pytest.approx(expected[row["doc_id"]]) for row in found)
+    assert rows_of(identify_language(documents(spark, []), in_blocks)) == []
+    with pytest.raises(ValueError, match="identify_language"):
+        in_blocks.identify(pa.array(["a text"]))
+
+
 def test_odd_rows_ties_and_empty_tables(spark):
     docs = documents(
         spark, ["same words", "same words", None, "12 !?", "other"], [1, 1, 2, None, 4], ["zz", "aa", "en", "de", None]
