@@ -52,6 +52,21 @@ def test_forest_trials_are_separate_mllib_fits(train, search_rows):
     for number, depth in enumerate([3, 30]):
         estimator = RandomForestRegressor(numTrees=6, maxDepth=depth, featureSubsetStrategy="sqrt")
         assert search.measures[number, 1, :2] == approx(list(separate_mllib_losses(train, estimator, 1)), abs=1e-9)
+
+
+@pytest.fixture(scope="module")
+def noise(spark):
+    """Random labels, on which unlimited trees grow so deep that walking them outlasts any pause of a task."""
+    cells = [f"pmod(xxhash64(id, {salt}), 1000) AS {name}" for salt, name in enumerate("abc")]
+    rows = spark.range(60_000).selectExpr("id", *cells, "int(pmod(xxhash64(id), 2)) AS y", "int(id % 2) AS fold")
+    with training_set(rows, "id", "abc", "y", folds=2) as prepared:
+        yield prepared
+
+
+@pytest.mark.parametrize("search_rows", [10_000, None], ids=["cut from the deepest", "each depth fitted"])
+def test_deeper_forests_are_measured_to_take_longer(noise, search_rows):
+    grid = {"n_estimators": [6], "max_depth": [3, None]}
+    search = grid_search(replace(noise, limits=Limits(search_rows)), "rf", grid)
     assert (search.measure("score_time")[0] < search.measure("score_time")[1]).all()
     if search_rows is None:
         assert (search.measure("fit_time")[0] < search.measure("fit_time")[1]).all()
