@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -104,6 +104,15 @@ class Examples:
     def count(self, held_out: int = NO_FOLD) -> int:
         return int(self.folds.fitted_sizes(held_out).sum())
 
+    @property
+    def tasks(self) -> int:
+        return math.ceil(self.count() / ROWS_PER_TASK)
+
+    def thinned(self, share: float, salt: int) -> Examples:
+        """A random ``share`` of the rows, another for each ``salt``. Counts and weights remain those of all rows."""
+        is_drawn = F.pmod(F.xxhash64("key", F.lit(salt)), F.lit(2**52)) < share * 2**52
+        return replace(self, rows=_laid_out(self.rows.where(is_drawn), math.ceil(share * self.tasks)))
+
     def weight(self, held_out: int = NO_FOLD, balanced: bool = False) -> Column:
         """The row weight under which the classes count equally if ``balanced``, and else as in the training set."""
         by_class = self.folds.class_weights(held_out) if balanced else self.stands_for / self.stands_for.min()
@@ -114,7 +123,7 @@ class Examples:
         """The ``label``, ``weight`` and ``features`` of the rows outside a fold. A forest's classes are balanced."""
         rows = self.rows.where(F.col("fold") != held_out)
         tasks = min(math.ceil(self.count() / _MIN_BOOSTED_TASK_ROWS), _FEW_TASKS)
-        if boosted and tasks > math.ceil(self.count() / ROWS_PER_TASK):
+        if boosted and tasks > self.tasks:
             rows = _laid_out(rows, tasks)
         vector = array_to_vector(F.expr(f"CAST(array({', '.join(self.codes)}) AS ARRAY<DOUBLE>)"))
         features = vector.alias("features", metadata=self.bins.attributes)

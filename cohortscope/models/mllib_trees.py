@@ -10,6 +10,7 @@ leaves, whereas MLlib's classifier merges sibling leaves of one majority class a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache, partial
 from itertools import accumulate
@@ -23,18 +24,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.columns import double_sql, named
-from cohortscope.models.binned import Examples, all_examples
+from cohortscope.models.binned import ROWS_PER_TASK, Examples, all_examples
 from cohortscope.models.training_set import NO_FOLD, TrainingSet
 from cohortscope.models.tree_table import TreeTable, packed_trees
 from cohortscope.models.trees import BINS, MAX_DEPTH
 from cohortscope.session import MAX_CONCURRENT_JOBS, driver_heap_bytes, run_together
 from cohortscope.storage import scratch_folder, stored_step
 
-# On few rows a fit is mostly overhead, so its grove is large. Beyond them, more groves keep more cores busy.
-FEW_ROWS, LARGE_GROVE, SMALL_GROVE = 16_384, 50, 10
+# On few rows a fit is mostly overhead, and on many it converts and caches them all anew, so there groves are large.
+# In between the rows fill few tasks, and more groves keep more cores busy.
+FEW_ROWS, MANY_ROWS = 16_384, 8 * ROWS_PER_TASK
+LARGE_GROVE, SMALL_GROVE = 50, 10
 MAX_GROVE_NODES = 1_000_000
 # Groves double in size while their bootstraps hold no more rows than this between them.
 _DOUBLING_ROWS = 500_000
+# A pool holds at least this many bootstraps, so that even a single tree seldom draws a row twice.
+_MIN_POOL_BOOTSTRAPS = 8
 # What MLlib needs on the driver to assemble and write one node.
 _DRIVER_BYTES_PER_NODE = 450
 # Every running task holds this much in node histograms, outside the memory that Spark manages.
@@ -72,6 +77,18 @@ def _bootstrap_rows(train: TrainingSet, examples: Examples, held_out: int) -> in
     return min(examples.count(held_out), train.limits.tree_rows or examples.count())
 
 
+def pool_share(train: TrainingSet, examples: Examples, grove: Grove) -> float:
+    """The share of the rows from which a grove draws its bootstraps; 1 unless ``tree_rows`` makes them small.
+
+    MLlib visits every row that it is given at every level, drawn or not. So such a grove gets a random pool of its
+    own, as large as its bootstraps together. Every row of the table keeps the same chance to be drawn.
+    """
+    if grove.rate is not None:
+        return 1.0
+    pool_rows = max(grove.n_trees, _MIN_POOL_BOOTSTRAPS) * _bootstrap_rows(train, examples, grove.held_out)
+    return min(pool_rows / examples.count(grove.held_out), 1.0)
+
+
 def _tree_nodes(examples: Examples, n_rows: int, depth: int) -> int:
     """A generous estimate: even on pure noise, a fully grown tree has fewer nodes than half its rows."""
     return min(2 ** (depth + 1), 2 * examples.bins.n_combinations, n_rows // 2 + 1)
@@ -81,7 +98,7 @@ def forest_groves(train: TrainingSet, examples: Examples, held_out: int, n_trees
     """The groves of a forest. They do not depend on the cluster, and a larger forest begins with the same ones."""
     n_rows = _bootstrap_rows(train, examples, held_out)
     most = MAX_GROVE_NODES // _tree_nodes(examples, n_rows, depth) or 1
-    groves, first, size = [], 0, min(LARGE_GROVE if n_rows <= FEW_ROWS else SMALL_GROVE, most)
+    groves, first, size = [], 0, min(SMALL_GROVE if FEW_ROWS < n_rows < MANY_ROWS else LARGE_GROVE, most)
     while first < n_trees:
         if size < first <= most and first * n_rows <= _DOUBLING_ROWS:
             size = first
@@ -91,18 +108,24 @@ def forest_groves(train: TrainingSet, examples: Examples, held_out: int, n_trees
 
 
 def _fits_at_once(train: TrainingSet, examples: Examples, groves: Sequence[Grove]) -> int:
-    """How many of these groves fit into half of the driver's heap together."""
+    """As many of these groves as fit into half of the driver's heap, but no more than keep the cores busy.
+
+    Every running fit caches a copy of its rows. A second one fills the pauses between the other's passes.
+    """
     def needed_bytes(grove: Grove) -> int:
         n_rows = examples.count(grove.held_out) if grove.rate else _bootstrap_rows(train, examples, grove.held_out)
         return grove.n_trees * _tree_nodes(examples, n_rows, grove.depth) * _DRIVER_BYTES_PER_NODE
 
-    needed, room = max(map(needed_bytes, groves)), driver_heap_bytes(examples.rows.sparkSession) // 2
+    spark = examples.rows.sparkSession
+    needed, room = max(map(needed_bytes, groves)), driver_heap_bytes(spark) // 2
     if needed > room:
         raise ValueError(
             f"Trees this deep on {examples.count()} rows could need a driver heap of {2 * needed >> 20} MB; "
             "give it that much, or lower max_depth or a forest's tree_rows"
         )
-    return min(room // (needed + (_HISTOGRAM_MB << 20)) or 1, MAX_CONCURRENT_JOBS)
+    tasks = math.ceil(examples.tasks * max(pool_share(train, examples, grove) for grove in groves))
+    busy = math.ceil(spark.sparkContext.defaultParallelism / tasks) + 1
+    return min(room // (needed + (_HISTOGRAM_MB << 20)) or 1, busy, MAX_CONCURRENT_JOBS)
 
 
 def _estimator(train: TrainingSet, examples: Examples, grove: Grove) -> RandomForestRegressor | GBTClassifier:
@@ -116,7 +139,8 @@ def _estimator(train: TrainingSet, examples: Examples, grove: Grove) -> RandomFo
     }
     if grove.rate is not None:
         return GBTClassifier(maxIter=grove.n_trees, stepSize=grove.rate, **shared)
-    drawn = _bootstrap_rows(train, examples, grove.held_out) / examples.count(grove.held_out)
+    pool_rows = pool_share(train, examples, grove) * examples.count(grove.held_out)
+    drawn = _bootstrap_rows(train, examples, grove.held_out) / pool_rows
     return RandomForestRegressor(
         numTrees=grove.n_trees, featureSubsetStrategy="sqrt", subsamplingRate=drawn, cacheNodeIds=True, **shared
     )
@@ -156,8 +180,13 @@ def grow(
     spark, boosted = examples.rows.sparkSession, groves[0].rate is not None
     rows_without, seconds = cache(partial(examples.for_mllib, boosted=boosted)), np.zeros(len(groves))
 
+    def rows_for(grove: Grove) -> DataFrame:
+        if (share := pool_share(train, examples, grove)) < 1:
+            return examples.thinned(share, grove.first_tree).for_mllib(grove.held_out, boosted)
+        return rows_without(grove.held_out)
+
     def fit(folder: str, part: int) -> None:
-        estimator, rows = _estimator(train, examples, groves[part]), rows_without(groves[part].held_out)
+        estimator, rows = _estimator(train, examples, groves[part]), rows_for(groves[part])
         started = perf_counter()
         # ``fit`` would go on to wrap every tree in a Python object, which takes longer than a small grove.
         model = estimator._fit_java(rows)

@@ -21,7 +21,7 @@ from cohortscope.models.binned import Bins, all_examples, search_examples
 from cohortscope.models.boosting_trials import boost
 from cohortscope.models.mllib_trees import Grove
 from cohortscope.models.store import Classifier
-from cohortscope.models.training_set import NO_FOLD, Limits, training_set
+from cohortscope.models.training_set import NO_FOLD, Folds, Limits, training_set
 from cohortscope.models.tuning import FAMILIES, fit_classifier, grid_search, refit_best
 from cohortscope.queries import fitting
 from cohortscope.storage import latest
@@ -114,6 +114,32 @@ def test_only_depth_limits_a_tree_and_its_bootstrap_is_a_setting(train, rings):
     assert whole["cover"].min() == approx(len(rings) / (2 * (rings.y == 0).sum()), abs=1e-4)
 
 
+def test_small_bootstraps_come_from_a_fresh_pool_for_each_grove(noise, monkeypatch):
+    pools, for_mllib = [], binned.Examples.for_mllib
+
+    def recorded(examples, *arguments):
+        pools.append(frozenset(frame(examples.rows).key))
+        return for_mllib(examples, *arguments)
+
+    monkeypatch.setattr(binned.Examples, "for_mllib", recorded)
+    monkeypatch.setattr(mllib_trees, "LARGE_GROVE", 10)
+    bounded, params = replace(noise, limits=Limits(tree_rows=600)), {"n_estimators": 20, "max_depth": 2}
+    first, again = (in_memory(fit_classifier(bounded, "rf", params).model).nodes for _ in range(2))
+    assert first.tolist() == again.tolist()
+    np.testing.assert_allclose(first["cover"][first["depth"] == 0], np.full(20, 600), rtol=0.2)
+    # Two independent tenths of 60,000 rows.
+    one, other = set(pools)
+    assert (len(one), len(other), len(one & other)) == approx((6000, 6000, 600), rel=0.15)
+
+
+def test_a_huge_table_is_cached_by_two_large_groves_at_a_time(train):
+    huge = replace(all_examples(train), folds=Folds(np.full((3, 2), 1e9)))
+    groves = mllib_trees.forest_groves(train, huge, NO_FOLD, 400, depth=5)
+    assert [grove.n_trees for grove in groves] == [50] * 8
+    assert {mllib_trees.pool_share(train, huge, grove) for grove in groves} == {1}
+    assert mllib_trees._fits_at_once(train, huge, groves) == 2
+
+
 def test_groves_double_on_few_rows_and_a_larger_forest_begins_with_the_same_ones(train, monkeypatch):
     def groves(n_trees):
         return mllib_trees.forest_groves(train, all_examples(train), NO_FOLD, n_trees, depth=5)
