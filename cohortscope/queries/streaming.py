@@ -11,7 +11,7 @@ from cohortscope.catalog import ANALYTES, SCREENING_NUMERIC, read_table, risk_ru
 from cohortscope.queries.evaluation import RUN_AND_MODEL
 from cohortscope.queries.scoring import saved_models
 from cohortscope.sources.tables import read_keyed
-from cohortscope.storage import new_folder
+from cohortscope.storage import new_folder, releasing_scratch, scratch_folder
 from cohortscope.streaming import monitors, sinks
 from cohortscope.streaming.inbox import replay
 
@@ -20,10 +20,11 @@ def _keep_current(
     table: DataFrame, arrival: str, monitor: Callable[[DataFrame], DataFrame], keys: Sequence[str]
 ) -> DataFrame:
     folder = new_folder(table.sparkSession, "monitor")
-    replay(
-        table, arrival, f"{folder}/inbox",
-        lambda stream: sinks.upsert_into(monitor(stream), keys, f"{folder}/table", f"{folder}/progress"),
-    )
+    with releasing_scratch(table.sparkSession), scratch_folder(table.sparkSession, "inbox") as inbox:
+        replay(
+            table, arrival, inbox,
+            lambda stream: sinks.upsert_into(monitor(stream), keys, f"{folder}/table", f"{folder}/progress"),
+        )
     return read_keyed(table.sparkSession, f"{folder}/table", keys)
 
 
@@ -37,7 +38,8 @@ def stream_score_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
         scores = monitors.score_and_flag(stream, "screening_id", SCREENING_NUMERIC, first, risk_rules())
         return sinks.append_to(scores, f"{folder}/table", f"{folder}/progress")
 
-    replay(screenings, "received_at", f"{folder}/inbox", start)
+    with releasing_scratch(spark), scratch_folder(spark, "inbox") as inbox:
+        replay(screenings, "received_at", inbox, start)
     return spark.read.parquet(f"{folder}/table")
 
 
