@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from cohortscope.catalog import ANALYTES, SCREENING_NUMERIC
+from cohortscope.explain import tree as tree_values
 from cohortscope.explain.black_box import black_box_shap
 from cohortscope.explain.tree import tree_shap
 from cohortscope.models.boosting_trials import boost
@@ -127,3 +128,17 @@ def test_a_fitted_forest_explains_every_held_out_panel(spark, small_dir):
     features = found.assign(size=found.shap.abs()).groupby("place")
     np.testing.assert_allclose(features["size"].mean(), features.mean_abs_shap.first())
     assert features.mean_abs_shap.first().is_monotonic_decreasing
+
+
+@pytest.mark.parametrize("bits", [16, 4], ids=["all leaves in twigs", "long paths left over"])
+def test_a_large_batch_shares_lookups_between_leaves_and_gets_the_same_values(monkeypatch, bits):
+    random = np.random.default_rng(5)
+    codes = random.integers(0, 12, (9000, 7), dtype=np.uint8)
+    y = (codes[:, :4].sum(axis=1) + random.normal(0, 6, len(codes)) > 22).astype(float)
+    members = [next(boost(codes, y, np.ones(len(y)), Grove(0, depth, 1, rate=1))) for depth in (0, 1, 4, 8)]
+    expected = np.vstack([tree_values._summed(members, rows) for rows in np.split(codes.astype(float), 9)])
+    singly, add_values = [], tree_values._add_values
+    monkeypatch.setattr(tree_values, "_add_values", lambda *given: singly.extend(given[2]) or add_values(*given))
+    monkeypatch.setattr(tree_values, "_TWIG_BITS", bits)
+    np.testing.assert_allclose(tree_values._summed(members, codes.astype(float)), expected, atol=1e-12)
+    assert any(singly) == (bits == 4)
