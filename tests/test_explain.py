@@ -142,3 +142,14 @@ def test_a_large_batch_shares_lookups_between_leaves_and_gets_the_same_values(mo
     monkeypatch.setattr(tree_values, "_TWIG_BITS", bits)
     np.testing.assert_allclose(tree_values._summed(members, codes.astype(float)), expected, atol=1e-12)
     assert any(singly) == (bits == 4)
+
+
+def test_many_points_get_the_same_scores_from_small_trees_without_walking_them(monkeypatch):
+    random = np.random.default_rng(6)
+    codes = random.integers(0, 6, (4000, 4), dtype=np.uint8)
+    y = (codes[:60].sum(axis=1) + random.normal(0, 3, 60) > 10).astype(float)
+    members = [tree for depth in (0, 1, 6) for tree in boost(codes[:60], y, np.ones(60), Grove(0, depth, 3, rate=0.3))]
+    model, x = TreeEnsemble(True, 0.1, np.concatenate(members)), codes.astype(float)
+    walked = np.concatenate([model.predict(rows).y_prob for rows in np.split(x, 8)])
+    monkeypatch.delattr("cohortscope.models.trees.leaves")
+    assert model.predict(x).y_prob.tolist() == walked.tolist()
