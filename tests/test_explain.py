@@ -144,6 +144,21 @@ def test_a_large_batch_shares_lookups_between_leaves_and_gets_the_same_values(mo
     assert any(singly) == (bits == 4)
 
 
+@pytest.mark.parametrize("spread", [0, 0.4], ids=["shared thresholds", "hundreds of thresholds"])
+def test_rows_that_a_bough_cannot_tell_apart_are_explained_once(monkeypatch, spread):
+    random = np.random.default_rng(7)
+    codes = random.integers(0, 12, (9000, 3), dtype=np.uint8)
+    members = list(boost(codes, random.random(len(codes)), np.ones(len(codes)), Grove(0, 8, 9, rate=0.01)))
+    for tree in members:
+        tree["threshold"] += random.uniform(-spread, spread, len(tree))
+    x = codes + random.choice([-0.3, 0, 0.3], codes.shape)
+    expected = np.vstack([tree_values._summed(members, rows) for rows in np.split(x, 9)])
+    widths, add_twig = [], tree_values._add_twig
+    monkeypatch.setattr(tree_values, "_add_twig", lambda *given: widths.append(given[3].shape[1]) or add_twig(*given))
+    np.testing.assert_allclose(tree_values._summed(members, x), expected, atol=1e-12)
+    assert np.median(widths) < len(x) / 10
+
+
 def test_many_points_get_the_same_scores_from_small_trees_without_walking_them(monkeypatch):
     random = np.random.default_rng(6)
     codes = random.integers(0, 6, (4000, 4), dtype=np.uint8)
