@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from cohortscope.models import newton, svm
 from cohortscope.models.newton import Problem, with_intercept
+from cohortscope.models.training_set import training_set
 from cohortscope.operators.arrays import Block, Blocks, block_row
 
 
@@ -24,6 +25,19 @@ def test_rows_beyond_every_landmark_are_pooled_without_changing_the_derivatives(
     np.testing.assert_allclose(derivatives(pooled), derivatives(shard), rtol=1e-11, atol=1e-15)
 
 
+def test_whitening_the_sums_gives_the_model_of_whitening_every_row(spark, monkeypatch):
+    cells = [f"pmod(xxhash64(id, {salt}), 1000) / 100 AS {name}" for salt, name in enumerate("abcdefn")]
+    rows = spark.range(9000).selectExpr("id", *cells, "int(a * b + 3 * n > 40) AS y", "int(id % 2) AS fold")
+    bases, mild_basis = [], svm._mild_basis
+    monkeypatch.setattr(svm, "_mild_basis", lambda whitening: bases.append(mild_basis(whitening)) or bases[-1])
+    with training_set(rows, "id", "abcdef", "y", folds=2) as train:
+        by_sums = svm.fit(train, {"C": 100, "gamma": 0.005})
+        monkeypatch.setattr(svm, "_MILD_WHITENING", 0)
+        by_rows = svm.fit(train, {"C": 100, "gamma": 0.005})
+    assert [basis is None for basis in bases] == [False, True]
+    np.testing.assert_allclose(*(model.predict(by_rows.background).y_prob for model in (by_sums, by_rows)), atol=1e-6)
+
+
 def test_growing_samples_leave_fewer_passes_over_all_shards(spark, monkeypatch):
     random = np.random.default_rng(2)
     x = random.normal(size=(48, 150, 12))

@@ -183,6 +183,15 @@ def test_a_forest_of_one_group_scores_a_stream(spark, train, rings, out):
     assert sorted(spark.read.parquet(f"{out}/scores").collect()) == sorted(fitted.score(rows, ["id"]).collect())
 
 
+@pytest.mark.parametrize("family", ["rf", "svm"])
+def test_rows_that_fill_the_cores_are_scored_again_and_again_without_a_shuffle(spark, train, family):
+    fitted = fit_classifier(train, family, {"n_estimators": 2, "max_depth": 2, "C": 1, "gamma": 1})
+    rows = spark.range(1000).selectExpr("id", *(f"id / 500 AS {name}" for name in FEATURES))
+    twice = fitted.score(fitted.score(rows, rows.columns).withColumnRenamed("y_prob", "first"), ["first"])
+    assert "Exchange" not in twice._jdf.queryExecution().executedPlan().toString()
+    assert twice.where("first = y_prob").count() == 1000
+
+
 def test_both_families_share_one_binned_table_in_several_tasks(spark, rings, monkeypatch):
     built, bins_of = [], Bins.of
     monkeypatch.setattr(Bins, "of", lambda *arguments: built.append(True) or bins_of(*arguments))
