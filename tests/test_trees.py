@@ -174,6 +174,20 @@ def test_groups_of_trees_give_the_scores_and_attributions_of_the_whole_forest(sp
     pd.testing.assert_frame_equal(found, expected.drop(columns="model_id"), atol=1e-12)
 
 
+def test_few_rows_get_the_same_attributions_when_the_cores_share_out_the_trees(spark, train, rings, monkeypatch):
+    fitted = fit_classifier(train, "rf", {"n_estimators": 5, "max_depth": 4})
+    rows = spark.createDataFrame(pd.concat([rings[:100]] * 2))
+    plain = attributions(fitted, rows, rows, ["id"])
+    monkeypatch.setattr(tree_table, "MIN_LANE_NODES", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    found, expected = (
+        frame(table).sort_values("id", ignore_index=True) for table in (attributions(fitted, rows, rows, ["id"]), plain)
+    )
+    pd.testing.assert_frame_equal(found, expected, rtol=0, atol=1e-12)
+    sizes = fitted.model.totals_in_lanes(rows, FEATURES, [], lambda _, x: np.tile([1.0, len(x)], (len(x), 1)), 1000)
+    np.testing.assert_allclose([row[0] for row in sizes.collect()], np.tile([3, 300], (200, 1)), rtol=0.1)
+
+
 def test_a_forest_of_one_group_scores_a_stream(spark, train, rings, out):
     fitted, rows = fit_classifier(train, "rf", {"n_estimators": 2, "max_depth": 2}), spark.createDataFrame(rings[:50])
     rows.coalesce(1).write.parquet(f"{out}/inbox")
