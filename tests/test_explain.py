@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from cohortscope.catalog import ANALYTES, SCREENING_NUMERIC
+from cohortscope.explain import kernel as kernel_values
 from cohortscope.explain import tree as tree_values
 from cohortscope.explain.black_box import black_box_shap
 from cohortscope.explain.tree import tree_shap
 from cohortscope.models.boosting_trials import boost
-from cohortscope.models.fitted import TreeEnsemble, linked_nodes
+from cohortscope.models.fitted import KernelModel, TreeEnsemble, linked_nodes
 from cohortscope.models.mllib_trees import Grove
 from cohortscope.queries import fitting, scoring
 from tests.helpers import finite_part, frame, shapley_values, sigmoid, table_of
@@ -168,3 +169,22 @@ def test_many_points_get_the_same_scores_from_small_trees_without_walking_them(m
     walked = np.concatenate([model.predict(rows).y_prob for rows in np.split(x, 8)])
     monkeypatch.delattr("cohortscope.models.trees.leaves")
     assert model.predict(x).y_prob.tolist() == walked.tolist()
+
+
+def test_a_batch_shares_each_kernel_draw_and_its_rows_keep_their_own_estimates(monkeypatch):
+    random = np.random.default_rng(0)
+    points, background, x = random.normal(size=(3, 40, 6))
+    model = KernelModel(0.2, 0.1, points, random.normal(0, 3, len(points)), background)
+    game, probability, prepared = kernel_values._Game(model, 1), model.predict(x).y_prob, []
+    hidden_factors = game.hidden_factors
+    monkeypatch.setattr(game, "hidden_factors", lambda order: prepared.append(order) or hidden_factors(order))
+    monkeypatch.setattr(kernel_values, "_ROWS_AT_ONCE", 7)
+
+    def explain(rows):
+        prepared.clear()
+        return game.shapley_values(x[rows], probability[rows], 0.002), len(prepared)
+
+    alone, own_orders = zip(*(explain([row]) for row in range(len(x))))
+    together, shared_orders = explain(slice(None))
+    assert shared_orders == max(own_orders) > min(own_orders)
+    np.testing.assert_allclose(together, np.hstack(alone), atol=1e-6)
