@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from cohortscope.models import newton, svm
 from cohortscope.models.newton import Problem, with_intercept
@@ -25,6 +26,48 @@ def test_rows_beyond_every_landmark_are_pooled_without_changing_the_derivatives(
     np.testing.assert_allclose(derivatives(pooled), derivatives(shard), rtol=1e-11, atol=1e-15)
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+@pytest.mark.parametrize("gamma", [1e-4, 1.0])
+def test_tiles_of_narrow_and_wide_kernels_have_few_columns_and_the_same_derivatives(monkeypatch, gamma, is_large):
+    monkeypatch.setattr(svm, "_TILE_ROWS", 300)
+    random = np.random.default_rng(3)
+    x = np.column_stack([np.sort(random.uniform(0, 200, 5000)), random.normal(size=5000)])
+    y, weights, landmarks = random.integers(0, 2, len(x)), random.poisson(1, len(x)), x[::125]
+    whitening, coefficients = svm._whitening(landmarks, gamma), random.normal(size=len(landmarks) + 1)
+    distances = np.pad(np.square(x[:, None] - landmarks).sum(axis=2), [(0, 0), (0, 1)])
+    row_map, basis = svm._factors(whitening, is_large)
+    tiles = list(svm._tiles(distances, np.arange(len(x)), gamma, row_map))
+    whole = with_intercept(np.exp(-gamma * distances[:, :-1]) @ whitening)
+
+    widths = {len(tile.columns) for tile in tiles}
+    if gamma < 1:
+        assert widths == {np.linalg.matrix_rank(whitening, 1e-3) + 1} and max(widths) < len(landmarks)
+    elif is_large:
+        assert max(widths) < len(landmarks) / 2
+    found = Problem(tiles, y, weights, 1.0 - 2 * y, basis=basis).derivatives(coefficients)
+    np.testing.assert_allclose(found, Problem(whole, y, weights, 1.0 - 2 * y).derivatives(coefficients), 1e-9, 1e-7)
+
+
+def test_folds_that_follow_one_fit_reach_their_own_optimum_in_fewer_passes(spark, monkeypatch):
+    cells = [f"pmod(xxhash64(id, {salt}), 1000) / 100 AS {name}" for salt, name in enumerate("abn")]
+    rows = spark.range(9000).selectExpr("id", *cells, "int(a * b + 3 * n > 40) AS y", "int(id % 5) AS fold")
+    fits, evaluated, add_up = [svm._Fit(0.5, fold, False, 10) for fold in range(5)], [], Blocks.sum
+    monkeypatch.setattr(Blocks, "sum", lambda *arguments: evaluated.append(add_up(*arguments)) or evaluated[-1])
+    monkeypatch.setattr(svm, "_TOLERANCE", 1e-10)
+
+    def fitted(train) -> tuple[list[np.ndarray], int]:
+        evaluated.clear()
+        models = svm._fit_margins(train, fits)[0].values()
+        return [svm._margins(model.background, [model]) for model in models], sum(map(len, evaluated))
+
+    with training_set(rows, "id", "ab", "y", folds=5) as train:
+        led, led_passes = fitted(train)
+        monkeypatch.setattr(svm, "fit_together", lambda *arguments: newton.fit_together(*arguments[:7]))
+        alone, lone_passes = fitted(train)
+    np.testing.assert_allclose(led, alone, atol=1e-4)
+    assert led_passes < lone_passes and np.abs(led[0] - led[1]).max() > 0.01
+
+
 def test_whitening_the_sums_gives_the_model_of_whitening_every_row(spark, monkeypatch):
     cells = [f"pmod(xxhash64(id, {salt}), 1000) / 100 AS {name}" for salt, name in enumerate("abcdefn")]
     rows = spark.range(9000).selectExpr("id", *cells, "int(a * b + 3 * n > 40) AS y", "int(id % 2) AS fold")

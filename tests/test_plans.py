@@ -12,6 +12,7 @@ from pytest import approx
 
 from cohortscope import cli
 from cohortscope.catalog import ANALYTES, SCREENING_NUMERIC, read_table
+from cohortscope.explain.classifier import attributions
 from cohortscope.models.store import Classifier
 from cohortscope.models.tuning import FAMILIES
 from cohortscope.operators import quantiles
@@ -243,6 +244,26 @@ def test_the_workflow_query_reuses_only_its_finished_stage(spark, small_dir, qui
     assert stages.model["train"] == "RF" and stages.log_loss["report"] <= stages.log_loss["train"]
 
 
+def test_the_workflow_explains_its_trained_model_once_and_publishes_that_in_both_stages(
+    spark, small_dir, out, monkeypatch
+):
+    families = []
+
+    def counted(classifier, *arguments):
+        families.append(classifier.family)
+        return attributions(classifier, *arguments)
+
+    monkeypatch.setattr("cohortscope.plans.training.attributions", counted)
+    workflow.run_workflow(spark, training.screening_source(small_dir), out, options=QUICK, stop_after="benchmark")
+    assert sorted(families) == sorted(FAMILIES)
+    versions = [latest(spark, f"{out}/{stage}") for stage in ("train", "benchmark")]
+    explained = [pd.read_parquet(f"{own}/attributions/rf").set_index("screening_id").sort_index() for own in versions]
+    pd.testing.assert_frame_equal(*explained, check_exact=True)
+    pd.testing.assert_frame_equal(*(csv_table(f"{own}/shap_summary/rf") for own in versions))
+    scores = pd.read_parquet(f"{versions[1]}/test_scores/rf").set_index("screening_id").sort_index()
+    pd.testing.assert_series_equal(explained[1].model_output, scores.y_prob, check_names=False)
+
+
 def test_the_training_stage_publishes_what_explains_its_forest(spark, small_dir, quick_default_grids):
     found = frame(training.publish_training_explanations(spark, small_dir)).sort_values("place")
     n_labelled = table_of(small_dir, "screenings").diagnosed.isin([0, 1]).sum()
